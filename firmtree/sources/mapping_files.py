@@ -1,0 +1,80 @@
+"""The hand-kept mapping of firms to parent groups: CSV files with a header and ``#`` comments.
+
+Spark's CSV reader knows neither trailing comments nor several missing-value tokens, so each line is
+taken apart by one regular expression instead.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from firmtree.functions.text import strip
+from firmtree.operators.joins import attach
+from firmtree.operators.ranking import number_within
+
+# Field contents that stand for a missing value.
+MISSING_TOKENS = ("", "NA", "N/A", "n/a", "<NA>", "NULL", "null", "NaN", "nan", "None")
+
+# Two groups: what stands in quotes at the very start of the field, and the plain text after it.
+_FIELD = r'(?:"((?:[^"]++|"")*+)"|(?!"))([^,#]*+)'
+_ROW = rf"(?s)\A{_FIELD}(?:,{_FIELD})?(?:#.*)?\z"
+_NO_CONTENT = r"\A[ \t]*+(?:#|\z)"
+
+
+@dataclass(frozen=True)
+class ParsedMapping:
+    """``rows`` has ``firm`` and ``group_name``; ``rejected`` has the ``line_text`` of bad lines.
+
+    Both say where each came from by ``file_name`` and ``line_id``.
+    """
+
+    rows: DataFrame
+    rejected: DataFrame
+
+
+def parse_mapping(lines: DataFrame) -> ParsedMapping:
+    """Parse ``file_name``, ``line_id``, ``line_text`` rows of files with the header ``firm,group``.
+
+    The second column is named ``group_name``, because ``group`` is a reserved word. A line with an
+    unclosed quote or more than two fields is rejected.
+    """
+    text = F.col("line_text")
+    content = lines.where(~text.rlike(_NO_CONTENT))
+    headers = content.groupBy("file_name").agg(F.min("line_id").alias("line_id"))
+    body = attach(content, headers, ["file_name", "line_id"], "left_anti")
+    return ParsedMapping(
+        rows=body.where(text.rlike(_ROW)).select(
+            "line_id", "file_name", _field(0).alias("firm"), _field(1).alias("group_name")
+        ),
+        rejected=body.where(~text.rlike(_ROW)).select("line_id", "file_name", "line_text"),
+    )
+
+
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the files under ``folder`` as ``file_name``, ``line_id`` (from 1) and ``line_text``.
+
+    A large file is read by many tasks. A folder of Spark's part files counts as one file.
+    """
+    path = F.col("_metadata.file_path")
+    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
+        F.regexp_replace(path, r"/part-\d+-[^/]*\.txt\z", "").alias("file_name"),
+        F.regexp_replace("value", r"\r\z", "").alias("line_text"),
+        F.regexp_extract(path, r"/part-(\d+)-[^/]*\z", 1).try_cast("long").alias("part"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"),
+    )
+    numbered = number_within(lines, ["file_name"], ["part", "split", "place"])
+    return numbered.select("file_name", F.col("row_no").alias("line_id"), "line_text")
+
+
+def write_lines(lines: DataFrame, folder: str) -> None:
+    """Export a table of lines to a new ``folder`` as the files that ``read_lines`` reads."""
+    ordered = lines.withColumn("file", F.url_encode("file_name")).orderBy("file", "line_id")
+    ordered.select("file", "line_text").write.partitionBy("file").text(folder, lineSep="\r\n")
+
+
+def _field(position: int) -> Column:
+    quoted, plain = (F.regexp_extract("line_text", _ROW, 2 * position + group) for group in (1, 2))
+    value = F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), plain)
+    return F.when(~value.isin(*MISSING_TOKENS), strip(value))
