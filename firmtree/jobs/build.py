@@ -27,7 +27,7 @@ class Registers:
 
 def load_registers(store: SnapshotStore, aliases: DataFrame) -> Registers:
     """Read and resolve each feed's newest snapshot; the two may be of different days."""
-    pages = store.latest_pages().select("feed", "snapshot_date", "page_no", "body")
+    pages = store.latest_pages(FEED_KEYS).select("feed", "snapshot_date", "page_no", "body")
     of_feed = {feed: F.col("feed") == feed for feed in FEED_KEYS}
     records = measure(
         flatten_records(pages), **{feed: F.count_if(chosen) for feed, chosen in of_feed.items()}
@@ -49,10 +49,9 @@ def build(
     Both feeds are checked before any table is touched, and the snapshots are only read.
     """
     registers = load_registers(SnapshotStore(warehouse.spark, snapshot_folder), aliases)
-    mapping = parse_mapping(read_lines(warehouse.spark, mapping_folder))
+    mapping = _read_mapping(mapping_folder, warehouse)
     warehouse.replace(HEADS, registers.heads)
-    warehouse.replace(REJECTED_MAPPING_LINES, mapping.rejected)
-    publish_chain(warehouse, registers.branches, mapping.rows)
+    publish_chain(warehouse, registers.branches, mapping)
     return summarize(warehouse)
 
 
@@ -88,6 +87,11 @@ def replace_mapping(warehouse: Warehouse, mapping: DataFrame) -> None:
     refresh_index_if_present(warehouse)
 
 
+def remap(mapping_folder: str, warehouse: Warehouse) -> None:
+    """Replace the published mapping by the CSV files in ``mapping_folder``."""
+    replace_mapping(warehouse, _read_mapping(mapping_folder, warehouse))
+
+
 def summarize(warehouse: Warehouse) -> DataFrame:
     """One row that says what a build published, counted from the stored tables."""
     rows, day = F.count("*"), F.max("snapshot_date")
@@ -106,3 +110,10 @@ def summarize(warehouse: Warehouse) -> DataFrame:
     columns = ["heads_date", "branches_date", "head_rows", "branch_rows", "mapping_rows"]
     columns += ["matched", "unmatched", "chain_rows", "grouped_rows"]
     return stacked.agg(*(F.max(column).alias(column) for column in columns))
+
+
+def _read_mapping(mapping_folder: str, warehouse: Warehouse) -> DataFrame:
+    """Parse the mapping files, and store their malformed lines for whoever keeps them."""
+    mapping = parse_mapping(read_lines(warehouse.spark, mapping_folder))
+    warehouse.replace(REJECTED_MAPPING_LINES, mapping.rejected)
+    return mapping.rows

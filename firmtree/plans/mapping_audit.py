@@ -25,7 +25,7 @@ def with_doubt(heads: DataFrame, mapping: DataFrame) -> DataFrame:
     The reasons are unmapped, conflict (several groups) and unverified.
     """
     extremes = (
-        complete_links(mapping)
+        mapping.where(F.col("group_name") != "")
         .groupBy(F.col("firm").alias("head_name"))
         .agg(F.min("group_name").alias("least"), F.max("group_name").alias("greatest"))
     )

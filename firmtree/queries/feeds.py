@@ -72,8 +72,8 @@ def snapshot_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conform_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the newest records of both feeds in one schema, with unknown fields kept as JSON."""
-    pages = SnapshotStore(spark, Dataset(spark, data_dir).store_snapshots()).latest_pages()
-    return responses.flatten_records(pages).select(
+    store = SnapshotStore(spark, Dataset(spark, data_dir).store_snapshots())
+    return responses.flatten_records(store.latest_pages(responses.FEED_KEYS)).select(
         *PAGE_KEY, "row_no", *RECORD_COLUMNS, F.to_json("other_fields").alias("other_fields")
     )
 

@@ -39,11 +39,15 @@ class SnapshotStore:
         """The stored pages of the given feeds and days, or of all."""
         return newest_responses(self._read("pages", snapshots))
 
-    def latest_pages(self, feeds: Iterable[str] = tuple(FEED_KEYS)) -> DataFrame:
-        """The pages of each feed's own newest day. Older days are not even listed."""
+    def latest_pages(self, feeds: Iterable[str] | None = None) -> DataFrame:
+        """The pages of each feed's own newest day; the files of older days are not even listed.
+
+        ``feeds`` defaults to heads, branches and whichever others are stored. Raises
+        ``SnapshotError`` if one of them has no snapshot.
+        """
         stored = self._folders("pages")
         newest = []
-        for feed in feeds:
+        for feed in feeds or dict.fromkeys([*FEED_KEYS, *(name for name, _ in stored)]):
             days = [day for name, day in stored if name == feed]
             if not days:
                 raise SnapshotError(f"The feed '{feed}' has no snapshot in {self._folder}.")
