@@ -1,4 +1,8 @@
-"""Search keywords as patterns: ``%`` is any run of characters, ``_`` is one, the rest is literal."""
+"""Keywords as patterns: ``%`` is any run of characters, ``_`` is one, and the rest is literal."""
+
+import operator
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,7 +10,7 @@ from pyspark.sql import functions as F
 from firmtree.functions.columns import ColumnOrName, as_column
 from firmtree.functions.text import strip
 
-WILDCARD = "[%_]"
+WILDCARDS = "%_"
 
 
 def keyword_pattern(keyword: ColumnOrName) -> Column:
@@ -17,7 +21,7 @@ def keyword_pattern(keyword: ColumnOrName) -> Column:
     the empty pattern and matches every name.
     """
     pattern = F.btrim(F.regexp_replace(strip(keyword), "%+", "%"), F.lit("%"))
-    only_wildcards = pattern.rlike(rf"\A{WILDCARD}*\z")
+    only_wildcards = pattern.rlike(rf"\A[{WILDCARDS}]*\z")
     reduced = F.when(only_wildcards, F.replace(pattern, F.lit("%"), F.lit(""))).otherwise(pattern)
     return F.when(as_column(keyword) != "", reduced)
 
@@ -31,11 +35,17 @@ def pattern_regex(pattern: ColumnOrName) -> Column:
     escaped = F.regexp_replace(pattern, r"[\\.\[\]{}()*+?^$|]", r"\\$0")
     stretches = F.replace(F.replace(escaped, F.lit("_"), F.lit(".")), F.lit("%"), F.lit(")(?>.*?"))
     regex = F.concat(F.lit(r"(?s)\A(?>.*?"), stretches, F.lit(")"))
-    return F.when(as_column(pattern).rlike(WILDCARD), regex)
+    return F.when(as_column(pattern).rlike(f"[{WILDCARDS}]"), regex)
+
 
+def occurs_in_any(texts: Sequence[str], pattern: ColumnOrName, regex: ColumnOrName) -> Column:
+    """Whether one of the columns ``texts`` holds ``pattern``, given its ``pattern_regex``.
 
-def occurs(text: ColumnOrName, pattern: ColumnOrName, regex: ColumnOrName) -> Column:
-    """Whether ``text`` holds ``pattern``, given its ``pattern_regex``; false for nulls."""
+    Never null: a null text or pattern does not match.
+    """
     plain = F.isnull(regex)
-    found = F.when(plain, F.contains(text, pattern)).otherwise(F.regexp_like(text, regex))
-    return F.coalesce(found, F.lit(False))
+    found = (
+        F.when(plain, F.contains(text, pattern)).otherwise(F.regexp_like(text, regex))
+        for text in texts
+    )
+    return F.coalesce(reduce(operator.or_, found), F.lit(False))

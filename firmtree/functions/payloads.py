@@ -2,7 +2,7 @@
 
 Spark's JSON functions accept trailing text and either refuse repeated keys or blur the difference
 between ``"1"`` and ``1``, so bodies go through the standard library's parser in Arrow batches.
-A usable payload is exactly one JSON array or object; anything else gives null.
+A usable payload is exactly one JSON array or object.
 """
 
 import json
@@ -13,16 +13,16 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType, LongType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, LongType, MapType, StringType, StructType
 
 from firmtree.functions.columns import ColumnOrName, in_batches
 
 _REWRITTEN = StructType().add("record_count", LongType()).add("json_text", StringType())
-_OBJECTS = ArrayType(
+_OBJECT = (
     StructType()
     .add("row_no", LongType())
     .add("fields", MapType(StringType(), StringType()))
-    .add("non_text_keys", ArrayType(StringType()))
+    .add("is_text", ArrayType(BooleanType()))
 )
 
 # JSON can spell half of a surrogate pair, which UTF-8 cannot hold.
@@ -33,22 +33,22 @@ _MARKED_NUMBER = re.compile(f'"{_NUMBER_MARK}([^"]*)"')
 
 
 def count_records(body: ColumnOrName) -> Column:
-    """The number of top-level elements or distinct keys of a payload."""
+    """The number of top-level elements or distinct keys of a payload; null if it is not usable."""
     return _per_payload(len, LongType(), body)
 
 
 def rewrite_payload(body: ColumnOrName) -> Column:
-    """A payload's ``record_count`` and its ``json_text``: one line with non-ASCII text unescaped."""
+    """A usable payload's ``record_count`` and ``json_text``: one line, with non-ASCII unescaped."""
     return _per_payload(lambda payload: (len(payload), _compact(payload)), _REWRITTEN, body)
 
 
 def array_objects(body: ColumnOrName) -> Column:
-    """The elements of an array payload that are objects.
+    """The elements of an array payload that are objects; none for any other body.
 
-    Each has its ``row_no`` among all elements, its ``fields`` as a map, and the ``non_text_keys``
-    whose values were neither strings nor null and stand in the map as compact JSON.
+    Each has its ``row_no`` among all elements and its ``fields`` as a map. ``is_text`` is false for
+    each field whose value was neither a string nor null and stands in the map as compact JSON.
     """
-    return _per_payload(_objects, _OBJECTS, body)
+    return in_batches(_objects, ArrayType(_OBJECT), body)
 
 
 @dataclass
@@ -86,26 +86,39 @@ def _compact(value) -> str:
     text = json.dumps(
         value,
         ensure_ascii=False,
+        check_circular=False,
         separators=(",", ":"),
         default=lambda number: _NUMBER_MARK + number.spelling,
     )
-    text = _MARKED_NUMBER.sub(r"\1", text)
-    return _LONE_SURROGATE.sub(lambda found: f"\\u{ord(found[0]):04x}", text)
-
-
-def _objects(payload: list | dict) -> list[tuple]:
-    elements = enumerate(payload if isinstance(payload, list) else [], start=1)
-    return [(row_no, *_as_text(each)) for row_no, each in elements if isinstance(each, dict)]
-
-
-def _as_text(record: dict) -> tuple[list[tuple], list[str]]:
-    fields, non_text_keys = {}, []
-    for key, value in record.items():
-        key = _LONE_SURROGATE.sub("�", key)
-        if isinstance(value, str):
-            value = _LONE_SURROGATE.sub("�", value)
-        elif value is not None:
-            value = _compact(value)
-            non_text_keys.append(key)
-        fields[key] = value
-    return list(fields.items()), non_text_keys
+    if _NUMBER_MARK in text:
+        text = _MARKED_NUMBER.sub(r"\1", text)
+    return text.encode(errors="backslashreplace").decode()
+
+
+def _objects(bodies: pa.Array) -> pa.Array:
+    """Gather a batch's keys and values in flat lists, which Arrow then cuts up by offsets."""
+    row_numbers, keys, values, object_ends, body_ends = [], [], [], [0], [0]
+    for payload in map(_parse, bodies.to_pylist()):
+        for row_no, element in enumerate(payload if isinstance(payload, list) else (), start=1):
+            if isinstance(element, dict):
+                row_numbers.append(row_no)
+                keys += element.keys()
+                values += element.values()
+                object_ends.append(len(keys))
+        body_ends.append(len(row_numbers))
+    is_text = [value is None or isinstance(value, str) for value in values]
+    texts = [value if plain else _compact(value) for value, plain in zip(values, is_text)]
+    offsets = pa.array(object_ends, pa.int32())
+    columns = [
+        pa.array(row_numbers, pa.int64()),
+        pa.MapArray.from_arrays(offsets, _strings(keys), _strings(texts)),
+        pa.ListArray.from_arrays(offsets, pa.array(is_text, pa.bool_())),
+    ]
+    return pa.ListArray.from_arrays(body_ends, pa.StructArray.from_arrays(columns, _OBJECT.names))
+
+
+def _strings(texts: list[str | None]) -> pa.Array:
+    try:
+        return pa.array(texts, pa.string())
+    except UnicodeEncodeError:
+        return _strings([text and _LONE_SURROGATE.sub("�", text) for text in texts])

@@ -8,26 +8,28 @@ from pyspark.sql import functions as F
 
 from firmtree.plans.history import compact_versions
 from firmtree.plans.quality import assign_fates
-from firmtree.plans.resolution import resolve_history
-from firmtree.scratch import materialize
+from firmtree.plans.resolution import head_dates, resolve_history
 
 
 def deduplicate(archive: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Write one record per snapshot and code to ``kept``, and all others to ``quarantine``.
+    """Keep one record per snapshot and code, and put all others in quarantine.
 
-    Returns both tables. Every row says what its ``fate`` was and which record was kept instead.
+    One write fills ``records/area=kept`` and ``records/area=quarantine``, and both are returned.
+    Every row says what its ``fate`` was and which record was kept instead.
     """
-    judged = materialize(assign_fates(archive))
-    is_kept = F.col("fate") == "kept"
-    return (
-        _replace(judged.where(is_kept), f"{folder}/kept"),
-        _replace(judged.where(~is_kept), f"{folder}/quarantine"),
-    )
+    area = F.when(F.col("fate") == "kept", "kept").otherwise("quarantine")
+    judged, path = assign_fates(archive).withColumn("area", area), f"{folder}/records"
+    writer = judged.write.option("partitionOverwriteMode", "static").partitionBy("area")
+    writer.mode("overwrite").parquet(path)
+    stored, is_kept = _read_back(judged, path), F.col("area") == "kept"
+    return stored.where(is_kept).drop("area"), stored.where(~is_kept).drop("area")
 
 
 def store_versions(archive: DataFrame, folder: str) -> DataFrame:
     """Write the table ``versions``, one row per version of a record, and return it."""
-    return _replace(compact_versions(archive), f"{folder}/versions")
+    versions, path = compact_versions(archive), f"{folder}/versions"
+    versions.write.mode("overwrite").parquet(path)
+    return _read_back(versions, path)
 
 
 def backfill(
@@ -44,8 +46,10 @@ def backfill(
     """
     if days is not None:
         branch_archive = branch_archive.where(F.col("snapshot_date").isin(list(days)))
-    history = resolve_history(branch_archive, head_archive, aliases).select(
-        "record_id", "snapshot_date", "code", "heads_date", "head_name", "matched_by"
+    history = (
+        resolve_history(branch_archive, head_archive, aliases)
+        .join(head_dates(branch_archive, head_archive), "snapshot_date")
+        .select("record_id", "snapshot_date", "code", "heads_date", "head_name", "matched_by")
     )
     path = f"{folder}/resolved_history"
     writer = history.write.option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_date")
@@ -53,10 +57,5 @@ def backfill(
     return _read_back(history, path)
 
 
-def _replace(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.mode("overwrite").parquet(path)
-    return _read_back(rows, path)
-
-
 def _read_back(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmtree.filesystem import exists, is_complete
-from firmtree.functions.patterns import WILDCARD, keyword_pattern, occurs, pattern_regex
+from firmtree.functions.patterns import WILDCARDS, keyword_pattern, occurs_in_any, pattern_regex
 from firmtree.functions.text import WHITE_SPACE
 from firmtree.plans.chain import CHAIN_COLUMNS, footprint_order, number_chain
 from firmtree.plans.search import DEFAULT_CAP, SEARCHED_COLUMNS, SearchResult, count_footprint
@@ -86,7 +86,7 @@ class SearchIndex:
         )
 
     def _first_row_numbers(self, keyword: str, cap: int) -> list[int]:
-        anchor = max(re.split(WILDCARD, keyword.strip(WHITE_SPACE)), key=len)[:TERM_WIDTH]
+        anchor = max(re.split(f"[{WILDCARDS}]", keyword.strip(WHITE_SPACE)), key=len)[:TERM_WIDTH]
         terms = self._terms
         if anchor:
             in_shard = F.col("shard") == _shard(F.lit(anchor[0]), self._shards)
@@ -95,7 +95,7 @@ class SearchIndex:
         # Counting only the anchor's first place in a name leaves one term per name of a row.
         first = (
             terms.where(F.col("start") == F.instr("name", anchor))
-            .where(occurs("name", pattern, pattern_regex(pattern)))
+            .where(occurs_in_any(["name"], pattern, pattern_regex(pattern)))
             .select("row_no")
             .orderBy("row_no")
             .limit(len(SEARCHED_COLUMNS) * cap)

@@ -2,14 +2,20 @@
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import islice
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmtree.operators.joins import attach, attach_totals
 from firmtree.scratch import Measured, materialize, measure
 
+# A task works on this many Arrow batches of edges at a time, which bounds its memory.
+_BATCHES_PER_CHUNK = 64
+
 
 def follow_to_root(links: DataFrame) -> DataFrame:
     """Follow ``node`` to ``parent`` links, one per node, until a name has no parent.
@@ -69,19 +75,27 @@ def breadth_first(start: DataFrame, memberships: DataFrame) -> DataFrame:
     Returns ``node``, ``hops`` and ``via``, the least neighbour that is one hop nearer. A hub passes
     on only its least member in the frontier, so its members are never paired with each other.
     """
-    members = materialize(memberships.select("node", "hub").distinct())
+    members = measure(memberships.select("node", "hub").distinct())
     no_via = F.lit(None).cast(start.schema["node"].dataType).alias("via")
-    levels = [measure(start.select("node", F.lit(0).cast("long").alias("hops"), no_via))]
+    levels = [measure(start.select("node", no_via))]
     while levels[-1].rows:
-        touched = attach(members, levels[-1].for_join().select("node"), ["node"], "left_semi")
+        touched = attach(members.frame, levels[-1].for_join(), ["node"], "left_semi")
         hubs = touched.groupBy("hub").agg(F.min("node").alias("via"))
-        reached = attach(members, hubs, ["hub"], "inner")
+        # These rows are a subset of the memberships, so they need measuring only if those are many.
+        hubs = F.broadcast(hubs) if members.is_small else measure(hubs).for_join()
+        offers = attach(members.frame, hubs, ["hub"], "inner").drop("hub")
         # A neighbour of the frontier lies in the frontier, in the level before it, or is new.
         for level in levels[-2:]:
-            reached = attach(reached, level.for_join().select("node"), ["node"], "left_anti")
-        hops = F.lit(len(levels)).cast("long").alias("hops")
-        levels.append(measure(reached.groupBy("node").agg(hops, F.min("via").alias("via"))))
-    return reduce(DataFrame.unionByName, (level.frame for level in levels))
+            offers = offers.union(level.frame.select("node", no_via))
+        best = offers.groupBy("node").agg(
+            F.min("via").alias("via"), F.every(F.isnotnull("via")).alias("is_new")
+        )
+        levels.append(measure(best.where("is_new").drop("is_new")))
+    numbered = (
+        level.frame.select("node", F.lit(hops).cast("long").alias("hops"), "via")
+        for hops, level in enumerate(levels)
+    )
+    return reduce(DataFrame.union, numbered)
 
 
 def _proper_edges(edges: DataFrame) -> DataFrame:
@@ -93,9 +107,9 @@ def _proper_edges(edges: DataFrame) -> DataFrame:
 def _label(edges: DataFrame, seed: int = 0) -> DataFrame:
     """Give the ends of the edges a ``label`` that is equal exactly within a component.
 
-    Every node merges into the first node of its neighbourhood in a hashed order, which shrinks the
-    graph by a constant factor per pass (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020). Once the contracted remainder is measured to be small, one task finishes it.
+    Every node merges into the first node near it in a hashed order, and the edges between the
+    merged nodes are labelled in turn. Each pass shrinks the graph by at least a constant factor
+    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
     leaders = _choose_leaders(edges, seed)
     contracted = edges
@@ -105,39 +119,41 @@ def _label(edges: DataFrame, seed: int = 0) -> DataFrame:
     rest = measure(_proper_edges(contracted))
     if not rest.rows:
         return leaders.frame
-    if rest.is_small:
-        merged = rest.frame.coalesce(1).mapInArrow(_union_find, leaders.frame.schema)
-    else:
-        merged = _label(rest.frame, seed + 1)
-    relabelled = attach(leaders.frame, measure(merged.toDF("label", "merged")).for_join(), ["label"])
-    return relabelled.select("node", F.coalesce("merged", "label").alias("label"))
+    merged = _label(rest.frame, seed + 1).toDF("label", "merged")
+    label = F.coalesce("merged", "label").alias("label")
+    return attach(leaders.frame, merged, ["label"]).select("node", label)
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> Measured:
-    def ranked(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("name"))
-
-    offers = edges.select(
-        F.explode(F.array("node", "other")).alias("end"),
-        F.least(ranked("node"), ranked("other")).alias("offer"),
+    """Each ``node`` with, as its ``label``, the first node that any one task can connect it to."""
+    ranks = {f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in ("node", "other")}
+    node_type = edges.schema["node"].dataType.simpleString()
+    offers = edges.withColumns(ranks).mapInArrow(
+        _offer_leaders, f"node {node_type}, rank BIGINT, label {node_type}"
     )
-    return measure(offers.groupBy("end").agg(F.min("offer")["name"]).toDF("node", "label"))
-
-
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parents = {}
-
-    def find(node):
-        while parents.setdefault(node, node) != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
-
-    node_type = None
-    for batch in batches:
-        node_type = batch["node"].type
-        for node, other in zip(batch["node"].to_pylist(), batch["other"].to_pylist()):
-            parents[find(other)] = find(node)
-    if parents:
-        columns = list(parents), [find(node) for node in parents]
-        yield pa.record_batch([pa.array(each, node_type) for each in columns], ["node", "label"])
+    first = F.min(F.struct("rank", "label"))["label"].alias("label")
+    return measure(offers.groupBy("node").agg(first))
+
+
+def _offer_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each chunk of edges, offer every node the first node that the chunk connects it to."""
+    while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
+        edges = pa.Table.from_batches(chunk)
+        ends = [pa.table({"node": edges[e], "rank": edges[f"{e}_rank"]}) for e in ("node", "other")]
+        nodes = pa.concat_tables(ends).group_by(["node", "rank"], use_threads=False).aggregate([])
+        nodes = nodes.sort_by("rank")
+        one, other = (pc.index_in(end["node"], nodes["node"]).to_numpy() for end in ends)
+        leaders = nodes.take(_least_connected(nodes.num_rows, one, other))
+        offers = {"node": nodes["node"], "rank": leaders["rank"], "label": leaders["node"]}
+        yield from pa.table(offers).to_batches()
+
+
+def _least_connected(count: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """For each number below ``count``, the least that edges from ``one`` to ``other`` lead to."""
+    least = np.arange(count)
+    while (least[one] != least[other]).any():
+        ends = least[one], least[other]
+        np.minimum.at(least, np.maximum(*ends), np.minimum(*ends))
+        while (least[least] != least).any():
+            least = least[least]
+    return least

@@ -6,6 +6,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firmtree.scratch import Measured, measure
+
+BLOOM_FILTER_WORDS = 1 << 20
+ROWS_PER_TILE = 512
+
 
 def attach(
     rows: DataFrame,
@@ -21,11 +26,15 @@ def attach(
     shuffle and nothing later relies on the join's partitioning. A lookup that was just aggregated
     by the key, or a result that is grouped by it next, silently turns that off. Joining on the
     keys' hash as well gives the join a partitioning of its own, so the split always applies.
+    The hash comes first, which lets a merge join sort by one integer instead of by text.
     """
+    for key in keys:
+        if rows.schema[key].simpleString() != lookup.schema[key].simpleString():
+            raise TypeError(f"The join key '{key}' must have the same type on both sides.")
     other_keys = [f"_lookup_{key}" for key in keys]
     equal = F.equal_null if nulls_equal else operator.eq
-    condition = [equal(F.col(key), F.col(other)) for key, other in zip(keys, other_keys)]
-    condition.append(F.xxhash64(*keys) == F.xxhash64(*other_keys))
+    condition = [F.xxhash64(*keys) == F.xxhash64(*other_keys)]
+    condition += [equal(F.col(key), F.col(other)) for key, other in zip(keys, other_keys)]
     renamed = lookup.withColumnsRenamed(dict(zip(keys, other_keys)))
     return rows.join(renamed, condition, how).drop(*other_keys)
 
@@ -34,3 +43,54 @@ def attach_totals(rows: DataFrame, keys: Sequence[str], **aggregates: Column) ->
     """Add each group's ``aggregates`` to its rows. A window would put a whole group in one task."""
     named = [column.alias(name) for name, column in aggregates.items()]
     return attach(rows, rows.groupBy(*keys).agg(*named), keys, nulls_equal=True)
+
+
+def join_by_digest(probes: DataFrame, table: Measured) -> DataFrame:
+    """Inner join on the 64-bit hash ``digest``, for a mass of ``probes`` of which few will match.
+
+    A small table is broadcast. A large one is folded into a Bloom filter of fixed size, which
+    drops most of the misses before the shuffle. The caller rules out hash collisions.
+    """
+    if table.is_small:
+        return probes.join(table.for_join(), "digest").drop("digest")
+    word = F.pmod("digest", F.lit(BLOOM_FILTER_WORDS))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(digest >> {at} & 63))" for at in (40, 46, 52)))
+    bloom = table.frame.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_present = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    likely = probes.join(F.broadcast(bloom), is_present).select(*probes.columns)
+    return attach(likely, table.for_join(), ["digest"], "inner").drop("digest")
+
+
+def join_many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join of two stored tables of distinct rows, for a result that dwarfs them both.
+
+    Adaptive execution judges skew by a join's input, so it would miss a key whose output explodes.
+    Here such a key is cut into tiles of about ``ROWS_PER_TILE`` rows on each side, and each pair of
+    tiles is joined wherever its hash sends it.
+    """
+    is_left = F.col("_is_left")
+    tiles = measure(
+        left.select(*keys, F.lit(True).alias("_is_left"))
+        .union(right.select(*keys, F.lit(False)))
+        .groupBy(*keys)
+        .agg(
+            F.ceil(F.count_if(is_left) / ROWS_PER_TILE).alias("_left"),
+            F.ceil(F.count_if(~is_left) / ROWS_PER_TILE).alias("_right"),
+        )
+        .where(F.greatest("_left", "_right") > 1)
+    )
+    cell = [*keys, "_left", "_right"]
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def spread(side: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            attach(side, tiles.for_join(), keys)
+            .fillna(1, [own, other])
+            .where(F.col(other) > 0)
+            .withColumn(own, F.pmod(F.xxhash64(*side.columns), F.col(own)))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            .repartition(tasks, *cell)
+        )
+
+    tiled_right = spread(right, "_right", "_left").hint("merge")
+    return spread(left, "_left", "_right").join(tiled_right, cell).drop("_left", "_right")

@@ -1,83 +1,75 @@
 """Joins on "this prefix starts that key".
 
 Spark would plan ``startswith`` as a nested loop. A table of prefixes has few distinct lengths, so
-each key is cut at just those lengths and the pieces are looked up by equality.
+each key is cut at just those lengths and the pieces are looked up by their hash.
 Null and empty prefixes match nothing.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmtree.operators.joins import attach
-from firmtree.scratch import Measured, measure
+from firmtree.operators.joins import attach, join_by_digest
+from firmtree.scratch import measure
 
 # Beyond this many joins the generated code of one stage grows too long to compile well.
 MAX_CHAINED_PROBES = 32
 
 
-def prefix_join(rows: DataFrame, key: str, prefixes: DataFrame) -> DataFrame:
-    """Pair each row with every row of ``prefixes`` whose ``prefix`` starts or equals its ``key``."""
-    return _join_beginnings(rows, key, _measure_prefixes(prefixes), scope=())
+class PrefixTable:
+    """A table with a ``prefix`` column, stored and measured once for any number of joins."""
+
+    def __init__(self, prefixes: DataFrame):
+        usable = prefixes.where(F.col("prefix") != "").withColumn("digest", F.xxhash64("prefix"))
+        self._table = measure(usable, lengths=F.collect_set(F.length("prefix")))
+        self._lengths = sorted(self._table.metrics["lengths"]) or [1]
+
+    @property
+    def rows(self) -> DataFrame:
+        """The stored rows, which are those with a usable prefix."""
+        return self._table.frame.drop("digest")
 
+    def all_matches(self, rows: DataFrame, key: str) -> DataFrame:
+        """Pair each row with every stored row whose ``prefix`` starts or equals its ``key``."""
+        beginnings = (
+            rows.withColumn("_length", F.explode(F.lit(self._lengths)))
+            .where(F.col("_length") <= F.length(key))
+            .select(*rows.columns, F.xxhash64(F.left(key, "_length")).alias("digest"))
+        )
+        return join_by_digest(beginnings, self._table).where(F.startswith(key, "prefix"))
 
-class PrefixLookup:
-    """A table of prefixes, prepared once, that gives each key its one best match.
 
-    ``entries`` has the columns ``prefix`` and ``entry``; the least ``entry`` wins, so it is
-    usually a struct that starts with a priority. A row only sees the entries that equal it in the
-    ``scope`` columns, with nulls equal.
+class PrefixLookup(PrefixTable):
+    """A table of prefixes that gives each key its one best match.
+
+    ``entries`` has the columns ``prefix`` and ``entry``. The least ``entry`` wins, so it is usually
+    a struct that starts with a priority.
     """
 
-    def __init__(self, entries: DataFrame, scope: Sequence[str] = ()):
-        self._scope = tuple(scope)
-        best = entries.groupBy(*scope, "prefix").agg(F.min("entry").alias("entry"))
-        self._table = _measure_prefixes(best)
+    def __init__(self, entries: DataFrame):
+        super().__init__(entries.groupBy("prefix").agg(F.min("entry").alias("entry")))
 
     def best_match(self, rows: DataFrame, key: str) -> DataFrame:
         """Add the winning ``entry``, or null, to every row. No row is lost or repeated."""
-        if self._table.is_small and len(_lengths(self._table)) <= MAX_CHAINED_PROBES:
+        if self._table.is_small and len(self._lengths) <= MAX_CHAINED_PROBES:
             return self._probe(rows, key)
         return self._shuffle(rows, key)
 
     def _probe(self, rows: DataFrame, key: str) -> DataFrame:
         """Probe one shared broadcast once per length; the rows are read once and never shuffled."""
-        probes, entries = [], []
-        for length in _lengths(self._table):
-            beginning = f"IF(r._key_length >= {length}, substring(r.`{key}`, 1, {length}), NULL)"
-            same = [f"p{length}.prefix = {beginning}"]
-            same += [f"p{length}.`{column}` <=> r.`{column}`" for column in self._scope]
-            probes.append(f"LEFT JOIN {{prefixes}} p{length} ON {' AND '.join(same)}")
-            entries.append(f"p{length}.entry")
+        entries = ", ".join(f"p{length}.entry" for length in self._lengths)
+        probes = " ".join(
+            f"LEFT JOIN {{prefixes}} p{length} ON startswith(r.`{key}`, p{length}.prefix) "
+            f"AND p{length}.digest = "
+            f"IF(r._length >= {length}, xxhash64(substring(r.`{key}`, 1, {length})), NULL)"
+            for length in self._lengths
+        )
         return rows.sparkSession.sql(
-            f"SELECT r.*, least({', '.join(entries)}, NULL) AS entry "
-            f"FROM {{rows}} r {' '.join(probes)}",
-            rows=rows.withColumn("_key_length", F.length(key)),
+            f"SELECT r.*, least({entries}, NULL) AS entry FROM {{rows}} r {probes}",
+            rows=rows.withColumn("_length", F.length(key)),
             prefixes=self._table.for_join(),
-        ).drop("_key_length")
+        ).drop("_length")
 
     def _shuffle(self, rows: DataFrame, key: str) -> DataFrame:
         """Match each distinct key once, so that only narrow rows are multiplied and shuffled."""
-        keys = [*self._scope, key]
-        matches = _join_beginnings(rows.select(*keys).distinct(), key, self._table, self._scope)
-        winners = matches.groupBy(*keys).agg(F.min("entry").alias("entry"))
-        return attach(rows, winners, keys, nulls_equal=True)
-
-
-def _measure_prefixes(prefixes: DataFrame) -> Measured:
-    usable = prefixes.where(F.col("prefix") != "")
-    return measure(usable, lengths=F.collect_set(F.length("prefix")))
-
-
-def _lengths(table: Measured) -> list[int]:
-    return sorted(table.metrics["lengths"]) or [1]
-
-
-def _join_beginnings(rows: DataFrame, key: str, table: Measured, scope: Sequence[str]) -> DataFrame:
-    beginnings = (
-        rows.withColumn("_length", F.explode(F.lit(_lengths(table))))
-        .where(F.col("_length") <= F.length(key))
-        .select(*rows.columns, F.left(key, "_length").alias("prefix"))
-    )
-    return attach(beginnings, table.for_join(), [*scope, "prefix"], "inner", nulls_equal=True)
+        matches = self.all_matches(rows.select(key).distinct(), key)
+        return attach(rows, matches.groupBy(key).agg(F.min("entry").alias("entry")), [key])

@@ -10,7 +10,6 @@
 """
 
 import math
-from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from firmtree.functions.columns import in_batches
-from firmtree.operators.joins import attach, attach_totals
+from firmtree.operators.joins import attach, attach_totals, join_many_to_many
 from firmtree.scratch import materialize, measure
 
 HASHES_PER_BAND = 8
 SMALL_BUCKET = 16
-ROWS_PER_TILE = 256
 
 # Keeps a product such as 0.8 * 35 from landing just above the whole number that it is.
 _TOLERANCE = 1e-9
@@ -42,20 +40,12 @@ def similar_pairs(rows: DataFrame, threshold: float, miss_rate: float = 0.005) -
     rows = materialize(rows.select("id", "text").where(F.length("text") >= 2))
     texts = materialize(
         rows.groupBy("text")
-        .agg(_tiles(F.count("*")).alias("tiles"))
-        .withColumn("text_id", F.monotonically_increasing_id())
+        .agg(F.min("id").alias("text_id"), F.count("*").alias("copies"))
         .withColumn("buckets", _band_keys("text", _band_count(threshold, miss_rate)))
     )
     near = _verify(_candidates(texts, threshold), texts, threshold)
-    same = texts.select(
-        F.col("text_id").alias("left"),
-        F.col("text_id").alias("right"),
-        F.col("tiles").alias("left_tiles"),
-        F.col("tiles").alias("right_tiles"),
-        F.lit(1.0).alias("similarity"),
-    )
-    copies = attach(rows, texts.select("text", "text_id", "tiles"), ["text"], "inner")
-    return _widen(near.unionByName(same), copies)
+    repeated = texts.where(F.col("copies") > 1).select("text", "text", F.lit(1.0))
+    return _widen(near.union(repeated), rows)
 
 
 def _candidates(texts: DataFrame, threshold: float) -> DataFrame:
@@ -102,14 +92,10 @@ def _prefix_filter(members: DataFrame, texts: DataFrame, threshold: float) -> Da
             "as_smaller",
         )
     )
-    keyed = attach_totals(keyed, ["key"], tiles=_tiles(F.count_if("as_smaller")))
-    larger = _over_tiles(keyed.where(F.col("tiles") > 0), "tiles", "tile")
-    smaller = keyed.where("as_smaller").select(
-        "key", _tile_of("text").alias("tile"), F.col("text").alias("other")
-    )
+    smaller = keyed.where("as_smaller").select("key", F.col("text").alias("other"))
     ids = F.col("text.text_id"), F.col("other.text_id")
     return (
-        _join_tiles(larger, smaller, ["key", "tile"])
+        join_many_to_many(keyed.drop("as_smaller"), smaller, ["key"])
         .where(F.col("other") < F.col("text"))
         .where(F.col("other.size") >= F.col("text.size") * threshold - _TOLERANCE)
         .select(F.least(*ids).alias("left"), F.greatest(*ids).alias("right"))
@@ -117,26 +103,24 @@ def _prefix_filter(members: DataFrame, texts: DataFrame, threshold: float) -> Da
 
 
 def _verify(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """The ``left_text``, ``right_text`` and ``similarity`` of the candidates that pass."""
     for side in ("left", "right"):
-        details = texts.select("text_id", "text", "tiles")
-        pairs = attach(pairs, details.toDF(side, f"{side}_text", f"{side}_tiles"), [side], "inner")
-    left, right = F.col("left_text"), F.col("right_text")
-    common = F.size(F.array_intersect(left, right))
+        pairs = attach(pairs, texts.select("text_id", "text").toDF(side, f"{side}_text"), [side])
+    common = F.size(F.array_intersect("left", "right"))
     return (
-        pairs.withColumns({"left_text": _bigrams(left), "right_text": _bigrams(right)})
-        .withColumn("similarity", common / (F.size(left) + F.size(right) - common))
+        pairs.withColumns({side: _bigrams(f"{side}_text") for side in ("left", "right")})
+        .withColumn("similarity", common / (F.size("left") + F.size("right") - common))
         .where(F.col("similarity") >= threshold)
-        .drop("left_text", "right_text")
+        .select("left_text", "right_text", "similarity")
     )
 
 
-def _widen(pairs: DataFrame, copies: DataFrame) -> DataFrame:
-    """Turn pairs of texts into pairs of rows, one tile of a text's copies at a time."""
-    tiled = copies.select("text_id", _tile_of("id"), "id")
+def _widen(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Turn pairs of texts into pairs of the rows that hold them."""
     for side in ("left", "right"):
-        spread = _over_tiles(pairs, f"{side}_tiles", "tile")
-        pairs = _join_tiles(spread, tiled.toDF(side, "tile", f"{side}_id"), [side, "tile"])
-    once = (F.col("left") != F.col("right")) | (F.col("left_id") < F.col("right_id"))
+        copies = rows.toDF(f"{side}_id", f"{side}_text")
+        pairs = join_many_to_many(materialize(pairs), copies, [f"{side}_text"])
+    once = (F.col("left_text") != F.col("right_text")) | (F.col("left_id") < F.col("right_id"))
     return pairs.where(once).select(
         F.least("left_id", "right_id").alias("left_id"),
         F.greatest("left_id", "right_id").alias("right_id"),
@@ -144,25 +128,6 @@ def _widen(pairs: DataFrame, copies: DataFrame) -> DataFrame:
     )
 
 
-def _tiles(count: Column) -> Column:
-    return F.ceil(count / ROWS_PER_TILE)
-
-
-def _tile_of(column: str) -> Column:
-    return F.pmod(F.xxhash64(column), F.col("tiles"))
-
-
-def _over_tiles(rows: DataFrame, count: str, name: str) -> DataFrame:
-    return rows.withColumn(name, F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1)))
-
-
-def _join_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join across a fixed number of tasks: small inputs say nothing about the output's size."""
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread_right = right.repartition(tasks, *keys).hint("merge")
-    return left.repartition(tasks, *keys).join(spread_right, list(keys))
-
-
 def _bigrams(text: Column | str) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit(r"(?s)(?=(..))."), 1))
 

@@ -1,77 +1,96 @@
-"""Join a table of patterns to the texts that hold them, when neither side is small."""
+"""Join a table of patterns to the rows whose texts hold them, when neither side need be small.
 
-from pyspark.sql import DataFrame
+A gram is a run of up to ``GRAM_WIDTH`` characters. Each pattern gets one of its literal grams as
+its anchor, the anchors are equi-joined to all grams of all texts, and each pair that meets is
+checked in full. The work follows the size of the texts and the number of matches, not patterns
+times rows.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmtree.functions.patterns import WILDCARD, occurs, pattern_regex
-from firmtree.operators.joins import attach
-from firmtree.scratch import measure
+from firmtree.functions.patterns import WILDCARDS, occurs_in_any, pattern_regex
+from firmtree.operators.joins import attach, attach_totals, join_by_digest
+from firmtree.scratch import materialize, measure
 
 GRAM_WIDTH = 8
 
+# Any literal gram finds all of a pattern's matches, so a long pattern need not offer every one.
+_ANCHOR_CHOICES = 16
 
-class SubstringIndex:
-    """The distinct values of a ``text`` column, ready to be searched by many patterns at once.
 
-    A gram is a run of up to ``GRAM_WIDTH`` characters from anywhere in a text. A text can only
-    match a pattern if it holds all the pattern's literal grams, so each pattern is equi-joined to
-    the texts with its rarest gram, and those are checked in full. The work follows the number of
-    matches rather than patterns times texts.
+def substring_join(
+    rows: DataFrame, texts: Sequence[str], patterns: DataFrame, *, wildcards: bool = True
+) -> DataFrame:
+    """Repeat each row once per distinct ``pattern`` that occurs in any of its columns ``texts``.
+
+    Without ``wildcards``, ``%`` and ``_`` are ordinary characters.
     """
+    anchors = measure(_anchor(patterns, wildcards), widths=F.collect_set(F.length("anchor")))
+    widths = sorted(anchors.metrics["widths"])
+    if anchors.is_small:
+        candidates = join_by_digest(_with_grams(rows, texts, widths), anchors)
+    else:
+        # Grams cross the shuffle with an id in place of their row.
+        stored = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
+        grams = _with_grams(stored, texts, widths).select("_row", "_slot", "_offset", "digest")
+        candidates = attach(join_by_digest(grams, anchors), stored, ["_row"], "inner")
+    is_match = _is_first_meeting(texts) & occurs_in_any(texts, "pattern", "regex")
+    return candidates.where(is_match).select("pattern", *rows.columns)
 
-    def __init__(self, texts: DataFrame):
-        distinct = texts.select("text").dropna().distinct()
-        self._texts = measure(distinct.withColumn("text_id", F.monotonically_increasing_id()))
 
-    def find(self, patterns: DataFrame, *, wildcards: bool = True) -> DataFrame:
-        """Return ``pattern``, its ``regex`` and ``text`` once for every pair that matches.
+def _anchor(patterns: DataFrame, wildcards: bool) -> DataFrame:
+    """Each distinct ``pattern`` with its ``regex``, its ``anchor`` and the anchor's ``digest``.
 
-        Without ``wildcards``, ``%`` and ``_`` are ordinary characters.
-        """
-        wanted = measure(_pattern_grams(patterns, wildcards))
-        postings = measure(
-            attach(self._text_grams(), wanted.for_join().select("gram"), ["gram"], "left_semi")
-        )
-        frequencies = postings.frame.groupBy("gram").count()
-        regex = pattern_regex("pattern") if wildcards else F.lit(None).cast("string")
-        rarest = (
-            attach(wanted.frame, frequencies, ["gram"])
-            .groupBy("pattern")
-            .agg(F.min_by("gram", F.coalesce("count", F.lit(0))).alias("gram"))
-            .withColumn("regex", regex)
-        )
-        candidates = attach(postings.frame, rarest, ["gram"], "inner").drop("gram").distinct()
-        return (
-            attach(candidates, self._texts.for_join(), ["text_id"], "inner")
-            .where(occurs("text", "pattern", "regex"))
-            .select("pattern", "regex", "text")
-        )
+    The anchor is the gram that the fewest patterns have, so a gram of a text meets few of them.
+    A pattern without literal text gets the empty gram.
+    """
+    literal = f"[^{WILDCARDS}]" if wildcards else "(?s)."
+    grams = F.regexp_extract_all("pattern", F.lit(f"{literal}{{1,{GRAM_WIDTH}}}"), 0)
+    choices = (
+        patterns.dropna(subset="pattern")
+        .select("pattern", F.explode_outer(F.slice(grams, 1, _ANCHOR_CHOICES)).alias("anchor"))
+        .fillna({"anchor": ""})
+    )
+    return (
+        attach_totals(choices, ["anchor"], sharers=F.count("*"))
+        .groupBy("pattern")
+        .agg(F.min(F.struct("sharers", -F.length("anchor"), "anchor"))["anchor"].alias("anchor"))
+        .withColumn("regex", pattern_regex("pattern") if wildcards else F.lit(None).cast("string"))
+        .withColumn("digest", F.xxhash64("anchor"))
+    )
 
-    def _text_grams(self) -> DataFrame:
-        """Every gram of every text. The empty gram serves patterns without literal text."""
-        start, size = F.col("start"), F.length("text")
-        narrowest = F.when(start == 1, 0).otherwise(1)
-        widest = F.least(F.lit(GRAM_WIDTH), size - start + 1)
-        return (
-            self._texts.frame.withColumn(
-                "start", F.explode(F.sequence(F.lit(1), F.greatest(size, F.lit(1))))
-            )
-            .withColumn("run", F.substring("text", start, GRAM_WIDTH))
-            .withColumn("width", F.explode(F.sequence(narrowest, widest)))
-            .select("text_id", F.xxhash64(F.left("run", "width")).alias("gram"))
-        )
 
+def _with_grams(rows: DataFrame, texts: Sequence[str], widths: Sequence[int]) -> DataFrame:
+    """One row per gram of the given ``widths``: its text's ``_slot``, ``_offset`` and ``digest``.
 
-def _pattern_grams(patterns: DataFrame, wildcards: bool) -> DataFrame:
-    """The widest grams of each pattern's literal pieces, or the empty gram if it has none."""
-    pieces = F.array_remove(F.split("pattern", WILDCARD), "") if wildcards else F.array("pattern")
-    last_start = F.greatest(F.length("piece") - GRAM_WIDTH + 1, F.lit(1))
+    A text that is part of the one before it has no new grams and is passed over.
+    """
+    novel = [
+        F.when(F.contains(before, text), None).otherwise(F.col(text))
+        for before, text in zip(texts, texts[1:])
+    ]
+    runs = F.regexp_extract_all("_text", F.lit(f"(?s)(?=(.{{0,{GRAM_WIDTH}}})).?"), 1)
+    width = F.col("_width")
     return (
-        patterns.select("pattern")
-        .dropna()
-        .distinct()
-        .withColumn("piece", F.explode_outer(pieces))
-        .fillna({"piece": ""})
-        .withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
-        .select("pattern", F.xxhash64(F.substring("piece", "start", GRAM_WIDTH)).alias("gram"))
+        rows.select("*", F.posexplode(F.array(texts[0], *novel)).alias("_slot", "_text"))
+        .select("*", F.posexplode(runs).alias("_offset", "_run"))
+        .withColumn("_widest", F.length("_run"))
+        .withColumn("_width", F.explode(F.lit(list(widths)).cast("array<int>")))
+        .where((width <= F.col("_widest")) & ((width > 0) | (F.col("_offset") == 0)))
+        .withColumn("digest", F.xxhash64(F.left("_run", width)))
     )
+
+
+def _is_first_meeting(texts: Sequence[str]) -> Column:
+    """True at the anchor's first place in a row, which keeps each pair once without a shuffle."""
+    at_first_offset = [
+        F.when(
+            F.contains(text, "anchor"),
+            (F.col("_slot") == slot) & (F.col("_offset") == F.instr(text, F.col("anchor")) - 1),
+        )
+        for slot, text in enumerate(texts)
+    ]
+    return F.coalesce(*at_first_offset)

@@ -1,14 +1,14 @@
 """Answer a whole table of keywords at once, exactly as one search each would."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmtree.functions.columns import total
-from firmtree.functions.patterns import keyword_pattern, occurs
-from firmtree.operators.joins import attach
+from firmtree.functions.patterns import keyword_pattern
+from firmtree.operators.joins import attach, join_many_to_many
 from firmtree.operators.ranking import number_within, top_k
-from firmtree.operators.substring_join import SubstringIndex
-from firmtree.plans.chain import CHAIN_COLUMNS, directory_order, footprint_order, with_group
+from firmtree.operators.substring_join import substring_join
+from firmtree.plans.chain import CHAIN_COLUMNS, footprint_order, number_chain, with_group
 from firmtree.plans.search import DEFAULT_CAP, SEARCHED_COLUMNS, count_footprint
 from firmtree.scratch import materialize
 
@@ -18,59 +18,57 @@ def with_pattern(searches: DataFrame) -> DataFrame:
     return searches.withColumn("pattern", keyword_pattern("keyword"))
 
 
+def distinct_keywords(searches: DataFrame) -> DataFrame:
+    """Each distinct ``keyword`` with its ``pattern``."""
+    return with_pattern(searches.select("keyword").distinct())
+
+
 class BatchSearch:
     """A chain, prepared once, that tables of keywords are joined to.
 
-    Patterns are matched against the chain's distinct names, so a head office is examined once
-    however many branches it has, and a keyword once however often it was typed.
+    Each chain row is known by its ``place`` in directory order. Matches are ranked and capped as
+    pairs of pattern and place, and only the hits that remain fetch the rest of their row.
+    A pattern is answered once, however often and however padded it was typed.
     """
 
     def __init__(self, chain: DataFrame, cap: int = DEFAULT_CAP):
-        self.chain = materialize(chain)
+        self._chain = number_chain(chain).withColumnRenamed("row_no", "place")
         self._cap = cap
-        names = self.chain.select(F.explode(F.array(*SEARCHED_COLUMNS)).alias("text"))
-        self._names = SubstringIndex(names)
-
-    def answerable(self, patterns: DataFrame) -> DataFrame:
-        """The distinct values of ``pattern`` that match at least one row."""
-        return self._names.find(patterns).select("pattern").distinct()
-
-    def matches(self, patterns: DataFrame, *, wildcards: bool = True) -> DataFrame:
-        """Each distinct ``pattern`` with every chain row that it matches."""
-        found = materialize(self._names.find(patterns, wildcards=wildcards))
-        named = self.chain.select("*", F.posexplode(F.array(*SEARCHED_COLUMNS)).alias("slot", "text"))
-        matched = attach(named, found, ["text"], "inner")
-        # Only a row's first matching name counts, which saves a shuffle to remove the others.
-        for slot, column in enumerate(SEARCHED_COLUMNS[:-1]):
-            matched = matched.where((F.col("slot") <= slot) | ~occurs(column, "pattern", "regex"))
-        return matched.select("pattern", *self.chain.columns)
 
     def hits(self, searches: DataFrame) -> DataFrame:
         """The numbered hits of each distinct ``keyword``."""
-        keywords = _distinct_keywords(searches)
-        hits = attach(self._capped(self.matches(keywords)), keywords, ["pattern"], "inner")
-        return hits.select("keyword", "row_no", *CHAIN_COLUMNS)
-
-    def footprints(self, searches: DataFrame) -> DataFrame:
-        """The numbered footprint of the groups among each distinct ``keyword``'s hits."""
-        keywords = _distinct_keywords(searches)
-        shown = _groups(self._capped(self.matches(keywords)))
-        counts = attach(shown, count_footprint(self.chain), ["group_name"], "inner")
-        numbered = number_within(counts, ["pattern"], footprint_order())
-        return attach(numbered, keywords, ["pattern"], "inner").select(
-            "keyword", "group_name", "head_name", "branch_count", "row_no"
-        )
+        keywords = materialize(distinct_keywords(searches))
+        hits = attach(self._hits(keywords).drop("group_name"), keywords, ["pattern"], "inner")
+        return attach(hits, self._chain, ["place"]).select("keyword", "row_no", *CHAIN_COLUMNS)
 
     def groups(self, searches: DataFrame) -> DataFrame:
         """The distinct parent groups among each distinct ``keyword``'s hits."""
-        keywords = _distinct_keywords(searches)
-        shown = _groups(self._capped(self.matches(keywords)))
+        keywords = materialize(distinct_keywords(searches))
+        shown = with_group(self._hits(keywords)).select("pattern", "group_name").distinct()
         return attach(shown, keywords, ["pattern"], "inner").select("keyword", "group_name")
 
+    def footprints(self, searches: DataFrame) -> DataFrame:
+        """The numbered footprint of the groups among each distinct ``keyword``'s hits.
+
+        Heads are numbered once within their group. A keyword has at most ``cap`` groups, and only
+        shifts each one's numbers by the heads before it, so the large result is never sorted.
+        """
+        heads = number_within(count_footprint(self._chain), ["group_name"], footprint_order())
+        so_far = F.sum("count").over(Window.partitionBy("keyword").orderBy("group_name"))
+        shown = materialize(
+            attach(self.groups(searches), heads.groupBy("group_name").count(), ["group_name"])
+            .withColumn("shift", so_far - F.col("count"))
+            .drop("count")
+        )
+        row_no = (F.col("shift") + F.col("row_no")).alias("row_no")
+        return join_many_to_many(shown, heads, ["group_name"]).select(
+            "keyword", "group_name", "head_name", "branch_count", row_no
+        )
+
     def match_counts(self, keywords: DataFrame) -> DataFrame:
-        """Add to each ``keyword`` how many rows match, and how many groups the cap hides."""
-        asked = with_pattern(keywords)
-        matches = self.matches(asked)
+        """Add to each distinct ``keyword`` how many rows match and how many groups the cap hides."""
+        asked = materialize(with_pattern(keywords))
+        matches = materialize(self._matches(asked))
         overall = matches.groupBy("pattern").agg(
             F.count("*").alias("match_count"), F.count_distinct("group_name").alias("groups")
         )
@@ -87,13 +85,13 @@ class BatchSearch:
 
     def summaries(self, searches: DataFrame) -> DataFrame:
         """Add to each search the size of its answer and the group of its first hit."""
-        asked = with_pattern(searches)
+        keywords = materialize(distinct_keywords(searches))
         per_group = (
-            self._capped(self.matches(_distinct_keywords(searches)))
+            self._hits(keywords)
             .groupBy("pattern", "group_name")
             .agg(F.count("*").alias("hits"), F.min("row_no").alias("first_row"))
         )
-        sizes = with_group(self.chain).groupBy("group_name").agg(F.count("*").alias("group_size"))
+        sizes = with_group(self._chain).groupBy("group_name").agg(F.count("*").alias("group_size"))
         answers = (
             attach(per_group, sizes, ["group_name"])
             .groupBy("pattern")
@@ -104,16 +102,17 @@ class BatchSearch:
                 F.min_by("group_name", "first_row").alias("first_group"),
             )
         )
-        answered = attach(asked, answers, ["pattern"]).drop("pattern")
+        by_keyword = attach(keywords, answers, ["pattern"], "inner").drop("pattern")
+        answered = attach(searches, by_keyword, ["keyword"])
         return answered.fillna(0, ["hit_count", "group_count", "footprint_branches"])
 
-    def _capped(self, matches: DataFrame) -> DataFrame:
-        return top_k(matches, ["pattern"], directory_order(), self._cap)
+    def _hits(self, keywords: DataFrame) -> DataFrame:
+        return self._capped(self._matches(keywords))
 
+    def _matches(self, keywords: DataFrame) -> DataFrame:
+        names = self._chain.select("place", *SEARCHED_COLUMNS)
+        matches = substring_join(names, SEARCHED_COLUMNS, keywords)
+        return matches.select("pattern", "place", "group_name")
 
-def _distinct_keywords(searches: DataFrame) -> DataFrame:
-    return with_pattern(searches.select("keyword").distinct())
-
-
-def _groups(hits: DataFrame) -> DataFrame:
-    return with_group(hits).select("pattern", "group_name").distinct()
+    def _capped(self, matches: DataFrame) -> DataFrame:
+        return top_k(matches, ["pattern"], ["place"], self._cap)

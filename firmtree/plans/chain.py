@@ -58,7 +58,8 @@ def count_chain(resolved: DataFrame, mapping: DataFrame, by: Sequence[str] = ())
 
 def number_chain(chain: DataFrame) -> DataFrame:
     """The whole chain with its running number in directory order."""
-    return number_rows(chain, directory_order()).select("row_no", *CHAIN_COLUMNS)
+    # A range sort reads its input twice, which would resolve every branch twice.
+    return number_rows(materialize(chain), directory_order()).select("row_no", *CHAIN_COLUMNS)
 
 
 def coverage(rows: DataFrame, link: str) -> DataFrame:

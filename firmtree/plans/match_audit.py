@@ -7,7 +7,7 @@ from firmtree.functions.columns import total
 from firmtree.functions.text import branch_key, stem, text_key
 from firmtree.operators.edit_join import with_edit_signatures
 from firmtree.operators.joins import attach, attach_totals
-from firmtree.operators.prefix_join import PrefixLookup, prefix_join
+from firmtree.operators.prefix_join import PrefixLookup, PrefixTable
 from firmtree.operators.ranking import number_rows, top_k
 from firmtree.plans.resolution import HeadResolver, branches_per_head, head_priority
 from firmtree.scratch import materialize
@@ -24,14 +24,14 @@ def audit_aliases(aliases: DataFrame, resolved: DataFrame, heads: DataFrame) ->
     """For each alias: the branches it fits and decides, what shadows it, and if its head exists."""
     keyed = materialize(aliases.withColumn("prefix", text_key("prefix")))
     outcomes = materialize(resolved.groupBy("match_key", "alias_id").count())
+    earliest = PrefixLookup(keyed.select("prefix", F.col("alias_id").alias("entry")))
     fits = (
-        prefix_join(outcomes, "match_key", keyed.select("prefix").distinct())
+        earliest.all_matches(outcomes, "match_key")
         .groupBy(F.col("prefix").alias("key"))
         .agg(F.sum("count").alias("match_count"))
     )
     wins = outcomes.groupBy("alias_id").agg(F.sum("count").alias("win_count"))
     listed = heads.select(F.col("name").alias("head_name"), F.lit(True).alias("listed")).distinct()
-    earliest = PrefixLookup(keyed.select("prefix", F.col("alias_id").alias("entry")))
     audited = earliest.best_match(keyed.withColumnRenamed("prefix", "key"), "key")
     for facts, key in ((fits, "key"), (wins, "alias_id"), (listed, "head_name")):
         audited = attach(audited, facts, [key])
@@ -51,10 +51,8 @@ def list_ambiguous(branches: DataFrame, heads: DataFrame) -> DataFrame:
     when spaces or entities make the winner's name look longer than it is.
     """
     names = heads.groupBy("name").agg(F.min("record_id").alias("first_listed"))
-    candidates = prefix_join(
-        branches.select("record_id", branch_key("name").alias("match_key")),
-        "match_key",
-        names.withColumn("prefix", text_key("name")),
+    candidates = PrefixTable(names.withColumn("prefix", text_key("name"))).all_matches(
+        branches.select("record_id", branch_key("name").alias("match_key")), "match_key"
     )
     branch = Window.partitionBy("record_id")
     ranked = branch.orderBy(head_priority(["first_listed"]))
@@ -75,8 +73,8 @@ def list_ambiguous(branches: DataFrame, heads: DataFrame) -> DataFrame:
 
 def list_nested_names(heads: DataFrame) -> DataFrame:
     """Pairs of head names where one's key starts (``prefix``) or equals (``same_key``) the other's."""
-    names = _keyed_names(heads)
-    pairs = prefix_join(names.toDF("long_name", "key"), "key", names.toDF("short_name", "prefix"))
+    names = PrefixTable(_keyed_names(heads).toDF("short_name", "prefix"))
+    pairs = names.all_matches(names.rows.toDF("long_name", "key"), "key")
     same_key = F.col("key") == F.col("prefix")
     return pairs.where(~same_key | (F.col("short_name") < F.col("long_name"))).select(
         "short_name", "long_name", F.when(same_key, "same_key").otherwise("prefix").alias("relation")
@@ -89,7 +87,8 @@ def list_idle_heads(heads: DataFrame, resolved: DataFrame) -> DataFrame:
     unused = attach(heads, outcomes.select("name").distinct(), ["name"], "left_anti")
     idle = materialize(unused.select("record_id", "code", "name", text_key("name").alias("prefix")))
     lost = (
-        prefix_join(outcomes.drop("name"), "match_key", idle.select("prefix").distinct())
+        PrefixTable(idle.select("prefix").distinct())
+        .all_matches(outcomes, "match_key")
         .groupBy("prefix")
         .agg(F.sum("count").alias("lost_branches"))
     )

@@ -7,7 +7,7 @@ from firmtree.functions.columns import total
 from firmtree.functions.payloads import array_objects
 from firmtree.functions.text import decode_entities
 from firmtree.operators.joins import attach
-from firmtree.scratch import materialize
+from firmtree.scratch import materialize, measure
 from firmtree.sources.registers import RECORD_FIELDS, calendar, record_per_code
 from firmtree.sources.responses import is_expected_key, is_usable, validate
 
@@ -40,21 +40,23 @@ def profile_register(archive: DataFrame, name_key: Column) -> DataFrame:
 
 
 def assign_fates(archive: DataFrame) -> DataFrame:
-    """Add each record's ``fate`` (kept, repeat, conflict or no_code) and the ``kept_record_id``."""
-    kept = record_per_code(archive).select(
-        "snapshot_date",
-        "code",
-        F.col("record_id").alias("kept_record_id"),
-        F.struct(*RECORD_FIELDS).alias("kept"),
+    """Add each record's ``fate`` (kept, repeat, conflict or no_code) and the ``kept_record_id``.
+
+    Only the codes with several records are joined back, which usually spares the archive a shuffle.
+    """
+    first = F.struct("record_id", F.struct(*RECORD_FIELDS).alias("fields")).alias("first")
+    contested = measure(
+        record_per_code(archive).where(F.col("records") > 1).select("code", "snapshot_date", first)
     )
+    kept_record_id = F.when(F.col("code").isNotNull(), F.coalesce("first.record_id", "record_id"))
     fate = (
         F.when(F.col("code").isNull(), "no_code")
-        .when(F.col("record_id") == F.col("kept_record_id"), "kept")
-        .when(F.struct(*RECORD_FIELDS) == F.col("kept"), "repeat")
+        .when(F.col("record_id") == kept_record_id, "kept")
+        .when(F.struct(*RECORD_FIELDS) == F.col("first.fields"), "repeat")
         .otherwise("conflict")
     )
-    return attach(archive, kept, ["snapshot_date", "code"]).select(
-        *archive.columns, fate.alias("fate"), "kept_record_id"
+    return attach(archive, contested.for_join(), ["code", "snapshot_date"]).select(
+        *archive.columns, fate.alias("fate"), kept_record_id.alias("kept_record_id")
     )
 
 
@@ -85,17 +87,19 @@ def check_completeness(archive: DataFrame, least_kept: float = 0.9) -> DataFrame
 def profile_fields(pages: DataFrame) -> DataFrame:
     """For each feed, day and JSON key: how many records carry it, lack it, or hold no text in it."""
     snapshot = ["feed", "snapshot_date"]
-    # Each object also yields one null field, so the same aggregation counts the objects.
-    fields = F.concat(F.map_entries("fields"), F.array(F.lit(None)))
+    fields = F.arrays_zip(
+        F.map_keys("fields").alias("field_name"), F.map_values("fields").alias("value"), "is_text"
+    )
     counts = materialize(
         pages.select(*snapshot, array_objects("body").alias("objects"))
         .select(*snapshot, F.inline("objects"))
-        .withColumn("field", F.explode(fields))
-        .groupBy(*snapshot, F.col("field.key").alias("field_name"))
+        # Each object also yields one null field, so the same aggregation counts the objects.
+        .select(*snapshot, F.inline(F.array_append(fields, None)))
+        .groupBy(*snapshot, "field_name")
         .agg(
             F.count("*").alias("present"),
-            F.count_if(F.col("field.value").isNull()).alias("null_values"),
-            F.count_if(F.array_contains("non_text_keys", F.col("field.key"))).alias("non_text_values"),
+            F.count_if(F.col("value").isNull()).alias("null_values"),
+            F.count_if(~F.col("is_text")).alias("non_text_values"),
         )
     )
     is_field = F.col("field_name").isNotNull()

@@ -5,16 +5,16 @@ longest name that starts the branch's name wins; the hand-kept aliases catch the
 """
 
 from bisect import bisect_right
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmtree.functions.text import branch_key, decode_entities, text_key
-from firmtree.operators.prefix_join import PrefixLookup
+from firmtree.operators.prefix_join import PrefixLookup, PrefixTable
 from firmtree.sources.registers import date_table, snapshot_dates
 
-_HEAD_TIER, _ALIAS_TIER = 0, 1
+_HEAD_TIER, _ALIAS_TIER, _UNMATCHED_TIER = range(3)
 
 
 def head_priority(order: Sequence[str] = ("record_id",)) -> Column:
@@ -25,49 +25,21 @@ def head_priority(order: Sequence[str] = ("record_id",)) -> Column:
 class HeadResolver:
     """A head register and an alias list, prepared once for resolving any number of names.
 
-    ``heads`` needs ``name`` and the ``order`` columns; ``aliases`` needs ``alias_id``, ``prefix``
-    and ``head_name``. Any head beats any alias, and among aliases the first declared wins. If
-    there are ``scope`` columns, all three tables have them and only equal values meet.
+    ``heads`` needs ``name`` and the integer ``order`` columns; ``aliases`` needs ``alias_id``,
+    ``prefix`` and ``head_name``. Any head beats any alias, and the first declared alias wins.
     """
 
-    def __init__(
-        self,
-        heads: DataFrame,
-        aliases: DataFrame,
-        order: Sequence[str] = ("record_id",),
-        scope: Sequence[str] = (),
-    ):
-        head_entry = F.struct(
-            head_priority(order).alias("priority"),
-            F.col("name").alias("head_name"),
-            F.lit(None).cast("long").alias("alias_id"),
-        )
-        alias_entry = F.struct(
-            F.array(F.lit(_ALIAS_TIER), "alias_id").alias("priority"), "head_name", "alias_id"
-        )
-        entries = _entries(heads, "name", head_entry, scope).unionByName(
-            _entries(aliases, "prefix", alias_entry, scope)
-        )
-        self._lookup = PrefixLookup(entries, scope)
+    def __init__(self, heads: DataFrame, aliases: DataFrame, order: Sequence[str] = ("record_id",)):
+        self._lookup = PrefixLookup(_claims(heads, aliases, order))
 
     def resolve_names(self, rows: DataFrame, name: str) -> DataFrame:
         """Add ``match_key``, ``head_name``, ``matched_by`` and ``alias_id`` for a raw name."""
-        return self._resolve(rows.withColumn("match_key", branch_key(name)))
+        keyed = rows.withColumn("match_key", branch_key(name))
+        return _unpack(self._lookup.best_match(keyed, "match_key"))
 
     def resolve_branches(self, branches: DataFrame) -> DataFrame:
         """Resolve the ``name`` of branch records, and decode it once for display."""
-        prepared = {"match_key": branch_key("name"), "name": decode_entities("name")}
-        return self._resolve(branches.withColumns(prepared))
-
-    def _resolve(self, keyed: DataFrame) -> DataFrame:
-        matched_by = (
-            F.when(F.col("entry").isNull(), "none")
-            .when(F.col("entry.alias_id").isNull(), "head")
-            .otherwise("alias")
-        )
-        return self._lookup.best_match(keyed, "match_key").select(
-            *keyed.columns, "entry.head_name", matched_by.alias("matched_by"), "entry.alias_id"
-        )
+        return _unpack(self._lookup.best_match(_prepare(branches), "match_key"))
 
 
 def match_heads(branches: DataFrame, heads: DataFrame) -> DataFrame:
@@ -76,7 +48,7 @@ def match_heads(branches: DataFrame, heads: DataFrame) -> DataFrame:
         head_priority().alias("priority"), "record_id", "name", F.length("prefix").alias("length")
     )
     lookup = PrefixLookup(_entries(heads, "name", entry))
-    return lookup.best_match(_keyed(branches), "match_key").select(
+    return lookup.best_match(_prepare(branches), "match_key").select(
         "record_id",
         F.col("entry.record_id").alias("head_record_id"),
         F.col("entry.name").alias("head_name"),
@@ -87,7 +59,7 @@ def match_heads(branches: DataFrame, heads: DataFrame) -> DataFrame:
 def match_aliases(branches: DataFrame, aliases: DataFrame) -> DataFrame:
     """Give each branch the first declared alias that starts its name, whatever the heads say."""
     lookup = PrefixLookup(_entries(aliases, "prefix", F.struct("alias_id", "head_name")))
-    return lookup.best_match(_keyed(branches), "match_key").select("record_id", "entry.*")
+    return lookup.best_match(_prepare(branches), "match_key").select("record_id", "entry.*")
 
 
 def resolve_history(
@@ -95,21 +67,22 @@ def resolve_history(
 ) -> DataFrame:
     """Resolve each archived branch against the head snapshot that was newest on its day.
 
-    That snapshot's date is added as ``heads_date``. It is worked out between the two calendars, so
-    the as-of step is an equi-join, and all days are resolved in one pass.
+    Every name that fits a branch also starts the longest one that does, so that name alone decides
+    the branch's head on any day. The head archive is therefore folded into one short timeline per
+    name. All days are resolved in one pass, by a lookup that does not grow with their number.
     """
+    lookup = PrefixLookup(_timelines(head_archive, aliases))
+    day = F.col("snapshot_date")
+    begun = F.filter("entry.steps", lambda step: step["since"].isNull() | (step["since"] <= day))
+    matched = lookup.best_match(_prepare(branch_archive), "match_key")
+    return _unpack(matched.withColumn("entry", F.element_at(begun, -1)["entry"]))
+
+
+def head_dates(branch_archive: DataFrame, head_archive: DataFrame) -> DataFrame:
+    """Each branch ``snapshot_date`` with the ``heads_date`` in force on it, if there was one."""
     branch_days, head_days = snapshot_dates(branch_archive), snapshot_dates(head_archive)
     in_force = [[None, *head_days][bisect_right(head_days, day)] for day in branch_days]
-    used = [day for day in dict.fromkeys(in_force) if day is not None]
-    resolver = HeadResolver(
-        head_archive.where(F.col("snapshot_date").isin(used)).withColumnRenamed(
-            "snapshot_date", "heads_date"
-        ),
-        aliases.withColumn("heads_date", F.explode(F.lit([None, *used]).cast("array<date>"))),
-        scope=["heads_date"],
-    )
-    days = date_table(branch_archive.sparkSession, snapshot_date=branch_days, heads_date=in_force)
-    return resolver.resolve_branches(branch_archive.join(days, "snapshot_date"))
+    return date_table(branch_archive.sparkSession, snapshot_date=branch_days, heads_date=in_force)
 
 
 def branches_per_head(resolved: DataFrame) -> DataFrame:
@@ -118,9 +91,73 @@ def branches_per_head(resolved: DataFrame) -> DataFrame:
     return matched.groupBy("head_name").agg(F.count("*").alias("branch_count"))
 
 
-def _entries(rows: DataFrame, text: str, entry: Column, scope: Sequence[str] = ()) -> DataFrame:
-    return rows.withColumn("prefix", text_key(text)).select(*scope, "prefix", entry.alias("entry"))
+def _prepare(branches: DataFrame) -> DataFrame:
+    return branches.withColumns({"match_key": branch_key("name"), "name": decode_entities("name")})
+
+
+def _entry(priority: Column, head_name: Column, alias_id: Column) -> Column:
+    return F.struct(
+        priority.cast("array<long>").alias("priority"),
+        head_name.cast("string").alias("head_name"),
+        alias_id.cast("long").alias("alias_id"),
+    )
+
+
+def _entries(rows: DataFrame, text: str, entry: Column, kept: Sequence[str] = ()) -> DataFrame:
+    return rows.withColumn("prefix", text_key(text)).select(*kept, "prefix", entry.alias("entry"))
+
+
+def _claims(
+    heads: DataFrame, aliases: DataFrame, order: Sequence[str], kept: Sequence[str] = ()
+) -> DataFrame:
+    """The ``prefix`` by which each head and alias claims branches, and its ranked ``entry``."""
+    head = _entry(head_priority(order), F.col("name"), F.lit(None))
+    alias = _entry(F.array(F.lit(_ALIAS_TIER), "alias_id"), F.col("head_name"), F.col("alias_id"))
+    return _entries(heads, "name", head, kept).union(_entries(aliases, "prefix", alias, kept))
+
+
+def _unpack(matched: DataFrame) -> DataFrame:
+    matched_by = (
+        F.when(F.col("entry.alias_id").isNotNull(), "alias")
+        .when(F.col("entry.head_name").isNotNull(), "head")
+        .otherwise("none")
+    )
+    outcome = "entry.head_name", matched_by.alias("matched_by"), "entry.alias_id"
+    return matched.select("*", *outcome).drop("entry")
+
+
+def _timelines(head_archive: DataFrame, aliases: DataFrame) -> DataFrame:
+    """For each prefix, the ``steps`` at which the winner among it and its own prefixes changes.
+
+    A step holds ``since`` a head snapshot's date; null stands for the time before the first.
+    A prefix gathers at most one claim per snapshot day and length of name.
+    """
+    days = F.lit([None, *snapshot_dates(head_archive)]).cast("array<date>")
+    dated_heads = head_archive.withColumnRenamed("snapshot_date", "since")
+    claims = PrefixTable(
+        _claims(dated_heads, aliases.withColumn("since", F.explode(days)), ["record_id"], ["since"])
+        .groupBy("prefix", "since")
+        .agg(F.min("entry").alias("entry"))
+        .groupBy("prefix")
+        .agg(F.collect_list(F.struct("since", "entry")).alias("steps"))
+    )
+    nobody = _entry(F.array(F.lit(_UNMATCHED_TIER)), F.lit(None), F.lit(None)).alias("entry")
+    fallback = F.transform(days, lambda day: F.struct(day.alias("since"), nobody))
+    longest_first = F.struct((-F.length("key")).alias("priority"), "steps")
+    return (
+        claims.all_matches(claims.rows.select(F.col("prefix").alias("key")), "key")
+        .groupBy("key")
+        .agg(F.sort_array(F.concat(F.flatten(F.collect_list("steps")), fallback)).alias("steps"))
+        .withColumn("steps", _run_starts("steps", lambda step: step["since"]))
+        .withColumn("steps", _run_starts("steps", lambda step: step["entry"].dropFields("priority")))
+        .select(F.col("key").alias("prefix"), longest_first.alias("entry"))
+    )
+
+
+def _run_starts(array: str, value: Callable[[Column], Column]) -> Column:
+    """The elements of an array whose ``value`` differs from that of the element before."""
 
+    def starts_run(element: Column, at: Column) -> Column:
+        return (at == 0) | ~value(element).eqNullSafe(value(F.get(array, at - 1)))
 
-def _keyed(branches: DataFrame) -> DataFrame:
-    return branches.select("record_id", branch_key("name").alias("match_key"))
+    return F.filter(array, starts_run)

@@ -1,6 +1,5 @@
 """Keyword search over the chain: the matching branches, and the footprint of their groups."""
 
-import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -8,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmtree.functions.patterns import keyword_pattern, occurs, pattern_regex
+from firmtree.functions.patterns import keyword_pattern, occurs_in_any, pattern_regex
 from firmtree.functions.text import text_key
 from firmtree.operators.joins import attach
 from firmtree.operators.ranking import number_within, top_k
@@ -35,8 +34,7 @@ def matches_keyword(keyword: str | None) -> Column:
     The keyword enters the plan as a literal value and is never read as SQL.
     """
     pattern = keyword_pattern(F.lit(keyword).cast("string"))
-    regex = pattern_regex(pattern)
-    return reduce(operator.or_, (occurs(column, pattern, regex) for column in SEARCHED_COLUMNS))
+    return occurs_in_any(SEARCHED_COLUMNS, pattern, pattern_regex(pattern))
 
 
 def filter_by_keywords(chain: DataFrame, keywords: Sequence[str]) -> DataFrame:

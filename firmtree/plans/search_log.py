@@ -14,7 +14,8 @@ from firmtree.functions.columns import ColumnOrName
 from firmtree.functions.dates import MICROS_PER_SECOND, micros_between, time_slot
 from firmtree.functions.text import strip, text_key
 from firmtree.operators.joins import attach
-from firmtree.plans.batch_search import BatchSearch, with_pattern
+from firmtree.operators.substring_join import substring_join
+from firmtree.plans.batch_search import distinct_keywords, with_pattern
 from firmtree.plans.search import SEARCHED_COLUMNS
 from firmtree.scratch import materialize
 
@@ -22,7 +23,7 @@ from firmtree.scratch import materialize
 def count_keywords(log: DataFrame) -> DataFrame:
     """Each non-empty ``keyword`` as typed, with its number of ``searches``."""
     searches = log.where(F.col("keyword") != "").select("search_id", "keyword").distinct()
-    return materialize(searches.groupBy("keyword").agg(F.count("*").alias("searches")))
+    return searches.groupBy("keyword").agg(F.count("*").alias("searches"))
 
 
 def with_stripped_keyword(log: DataFrame) -> DataFrame:
@@ -43,23 +44,22 @@ def look_up_branches(log: DataFrame, chain: DataFrame) -> DataFrame:
 
 
 def explain_misses(log: DataFrame, chain: DataFrame) -> DataFrame:
-    """The keywords that find nothing, with what a search blind to spaces, variants and case finds."""
-    strict = BatchSearch(chain)
-    keywords = with_pattern(count_keywords(log))
-    missed = materialize(
-        attach(keywords, strict.answerable(keywords), ["pattern"], "left_anti").withColumn(
-            "pattern", _loose(strip("keyword"))
-        )
-    )
-    loose_chain = strict.chain.select(
-        F.col("head_name").alias("head"), *(_loose(name).alias(name) for name in SEARCHED_COLUMNS)
+    """The keywords that find nothing, and what they find if spaces, variants and case are ignored."""
+    names = materialize(_count_names(chain))
+    keywords = materialize(with_pattern(count_keywords(log)))
+    missed = attach(keywords, _answerable(keywords, names), ["pattern"], "left_anti")
+    missed = materialize(missed.withColumn("pattern", _loose(strip("keyword"))))
+    loose_names = names.select(
+        F.col("head_name").alias("head"),
+        "count",
+        *(_loose(name).alias(name) for name in SEARCHED_COLUMNS),
     )
+    wanted = missed.where(F.col("pattern") != "")
     standing = F.when(F.col("head").isNotNull(), F.struct(-F.col("count"), "head"))
     found = (
-        BatchSearch(loose_chain)
-        .matches(missed.where(F.col("pattern") != ""), wildcards=False)
+        substring_join(loose_names, SEARCHED_COLUMNS, wanted, wildcards=False)
         .groupBy("pattern", "head")
-        .count()
+        .agg(F.sum("count").alias("count"))
         .groupBy("pattern")
         .agg(F.sum("count").alias("loose_matches"), F.min(standing)["head"].alias("likely_head"))
     )
@@ -69,8 +69,8 @@ def explain_misses(log: DataFrame, chain: DataFrame) -> DataFrame:
 def find_corrections(log: DataFrame, chain: DataFrame, within_seconds: int = 120) -> DataFrame:
     """Pairs of a keyword that failed and the successful one that the visitor typed right after."""
     searches = log.where(F.col("visitor_id").isNotNull() & (F.col("keyword") != ""))
-    keywords = with_pattern(searches.select("keyword").distinct())
-    answerable = BatchSearch(chain).answerable(keywords)
+    keywords = materialize(distinct_keywords(searches))
+    answerable = _answerable(keywords, _count_names(chain))
     good = materialize(attach(keywords, answerable, ["pattern"], "left_semi").select("keyword"))
     steps = _with_next_keyword(searches.distinct(), within_seconds)
     failed = attach(steps, good, ["keyword"], "left_anti")
@@ -98,6 +98,15 @@ def frequent_keywords(log: DataFrame, share: float = 0.002) -> DataFrame:
     )
 
 
+def _count_names(chain: DataFrame) -> DataFrame:
+    """Rows with equal names match the same keywords, so they are searched once, with a ``count``."""
+    return chain.groupBy(*SEARCHED_COLUMNS).count()
+
+
+def _answerable(keywords: DataFrame, names: DataFrame) -> DataFrame:
+    return substring_join(names, SEARCHED_COLUMNS, keywords).select("pattern").distinct()
+
+
 def _loose(text: ColumnOrName) -> Column:
     return F.translate(text_key(text), string.ascii_uppercase, string.ascii_lowercase)
 

@@ -8,7 +8,7 @@ from firmtree.jobs.search import search
 from firmtree.jobs.search_index import SearchIndex
 from firmtree.operators.ranking import number_rows
 from firmtree.plans import search_log
-from firmtree.plans.batch_search import BatchSearch, with_pattern
+from firmtree.plans.batch_search import BatchSearch, distinct_keywords
 from firmtree.plans.chain import footprint_order, number_chain
 from firmtree.plans.search import (
     complete_names,
@@ -75,7 +75,7 @@ def search_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyword_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the pattern that each logged keyword is searched as."""
-    return with_pattern(read_table(spark, data_dir, "search_log").select("keyword").distinct())
+    return distinct_keywords(read_table(spark, data_dir, "search_log"))
 
 
 def batch_search_hits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,12 +39,12 @@ def calendar(archive: DataFrame) -> DataFrame:
 
 
 def record_per_code(archive: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
-    """Reduce each snapshot to the first record of every non-null code."""
+    """Reduce each snapshot to the first record of every non-null code, out of ``records``."""
     return (
         archive.where(F.col("code").isNotNull())
-        .groupBy("snapshot_date", "code")
-        .agg(F.min(F.struct("record_id", *fields)).alias("first"))
-        .select("snapshot_date", "code", "first.*")
+        .groupBy("code", "snapshot_date")
+        .agg(F.min(F.struct("record_id", *fields)).alias("first"), F.count("*").alias("records"))
+        .select("snapshot_date", "code", "first.*", "records")
     )
 
 

@@ -13,11 +13,13 @@ MAPPING = "firm_to_group"
 REJECTED_MAPPING_LINES = "rejected_mapping_lines"
 CHAIN_VIEW = "v_chain"
 
+# Comparing the hashes too lets Spark split a large head office; see ``operators.joins.attach``.
 _CHAIN_DEFINITION = """
     SELECT branch.code AS branch_code, branch.name AS branch_name, branch.head_name,
            mapping.group_name, branch.address
     FROM {branches} AS branch
-    LEFT JOIN {mapping} AS mapping ON mapping.firm = branch.head_name
+    LEFT JOIN {mapping} AS mapping
+      ON xxhash64(mapping.firm) = xxhash64(branch.head_name) AND mapping.firm = branch.head_name
 """
 
 
