@@ -22,12 +22,12 @@ def total(amount: ColumnOrName, where: Column | None = None) -> Column:
 
 
 def in_batches(
-    function: Callable[[pa.Array], pa.Array], result: DataType, column: ColumnOrName
+    function: Callable[..., pa.Array], result: DataType, *columns: ColumnOrName
 ) -> Column:
-    """Apply ``function`` to Arrow batches of ``column``, once per row.
+    """Apply ``function`` to Arrow batches of ``columns``, once per row.
 
     The call is marked non-deterministic only because Catalyst would otherwise copy it into every
     filter on its result. Spark accepts such a column in projections and filters but not in join
     conditions or aggregate functions, so give it a name first.
     """
-    return F.arrow_udf(function, result).asNondeterministic()(column)
+    return F.arrow_udf(function, result).asNondeterministic()(*columns)

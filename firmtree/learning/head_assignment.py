@@ -4,7 +4,7 @@ Candidates come from equi-joins, never from comparing a name with every head:
 
 - heads that are at most one edit from a beginning of the name, in full or without an ending that
   the reviews show branches to leave off;
-- heads that reviews confirmed for other names with the same stem.
+- heads that reviews confirmed for a fair share of the other names with the same stem.
 
 A model, trained on the names whose head the reviews settle, then chooses among them.
 """
@@ -17,7 +17,7 @@ from firmtree.learning.evaluation import Outcome, report_accuracy, review_split
 from firmtree.learning.name_features import loose_name, with_pair_tokens
 from firmtree.learning.token_model import TokenModel, token
 from firmtree.operators.edit_join import with_edit_signatures
-from firmtree.operators.joins import attach
+from firmtree.operators.joins import attach, attach_totals
 from firmtree.operators.ranking import top_k
 from firmtree.plans.resolution import HeadResolver
 from firmtree.scratch import materialize, measure
@@ -25,6 +25,9 @@ from firmtree.scratch import materialize, measure
 # Any two single characters are one edit apart, so a shorter text is no evidence of anything.
 _SHORTEST_FORM = 2
 
+# Below this share of a stem's confirmations, a head is taken for a slip in the reviews.
+_LEAST_STEM_SHARE = 0.1
+
 
 def assign_heads(
     branches: DataFrame,
@@ -84,7 +87,11 @@ def _known_heads(head_archive: DataFrame) -> DataFrame:
 def _describe_candidates(names: DataFrame, heads: DataFrame, confirmed: DataFrame) -> DataFrame:
     """``branch_name`` and ``head_name`` pairs with their ``tokens`` and, for training, ``label``."""
     pair = ["branch_name", "head_name"]
-    by_stem = attach(names, confirmed.groupBy("stem", "head_name").count(), ["stem"], "inner")
+    votes = confirmed.groupBy("stem", "head_name").count()
+    backed = attach_totals(votes, ["stem"], votes=F.sum("count")).where(
+        F.col("count") >= F.col("votes") * _LEAST_STEM_SHARE
+    )
+    by_stem = attach(names, backed, ["stem"], "inner")
     found = (
         by_stem.select(*pair, "count")
         .unionByName(_spelt_alike(names, heads, confirmed).withColumn("count", F.lit(0)))

@@ -11,13 +11,10 @@
 
 import math
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType
 
-from firmtree.functions.columns import in_batches
+from firmtree.functions.bigrams import bigrams, jaccard, minhash_bands
 from firmtree.operators.joins import attach, attach_totals, join_many_to_many
 from firmtree.scratch import materialize, measure
 
@@ -38,10 +35,11 @@ def similar_pairs(rows: DataFrame, threshold: float, miss_rate: float = 0.005) -
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
     rows = materialize(rows.select("id", "text").where(F.length("text") >= 2))
+    bands = _band_count(threshold, miss_rate)
     texts = materialize(
         rows.groupBy("text")
         .agg(F.min("id").alias("text_id"), F.count("*").alias("copies"))
-        .withColumn("buckets", _band_keys("text", _band_count(threshold, miss_rate)))
+        .withColumn("buckets", minhash_bands("text", bands, HASHES_PER_BAND))
     )
     near = _verify(_candidates(texts, threshold), texts, threshold)
     repeated = texts.where(F.col("copies") > 1).select("text", "text", F.lit(1.0))
@@ -71,7 +69,7 @@ def _prefix_filter(members: DataFrame, texts: DataFrame, threshold: float) -> Da
     one ``2 * threshold / (1 + threshold)``, which bounds how late their first common one comes.
     """
     involved = attach(texts, members.select("text_id"), ["text_id"], "left_semi")
-    grams = involved.select("text_id", _bigrams("text").alias("grams")).select(
+    grams = involved.select("text_id", bigrams("text").alias("grams")).select(
         "text_id", F.size("grams").alias("size"), F.explode("grams").alias("gram")
     )
     rarest_first = Window.partitionBy("text_id").orderBy("frequency", "gram")
@@ -106,13 +104,8 @@ def _verify(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """The ``left_text``, ``right_text`` and ``similarity`` of the candidates that pass."""
     for side in ("left", "right"):
         pairs = attach(pairs, texts.select("text_id", "text").toDF(side, f"{side}_text"), [side])
-    common = F.size(F.array_intersect("left", "right"))
-    return (
-        pairs.withColumns({side: _bigrams(f"{side}_text") for side in ("left", "right")})
-        .withColumn("similarity", common / (F.size("left") + F.size("right") - common))
-        .where(F.col("similarity") >= threshold)
-        .select("left_text", "right_text", "similarity")
-    )
+    scored = pairs.drop("left", "right").withColumn("similarity", jaccard("left_text", "right_text"))
+    return scored.where(F.col("similarity") >= threshold)
 
 
 def _widen(pairs: DataFrame, rows: DataFrame) -> DataFrame:
@@ -128,40 +121,6 @@ def _widen(pairs: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
-def _bigrams(text: Column | str) -> Column:
-    return F.array_distinct(F.regexp_extract_all(text, F.lit(r"(?s)(?=(..))."), 1))
-
-
 def _band_count(threshold: float, miss_rate: float) -> int:
     agree = threshold**HASHES_PER_BAND
     return 1 if agree == 1 else math.ceil(math.log(miss_rate) / math.log(1 - agree))
-
-
-def _band_keys(text: str, bands: int) -> Column:
-    """One bucket per band: the combined minima of ``HASHES_PER_BAND`` hashes of the bigrams."""
-    generator = np.random.default_rng(0)
-    multipliers = generator.integers(0, 2**64, (bands, HASHES_PER_BAND), np.uint64) | np.uint64(1)
-
-    def band_keys(values: pa.Array) -> pa.Array:
-        texts = values.to_pylist()
-        points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.uint64)
-        ends = np.cumsum([len(each) for each in texts])
-        grams = _scramble(np.delete(points[:-1] << np.uint64(32) | points[1:], ends[:-1] - 1))
-        starts = np.concatenate([[0], ends[:-1]]) - np.arange(len(texts))
-        keys = np.zeros((len(texts), bands), np.uint64)
-        for band, factors in enumerate(multipliers):
-            key = np.zeros(len(texts), np.uint64)
-            for factor in factors:
-                key = _scramble(key ^ np.minimum.reduceat(grams * factor, starts))
-            keys[:, band] = key
-        offsets = np.arange(0, keys.size + 1, bands, dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, keys.view(np.int64).ravel())
-
-    return in_batches(band_keys, ArrayType(LongType()), text)
-
-
-def _scramble(values: np.ndarray) -> np.ndarray:
-    """The SplitMix64 finalizer, which lets every input bit reach every output bit."""
-    values = (values ^ values >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ values >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ values >> np.uint64(31)

@@ -72,10 +72,12 @@ def resolve_history(
     name. All days are resolved in one pass, by a lookup that does not grow with their number.
     """
     lookup = PrefixLookup(_timelines(head_archive, aliases))
-    day = F.col("snapshot_date")
-    begun = F.filter("entry.steps", lambda step: step["since"].isNull() | (step["since"] <= day))
-    matched = lookup.best_match(_prepare(branch_archive), "match_key")
-    return _unpack(matched.withColumn("entry", F.element_at(begun, -1)["entry"]))
+    day, since, until = F.col("snapshot_date"), F.col("entry.since"), F.col("entry.until")
+    return _unpack(
+        lookup.best_match(_prepare(branch_archive), "match_key")
+        .withColumn("entry", F.explode_outer("entry.periods"))
+        .where((since.isNull() | (since <= day)) & (until.isNull() | (day < until)))
+    )
 
 
 def head_dates(branch_archive: DataFrame, head_archive: DataFrame) -> DataFrame:
@@ -95,12 +97,12 @@ def _prepare(branches: DataFrame) -> DataFrame:
     return branches.withColumns({"match_key": branch_key("name"), "name": decode_entities("name")})
 
 
-def _entry(priority: Column, head_name: Column, alias_id: Column) -> Column:
-    return F.struct(
+def _entry(priority: Column, head_name: Column, alias_id: Column) -> list[Column]:
+    return [
         priority.cast("array<long>").alias("priority"),
         head_name.cast("string").alias("head_name"),
         alias_id.cast("long").alias("alias_id"),
-    )
+    ]
 
 
 def _entries(rows: DataFrame, text: str, entry: Column, kept: Sequence[str] = ()) -> DataFrame:
@@ -113,7 +115,9 @@ def _claims(
     """The ``prefix`` by which each head and alias claims branches, and its ranked ``entry``."""
     head = _entry(head_priority(order), F.col("name"), F.lit(None))
     alias = _entry(F.array(F.lit(_ALIAS_TIER), "alias_id"), F.col("head_name"), F.col("alias_id"))
-    return _entries(heads, "name", head, kept).union(_entries(aliases, "prefix", alias, kept))
+    return _entries(heads, "name", F.struct(*head), kept).union(
+        _entries(aliases, "prefix", F.struct(*alias), kept)
+    )
 
 
 def _unpack(matched: DataFrame) -> DataFrame:
@@ -127,10 +131,10 @@ def _unpack(matched: DataFrame) -> DataFrame:
 
 
 def _timelines(head_archive: DataFrame, aliases: DataFrame) -> DataFrame:
-    """For each prefix, the ``steps`` at which the winner among it and its own prefixes changes.
+    """For each prefix, the ``periods`` in which one winner holds among it and its own prefixes.
 
-    A step holds ``since`` a head snapshot's date; null stands for the time before the first.
-    A prefix gathers at most one claim per snapshot day and length of name.
+    A period lasts ``since`` one head snapshot ``until`` another; the first and the last are open
+    ended. The lists on the way hold at most one claim per snapshot day and length of name.
     """
     days = F.lit([None, *snapshot_dates(head_archive)]).cast("array<date>")
     dated_heads = head_archive.withColumnRenamed("snapshot_date", "since")
@@ -139,17 +143,24 @@ def _timelines(head_archive: DataFrame, aliases: DataFrame) -> DataFrame:
         .groupBy("prefix", "since")
         .agg(F.min("entry").alias("entry"))
         .groupBy("prefix")
-        .agg(F.collect_list(F.struct("since", "entry")).alias("steps"))
+        .agg(F.collect_list(F.struct("since", "entry.*")).alias("steps"))
     )
-    nobody = _entry(F.array(F.lit(_UNMATCHED_TIER)), F.lit(None), F.lit(None)).alias("entry")
-    fallback = F.transform(days, lambda day: F.struct(day.alias("since"), nobody))
-    longest_first = F.struct((-F.length("key")).alias("priority"), "steps")
+    nobody = _entry(F.array(F.lit(_UNMATCHED_TIER)), F.lit(None), F.lit(None))
+    unclaimed = F.transform(days, lambda day: F.struct(day.alias("since"), *nobody))
+
+    def winner(step: Column) -> Column:
+        return step.dropFields("since", "priority")
+
+    def period(step: Column, at: Column) -> Column:
+        return step.dropFields("priority").withField("until", F.get("steps", at + 1)["since"])
+
+    longest_first = F.struct(-F.length("key"), F.transform("steps", period).alias("periods"))
     return (
         claims.all_matches(claims.rows.select(F.col("prefix").alias("key")), "key")
         .groupBy("key")
-        .agg(F.sort_array(F.concat(F.flatten(F.collect_list("steps")), fallback)).alias("steps"))
+        .agg(F.sort_array(F.concat(F.flatten(F.collect_list("steps")), unclaimed)).alias("steps"))
         .withColumn("steps", _run_starts("steps", lambda step: step["since"]))
-        .withColumn("steps", _run_starts("steps", lambda step: step["entry"].dropFields("priority")))
+        .withColumn("steps", _run_starts("steps", winner))
         .select(F.col("key").alias("prefix"), longest_first.alias("entry"))
     )
 
