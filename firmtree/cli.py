@@ -4,11 +4,12 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from argparse import Namespace
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from firmtree.errors import FirmtreeError
+from firmtree.errors import FirmtreeError, InputError
 from firmtree.jobs.build import build, refresh, remap
 from firmtree.jobs.ingest import ingest
 from firmtree.jobs.search import search
@@ -16,20 +17,28 @@ from firmtree.jobs.search_index import SearchIndex
 from firmtree.plans.search import DEFAULT_CAP
 from firmtree.queries.catalog import all_queries
 from firmtree.session import get_session
-from firmtree.sources.mapping_files import write_lines
+from firmtree.sources.commented_csv import read_aliases, write_lines
+from firmtree.sources.dated_files import read_dated_files
 from firmtree.sources.tables import read_table
 from firmtree.sources.warehouse import Warehouse
 
 _OPTIONS = {
-    "data": {"required": True, "help": "folder of the input tables"},
+    "data": {"help": "folder of the input tables"},
+    "files": {"help": "folder of FEED_YYYY-MM-DD.json files, in place of the table feed_responses"},
+    "aliases": {"help": "prefix,head_name CSV file, in place of the table head_aliases"},
     "snapshots": {"required": True, "help": "folder of the dated raw snapshots"},
-    "mapping": {"required": True, "help": "folder of the firm,group CSV files"},
+    "mapping": {"required": True, "help": "firm,group CSV file, or a folder of them"},
     "warehouse": {"required": True, "help": "folder of the published tables"},
     "strict": {"action": "store_true", "help": "fail if any response is rejected"},
     "cap": {"type": int, "default": DEFAULT_CAP, "help": "most hits per keyword"},
-    "output": {"help": "new folder to write the whole result to, as Parquet"},
     "show": {"type": int, "default": 20, "help": "most rows to print per table"},
+    "output": {"help": "new folder to write the whole result to, as Parquet"},
+    "folder": {"help": "where the query keeps its tables and state; the next run resumes there"},
+    "keyword": {"help": "for a query that searches one keyword"},
+    "keywords": {"nargs": "+", "help": "for a query that searches several"},
+    "start": {"help": "the head office from which distances are measured"},
 }
+_QUERY_PARAMETERS = ("folder", "keyword", "keywords", "start")
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -45,47 +54,47 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _ingest(options) -> None:
+def _ingest(options: Namespace) -> None:
     """Validate landed responses and store them as dated snapshots."""
-    report = ingest(_table(options, "feed_responses"), options.snapshots, strict=options.strict)
+    report = ingest(_responses(options), options.snapshots, strict=options.strict)
     report.orderBy("snapshot_name").show(options.show, truncate=False)
 
 
-def _build(options) -> None:
+def _build(options: Namespace) -> None:
     """Publish the hierarchy from the newest snapshots and the mapping files."""
-    aliases = _table(options, "head_aliases")
-    build(options.snapshots, options.mapping, aliases, _warehouse(options)).show(vertical=True)
+    report = build(options.snapshots, options.mapping, _aliases(options), _warehouse(options))
+    report.show(vertical=True)
 
 
-def _refresh(options) -> None:
+def _refresh(options: Namespace) -> None:
     """Ingest, then build."""
     report = refresh(
-        _table(options, "feed_responses"),
+        _responses(options),
         options.snapshots,
         options.mapping,
-        _table(options, "head_aliases"),
+        _aliases(options),
         _warehouse(options),
         strict=options.strict,
     )
     report.show(vertical=True)
 
 
-def _export_mapping(options) -> None:
+def _export_mapping(options: Namespace) -> None:
     """Write the table of mapping lines out as CSV files."""
-    write_lines(_table(options, "mapping_lines"), options.mapping)
+    write_lines(read_table(_spark(), _data(options), "mapping_lines"), options.mapping)
 
 
-def _remap(options) -> None:
+def _remap(options: Namespace) -> None:
     """Publish edited mapping files without resolving any branch again."""
     remap(options.mapping, _warehouse(options))
 
 
-def _index(options) -> None:
+def _index(options: Namespace) -> None:
     """Build the index for fast searches; later builds keep it up to date."""
     SearchIndex.refresh(_warehouse(options))
 
 
-def _search(options) -> None:
+def _search(options: Namespace) -> None:
     """Show the branches that match each keyword, and the footprint of their groups."""
     warehouse = _warehouse(options)
     for keyword in options.keywords:
@@ -94,48 +103,72 @@ def _search(options) -> None:
         result.footprint.show(options.show, truncate=False)
 
 
-def _query(options) -> None:
+def _query(options: Namespace) -> None:
     """Run a ready-made query over the input tables."""
-    result = all_queries()[options.name](get_session(), options.data)
+    query = all_queries()[options.name]
+    chosen = vars(options)
+    given = {name: chosen[name] for name in _QUERY_PARAMETERS if chosen[name] is not None}
+    if unknown := given.keys() - inspect.signature(query).parameters.keys():
+        raise InputError(f"The query {options.name} does not take --{min(unknown)}.")
+    result = query(_spark(), _data(options), **given)
     if options.output:
         result.write.parquet(options.output)
     else:
         result.show(options.show, truncate=False)
 
 
-def _queries(options) -> None:
+def _queries(options: Namespace) -> None:
     """List the ready-made queries."""
     for name, query in all_queries().items():
         print(f"{name:26}{inspect.getdoc(query).splitlines()[0]}")
 
 
-def _table(options, name: str) -> DataFrame:
-    return read_table(get_session(), options.data, name)
+def _spark() -> SparkSession:
+    return SparkSession.getActiveSession() or get_session()
+
+
+def _data(options: Namespace) -> str:
+    if not options.data:
+        raise InputError("Name the folder of the input tables with --data.")
+    return options.data
+
+
+def _responses(options: Namespace) -> DataFrame:
+    if options.files:
+        return read_dated_files(_spark(), options.files)
+    return read_table(_spark(), _data(options), "feed_responses")
+
+
+def _aliases(options: Namespace) -> DataFrame:
+    if options.aliases:
+        return read_aliases(_spark(), options.aliases)
+    return read_table(_spark(), _data(options), "head_aliases")
 
 
-def _warehouse(options) -> Warehouse:
-    return Warehouse(get_session(), options.warehouse)
+def _warehouse(options: Namespace) -> Warehouse:
+    return Warehouse(_spark(), options.warehouse)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="firmtree")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, run, *option_names: str) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, *option_names: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
         for option in option_names:
             added.add_argument(f"--{option}", **_OPTIONS[option])
         return added
 
-    command("ingest", _ingest, "data", "snapshots", "strict", "show")
-    command("build", _build, "data", "snapshots", "mapping", "warehouse")
-    command("refresh", _refresh, "data", "snapshots", "mapping", "warehouse", "strict")
+    building = ("data", "aliases", "snapshots", "mapping", "warehouse")
+    command("ingest", _ingest, "data", "files", "snapshots", "strict", "show")
+    command("build", _build, *building)
+    command("refresh", _refresh, *building, "files", "strict")
     command("export-mapping", _export_mapping, "data", "mapping")
     command("remap", _remap, "mapping", "warehouse")
     command("index", _index, "warehouse")
     command("search", _search, "warehouse", "cap", "show").add_argument("keywords", nargs="+")
-    query = command("query", _query, "data", "output", "show")
+    query = command("query", _query, "data", "output", "show", *_QUERY_PARAMETERS)
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     command("queries", _queries)
     return parser

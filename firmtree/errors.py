@@ -9,6 +9,10 @@ class ConfigurationError(FirmtreeError):
     """The Spark session lacks a setting that the jobs need."""
 
 
+class InputError(FirmtreeError):
+    """An input is missing, or an argument makes no sense."""
+
+
 class RejectedResponseError(FirmtreeError):
     """A strict ingest met an HTTP failure or a body that is not JSON."""
 

@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+from firmtree.errors import InputError
+
 
 def locate(spark: SparkSession, path: str):
     """Return the Hadoop file system of ``path`` and the path as a Hadoop object."""
@@ -15,6 +17,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def require(spark: SparkSession, path: str) -> str:
+    """Return ``path``, or raise ``InputError`` if there is nothing at it."""
+    if not exists(spark, path):
+        raise InputError(f"There is no file or folder at {path}.")
+    return path
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Tell whether a Spark write to ``folder`` ran to its end."""
     return exists(spark, f"{folder}/_SUCCESS")

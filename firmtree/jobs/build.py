@@ -11,7 +11,7 @@ from firmtree.jobs.ingest import ingest
 from firmtree.jobs.search_index import refresh_index_if_present
 from firmtree.plans.resolution import HeadResolver
 from firmtree.scratch import measure
-from firmtree.sources.mapping_files import parse_mapping, read_lines
+from firmtree.sources.commented_csv import MAPPING_COLUMNS, parse_csv, read_lines
 from firmtree.sources.responses import FEED_KEYS, flatten_records
 from firmtree.sources.snapshot_store import SnapshotStore
 from firmtree.sources.warehouse import BRANCHES, HEADS, MAPPING, REJECTED_MAPPING_LINES, Warehouse
@@ -76,14 +76,14 @@ def refresh(
 def publish_chain(warehouse: Warehouse, resolved: DataFrame, mapping: DataFrame) -> None:
     """Store resolved branches and their mapping in place of earlier ones, and define the view."""
     warehouse.replace(BRANCHES, resolved.drop("match_key"))
-    warehouse.replace(MAPPING, mapping.select("firm", "group_name"))
+    warehouse.replace(MAPPING, mapping.select(*MAPPING_COLUMNS))
     warehouse.publish_view()
     refresh_index_if_present(warehouse)
 
 
 def replace_mapping(warehouse: Warehouse, mapping: DataFrame) -> None:
     """Publish an edited mapping. The view shows it at once, and no branch is resolved again."""
-    warehouse.replace(MAPPING, mapping.select("firm", "group_name"))
+    warehouse.replace(MAPPING, mapping.select(*MAPPING_COLUMNS))
     refresh_index_if_present(warehouse)
 
 
@@ -114,6 +114,6 @@ def summarize(warehouse: Warehouse) -> DataFrame:
 
 def _read_mapping(mapping_folder: str, warehouse: Warehouse) -> DataFrame:
     """Parse the mapping files, and store their malformed lines for whoever keeps them."""
-    mapping = parse_mapping(read_lines(warehouse.spark, mapping_folder))
+    mapping = parse_csv(read_lines(warehouse.spark, mapping_folder))
     warehouse.replace(REJECTED_MAPPING_LINES, mapping.rejected)
     return mapping.rows

@@ -1,13 +1,16 @@
 """A logistic regression over facts that are written as text tokens, such as ``edits=1``."""
 
+from datetime import UTC, datetime
 from typing import Self
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmtree.errors import InputError
+from firmtree.filesystem import child_names, is_complete
 from firmtree.functions.columns import ColumnOrName, as_column
 from firmtree.scratch import materialize
 
@@ -50,13 +53,16 @@ class TokenModel:
         return cls(regression.fit(_vectorize(weighted)))
 
     @classmethod
-    def load(cls, folder: str) -> Self:
-        """Read a model that ``save`` wrote."""
-        return cls(LogisticRegressionModel.load(folder))
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """Read the model that was last saved to ``folder`` in full."""
+        for name in reversed(child_names(spark, folder)):
+            if is_complete(spark, f"{folder}/{name}/data"):
+                return cls(LogisticRegressionModel.load(f"{folder}/{name}"))
+        raise InputError(f"No model has been saved in {folder}.")
 
     def save(self, folder: str) -> None:
-        """Write the model to a ``folder`` that does not exist yet."""
-        self._regression.save(folder)
+        """Write the model into ``folder``, under the time of saving and beside earlier ones."""
+        self._regression.save(f"{folder}/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}")
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``score``, from 0 to 1."""

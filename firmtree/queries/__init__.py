@@ -1,6 +1,6 @@
 """Ready-made queries over a folder of the input tables.
 
-Each is a function of ``(spark, data_dir)`` that returns a DataFrame. A query that stores something
-does so in a scratch folder; to keep the output, call the job in ``firmtree.jobs`` or
-``firmtree.streaming`` with a folder of your own.
+Each is a function of ``(spark, data_dir)`` that returns a DataFrame. A query that stores tables or
+stream state also takes a ``folder`` to keep them in, and a later run on that folder carries on from
+there. Without one it works in a scratch folder that lasts as long as the Spark application.
 """

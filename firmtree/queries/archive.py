@@ -8,10 +8,7 @@ from firmtree.jobs.master import BranchMaster
 from firmtree.plans import history
 from firmtree.plans.quality import check_completeness, profile_register
 from firmtree.queries.dataset import Dataset
-from firmtree.scratch import new_folder
 from firmtree.sources.registers import both_registers, calendar, snapshot_dates
-from firmtree.sources.snapshot_store import SnapshotStore
-from firmtree.sources.tables import read_table
 
 
 def register_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,10 +28,10 @@ def snapshot_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def dedupe_branches(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedupe_branches(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep one record per snapshot and code, quarantine the rest, and list each record's fate."""
-    archive = read_table(spark, data_dir, "branch_snapshots")
-    kept, quarantine = deduplicate(archive, new_folder(spark, "deduplicated"))
+    data = Dataset(spark, data_dir, folder)
+    kept, quarantine = deduplicate(data["branch_snapshots"], data.output("archive"))
     return kept.unionByName(quarantine).select("record_id", "fate", "kept_record_id")
 
 
@@ -47,24 +44,26 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def branch_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def branch_versions(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Compact the branch archive into one row per version of a record, with its validity."""
-    archive = read_table(spark, data_dir, "branch_snapshots")
-    return store_versions(archive, new_folder(spark, "history"))
+    data = Dataset(spark, data_dir, folder)
+    return store_versions(data["branch_snapshots"], data.output("archive"))
 
 
-def branch_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def branch_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Merge the newest landed snapshot into a master of every branch code ever seen."""
-    data, master = Dataset(spark, data_dir), BranchMaster(spark, new_folder(spark, "master"))
+    data = Dataset(spark, data_dir, folder)
+    master = BranchMaster(spark, data.output("master"))
     master.seed(data["branch_snapshots"])
-    master.merge_latest(SnapshotStore(spark, data.store_snapshots()))
+    master.merge_latest(data.store_snapshots())
     return master.read()
 
 
-def resolve_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_as_of(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Resolve every archived branch against the head register that was newest on its day."""
-    data, folder = Dataset(spark, data_dir), new_folder(spark, "history")
-    return backfill(data["branch_snapshots"], data["head_snapshots"], data["head_aliases"], folder)
+    data = Dataset(spark, data_dir, folder)
+    archives = data["branch_snapshots"], data["head_snapshots"]
+    return backfill(*archives, data["head_aliases"], data.output("archive"))
 
 
 def link_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

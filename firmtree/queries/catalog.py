@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,3 +31,8 @@ def all_queries() -> dict[str, Query]:
         for name, member in vars(topic).items()
         if inspect.isfunction(member) and member.__module__ == topic.__name__
     }
+
+
+def equivalent_sql(name: str) -> str:
+    """The DuckDB statement, kept beside the query ``name``, that returns the same rows."""
+    return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")

@@ -11,21 +11,35 @@ from firmtree.plans.chain import build_chain, count_chain
 from firmtree.plans.futures import resolve_links
 from firmtree.plans.resolution import HeadResolver, resolve_history
 from firmtree.scratch import new_folder
-from firmtree.sources.mapping_files import parse_mapping, write_lines
+from firmtree.sources.commented_csv import parse_csv, write_lines
 from firmtree.sources.registers import current_rows
-from firmtree.sources.tables import read_table
+from firmtree.sources.snapshot_store import SnapshotStore
+from firmtree.sources.tables import read_table, stream_table
 from firmtree.sources.warehouse import Warehouse
 
 
 class Dataset:
-    """Gives the tables under ``folder`` by name, and derives each shared result on first use."""
+    """Gives the tables in ``data_dir`` by name, and derives each shared result on first use.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    Whatever a query stores goes under ``folder``, or under a new scratch folder if there is none.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, folder: str | None = None):
         self._spark = spark
+        self._data_dir = data_dir
         self._folder = folder
 
     def __getitem__(self, table: str) -> DataFrame:
-        return read_table(self._spark, self._folder, table)
+        return read_table(self._spark, self._data_dir, table)
+
+    def stream(self, table: str) -> DataFrame:
+        """An input table as a stream."""
+        return stream_table(self._spark, self._data_dir, table)
+
+    def output(self, name: str) -> str:
+        """The path at which to store ``name``."""
+        self._folder = self._folder or new_folder(self._spark, "query")
+        return f"{self._folder}/{name}"
 
     @cached_property
     def heads(self) -> DataFrame:
@@ -45,7 +59,7 @@ class Dataset:
     @cached_property
     def edited_mapping(self) -> DataFrame:
         """The mapping's next edit, parsed from its CSV lines."""
-        return parse_mapping(self["mapping_lines"]).rows
+        return parse_csv(self["mapping_lines"]).rows
 
     @cached_property
     def resolver(self) -> HeadResolver:
@@ -77,20 +91,23 @@ class Dataset:
         """The links from futures firms to introducing brokers, with both ends' head offices."""
         return resolve_links(self["futures_ib"], self.resolver)
 
+    @cached_property
+    def warehouse(self) -> Warehouse:
+        """Where tables are published."""
+        return Warehouse(self._spark, self.output("warehouse"))
+
     def publish(self) -> Warehouse:
-        """Publish the current chain in a new scratch warehouse."""
-        warehouse = Warehouse(self._spark, new_folder(self._spark, "warehouse"))
-        publish_chain(warehouse, self.resolved, self.mapping)
-        return warehouse
-
-    def store_snapshots(self) -> str:
-        """Ingest the landed responses into a new scratch folder and return its path."""
-        folder = new_folder(self._spark, "snapshots")
-        ingest(self["feed_responses"], folder)
-        return folder
+        """Publish the current chain."""
+        publish_chain(self.warehouse, self.resolved, self.mapping)
+        return self.warehouse
+
+    def store_snapshots(self) -> SnapshotStore:
+        """Ingest the landed responses."""
+        ingest(self["feed_responses"], self.output("snapshots"))
+        return SnapshotStore(self._spark, self.output("snapshots"))
 
     def export_mapping_files(self) -> str:
-        """Write the mapping's next edit as CSV files to a new scratch folder and return its path."""
+        """Write the mapping's next edit as CSV files, and return their scratch folder."""
         folder = new_folder(self._spark, "mapping")
         write_lines(self["mapping_lines"], folder)
         return folder

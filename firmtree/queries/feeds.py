@@ -7,7 +7,7 @@ from firmtree.functions.dates import snapshot_name, utc_day
 from firmtree.jobs.ingest import ingest
 from firmtree.plans.quality import list_missing_pages, profile_fields
 from firmtree.queries.dataset import Dataset
-from firmtree.scratch import new_folder
+from firmtree.reporting import log_report
 from firmtree.sources import responses
 from firmtree.sources.responses import PAGE_KEY, RECORD_COLUMNS
 from firmtree.sources.snapshot_store import SnapshotStore
@@ -52,28 +52,31 @@ def json_array_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select("response_id", "row_no", "feed", "page_no", *RECORD_COLUMNS, other_keys)
 
 
-def fetch_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+def fetch_snapshots(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Run the ingest job and list the pages that it stored."""
-    store = SnapshotStore(spark, Dataset(spark, data_dir).store_snapshots())
+    data = Dataset(spark, data_dir, folder)
+    store = SnapshotStore(spark, data.output("snapshots"))
+    log_report("Stored", ingest(data["feed_responses"], store.folder))
     name = snapshot_name("feed", "snapshot_date").alias("snapshot_name")
     return store.pages().select(*PAGE_KEY, "response_id", name, "record_count")
 
 
-def snapshot_write(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_write(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Run the ingest job and report the pages, records and characters of each snapshot."""
-    return ingest(read_table(spark, data_dir, "feed_responses"), new_folder(spark, "snapshots"))
+    data = Dataset(spark, data_dir, folder)
+    return ingest(data["feed_responses"], data.output("snapshots"))
 
 
-def snapshot_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_latest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """List the stored pages of each feed's newest day, which a build would use."""
-    pages = SnapshotStore(spark, Dataset(spark, data_dir).store_snapshots()).latest_pages()
+    pages = Dataset(spark, data_dir, folder).store_snapshots().latest_pages()
     return pages.select("feed", "page_no", "snapshot_date", "response_id", "record_count")
 
 
-def conform_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def conform_columns(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Show the newest records of both feeds in one schema, with unknown fields kept as JSON."""
-    store = SnapshotStore(spark, Dataset(spark, data_dir).store_snapshots())
-    return responses.flatten_records(store.latest_pages(responses.FEED_KEYS)).select(
+    pages = Dataset(spark, data_dir, folder).store_snapshots().latest_pages(responses.FEED_KEYS)
+    return responses.flatten_records(pages).select(
         *PAGE_KEY, "row_no", *RECORD_COLUMNS, F.to_json("other_fields").alias("other_fields")
     )
 

@@ -7,72 +7,73 @@ from firmtree.jobs.incremental import ChainTable
 from firmtree.operators.ranking import number_rows
 from firmtree.plans import chain
 from firmtree.queries.dataset import Dataset
-from firmtree.scratch import new_folder
-from firmtree.sources.mapping_files import parse_mapping
-from firmtree.sources.snapshot_store import SnapshotStore
+from firmtree.reporting import log_report
+from firmtree.sources.commented_csv import parse_csv
 from firmtree.sources.tables import SCHEMAS, read_table
-from firmtree.sources.warehouse import MAPPING, Warehouse
+from firmtree.sources.warehouse import MAPPING, REJECTED_MAPPING_LINES
 
 
-def commented_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def commented_csv_scan(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Parse the lines of the hand-kept mapping files, and set the malformed ones aside."""
-    parsed = parse_mapping(read_table(spark, data_dir, "mapping_lines"))
-    parsed.rejected.write.parquet(new_folder(spark, "rejected-lines"))
+    data = Dataset(spark, data_dir, folder)
+    parsed = parse_csv(data["mapping_lines"])
+    data.warehouse.replace(REJECTED_MAPPING_LINES, parsed.rejected)
     return parsed.rows
 
 
-def build_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_hierarchy(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Build the hierarchy from raw snapshots and mapping files, and return the published chain."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, new_folder(spark, "warehouse"))
-    build.build(data.store_snapshots(), data.export_mapping_files(), data["head_aliases"], warehouse)
-    return warehouse.chain()
+    data = Dataset(spark, data_dir, folder)
+    snapshots, mapping = data.store_snapshots().folder, data.export_mapping_files()
+    log_report("Published", build.build(snapshots, mapping, data["head_aliases"], data.warehouse))
+    return data.warehouse.chain()
 
 
-def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest and build from nothing, and report what was published."""
-    data = Dataset(spark, data_dir)
+def full_refresh(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Ingest the landed responses, build from them, and report what was published."""
+    data = Dataset(spark, data_dir, folder)
     return build.refresh(
         data["feed_responses"],
-        new_folder(spark, "snapshots"),
+        data.output("snapshots"),
         data.export_mapping_files(),
         data["head_aliases"],
-        Warehouse(spark, new_folder(spark, "warehouse")),
+        data.warehouse,
     )
 
 
-def incremental_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring the archive's chain up to the landed snapshots and edited mapping; return the changes."""
-    data, table = Dataset(spark, data_dir), ChainTable(spark, new_folder(spark, "chain"))
+def incremental_rebuild(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Bring the stored chain up to the landed snapshots and edited mapping; return the changes."""
+    data = Dataset(spark, data_dir, folder)
+    table = ChainTable(spark, data.output("chain"))
     table.seed(data.chain)
-    landed = build.load_registers(SnapshotStore(spark, data.store_snapshots()), data["head_aliases"])
+    landed = build.load_registers(data.store_snapshots(), data["head_aliases"])
     return table.update(chain.build_chain(landed.branches, data.edited_mapping))
 
 
-def chain_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def chain_view(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Publish the current branches and mapping as tables, and return the chain view over them."""
-    return Dataset(spark, data_dir).publish().chain()
+    return Dataset(spark, data_dir, folder).publish().chain()
 
 
-def view_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+def view_publish(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Publish the chain and query it by name, as any SQL client of the catalog would."""
-    view = Dataset(spark, data_dir).publish().view_name
+    view = Dataset(spark, data_dir, folder).publish().view_name
     return spark.sql("SELECT DISTINCT head_name, group_name FROM IDENTIFIER(?)", [view])
 
 
-def mapping_replace(spark: SparkSession, data_dir: str) -> DataFrame:
+def mapping_replace(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Publish the chain, replace only its mapping by the next edit, and return the same view."""
-    data = Dataset(spark, data_dir)
-    warehouse = data.publish()
-    build.replace_mapping(warehouse, data.edited_mapping)
-    return warehouse.chain()
+    data = Dataset(spark, data_dir, folder)
+    build.replace_mapping(data.publish(), data.edited_mapping)
+    return data.warehouse.chain()
 
 
-def table_replace(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_replace(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store the mapping, replace it in full by its next edit, and return the stored table."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, new_folder(spark, "warehouse"))
+    data = Dataset(spark, data_dir, folder)
     for mapping in (data.mapping, data.edited_mapping):
-        build.replace_mapping(warehouse, mapping)
-    return warehouse.table(MAPPING)
+        build.replace_mapping(data.warehouse, mapping)
+    return data.warehouse.table(MAPPING)
 
 
 def group_left_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,24 +7,21 @@ from firmtree.learning.head_assignment import assign_heads
 from firmtree.learning.match_classifier import train_classifier
 from firmtree.learning.segments import segment_heads
 from firmtree.queries.dataset import Dataset
-from firmtree.scratch import new_folder
-from firmtree.sources.tables import read_table
 
 
-def match_classifier(
-    spark: SparkSession, data_dir: str, model_folder: str | None = None
-) -> DataFrame:
+def match_classifier(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Learn from hand reviews which name pairs belong together, save the model, and score all."""
-    outcome = train_classifier(read_table(spark, data_dir, "match_reviews"))
-    outcome.model.save(model_folder or new_folder(spark, "match-model"))
+    data = Dataset(spark, data_dir, folder)
+    outcome = train_classifier(data["match_reviews"])
+    outcome.model.save(data.output("match_model"))
     return outcome.predictions.select("review_id", "split", "score", "predicted")
 
 
 def learned_head_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick a head office, with a confidence, for each name that the prefix rule leaves unmatched."""
     data = Dataset(spark, data_dir)
-    outcome = assign_heads(data.branches, data["match_reviews"], data["head_snapshots"], data.resolver)
-    return outcome.predictions
+    reviews, head_archive = data["match_reviews"], data["head_snapshots"]
+    return assign_heads(data.branches, reviews, head_archive, data.resolver).predictions
 
 
 def group_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:

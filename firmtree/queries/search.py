@@ -68,9 +68,9 @@ def name_autocomplete(spark: SparkSession, data_dir: str) -> DataFrame:
     return complete_names(Dataset(spark, data_dir).chain_counts)
 
 
-def search_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_index_build(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Publish the chain, build the index for fast lookups, and return its stored entries."""
-    return SearchIndex.refresh(Dataset(spark, data_dir).publish()).entries()
+    return SearchIndex.refresh(Dataset(spark, data_dir, folder).publish()).entries()
 
 
 def keyword_pattern(spark: SparkSession, data_dir: str) -> DataFrame:

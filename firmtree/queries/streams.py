@@ -1,63 +1,78 @@
-"""Queries that read a table as a stream, process all of it, and return the job's stored result."""
+"""Queries that read a table as a stream, process what has arrived, and return the stored result.
+
+Run on a schedule with the same ``folder``, each one processes only the files that are new.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from firmtree.plans.batch_search import BatchSearch
 from firmtree.queries.dataset import Dataset
-from firmtree.scratch import new_folder
 from firmtree.sources.snapshot_store import SnapshotStore
-from firmtree.sources.tables import stream_table
 from firmtree.streaming.branches import BranchState
 from firmtree.streaming.feeds import BranchResolution, FeedHealth, LiveFootprint, SnapshotIngest
 from firmtree.streaming.searches import SearchAnswers, SearchSessions, SearchTrends
 
 
-def stream_snapshot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_snapshot_ingest(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Validate responses as they land and keep the dated snapshot store current."""
-    store = SnapshotStore(spark, new_folder(spark, "snapshots"))
-    job = SnapshotIngest(spark, new_folder(spark, "stream"), store)
-    return job.catch_up(stream_table(spark, data_dir, "feed_responses"))
+    data = Dataset(spark, data_dir, folder)
+    store = SnapshotStore(spark, data.output("snapshots"))
+    job = SnapshotIngest(spark, data.output("snapshot_ingest"), store)
+    return job.catch_up(data.stream("feed_responses"))
 
 
-def stream_resolve_branches(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_resolve_branches(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Flatten branch payloads as they land and give each record its head office."""
-    job = BranchResolution(spark, new_folder(spark, "stream"), Dataset(spark, data_dir).resolver)
-    return job.catch_up(stream_table(spark, data_dir, "feed_responses"))
+    data = Dataset(spark, data_dir, folder)
+    job = BranchResolution(spark, data.output("branch_resolution"), data.resolver)
+    return job.catch_up(data.stream("feed_responses"))
 
 
-def stream_group_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_group_footprint(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Keep each group's branch counts live while newer pages replace older ones."""
-    data = Dataset(spark, data_dir)
-    job = LiveFootprint(spark, new_folder(spark, "stream"), data.resolver, data.mapping)
-    return job.catch_up(stream_table(spark, data_dir, "feed_responses"))
+    data = Dataset(spark, data_dir, folder)
+    job = LiveFootprint(spark, data.output("live_footprint"), data.resolver, data.mapping)
+    return job.catch_up(data.stream("feed_responses"))
 
 
-def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_health(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Watch each feed's failures hour by hour as responses land."""
-    job = FeedHealth(spark, new_folder(spark, "stream"))
-    return job.catch_up(stream_table(spark, data_dir, "feed_responses"))
+    data = Dataset(spark, data_dir, folder)
+    return FeedHealth(spark, data.output("feed_health")).catch_up(data.stream("feed_responses"))
 
 
-def stream_branch_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_branch_state(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep the latest record of every branch code while rows arrive out of order."""
-    job = BranchState(spark, new_folder(spark, "stream"))
-    return job.catch_up(stream_table(spark, data_dir, "branch_snapshots"))
+    data = Dataset(spark, data_dir, folder)
+    return BranchState(spark, data.output("branch_state")).catch_up(data.stream("branch_snapshots"))
 
 
-def stream_search_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_search_answers(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Answer searches against the chain as they arrive."""
-    searcher = BatchSearch(Dataset(spark, data_dir).chain)
-    job = SearchAnswers(spark, new_folder(spark, "stream"), searcher)
-    return job.catch_up(stream_table(spark, data_dir, "search_log"))
+    data = Dataset(spark, data_dir, folder)
+    job = SearchAnswers(spark, data.output("search_answers"), BatchSearch(data.chain))
+    return job.catch_up(data.stream("search_log"))
 
 
-def stream_search_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_search_trends(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Keep the ten most searched keywords of every hour."""
-    job = SearchTrends(spark, new_folder(spark, "stream"))
-    return job.catch_up(stream_table(spark, data_dir, "search_log"))
+    data = Dataset(spark, data_dir, folder)
+    return SearchTrends(spark, data.output("search_trends")).catch_up(data.stream("search_log"))
 
 
-def stream_search_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_search_sessions(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Group each visitor's searches into sessions as they arrive."""
-    job = SearchSessions(spark, new_folder(spark, "stream"))
-    return job.catch_up(stream_table(spark, data_dir, "search_log"))
+    data = Dataset(spark, data_dir, folder)
+    return SearchSessions(spark, data.output("search_sessions")).catch_up(data.stream("search_log"))

@@ -4,7 +4,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+_STARTUP_SETTINGS = {
+    # Recording the Python call site of every column expression slows down short lookups.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs share many stages, and the default of 100 would compile them again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
+RECOMMENDED_SETTINGS = {
     # Joins on a hot head office or keyword rely on Spark splitting oversized partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -14,14 +23,15 @@ DEFAULT_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    # Recording the Python call site of every column expression slows down short lookups.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
 }
 
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session with the recommended settings, overridden by ``settings``."""
-    chosen = {**DEFAULT_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("firmtree").config(map=chosen).getOrCreate()
+    """Start or reuse a session. ``settings`` and the cluster's own beat the recommended ones."""
+    chosen = {**_STARTUP_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName("firmtree").config(map=chosen).getOrCreate()
+    configured = spark.sparkContext.getConf()
+    for name, value in RECOMMENDED_SETTINGS.items():
+        if name not in chosen and not configured.contains(name):
+            spark.conf.set(name, value)
+    return spark

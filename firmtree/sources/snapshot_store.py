@@ -33,7 +33,7 @@ class SnapshotStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._folder = folder
+        self.folder = folder
 
     def pages(self, snapshots: Iterable[Snapshot] | None = None) -> DataFrame:
         """The stored pages of the given feeds and days, or of all."""
@@ -50,7 +50,7 @@ class SnapshotStore:
         for feed in feeds or dict.fromkeys([*FEED_KEYS, *(name for name, _ in stored)]):
             days = [day for name, day in stored if name == feed]
             if not days:
-                raise SnapshotError(f"The feed '{feed}' has no snapshot in {self._folder}.")
+                raise SnapshotError(f"The feed '{feed}' has no snapshot in {self.folder}.")
             newest.append((feed, max(days)))
         return self.pages(newest)
 
@@ -85,7 +85,7 @@ class SnapshotStore:
         return (
             rows.select(*StructType.fromDDL(_SCHEMAS[area]).names)
             .write.format("json")
-            .options(path=f"{self._folder}/{area}", **_JSON_OPTIONS)
+            .options(path=f"{self.folder}/{area}", **_JSON_OPTIONS)
             .partitionBy("feed", "snapshot_date")
         )
 
@@ -94,13 +94,13 @@ class SnapshotStore:
         chosen = folders.keys() if snapshots is None else folders.keys() & set(snapshots)
         reader = self._spark.read.schema(_SCHEMAS[area]).options(mode="FAILFAST", **_JSON_OPTIONS)
         if chosen:
-            reader = reader.option("basePath", f"{self._folder}/{area}")
+            reader = reader.option("basePath", f"{self.folder}/{area}")
         return reader.json([folders[snapshot] for snapshot in sorted(chosen)])
 
     def _folders(self, area: str) -> dict[Snapshot, str]:
         """The folder of each stored snapshot. Names without a valid date are ignored."""
         found = {}
-        for feed, feed_folder in self._partitions(f"{self._folder}/{area}", "feed"):
+        for feed, feed_folder in self._partitions(f"{self.folder}/{area}", "feed"):
             for text, day_folder in self._partitions(feed_folder, "snapshot_date"):
                 if day := _parse_day(text):
                     found[feed, day] = day_folder

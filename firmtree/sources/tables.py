@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from firmtree.filesystem import require
+
 _REGISTER = (
     "record_id BIGINT, snapshot_date DATE, code STRING, name STRING, address STRING, phone STRING"
 )
@@ -24,13 +26,14 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(require(spark, f"{folder}/{name}.parquet"))
 
 
 def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:
     """Read an input table as a stream that picks up the files added to it."""
+    require(spark, f"{folder}/{name}.parquet")
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # Written as a glob, the path may be a single file as well as a folder of files.
     return reader.parquet(f"{folder}/{{{name}.parquet}}")

@@ -1,8 +1,11 @@
 """Helpers shared by the tests."""
 
 from collections import Counter
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from datetime import UTC, datetime
 
+from firmtree.queries.catalog import all_queries
 from firmtree.sources.tables import SCHEMAS
 from tests.odd_tables import to_arrow
 
@@ -12,6 +15,25 @@ def rows_of(frame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
+def with_utc_timestamps(row: dict) -> dict:
+    """Mark a row's timestamps, which have no time zone, as UTC."""
+    return {
+        name: value.replace(tzinfo=UTC) if isinstance(value, datetime) else value
+        for name, value in row.items()
+    }
+
+
+def run_together(spark, data_dir: str, names, **parameters) -> dict[str, Future]:
+    """Get the rows of queries side by side, since on small tables each one mostly waits."""
+    queries = all_queries()
+
+    def run(name):
+        return rows_of(queries[name](spark, data_dir, **parameters))
+
+    with ThreadPoolExecutor(8) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
 def tuples(frame) -> Counter:
     """The rows of a DataFrame as a bag of tuples."""
     return Counter(tuple(row) for row in frame.collect())

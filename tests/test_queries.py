@@ -1,13 +1,11 @@
 """Every query with an exact answer must return what its plain-Python version does."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from firmtree.errors import SnapshotError
 from firmtree.queries.catalog import all_queries
 from tests.brute_force import archive, curation, feeds, hierarchy, names, networks, search, streams
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, run_together
 
 QUERIES = all_queries()
 
@@ -40,18 +38,8 @@ NEED_A_SNAPSHOT = {
 }
 
 
-def run_together(spark, tables, chosen):
-    """Run queries side by side, since on small tables each one mostly waits for the scheduler."""
-
-    def run(name):
-        return rows_of(QUERIES[name](spark, tables.folder))
-
-    with ThreadPoolExecutor(8) as pool:
-        return {name: pool.submit(run, name) for name in chosen}
-
-
 def compare_all(spark, tables, subtests):
-    for name, outcome in run_together(spark, tables, EXPECTED).items():
+    for name, outcome in run_together(spark, tables.folder, EXPECTED).items():
         with subtests.test(name):
             assert_same_rows(outcome.result(), EXPECTED[name](tables))
 
@@ -78,7 +66,7 @@ def test_generated_tables(spark, sample, subtests):
 
 
 def test_empty_tables(spark, empty, subtests):
-    for name, outcome in run_together(spark, empty, QUERIES).items():
+    for name, outcome in run_together(spark, empty.folder, QUERIES).items():
         with subtests.test(name):
             if name in NEED_A_SNAPSHOT:
                 assert isinstance(outcome.exception(), SnapshotError)
