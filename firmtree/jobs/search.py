@@ -2,6 +2,7 @@
 
 import logging
 
+from firmtree.errors import InputError
 from firmtree.jobs.search_index import SearchIndex
 from firmtree.plans.search import DEFAULT_CAP, SearchResult, search_chain
 from firmtree.sources.warehouse import Warehouse
@@ -15,6 +16,8 @@ def search(warehouse: Warehouse, keyword: str | None, cap: int | None = DEFAULT_
     The search index answers if there is an up-to-date one; otherwise the chain view is scanned.
     Raises ``NotPublishedError`` if no build has finished.
     """
+    if cap is not None and cap < 0:
+        raise InputError("The cap must not be negative.")
     index = None if cap is None else SearchIndex.open(warehouse)
     result = index.search(keyword, cap) if index else search_chain(warehouse.chain(), keyword, cap)
     logger.info("The keyword %r has %d hits.", keyword, result.hit_count)

@@ -47,7 +47,7 @@ class StreamJob(ABC):
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(self._store_batch)
+            .foreachBatch(self.store_batch)
         )
         return (writer.trigger(**trigger) if trigger else writer).start()
 
@@ -56,9 +56,11 @@ class StreamJob(ABC):
         self.start(stream, availableNow=True).awaitTermination()
         return self.result()
 
-    def _store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # The stream's own session has adaptive execution, and with it the splitting of hot keys,
-        # turned off. The batch is computed once there and handed over to the job's session.
+    def store_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Hand a batch over from the stream's session to the job's, and ``store`` it there.
+
+        The stream's session has adaptive execution, and with it the splitting of hot keys, off.
+        """
         with scratch_scope(self.spark):
             self.store(materialize(batch, reader=self.spark), batch_id)
 

@@ -5,6 +5,7 @@ import json
 import re
 from collections import defaultdict
 from functools import cache, cached_property
+from itertools import pairwise
 
 import pyarrow.parquet as pq
 
@@ -61,6 +62,25 @@ def starts(prefix_key, full_key):
     return bool(prefix_key and full_key and full_key.startswith(prefix_key))
 
 
+@cache
+def _regex(pattern):
+    parts = [{"%": ".*", "_": "."}.get(char, re.escape(char)) for char in pattern]
+    return re.compile("".join(parts), re.DOTALL)
+
+
+def holds(text, pattern):
+    return text is not None and _regex(pattern).search(text) is not None
+
+
+@cache
+def _bigrams(text):
+    return frozenset(pairwise(text))
+
+
+def similarity(one, other):
+    return len(_bigrams(one) & _bigrams(other)) / len(_bigrams(one) | _bigrams(other))
+
+
 def newest(archive):
     day = max(distinct(archive, "snapshot_date"), default=None)
     return [row for row in archive if row["snapshot_date"] == day]
@@ -282,12 +302,9 @@ class Tables:
     def matches(self, keyword):
         """All chain rows that match a keyword, in directory order."""
         if keyword and keyword not in self._matches:
-            parts = [{"%": ".*", "_": "."}.get(char, re.escape(char)) for char in keyword.strip()]
-            search = re.compile("".join(parts), re.DOTALL).search
+            pattern = keyword.strip()
             self._matches[keyword] = [
-                row
-                for row in self.chain
-                if any(row[name] is not None and search(row[name]) for name in NAMES)
+                row for row in self.chain if any(holds(row[name], pattern) for name in NAMES)
             ]
         return self._matches.get(keyword, [])
 

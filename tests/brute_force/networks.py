@@ -15,7 +15,7 @@ def _walk(start, parents):
     return path
 
 
-def _hops_from(start, neighbours):
+def hops_from(start, neighbours):
     hops, queue = {start: 0}, [start]
     for node in queue:
         for other in neighbours[node]:
@@ -28,7 +28,7 @@ def _hops_from(start, neighbours):
 def _components(nodes, neighbours, columns):
     seen = set()
     for least in sorted(nodes):
-        members = {} if least in seen else _hops_from(least, neighbours)
+        members = {} if least in seen else hops_from(least, neighbours)
         seen.update(members)
         yield from (dict(zip(columns, (node, least, len(members)))) for node in members)
 
@@ -113,7 +113,7 @@ def broker_networks(tables):
 
 def relation_distance(tables):
     neighbours = _allies(tables)
-    hops = _hops_from("嵐嶼", neighbours) if "嵐嶼" in distinct(tables.heads, "name") else {}
+    hops = hops_from("嵐嶼", neighbours) if "嵐嶼" in distinct(tables.heads, "name") else {}
     for firm, count in hops.items():
         via = min((other for other in neighbours[firm] if hops[other] == count - 1), default=None)
         yield {"head_name": firm, "hops": count, "via": via}

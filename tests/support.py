@@ -5,6 +5,8 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
+import pytest
+
 from firmtree.queries.catalog import all_queries
 from firmtree.sources.tables import SCHEMAS
 from tests.odd_tables import to_arrow
@@ -73,6 +75,33 @@ def settings(spark, chosen: dict[str, str]):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def stop_after(owner, method: str, calls: int = 1):
+    """Expect the block to die right after the given number of calls of a method have finished."""
+    original, finished = getattr(owner, method), []
+
+    def stopping(*arguments, **options):
+        finished.append(original(*arguments, **options))
+        if len(finished) == calls:
+            raise RuntimeError("stopped by the test")
+        return finished[-1]
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(owner, method, stopping)
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+
+def files_under(folder) -> dict:
+    """The path and time of last change of every file under ``folder``."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
+def random_texts(generator, count: int, alphabet: str, lengths: range) -> list[str]:
+    """Texts over a small alphabet, so that they often start, contain or resemble each other."""
+    return ["".join(generator.choices(alphabet, k=generator.choice(lengths))) for _ in range(count)]
+
+
 def _bag(rows) -> Counter:
     return Counter(tuple((name, _hashable(value)) for name, value in row.items()) for row in rows)
 
