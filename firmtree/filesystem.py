@@ -1,9 +1,14 @@
 """Look at folders through Hadoop, so that any store Spark can read works."""
 
+import re
+import uuid
+
 from pyspark.sql import SparkSession
 
 from firmtree.errors import InputError
 
+_VERSION_NAME = re.compile(r"(\d{9})-\w+")
+
 
 def locate(spark: SparkSession, path: str):
     """Return the Hadoop file system of ``path`` and the path as a Hadoop object."""
@@ -41,3 +46,26 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     if not system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(location))
+
+
+def versions(spark: SparkSession, folder: str) -> list[tuple[int, str]]:
+    """The number and path of each ``000000012-label`` in ``folder``, the highest number first."""
+    found = map(_VERSION_NAME.fullmatch, reversed(child_names(spark, folder)))
+    return [(int(name[1]), f"{folder}/{name[0]}") for name in found if name]
+
+
+def version_path(folder: str, number: int, label: str) -> str:
+    """The path that ``versions`` reads as ``number``."""
+    return f"{folder}/{number:09d}-{label}"
+
+
+def new_version(spark: SparkSession, folder: str) -> str:
+    """An unused path in ``folder`` that comes after all its versions, complete or not."""
+    last = max((number for number, _ in versions(spark, folder)), default=-1)
+    return version_path(folder, last + 1, uuid.uuid4().hex[:8])
+
+
+def latest_version(spark: SparkSession, folder: str, last_written: str = "") -> str | None:
+    """The path of the newest version that is complete, or whose part ``last_written`` is."""
+    paths = (path for _, path in versions(spark, folder))
+    return next((path for path in paths if is_complete(spark, f"{path}/{last_written}")), None)

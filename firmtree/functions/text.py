@@ -2,6 +2,7 @@
 
 import html
 import re
+from collections.abc import Mapping
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -55,11 +56,11 @@ def remove_spaces(text: ColumnOrName) -> Column:
     return F.replace(text, F.lit(" "), F.lit(""))
 
 
-def fold_variants(text: ColumnOrName) -> Column:
-    """Write each of the ``VARIANTS`` in its common form."""
-    for variant, common in VARIANTS.items():
+def fold_variants(text: ColumnOrName, variants: Mapping[str, str] = VARIANTS) -> Column:
+    """Write each of the ``variants`` in its common form."""
+    for variant, common in variants.items():
         text = F.replace(text, F.lit(variant), F.lit(common))
-    return text
+    return as_column(text)
 
 
 def text_key(text: ColumnOrName) -> Column:

@@ -1,16 +1,17 @@
 """Build: turn the newest raw snapshots and the mapping files into the published hierarchy."""
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmtree.concurrency import concurrently
 from firmtree.errors import SnapshotError
 from firmtree.jobs.ingest import ingest
 from firmtree.jobs.search_index import refresh_index_if_present
 from firmtree.plans.resolution import HeadResolver
-from firmtree.scratch import measure
+from firmtree.scratch import measure, scratch_scope
 from firmtree.sources.commented_csv import MAPPING_COLUMNS, parse_csv, read_lines
 from firmtree.sources.responses import FEED_KEYS, flatten_records
 from firmtree.sources.snapshot_store import SnapshotStore
@@ -48,10 +49,13 @@ def build(
 
     Both feeds are checked before any table is touched, and the snapshots are only read.
     """
-    registers = load_registers(SnapshotStore(warehouse.spark, snapshot_folder), aliases)
-    mapping = _read_mapping(mapping_folder, warehouse)
-    warehouse.replace(HEADS, registers.heads)
-    publish_chain(warehouse, registers.branches, mapping)
+    spark = warehouse.spark
+    with scratch_scope(spark):
+        load = partial(load_registers, SnapshotStore(spark, snapshot_folder), aliases)
+        registers, lines = concurrently(spark, [load, partial(read_lines, spark, mapping_folder)])
+        mapping = parse_csv(lines)
+        beside = {HEADS: registers.heads, REJECTED_MAPPING_LINES: mapping.rejected}
+        publish_chain(warehouse, registers.branches, mapping.rows, **beside)
     return summarize(warehouse)
 
 
@@ -73,10 +77,16 @@ def refresh(
     return build(snapshot_folder, mapping_folder, aliases, warehouse)
 
 
-def publish_chain(warehouse: Warehouse, resolved: DataFrame, mapping: DataFrame) -> None:
+def publish_chain(
+    warehouse: Warehouse, resolved: DataFrame, mapping: DataFrame, **other_tables: DataFrame
+) -> None:
     """Store resolved branches and their mapping in place of earlier ones, and define the view."""
-    warehouse.replace(BRANCHES, resolved.drop("match_key"))
-    warehouse.replace(MAPPING, mapping.select(*MAPPING_COLUMNS))
+    tables = {
+        BRANCHES: resolved.drop("match_key"),
+        MAPPING: mapping.select(*MAPPING_COLUMNS),
+        **other_tables,
+    }
+    concurrently(warehouse.spark, [partial(warehouse.replace, *table) for table in tables.items()])
     warehouse.publish_view()
     refresh_index_if_present(warehouse)
 
@@ -88,8 +98,11 @@ def replace_mapping(warehouse: Warehouse, mapping: DataFrame) -> None:
 
 
 def remap(mapping_folder: str, warehouse: Warehouse) -> None:
-    """Replace the published mapping by the CSV files in ``mapping_folder``."""
-    replace_mapping(warehouse, _read_mapping(mapping_folder, warehouse))
+    """Replace the published mapping by CSV files, and store their malformed lines beside it."""
+    with scratch_scope(warehouse.spark):
+        mapping = parse_csv(read_lines(warehouse.spark, mapping_folder))
+        warehouse.replace(REJECTED_MAPPING_LINES, mapping.rejected)
+        replace_mapping(warehouse, mapping.rows)
 
 
 def summarize(warehouse: Warehouse) -> DataFrame:
@@ -110,10 +123,3 @@ def summarize(warehouse: Warehouse) -> DataFrame:
     columns = ["heads_date", "branches_date", "head_rows", "branch_rows", "mapping_rows"]
     columns += ["matched", "unmatched", "chain_rows", "grouped_rows"]
     return stacked.agg(*(F.max(column).alias(column) for column in columns))
-
-
-def _read_mapping(mapping_folder: str, warehouse: Warehouse) -> DataFrame:
-    """Parse the mapping files, and store their malformed lines for whoever keeps them."""
-    mapping = parse_csv(read_lines(warehouse.spark, mapping_folder))
-    warehouse.replace(REJECTED_MAPPING_LINES, mapping.rejected)
-    return mapping.rows

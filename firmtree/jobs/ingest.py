@@ -1,13 +1,15 @@
 """Ingest: validate landed responses and keep them as dated raw snapshots."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmtree.concurrency import concurrently
 from firmtree.errors import RejectedResponseError
 from firmtree.functions.dates import snapshot_name
-from firmtree.scratch import measure
+from firmtree.scratch import measure, scratch_scope
 from firmtree.sources.responses import is_usable, validate_and_rewrite
 from firmtree.sources.snapshot_store import Snapshot, SnapshotStore
 
@@ -45,17 +47,16 @@ def ingest(responses: DataFrame, snapshot_folder: str, *, strict: bool = False)
     With ``strict``, a single rejected response fails the job before anything is stored.
     Returns the number of pages, records and characters in each stored snapshot.
     """
-    delivery = sort_delivery(responses)
-    store = SnapshotStore(responses.sparkSession, snapshot_folder)
-    if delivery.has_rejected:
-        if strict:
-            first = delivery.rejected.drop("body").orderBy("response_id").first()
-            raise RejectedResponseError(
-                f"Response {first.response_id} of the feed '{first.feed}' was rejected as "
-                f"{first.verdict}; nothing was stored."
-            )
-        store.add_rejected(delivery.rejected, delivery.snapshots)
-    store.replace_pages(delivery.pages, delivery.snapshots)
+    spark = responses.sparkSession
+    store = SnapshotStore(spark, snapshot_folder)
+    with scratch_scope(spark):
+        delivery = sort_delivery(responses)
+        writes = [partial(store.replace_pages, delivery.pages, delivery.snapshots)]
+        if delivery.has_rejected:
+            if strict:
+                raise _refusal(delivery.rejected)
+            writes.append(partial(store.add_rejected, delivery.rejected, delivery.snapshots))
+        concurrently(spark, writes)
     return (
         store.pages(delivery.snapshots)
         .groupBy("feed", "snapshot_date")
@@ -66,3 +67,11 @@ def ingest(responses: DataFrame, snapshot_folder: str, *, strict: bool = False)
             F.sum(F.length("body")).alias("characters"),
         )
     )
+
+
+def _refusal(rejected: DataFrame) -> RejectedResponseError:
+    first = rejected.drop("body").orderBy("response_id").first()
+    return RejectedResponseError(
+        f"Response {first.response_id} of the feed '{first.feed}' was rejected as "
+        f"{first.verdict}; nothing was stored."
+    )

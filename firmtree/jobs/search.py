@@ -4,13 +4,15 @@ import logging
 
 from firmtree.errors import InputError
 from firmtree.jobs.search_index import SearchIndex
-from firmtree.plans.search import DEFAULT_CAP, SearchResult, search_chain
+from firmtree.plans.search import DEFAULT_CAP, LONGEST_PAGE, SearchResult, search_chain
 from firmtree.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
 
-def search(warehouse: Warehouse, keyword: str | None, cap: int | None = DEFAULT_CAP) -> SearchResult:
+def search(
+    warehouse: Warehouse, keyword: str | None, cap: int | None = DEFAULT_CAP
+) -> SearchResult:
     """Return the first ``cap`` branches that match ``keyword``, and their groups' footprint.
 
     The search index answers if there is an up-to-date one; otherwise the chain view is scanned.
@@ -18,7 +20,7 @@ def search(warehouse: Warehouse, keyword: str | None, cap: int | None = DEFAULT_
     """
     if cap is not None and cap < 0:
         raise InputError("The cap must not be negative.")
-    index = None if cap is None else SearchIndex.open(warehouse)
+    index = SearchIndex.open(warehouse) if cap is not None and cap <= LONGEST_PAGE else None
     result = index.search(keyword, cap) if index else search_chain(warehouse.chain(), keyword, cap)
     logger.info("The keyword %r has %d hits.", keyword, result.hit_count)
     return result

@@ -1,9 +1,11 @@
 """Tables laid out so that one search reads a few pages of Parquet instead of the whole chain.
 
-    <warehouse>/search_index/terms       what follows each position of each name, with its row
-    <warehouse>/search_index/rows        the chain, numbered in directory order
-    <warehouse>/search_index/footprints  branch counts per group and head office
-    <warehouse>/search_index/edition     the build that these were made from; written last
+Each version under ``<warehouse>/search_index`` holds:
+
+    terms       what follows each position of each name, with its row
+    rows        the chain, numbered in directory order
+    footprints  branch counts per group and head office
+    edition     the build that these were made from; written last
 
 Wherever a text occurs in a name, some term starts with it. Terms are sharded by first character and
 sorted, so a lookup prunes to one folder and then, by Parquet's statistics, to one range in it.
@@ -11,16 +13,19 @@ sorted, so a lookup prunes to one folder and then, by Parquet's statistics, to o
 
 import math
 import re
+from functools import partial
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmtree.filesystem import exists, is_complete
+from firmtree.concurrency import concurrently
+from firmtree.filesystem import exists, latest_version, new_version
 from firmtree.functions.patterns import WILDCARDS, keyword_pattern, occurs_in_any, pattern_regex
 from firmtree.functions.text import WHITE_SPACE
 from firmtree.plans.chain import CHAIN_COLUMNS, footprint_order, number_chain
 from firmtree.plans.search import DEFAULT_CAP, SEARCHED_COLUMNS, SearchResult, count_footprint
+from firmtree.scratch import scratch_scope
 from firmtree.sources.warehouse import Warehouse
 
 TERM_WIDTH = 12
@@ -49,8 +54,9 @@ class SearchIndex:
     @classmethod
     def open(cls, warehouse: Warehouse) -> Self | None:
         """Open the warehouse's index; None if it has none or the tables have changed since."""
-        spark, folder = warehouse.spark, _folder(warehouse)
-        if not is_complete(spark, f"{folder}/edition"):
+        spark = warehouse.spark
+        folder = latest_version(spark, _folder(warehouse), last_written="edition")
+        if folder is None:
             return None
         made_for = _read(spark, folder, "edition").first()
         if made_for.edition != warehouse.edition():
@@ -60,7 +66,8 @@ class SearchIndex:
     @classmethod
     def refresh(cls, warehouse: Warehouse) -> Self:
         """Build the index from the published chain unless it is up to date, and open it."""
-        return cls.open(warehouse) or cls._build(warehouse)
+        with scratch_scope(warehouse.spark):
+            return cls.open(warehouse) or cls._build(warehouse)
 
     def entries(self) -> DataFrame:
         """Every ``term`` with the ``name`` it was cut from, its ``start`` and the chain's ``row_no``."""
@@ -104,7 +111,8 @@ class SearchIndex:
 
     @classmethod
     def _build(cls, warehouse: Warehouse) -> Self:
-        spark, folder, edition = warehouse.spark, _folder(warehouse), warehouse.edition()
+        spark, edition = warehouse.spark, warehouse.edition()
+        folder = new_version(spark, _folder(warehouse))
         rows = number_chain(warehouse.chain())
         row_count = rows.count()
         rows_per_shard = max(ROWS_PER_SHARD, math.ceil(row_count / MAX_SHARDS))
@@ -127,15 +135,17 @@ class SearchIndex:
             .withColumn("shard", _shard(F.col("group_name"), shards))
             .orderBy("shard", "group_name", "head_name"),
         }
-        for name, table in tables.items():
-            writer = table.write.option("partitionOverwriteMode", "static").partitionBy("shard")
-            writer.mode("overwrite").parquet(f"{folder}/{name}")
+        writes = [
+            partial(table.write.partitionBy("shard").parquet, f"{folder}/{name}")
+            for name, table in tables.items()
+        ]
+        concurrently(spark, writes)
         made_for = spark.range(1, numPartitions=1).select(
             F.lit(edition).alias("edition"),
             F.lit(shards).cast("long").alias("shards"),
             F.lit(rows_per_shard).cast("long").alias("rows_per_shard"),
         )
-        made_for.write.mode("overwrite").parquet(f"{folder}/edition")
+        made_for.write.parquet(f"{folder}/edition")
         return cls(spark, folder, shards, rows_per_shard)
 
 

@@ -1,6 +1,5 @@
 """A logistic regression over facts that are written as text tokens, such as ``edits=1``."""
 
-from datetime import UTC, datetime
 from typing import Self
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -10,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmtree.errors import InputError
-from firmtree.filesystem import child_names, is_complete
+from firmtree.filesystem import latest_version, new_version
 from firmtree.functions.columns import ColumnOrName, as_column
 from firmtree.scratch import materialize
 
@@ -55,14 +54,13 @@ class TokenModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """Read the model that was last saved to ``folder`` in full."""
-        for name in reversed(child_names(spark, folder)):
-            if is_complete(spark, f"{folder}/{name}/data"):
-                return cls(LogisticRegressionModel.load(f"{folder}/{name}"))
+        if path := latest_version(spark, folder, last_written="data"):
+            return cls(LogisticRegressionModel.load(path))
         raise InputError(f"No model has been saved in {folder}.")
 
-    def save(self, folder: str) -> None:
-        """Write the model into ``folder``, under the time of saving and beside earlier ones."""
-        self._regression.save(f"{folder}/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}")
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model as the next version in ``folder``."""
+        self._regression.save(new_version(spark, folder))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``score``, from 0 to 1."""

@@ -10,6 +10,8 @@ def with_edit_signatures(rows: DataFrame, text: str) -> DataFrame:
     A signature is the text with a gap, either in place of one character or between two. Two texts
     share a signature exactly if they are equal or differ by one inserted, deleted or replaced
     character, so an equi-join on it finds every such pair and no other.
+
+    The result is marked for a shuffled join, since Spark's size estimate ignores the repetition.
     """
     before = F.left(text, "_gap")
     after = F.substr(text, F.col("_gap") + F.col("_skipped") + 1)
@@ -19,4 +21,5 @@ def with_edit_signatures(rows: DataFrame, text: str) -> DataFrame:
         .where(F.col("_skipped") <= F.length(text))
         .withColumn("_gap", F.explode(F.sequence(F.lit(0), F.length(text) - F.col("_skipped"))))
         .select(*rows.columns, F.unhex(F.md5(gapped)).alias("signature"))
+        .hint("merge")
     )

@@ -73,6 +73,7 @@ def check_completeness(archive: DataFrame, least_kept: float = 0.9) -> DataFrame
         .groupBy("snapshot_date", "previous_date")
         .agg(F.count("code").alias("code_count"), F.count_if(carried_over).alias("kept"))
     )
+    # One row per snapshot day, however large the archive is.
     previous = counts.select("snapshot_date", "code_count").toDF("previous_date", "previous_count")
     kept_share = F.try_divide("kept", "previous_count")
     return counts.join(F.broadcast(previous), "previous_date", "left").select(

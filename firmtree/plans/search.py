@@ -17,6 +17,9 @@ from firmtree.scratch import Measured, measure
 SEARCHED_COLUMNS = ("branch_name", "head_name", "group_name")
 DEFAULT_CAP = 500
 
+# Up to this cap the hits are a page to be shown and are held in memory; beyond it they are stored.
+LONGEST_PAGE = 10_000
+
 
 @dataclass(frozen=True)
 class SearchResult:
@@ -43,10 +46,10 @@ def filter_by_keywords(chain: DataFrame, keywords: Sequence[str]) -> DataFrame:
     return chain.select(F.explode(matched).alias("keyword"), *CHAIN_COLUMNS).dropna(subset="keyword")
 
 
-def first_hits(chain: DataFrame, keyword: str | None, cap: int | None = DEFAULT_CAP) -> Measured:
+def first_hits(chain: DataFrame, keyword: str | None, cap: int | None = DEFAULT_CAP) -> DataFrame:
     """The first ``cap`` matches in directory order, or all matches if ``cap`` is None."""
-    matches = chain.where(matches_keyword(keyword))
-    return measure(matches if cap is None else matches.orderBy(*directory_order()).limit(cap))
+    matches = chain.where(matches_keyword(keyword)).orderBy(*directory_order())
+    return matches if cap is None else matches.limit(cap)
 
 
 def widen_to_groups(chain: DataFrame, hits: Measured) -> DataFrame:
@@ -59,9 +62,16 @@ def search_chain(
     chain: DataFrame, keyword: str | None, cap: int | None = DEFAULT_CAP
 ) -> SearchResult:
     """Answer one keyword. Groups come from the capped hits but are counted over the whole chain."""
-    hits = first_hits(chain, keyword, cap)
+    ordered = first_hits(chain, keyword, cap)
+    if cap is not None and cap <= LONGEST_PAGE:
+        page = ordered.toArrow()
+        ordered = chain.sparkSession.createDataFrame(page)
+        hits = Measured(ordered, page.num_rows, is_small=True)
+    else:
+        hits = measure(ordered)
+        ordered = hits.frame.orderBy(*directory_order())
     footprint = count_footprint(widen_to_groups(chain, hits)).orderBy(*footprint_order())
-    return SearchResult(keyword, hits.frame.orderBy(*directory_order()), hits.rows, footprint)
+    return SearchResult(keyword, ordered, hits.rows, footprint)
 
 
 def count_footprint(chain: DataFrame) -> DataFrame:

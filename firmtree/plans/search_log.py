@@ -7,13 +7,14 @@ and does so before the shuffle when one search is repeated en masse.
 import math
 import string
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmtree.functions.columns import ColumnOrName
-from firmtree.functions.dates import MICROS_PER_SECOND, micros_between, time_slot
+from firmtree.functions.dates import MICROS_PER_SECOND, micros_between
 from firmtree.functions.text import strip, text_key
 from firmtree.operators.joins import attach
+from firmtree.operators.ranking import number_rows
 from firmtree.operators.substring_join import substring_join
 from firmtree.plans.batch_search import distinct_keywords, with_pattern
 from firmtree.plans.search import SEARCHED_COLUMNS
@@ -71,11 +72,19 @@ def find_corrections(log: DataFrame, chain: DataFrame, within_seconds: int = 120
     searches = log.where(F.col("visitor_id").isNotNull() & (F.col("keyword") != ""))
     keywords = materialize(distinct_keywords(searches))
     answerable = _answerable(keywords, _count_names(chain))
-    good = materialize(attach(keywords, answerable, ["pattern"], "left_semi").select("keyword"))
-    steps = _with_next_keyword(searches.distinct(), within_seconds)
-    failed = attach(steps, good, ["keyword"], "left_anti")
+    good = attach(keywords, answerable, ["pattern"], "left_semi").select("keyword")
+    judged = attach(searches, good.withColumn("found", F.lit(True)), ["keyword"]).distinct()
+    # Numbering the whole log spreads a robot's searches over many tasks, which a window would not.
+    steps = number_rows(judged, ["visitor_id", "searched_at", "search_id"])
+    following = steps.where("found").select(
+        "visitor_id",
+        (F.col("row_no") - 1).alias("row_no"),
+        F.col("searched_at").alias("next_at"),
+        F.col("keyword").alias("next_keyword"),
+    )
     return (
-        attach(failed, good.toDF("next_keyword"), ["next_keyword"], "left_semi")
+        attach(steps.where(F.col("found").isNull()), following, ["row_no", "visitor_id"], "inner")
+        .where(micros_between("searched_at", "next_at") <= within_seconds * MICROS_PER_SECOND)
         .groupBy(F.col("keyword").alias("failed_keyword"), "next_keyword")
         .agg(F.count("*").alias("corrections"), F.count_distinct("visitor_id").alias("visitors"))
     )
@@ -109,23 +118,3 @@ def _answerable(keywords: DataFrame, names: DataFrame) -> DataFrame:
 
 def _loose(text: ColumnOrName) -> Column:
     return F.translate(text_key(text), string.ascii_uppercase, string.ascii_lowercase)
-
-
-def _with_next_keyword(searches: DataFrame, within_seconds: int) -> DataFrame:
-    """Keep the searches that their visitor followed up in time, and add that ``next_keyword``.
-
-    The window covers a visitor's time slot, not the whole history, so a robot's searches spread
-    over many tasks. The start of each slot is lent to the slot before it as a look-ahead.
-    """
-    slot_seconds = 5 * within_seconds
-    own_slot = time_slot("searched_at", slot_seconds)
-    reach = within_seconds * MICROS_PER_SECOND
-    borrowing_slot = time_slot(F.timestamp_micros(F.unix_micros("searched_at") - reach), slot_seconds)
-    in_order = Window.partitionBy("visitor_id", "slot").orderBy("searched_at", "search_id")
-    return (
-        searches.withColumn("slot", F.explode(F.sequence(borrowing_slot, own_slot)))
-        .withColumn("next", F.lead(F.struct("searched_at", "keyword")).over(in_order))
-        .where(F.col("slot") == own_slot)
-        .where(micros_between("searched_at", "next.searched_at") <= reach)
-        .select("visitor_id", "keyword", F.col("next.keyword").alias("next_keyword"))
-    )

@@ -13,7 +13,7 @@ def match_classifier(spark: SparkSession, data_dir: str, folder: str | None = No
     """Learn from hand reviews which name pairs belong together, save the model, and score all."""
     data = Dataset(spark, data_dir, folder)
     outcome = train_classifier(data["match_reviews"])
-    outcome.model.save(data.output("match_model"))
+    outcome.model.save(spark, data.output("match_model"))
     return outcome.predictions.select("review_id", "split", "score", "predicted")
 
 

@@ -1,9 +1,11 @@
 """Queries that answer keywords, one at a time or for the whole search log."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from firmtree.concurrency import concurrently
 from firmtree.jobs.search import search
 from firmtree.jobs.search_index import SearchIndex
 from firmtree.operators.ranking import number_rows
@@ -20,7 +22,7 @@ from firmtree.plans.search import (
     widen_to_groups,
 )
 from firmtree.queries.dataset import Dataset
-from firmtree.scratch import materialize
+from firmtree.scratch import materialize, measure
 from firmtree.sources.tables import read_table
 
 # Default keywords: a large firm, a place that also names a firm, and "financial holding".
@@ -35,7 +37,8 @@ def search_hierarchy(
 ) -> DataFrame:
     """Answer keywords from the published chain with their hits and their groups' footprint."""
     warehouse = Dataset(spark, data_dir).publish()
-    return tabulate([search(warehouse, keyword) for keyword in keywords])
+    searches = [partial(search, warehouse, keyword) for keyword in dict.fromkeys(keywords)]
+    return tabulate(concurrently(spark, searches))
 
 
 def keyword_filter(
@@ -47,7 +50,7 @@ def keyword_filter(
 
 def search_top_k(spark: SparkSession, data_dir: str, keyword: str = HOLDING) -> DataFrame:
     """List a keyword's first 500 matches in directory order."""
-    return number_chain(first_hits(Dataset(spark, data_dir).chain, keyword).frame)
+    return number_chain(first_hits(Dataset(spark, data_dir).chain, keyword))
 
 
 def footprint_sort(spark: SparkSession, data_dir: str, keyword: str = HOLDING) -> DataFrame:
@@ -59,7 +62,7 @@ def footprint_sort(spark: SparkSession, data_dir: str, keyword: str = HOLDING) -
 def group_semi_join(spark: SparkSession, data_dir: str, keyword: str = PLACE) -> DataFrame:
     """Widen a keyword's hits to every branch of the same parent groups."""
     chain = materialize(Dataset(spark, data_dir).chain)
-    related = widen_to_groups(chain, first_hits(chain, keyword))
+    related = widen_to_groups(chain, measure(first_hits(chain, keyword)))
     return related.withColumn("is_match", matches_keyword(keyword))
 
 

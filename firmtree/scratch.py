@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,7 +39,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Release the intermediate tables made inside the block, for processes that run for long."""
+    """Release the intermediate tables made inside the block as soon as it ends."""
     folder = new_folder(spark, "scope")
     token = _scope_folder.set(folder)
     try:
@@ -62,7 +62,7 @@ class Measured:
     frame: DataFrame
     rows: int
     is_small: bool
-    metrics: Mapping[str, Any]
+    metrics: Mapping[str, Any] = field(default_factory=dict)
 
     def for_join(self) -> DataFrame:
         """Return the table marked for a broadcast if it is small, else for a shuffled join."""

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 RECORD_FIELDS = ("name", "address", "phone")
 
+_LEAST_ROWS_PER_TASK = 20_000
+
 
 def snapshot_dates(archive: DataFrame) -> list[date]:
     """The archive's dates in order: at most one value per calendar day, whatever its size."""
@@ -16,9 +18,25 @@ def snapshot_dates(archive: DataFrame) -> list[date]:
 
 
 def current_rows(archive: DataFrame) -> DataFrame:
-    """The rows of the newest snapshot, selected by a literal date that the scan can prune by."""
-    newest = archive.agg(F.max("snapshot_date")).first()[0]
-    return archive.where(F.col("snapshot_date") == F.lit(newest))
+    """The rows of the newest snapshot, selected by a literal date that the scan can prune by.
+
+    One snapshot may fill only a few of the archive's splits. If that would leave most cores idle,
+    its rows are dealt out afresh; a snapshot with splits enough is never shuffled.
+    """
+    newest = (
+        archive.withColumn("split", F.spark_partition_id())
+        .groupBy("snapshot_date")
+        .agg(F.count("*"), F.max("split") - F.min("split") + 1)
+        .orderBy(F.desc("snapshot_date"))
+        .first()
+    )
+    if newest is None:
+        return archive
+    day, row_count, splits = newest
+    rows = archive.where(F.col("snapshot_date") == day)
+    cores = archive.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, row_count // _LEAST_ROWS_PER_TASK)
+    return rows.repartition(tasks, "record_id") if tasks > 2 * splits else rows
 
 
 def date_table(spark: SparkSession, **columns: Sequence[date | None]) -> DataFrame:

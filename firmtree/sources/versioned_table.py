@@ -10,20 +10,17 @@ A merge writes only its changes, and now and then a full version so that reads s
 before the second newest full version are no longer read and may be expired.
 """
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from firmtree.filesystem import child_names, is_complete
+from firmtree.filesystem import is_complete, version_path, versions
 from firmtree.operators.joins import attach
 
 MAX_DELTAS = 16
 
-_VERSION_FOLDER = re.compile(r"\d{9}-(full|delta)")
-
 
 class VersionedTable:
     """A table with the DDL ``schema`` whose rows are replaced by ``keys``; nulls are equal."""
@@ -37,12 +34,11 @@ class VersionedTable:
 
     def next_version(self) -> int:
         """The number after that of the newest complete version; 0 for a new table."""
-        live = self._live_folders()
-        return _number(live[-1]) + 1 if live else 0
+        return max(self._live_versions(), default=-1) + 1
 
     def read(self, before: int | None = None) -> DataFrame:
         """The newest rows, or the rows as they were ``before`` a version was written."""
-        paths = [f"{self._folder}/{name}" for name in self._live_folders(before)]
+        paths = sorted(self._live_versions(before).values())
         rows = self._spark.read.schema(self._schema).parquet(*paths[:1])
         if len(paths) <= 1:
             return rows
@@ -60,8 +56,8 @@ class VersionedTable:
 
         A ``version`` that is already complete is left alone, so a replayed batch has no effect.
         """
-        live = self._live_folders()
-        upcoming = _number(live[-1]) + 1 if live else 0
+        live = self._live_versions()
+        upcoming = max(live, default=-1) + 1
         version = upcoming if version is None else version
         if version < upcoming:
             return
@@ -85,19 +81,14 @@ class VersionedTable:
         return untouched.unionByName(current.where(~F.col("_deleted")).select(*self._columns))
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        rows.write.mode("overwrite").parquet(f"{self._folder}/{version:09d}-{kind}")
-
-    def _live_folders(self, before: int | None = None) -> list[str]:
-        """The newest complete full version, followed by the complete deltas after it."""
-        live = []
-        for name in reversed(child_names(self._spark, self._folder)):
-            wanted = _VERSION_FOLDER.fullmatch(name) and (before is None or _number(name) < before)
-            if wanted and is_complete(self._spark, f"{self._folder}/{name}"):
-                live.insert(0, name)
-                if name.endswith("full"):
+        rows.write.mode("overwrite").parquet(version_path(self._folder, version, kind))
+
+    def _live_versions(self, before: int | None = None) -> dict[int, str]:
+        """The paths, by number, of the newest complete full version and the deltas after it."""
+        live = {}
+        for number, path in versions(self._spark, self._folder):
+            if (before is None or number < before) and is_complete(self._spark, path):
+                live[number] = path
+                if path.endswith("full"):
                     break
         return live
-
-
-def _number(folder_name: str) -> int:
-    return int(folder_name.partition("-")[0])

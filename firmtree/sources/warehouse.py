@@ -1,11 +1,18 @@
-"""The published layer: Parquet tables in one folder, and the chain as a catalog view over them."""
+"""The published layer: Parquet tables in one folder, and the chain as a catalog view over them.
+
+    <folder>/branches/000000007-1c9e52f0/part-*.parquet
+
+A table is replaced by writing its next version. Searches keep reading the last complete one while a
+build runs, and also if it fails. Older versions are no longer read and may be expired.
+"""
 
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from firmtree.errors import NotPublishedError
-from firmtree.filesystem import is_complete, locate
+from firmtree.filesystem import latest_version, locate, new_version
 
 HEADS = "heads"
 BRANCHES = "branches"
@@ -33,7 +40,7 @@ class Warehouse:
         system, location = locate(spark, folder)
         self.spark = spark
         self.folder = system.makeQualified(location).toString()
-        self.database = f"firmtree_{_digest(self.folder)}"
+        self.database = f"firmtree_{hashlib.sha256(self.folder.encode()).hexdigest()[:16]}"
 
     @property
     def view_name(self) -> str:
@@ -41,10 +48,9 @@ class Warehouse:
         return f"{self.database}.{CHAIN_VIEW}"
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        """Store ``rows`` as the table ``name``, in place of all its earlier rows."""
-        self._create_database()
-        writer = rows.write.format("parquet").option("path", f"{self.folder}/{name}")
-        writer.mode("overwrite").saveAsTable(f"{self.database}.{name}")
+        """Make ``rows`` the whole table ``name``."""
+        rows.write.parquet(new_version(self.spark, f"{self.folder}/{name}"))
+        self._register(name, rows.schema)
 
     def table(self, name: str) -> DataFrame:
         """Read a published table."""
@@ -66,25 +72,22 @@ class Warehouse:
 
     def edition(self) -> str:
         """A token that changes whenever a table behind the chain is replaced."""
-        return _digest(" ".join(sorted(self.chain().inputFiles())))
-
-    def _create_database(self) -> None:
+        return "_".join(self._path(name).rpartition("/")[2] for name in (BRANCHES, MAPPING))
+
+    def _path(self, name: str) -> str:
+        if path := latest_version(self.spark, f"{self.folder}/{name}"):
+            return path
+        raise NotPublishedError(
+            f"The table '{name}' has not been published in {self.folder}. Run a build first."
+        )
+
+    def _register(self, name: str, schema: StructType | None = None) -> str:
+        """Point the catalog's external table at the newest version, and return its full name."""
+        catalog, path, full_name = self.spark.catalog, self._path(name), f"{self.database}.{name}"
+        if catalog.tableExists(full_name):
+            if catalog.getTable(full_name).description == path:
+                return full_name
+            self.spark.sql(f"DROP TABLE {full_name}")
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION ?", [self.folder])
-
-    def _register(self, name: str) -> str:
-        """Make the catalog see the table's files as they are now, and return its full name."""
-        path, full_name = f"{self.folder}/{name}", f"{self.database}.{name}"
-        if not is_complete(self.spark, path):
-            raise NotPublishedError(
-                f"The table '{name}' has not been published in {self.folder}. Run a build first."
-            )
-        if self.spark.catalog.tableExists(full_name):
-            self.spark.catalog.refreshTable(full_name)
-        else:
-            self._create_database()
-            self.spark.catalog.createTable(full_name, path=path, source="parquet")
+        catalog.createTable(full_name, path, "parquet", schema, description=path)
         return full_name
-
-
-def _digest(text: str) -> str:
-    return hashlib.sha256(text.encode()).hexdigest()[:16]

@@ -4,6 +4,7 @@ from collections import Counter
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from itertools import count
 
 import pytest
 
@@ -78,13 +79,13 @@ def settings(spark, chosen: dict[str, str]):
 @contextmanager
 def stop_after(owner, method: str, calls: int = 1):
     """Expect the block to die right after the given number of calls of a method have finished."""
-    original, finished = getattr(owner, method), []
+    original, finished = getattr(owner, method), count(1)
 
     def stopping(*arguments, **options):
-        finished.append(original(*arguments, **options))
-        if len(finished) == calls:
+        result = original(*arguments, **options)
+        if next(finished) == calls:
             raise RuntimeError("stopped by the test")
-        return finished[-1]
+        return result
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(owner, method, stopping)
@@ -97,9 +98,10 @@ def files_under(folder) -> dict:
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
 
 
-def random_texts(generator, count: int, alphabet: str, lengths: range) -> list[str]:
+def random_texts(generator, number: int, alphabet: str, lengths: range) -> list[str]:
     """Texts over a small alphabet, so that they often start, contain or resemble each other."""
-    return ["".join(generator.choices(alphabet, k=generator.choice(lengths))) for _ in range(count)]
+    sizes = (generator.choice(lengths) for _ in range(number))
+    return ["".join(generator.choices(alphabet, k=size)) for size in sizes]
 
 
 def _bag(rows) -> Counter:

@@ -1,6 +1,7 @@
 """Building and publishing, including recovery from a stop."""
 
 import logging
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -81,3 +82,16 @@ def test_a_new_mapping_shows_in_the_view_without_rewriting_branches(spark, odd,
         replace_mapping(warehouse, data.edited_mapping)
         assert_same_rows(rows_of(spark.table(warehouse.view_name)), expected.mapping_replace(odd))
     assert files_under(tmp_path / "warehouse" / BRANCHES) == before
+
+
+def test_a_failed_write_leaves_the_published_chain_as_it_was(spark, odd, tmp_path):
+    data = Dataset(spark, odd.folder, str(tmp_path))
+    failing = data.mapping.withColumn("firm", F.raise_error("stopped by the test").cast("string"))
+    with pytest.raises(Exception, match="stopped by the test"):
+        replace_mapping(data.publish(), failing)
+    assert_same_rows(rows_of(data.warehouse.chain()), odd.chain)
+
+
+def test_a_copied_warehouse_needs_nothing_but_its_files(spark, odd, built, tmp_path):
+    copy = shutil.copytree(built / "warehouse", tmp_path / "a copy")
+    assert_same_rows(rows_of(Warehouse(spark, str(copy)).chain()), expected.build_hierarchy(odd))

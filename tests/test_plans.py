@@ -10,6 +10,7 @@ from firmtree.operators.joins import attach_totals
 from firmtree.plans.search import count_footprint
 from firmtree.queries import hierarchy, names, search
 from firmtree.scratch import materialize
+from firmtree.sources.registers import current_rows
 from firmtree.sources.warehouse import Warehouse
 from tests.support import final_plan, settings
 
@@ -49,6 +50,20 @@ def test_large_tables_broadcast_nothing_but_a_bloom_filter(spark, odd, query):
     assert plan.count("+- BroadcastExchange") == plan.count("partial_bit_or")
 
 
+def test_the_newest_snapshot_is_shuffled_only_if_it_lies_in_too_few_splits(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+
+    def newest(day_number: str):
+        archive = spark.range(800_000, numPartitions=8).toDF("record_id")
+        day = F.expr(f"date_from_unix_date(int({day_number}))")
+        return current_rows(archive.withColumn("snapshot_date", day))
+
+    packed, scattered = newest("record_id / 100000"), newest("record_id % 8")
+    assert packed.count() == scattered.count() == 100_000
+    assert packed.select(F.spark_partition_id()).distinct().count() == 5
+    assert "Exchange" not in final_plan(scattered.where("record_id < 10"))
+
+
 def test_hits_are_capped_before_the_first_shuffle(spark, odd):
     plan = final_plan(search.batch_search_hits(spark, odd.folder))
     assert re.search(r"WindowGroupLimit \[pattern#\d+, _salt#\d+\].*, 500, Partial", plan)
