@@ -3,6 +3,7 @@
 import operator
 from collections.abc import Sequence
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,6 +39,15 @@ def pattern_regex(pattern: ColumnOrName) -> Column:
     return F.when(as_column(pattern).rlike(f"[{WILDCARDS}]"), regex)
 
 
+def texts_to_search(texts: Sequence[str]) -> Column:
+    """An array of the columns ``texts``, with null for one that is part of the one before it."""
+    later = [
+        F.when(F.contains(before, text), None).otherwise(F.col(text))
+        for before, text in pairwise(texts)
+    ]
+    return F.array(texts[0], *later)
+
+
 def occurs_in_any(texts: Sequence[str], pattern: ColumnOrName, regex: ColumnOrName) -> Column:
     """Whether one of the columns ``texts`` holds ``pattern``, given its ``pattern_regex``.
 

@@ -1,7 +1,7 @@
 """Build: turn the newest raw snapshots and the mapping files into the published hierarchy."""
 
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from firmtree.concurrency import concurrently
 from firmtree.errors import SnapshotError
 from firmtree.jobs.ingest import ingest
 from firmtree.jobs.search_index import refresh_index_if_present
+from firmtree.operators.stack import stack
 from firmtree.plans.resolution import HeadResolver
 from firmtree.scratch import measure, scratch_scope
 from firmtree.sources.commented_csv import MAPPING_COLUMNS, parse_csv, read_lines
@@ -17,6 +18,11 @@ from firmtree.sources.responses import FEED_KEYS, flatten_records
 from firmtree.sources.snapshot_store import SnapshotStore
 from firmtree.sources.warehouse import BRANCHES, HEADS, MAPPING, REJECTED_MAPPING_LINES, Warehouse
 
+_REPORT_COLUMNS = (
+    *("heads_date", "branches_date", "head_rows", "branch_rows", "mapping_rows"),
+    *("matched", "unmatched", "chain_rows", "grouped_rows"),
+)
+
 
 @dataclass(frozen=True)
 class Registers:
@@ -117,9 +123,8 @@ def summarize(warehouse: Warehouse) -> DataFrame:
             F.count_if(F.col("head_name").isNull()).alias("unmatched"),
         ),
         warehouse.table(MAPPING).agg(rows.alias("mapping_rows")),
-        warehouse.chain().agg(rows.alias("chain_rows"), F.count("group_name").alias("grouped_rows")),
+        warehouse.chain().agg(
+            rows.alias("chain_rows"), F.count("group_name").alias("grouped_rows")
+        ),
     ]
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), figures)
-    columns = ["heads_date", "branches_date", "head_rows", "branch_rows", "mapping_rows"]
-    columns += ["matched", "unmatched", "chain_rows", "grouped_rows"]
-    return stacked.agg(*(F.max(column).alias(column) for column in columns))
+    return stack(figures).agg(*(F.max(column).alias(column) for column in _REPORT_COLUMNS))

@@ -10,7 +10,7 @@ from firmtree.sources.versioned_table import VersionedTable
 
 
 class ChainTable:
-    """The chain as a table. Rows have no identity, so equal rows are counted and replaced together."""
+    """The chain as a table. Rows have no identity, so equal rows are replaced together."""
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = ", ".join(f"{column} STRING" for column in CHAIN_COLUMNS)

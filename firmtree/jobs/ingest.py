@@ -1,44 +1,12 @@
 """Ingest: validate landed responses and keep them as dated raw snapshots."""
 
-from dataclasses import dataclass
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmtree.concurrency import concurrently
 from firmtree.errors import RejectedResponseError
-from firmtree.functions.dates import snapshot_name
-from firmtree.scratch import measure, scratch_scope
-from firmtree.sources.responses import is_usable, validate_and_rewrite
-from firmtree.sources.snapshot_store import Snapshot, SnapshotStore
-
-
-@dataclass(frozen=True)
-class Delivery:
-    """Responses split by verdict, and the snapshots that they were fetched for."""
-
-    pages: DataFrame
-    rejected: DataFrame
-    has_rejected: bool
-    snapshots: list[Snapshot]
-
-
-def sort_delivery(responses: DataFrame) -> Delivery:
-    """Parse every body once. Usable ones are rewritten; rejected ones stay as they came."""
-    judged = measure(
-        validate_and_rewrite(responses)
-        .withColumn("body", F.coalesce("json_text", "body"))
-        .drop("json_text"),
-        rejected=F.count_if(~is_usable()),
-        snapshots=F.collect_set(F.struct("feed", "snapshot_date")),
-    )
-    return Delivery(
-        pages=judged.frame.where(is_usable()),
-        rejected=judged.frame.where(~is_usable()),
-        has_rejected=judged.metrics["rejected"] > 0,
-        snapshots=[tuple(snapshot) for snapshot in judged.metrics["snapshots"]],
-    )
+from firmtree.functions.dates import snapshot_name, utc_day
+from firmtree.sources.responses import is_usable, validate, validate_and_rewrite
+from firmtree.sources.snapshot_store import SnapshotStore
 
 
 def ingest(responses: DataFrame, snapshot_folder: str, *, strict: bool = False) -> DataFrame:
@@ -47,18 +15,13 @@ def ingest(responses: DataFrame, snapshot_folder: str, *, strict: bool = False)
     With ``strict``, a single rejected response fails the job before anything is stored.
     Returns the number of pages, records and characters in each stored snapshot.
     """
-    spark = responses.sparkSession
-    store = SnapshotStore(spark, snapshot_folder)
-    with scratch_scope(spark):
-        delivery = sort_delivery(responses)
-        writes = [partial(store.replace_pages, delivery.pages, delivery.snapshots)]
-        if delivery.has_rejected:
-            if strict:
-                raise _refusal(delivery.rejected)
-            writes.append(partial(store.add_rejected, delivery.rejected, delivery.snapshots))
-        concurrently(spark, writes)
+    if strict:
+        _refuse_failures(responses)
+    snapshots = responses.agg(F.collect_set(F.struct("feed", utc_day("fetched_at")))).first()[0]
+    store = SnapshotStore(responses.sparkSession, snapshot_folder)
+    store.merge(validate_and_rewrite(responses), snapshots)
     return (
-        store.pages(delivery.snapshots)
+        store.pages(snapshots)
         .groupBy("feed", "snapshot_date")
         .agg(
             snapshot_name("feed", "snapshot_date").alias("snapshot_name"),
@@ -69,9 +32,10 @@ def ingest(responses: DataFrame, snapshot_folder: str, *, strict: bool = False)
     )
 
 
-def _refusal(rejected: DataFrame) -> RejectedResponseError:
-    first = rejected.drop("body").orderBy("response_id").first()
-    return RejectedResponseError(
-        f"Response {first.response_id} of the feed '{first.feed}' was rejected as "
-        f"{first.verdict}; nothing was stored."
-    )
+def _refuse_failures(responses: DataFrame) -> None:
+    rejected = validate(responses).where(~is_usable()).select("response_id", "feed", "verdict")
+    if first := rejected.orderBy("response_id").first():
+        raise RejectedResponseError(
+            f"Response {first.response_id} of the feed '{first.feed}' was rejected as "
+            f"{first.verdict}; nothing was stored."
+        )

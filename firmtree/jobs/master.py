@@ -16,9 +16,10 @@ MASTER_SCHEMA = (
 def latest_per_code(archive: DataFrame, **more: Column) -> DataFrame:
     """Each code's newest record, its first and last day, and any ``more`` aggregates.
 
-    This is a single aggregation that the order of rows does not affect, so it also runs on a stream.
+    It is one aggregation that the order of rows does not affect, so it also runs on a stream.
     """
     recency = F.struct("snapshot_date", (-F.col("record_id")).alias("earliness"), *RECORD_FIELDS)
+    fields = [f"latest.{name}" for name in RECORD_FIELDS]
     return (
         archive.dropna(subset="code")
         .groupBy("code")
@@ -28,7 +29,7 @@ def latest_per_code(archive: DataFrame, **more: Column) -> DataFrame:
             F.max("snapshot_date").alias("last_seen"),
             *(column.alias(name) for name, column in more.items()),
         )
-        .select("code", *(f"latest.{name}" for name in RECORD_FIELDS), "first_seen", "last_seen", *more)
+        .select("code", *fields, "first_seen", "last_seen", *more)
     )
 
 
@@ -53,22 +54,22 @@ class BranchMaster:
         Nearly every row gets a new ``last_seen``, so the result is written as a full version.
         """
         pages = store.latest_pages(["branches"]).select("feed", "snapshot_date", "page_no", "body")
-        first = F.struct("page_no", "row_no", "snapshot_date", F.struct(*RECORD_FIELDS).alias("fields"))
-        incoming = (
-            flatten_records(pages).dropna(subset="code").groupBy("code").agg(F.min(first).alias("new"))
-        )
-        stored, fields, day = F.struct(*RECORD_FIELDS), F.col("new.fields"), "new.snapshot_date"
+        record = F.struct(*RECORD_FIELDS)
+        first = F.min(F.struct("page_no", "row_no", "snapshot_date", record.alias("fields")))
+        coded = flatten_records(pages).dropna(subset="code")
+        incoming = coded.groupBy("code").agg(first.alias("new"))
+        fields, day = F.col("new.fields"), F.col("new.snapshot_date")
         action = (
             F.when(F.col("new").isNull(), "absent")
             .when(F.col("first_seen").isNull(), "inserted")
-            .when(stored == fields, "unchanged")
+            .when(record == fields, "unchanged")
             .otherwise("updated")
         )
         merged = self.read().join(incoming, "code", "full")
         self._table.replace(
             merged.select(
                 "code",
-                *(F.coalesce(fields, stored)[name].alias(name) for name in RECORD_FIELDS),
+                *(F.coalesce(fields, record)[name].alias(name) for name in RECORD_FIELDS),
                 F.least("first_seen", day).alias("first_seen"),
                 F.greatest("last_seen", day).alias("last_seen"),
                 action.alias("action"),

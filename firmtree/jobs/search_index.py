@@ -2,7 +2,7 @@
 
 Each version under ``<warehouse>/search_index`` holds:
 
-    terms       what follows each position of each name, with its row
+    terms       what follows each position of each name, with its row and group
     rows        the chain, numbered in directory order
     footprints  branch counts per group and head office
     edition     the build that these were made from; written last
@@ -21,9 +21,15 @@ from pyspark.sql import functions as F
 
 from firmtree.concurrency import concurrently
 from firmtree.filesystem import exists, latest_version, new_version
-from firmtree.functions.patterns import WILDCARDS, keyword_pattern, occurs_in_any, pattern_regex
+from firmtree.functions.patterns import (
+    WILDCARDS,
+    keyword_pattern,
+    occurs_in_any,
+    pattern_regex,
+    texts_to_search,
+)
 from firmtree.functions.text import WHITE_SPACE
-from firmtree.plans.chain import CHAIN_COLUMNS, footprint_order, number_chain
+from firmtree.plans.chain import CHAIN_COLUMNS, footprint_order, number_chain, with_group
 from firmtree.plans.search import DEFAULT_CAP, SEARCHED_COLUMNS, SearchResult, count_footprint
 from firmtree.scratch import scratch_scope
 from firmtree.sources.warehouse import Warehouse
@@ -33,7 +39,7 @@ ROWS_PER_SHARD = 250_000
 MAX_SHARDS = 4096
 
 _SCHEMAS = {
-    "terms": "term STRING, start INT, name STRING, row_no BIGINT, shard BIGINT",
+    "terms": "term STRING, start INT, name STRING, row_no BIGINT, group_name STRING, shard BIGINT",
     "rows": f"row_no BIGINT, {', '.join(f'{name} STRING' for name in CHAIN_COLUMNS)}, shard BIGINT",
     "footprints": "group_name STRING, head_name STRING, branch_count BIGINT, shard BIGINT",
     "edition": "edition STRING, shards BIGINT, rows_per_shard BIGINT",
@@ -41,7 +47,7 @@ _SCHEMAS = {
 
 
 class SearchIndex:
-    """An open index. Keep it for as long as the build stands, so that files are listed only once."""
+    """An open index. Keep it while the build stands, so that files are listed only once."""
 
     def __init__(self, spark: SparkSession, folder: str, shards: int, rows_per_shard: int):
         self._spark = spark
@@ -70,9 +76,13 @@ class SearchIndex:
             return cls.open(warehouse) or cls._build(warehouse)
 
     def entries(self) -> DataFrame:
-        """Every ``term`` with the ``name`` it was cut from, its ``start`` and the chain's ``row_no``."""
+        """Every ``term``, its ``start`` in a ``name``, and that name's ``row_no`` and group."""
         return self._terms.drop("shard")
 
+    def groups(self, keyword: str) -> DataFrame:
+        """The parent groups of all rows that match ``keyword``, from a single read."""
+        return with_group(self._matching_terms(keyword)).select("group_name").distinct()
+
     def search(self, keyword: str | None, cap: int = DEFAULT_CAP) -> SearchResult:
         """Give the same answer as a scan of the chain. At most ``3 * cap`` rows are collected."""
         numbers = self._first_row_numbers(keyword, cap) if keyword else []
@@ -93,21 +103,18 @@ class SearchIndex:
         )
 
     def _first_row_numbers(self, keyword: str, cap: int) -> list[int]:
+        numbers = self._matching_terms(keyword).select("row_no").orderBy("row_no")
+        return sorted({row.row_no for row in numbers.take(len(SEARCHED_COLUMNS) * cap)})[:cap]
+
+    def _matching_terms(self, keyword: str) -> DataFrame:
+        """One term for each name of each row that matches: that at the anchor's first place."""
         anchor = max(re.split(f"[{WILDCARDS}]", keyword.strip(WHITE_SPACE)), key=len)[:TERM_WIDTH]
-        terms = self._terms
+        terms = self._terms.where(F.col("start") == F.instr("name", anchor))
         if anchor:
             in_shard = F.col("shard") == _shard(F.lit(anchor[0]), self._shards)
             terms = terms.where(in_shard & F.col("term").startswith(anchor))
         pattern = keyword_pattern(F.lit(keyword))
-        # Counting only the anchor's first place in a name leaves one term per name of a row.
-        first = (
-            terms.where(F.col("start") == F.instr("name", anchor))
-            .where(occurs_in_any(["name"], pattern, pattern_regex(pattern)))
-            .select("row_no")
-            .orderBy("row_no")
-            .limit(len(SEARCHED_COLUMNS) * cap)
-        )
-        return sorted({row.row_no for row in first.collect()})[:cap]
+        return terms.where(occurs_in_any(["name"], pattern, pattern_regex(pattern)))
 
     @classmethod
     def _build(cls, warehouse: Warehouse) -> Self:
@@ -119,8 +126,9 @@ class SearchIndex:
         shards = row_count // rows_per_shard + 1
         positions = F.sequence(F.lit(1), F.greatest(F.length("name"), F.lit(1)))
         terms = (
-            rows.select("row_no", F.explode(F.array(*SEARCHED_COLUMNS)).alias("name"))
-            .dropna()
+            rows.withColumn("name", F.explode(texts_to_search(SEARCHED_COLUMNS)))
+            .select("name", "row_no", "group_name")
+            .dropna(subset="name")
             .withColumn("start", F.explode(positions))
             .withColumn("term", F.substring("name", "start", TERM_WIDTH))
         )

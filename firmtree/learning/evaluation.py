@@ -36,7 +36,7 @@ class Outcome:
 
 
 def review_split() -> Column:
-    """``pending`` for a review without a verdict, else ``test`` for every fifth id, else ``train``."""
+    """``pending`` without a verdict, else ``test`` for every fifth id, else ``train``."""
     return (
         F.when(F.col("is_match").isNull(), "pending")
         .when(F.col("review_id") % HOLD_OUT_EVERY == 0, "test")

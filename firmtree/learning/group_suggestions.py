@@ -38,7 +38,9 @@ def suggest_groups(
     candidates = materialize(_candidates(firms, _clues(heads, links)))
     model = TokenModel.fit(candidates.dropna(subset="label").where(~is_held_out))
     ranked = top_k(model.score(candidates), ["head_name"], [F.desc("score"), "group_name"], offered)
-    suggestions = materialize(attach(firms, ranked.drop("tokens"), ["head_name"]).fillna({"row_no": 1}))
+    suggestions = materialize(
+        attach(firms, ranked.drop("tokens"), ["head_name"]).fillna({"row_no": 1})
+    )
     held_out = suggestions.where(is_verified & is_held_out & (F.col("row_no") == 1))
     return Outcome(
         model,

@@ -85,7 +85,7 @@ def _known_heads(head_archive: DataFrame) -> DataFrame:
 
 
 def _describe_candidates(names: DataFrame, heads: DataFrame, confirmed: DataFrame) -> DataFrame:
-    """``branch_name`` and ``head_name`` pairs with their ``tokens`` and, for training, ``label``."""
+    """Pairs of ``branch_name`` and ``head_name``, with ``tokens`` and a training ``label``."""
     pair = ["branch_name", "head_name"]
     votes = confirmed.groupBy("stem", "head_name").count()
     backed = attach_totals(votes, ["stem"], votes=F.sum("count")).where(

@@ -34,7 +34,7 @@ class TokenModel:
 
     @classmethod
     def fit(cls, examples: DataFrame) -> Self:
-        """Learn from ``tokens`` and a boolean ``label``. Equal examples are counted, not repeated."""
+        """Learn from ``tokens`` and a boolean ``label``. Equal examples become one, weighted."""
         counted = examples.groupBy("tokens", F.col("label").cast("double").alias("label")).count()
         # One blank case per class is a prior of even odds, and keeps a one-sided sample trainable.
         prior = examples.sparkSession.range(2, numPartitions=1).select(

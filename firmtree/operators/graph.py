@@ -1,7 +1,6 @@
 """Graph traversals as loops of joins. Every pass is stored, so plans stay short."""
 
 from collections.abc import Iterator
-from functools import reduce
 from itertools import islice
 
 import numpy as np
@@ -11,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmtree.operators.joins import attach, attach_totals
+from firmtree.operators.stack import stack
 from firmtree.scratch import Measured, materialize, measure
 
 # A task works on this many Arrow batches of edges at a time, which bounds its memory.
@@ -48,8 +48,7 @@ def follow_to_root(links: DataFrame) -> DataFrame:
         finished = finished.unionByName(step.frame.where(ended))
         # Depths have no gaps: once a pass ends no path, all the remaining ones are loops.
         if step.metrics["arrived"] in (0, step.rows):
-            looping = pending.select("node", "parent")
-            return finished.drop("ended").unionByName(looping, allowMissingColumns=True)
+            return stack([finished.drop("ended"), pending.select("node", "parent")])
 
 
 def connected_components(nodes: DataFrame, memberships: DataFrame) -> DataFrame:
@@ -91,11 +90,10 @@ def breadth_first(start: DataFrame, memberships: DataFrame) -> DataFrame:
             F.min("via").alias("via"), F.every(F.isnotnull("via")).alias("is_new")
         )
         levels.append(measure(best.where("is_new").drop("is_new")))
-    numbered = (
+    return stack(
         level.frame.select("node", F.lit(hops).cast("long").alias("hops"), "via")
         for hops, level in enumerate(levels)
     )
-    return reduce(DataFrame.union, numbered)
 
 
 def _proper_edges(edges: DataFrame) -> DataFrame:

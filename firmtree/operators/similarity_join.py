@@ -5,7 +5,7 @@
    can miss a pair, and it never misses equal bigram sets.
 3. A small bucket's members are all candidates. A crowded bucket, as a shared address causes, is
    split without loss by the prefix filter: two similar texts must share one of their rarest
-   bigrams (Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection", 2008).
+   bigrams (Xiao and others, "Efficient similarity joins for near duplicate detection", 2008).
 4. Candidates get their exact similarity, and the pairs that pass are widened to the copies.
 """
 
@@ -104,8 +104,8 @@ def _verify(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """The ``left_text``, ``right_text`` and ``similarity`` of the candidates that pass."""
     for side in ("left", "right"):
         pairs = attach(pairs, texts.select("text_id", "text").toDF(side, f"{side}_text"), [side])
-    scored = pairs.drop("left", "right").withColumn("similarity", jaccard("left_text", "right_text"))
-    return scored.where(F.col("similarity") >= threshold)
+    scored = pairs.withColumn("similarity", jaccard("left_text", "right_text"))
+    return scored.where(F.col("similarity") >= threshold).drop("left", "right")
 
 
 def _widen(pairs: DataFrame, rows: DataFrame) -> DataFrame:

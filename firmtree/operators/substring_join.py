@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmtree.functions.patterns import WILDCARDS, occurs_in_any, pattern_regex
+from firmtree.functions.patterns import WILDCARDS, occurs_in_any, pattern_regex, texts_to_search
 from firmtree.operators.joins import attach, attach_totals, join_by_digest
 from firmtree.scratch import materialize, measure
 
@@ -64,18 +64,11 @@ def _anchor(patterns: DataFrame, wildcards: bool) -> DataFrame:
 
 
 def _with_grams(rows: DataFrame, texts: Sequence[str], widths: Sequence[int]) -> DataFrame:
-    """One row per gram of the given ``widths``: its text's ``_slot``, ``_offset`` and ``digest``.
-
-    A text that is part of the one before it has no new grams and is passed over.
-    """
-    novel = [
-        F.when(F.contains(before, text), None).otherwise(F.col(text))
-        for before, text in zip(texts, texts[1:])
-    ]
+    """One row per gram of these ``widths``, with its text's ``_slot``, ``_offset``, ``digest``."""
     runs = F.regexp_extract_all("_text", F.lit(f"(?s)(?=(.{{0,{GRAM_WIDTH}}})).?"), 1)
     width = F.col("_width")
     return (
-        rows.select("*", F.posexplode(F.array(texts[0], *novel)).alias("_slot", "_text"))
+        rows.select("*", F.posexplode(texts_to_search(texts)).alias("_slot", "_text"))
         .select("*", F.posexplode(runs).alias("_offset", "_run"))
         .withColumn("_widest", F.length("_run"))
         .withColumn("_width", F.explode(F.lit(list(widths)).cast("array<int>")))

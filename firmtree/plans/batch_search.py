@@ -66,7 +66,7 @@ class BatchSearch:
         )
 
     def match_counts(self, keywords: DataFrame) -> DataFrame:
-        """Add to each distinct ``keyword`` how many rows match and how many groups the cap hides."""
+        """Add to each distinct ``keyword`` its number of matches and of groups the cap hides."""
         asked = materialize(with_pattern(keywords))
         matches = materialize(self._matches(asked))
         overall = matches.groupBy("pattern").agg(

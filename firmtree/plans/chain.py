@@ -1,7 +1,6 @@
 """The chain from branch to head office to parent group, and the counts drawn from it."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +9,7 @@ from firmtree.functions.columns import total
 from firmtree.functions.text import city
 from firmtree.operators.joins import attach
 from firmtree.operators.ranking import number_rows
+from firmtree.operators.stack import stack
 from firmtree.scratch import materialize, measure
 
 CHAIN_COLUMNS = ("branch_code", "branch_name", "head_name", "group_name", "address")
@@ -73,15 +73,14 @@ def coverage(rows: DataFrame, link: str) -> DataFrame:
 
 def count_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``table_name`` and ``row_count`` for each table."""
-    counts = (
+    return stack(
         table.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
         for name, table in tables.items()
     )
-    return reduce(DataFrame.unionByName, counts)
 
 
 def roll_up(counts: DataFrame) -> DataFrame:
-    """Total the result of ``count_chain`` by head, group and market, with shares of the level above.
+    """Total ``count_chain``'s rows by head, group and market, with shares of the level above.
 
     Unmatched and unmapped branches keep rows of their own, so every level adds up to the market.
     """
@@ -104,10 +103,7 @@ def roll_up(counts: DataFrame) -> DataFrame:
             F.lit(1.0).alias("share"),
         ),
     }
-    return reduce(
-        lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True),
-        (rows.select(F.lit(level).alias("level"), "*") for level, rows in levels.items()),
-    )
+    return stack(rows.select(F.lit(level).alias("level"), "*") for level, rows in levels.items())
 
 
 def with_city(resolved: DataFrame) -> DataFrame:

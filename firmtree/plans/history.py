@@ -40,13 +40,13 @@ def diff_snapshots(archive: DataFrame) -> DataFrame:
             new_name.alias("new_name"),
         )
 
-    name, before = F.col("name"), F.col("before")
+    name, before, changed = F.col("name"), F.col("before"), F.array_compact(F.array(*differing))
     arrival = F.when(
         before.isNull() & F.col("previous_date").isNotNull(),
         event("snapshot_date", "opened", no_fields, no_name, name),
     ).when(
         before != F.struct(*RECORD_FIELDS),
-        event("snapshot_date", "changed", F.array_compact(F.array(*differing)), before["name"], name),
+        event("snapshot_date", "changed", changed, before["name"], name),
     )
     departure = F.when(
         F.col("next_date").isNotNull() & ~F.col("stays"),
@@ -140,7 +140,7 @@ def track_footprints(history: DataFrame, mapping: DataFrame, days: Sequence[date
 
 
 def estimate_branch_counts(history: DataFrame) -> DataFrame:
-    """Estimate each head's distinct codes per month and, by merging the months' sketches, overall."""
+    """Estimate each head's distinct codes per month and, by merging those sketches, overall."""
     # Codes are hashed first because the sketch would skip an empty text.
     sketch = F.hll_sketch_agg(F.xxhash64("code"), _SKETCH_PRECISION)
     return (

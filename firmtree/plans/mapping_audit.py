@@ -1,6 +1,6 @@
 """Upkeep of the hand-kept link from head office to parent group. Mappings come in stripped."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmtree.functions.text import text_key
@@ -105,11 +105,13 @@ def compare_mappings(old: DataFrame, new: DataFrame, resolved: DataFrame) -> Dat
         .agg(F.bool_or(~F.col("is_new")).alias("old"), F.bool_or("is_new").alias("new"))
     )
     changed = links.where(F.col("old") != F.col("new")).select("firm").distinct()
-    lists = [
-        F.sort_array(F.collect_list(F.when(F.col(side), F.col("group_name")))).alias(f"{side}_groups")
-        for side in ("old", "new")
-    ]
-    firms = attach(links, changed, ["firm"], "left_semi").groupBy("firm").agg(*lists)
+
+    def groups(side: str) -> Column:
+        listed = F.collect_list(F.when(F.col(side), F.col("group_name")))
+        return F.sort_array(listed).alias(f"{side}_groups")
+
+    of_changed = attach(links, changed, ["firm"], "left_semi")
+    firms = of_changed.groupBy("firm").agg(groups("old"), groups("new"))
     change = (
         F.when(F.size("old_groups") == 0, "added")
         .when(F.size("new_groups") == 0, "removed")

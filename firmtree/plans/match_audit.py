@@ -31,16 +31,13 @@ def audit_aliases(aliases: DataFrame, resolved: DataFrame, heads: DataFrame) ->
         .agg(F.sum("count").alias("match_count"))
     )
     wins = outcomes.groupBy("alias_id").agg(F.sum("count").alias("win_count"))
-    listed = heads.select(F.col("name").alias("head_name"), F.lit(True).alias("listed")).distinct()
     audited = earliest.best_match(keyed.withColumnRenamed("prefix", "key"), "key")
-    for facts, key in ((fits, "key"), (wins, "alias_id"), (listed, "head_name")):
-        audited = attach(audited, facts, [key])
-    return audited.fillna(0, ["match_count", "win_count"]).select(
-        "alias_id",
-        "match_count",
-        "win_count",
-        F.nullif("entry", "alias_id").alias("shadowed_by"),
-        F.col("listed").isNotNull().alias("target_listed"),
+    audited = attach(attach(audited, fits, ["key"]), wins, ["alias_id"])
+    shadowed_by = F.nullif("entry", "alias_id").alias("shadowed_by")
+    return (
+        _with_target_listed(audited, heads)
+        .fillna(0, ["match_count", "win_count"])
+        .select("alias_id", "match_count", "win_count", shadowed_by, "target_listed")
     )
 
 
@@ -72,13 +69,13 @@ def list_ambiguous(branches: DataFrame, heads: DataFrame) -> DataFrame:
 
 
 def list_nested_names(heads: DataFrame) -> DataFrame:
-    """Pairs of head names where one's key starts (``prefix``) or equals (``same_key``) the other's."""
+    """Pairs of head names where one key starts (``prefix``) or equals (``same_key``) the other."""
     names = PrefixTable(_keyed_names(heads).toDF("short_name", "prefix"))
     pairs = names.all_matches(names.rows.toDF("long_name", "key"), "key")
     same_key = F.col("key") == F.col("prefix")
-    return pairs.where(~same_key | (F.col("short_name") < F.col("long_name"))).select(
-        "short_name", "long_name", F.when(same_key, "same_key").otherwise("prefix").alias("relation")
-    )
+    relation = F.when(same_key, "same_key").otherwise("prefix").alias("relation")
+    once = ~same_key | (F.col("short_name") < F.col("long_name"))
+    return pairs.where(once).select("short_name", "long_name", relation)
 
 
 def list_idle_heads(heads: DataFrame, resolved: DataFrame) -> DataFrame:
@@ -127,14 +124,38 @@ def mine_aliases(resolved: DataFrame, history: DataFrame) -> DataFrame:
     )
     proposals = materialize(
         attach(orphans, former, ["code", "today"], "inner")
-        .groupBy("stem", F.col("last.head_name").alias("former_head"))
-        .agg(F.sum("count").alias("branch_count"), F.max("last.snapshot_date").alias("last_matched"))
+        .groupBy("stem", "last.head_name")
+        .agg(F.sum("count"), F.max("last.snapshot_date"))
+        .toDF("stem", "former_head", "branch_count", "last_matched")
     )
     return attach_totals(proposals, ["stem"], of_stem=F.sum("branch_count")).select(
         *proposals.columns, (F.col("branch_count") / F.col("of_stem")).alias("share")
     )
 
 
+def try_aliases(resolved: DataFrame, proposals: DataFrame, heads: DataFrame) -> DataFrame:
+    """The effect of declaring, longest first, the results of ``mine_aliases`` with a majority.
+
+    An alias takes every name that it starts, not only its own stem. ``gained`` counts all branches
+    that it would give a head, and ``other_stems`` those among them that deserve a second look.
+    """
+    aliases = proposals.where(F.col("share") > 0.5).select(
+        F.col("stem").alias("prefix"),
+        F.struct(-F.length("stem"), "stem", "former_head").alias("entry"),
+    )
+    outcomes = (
+        PrefixLookup(aliases)
+        .best_match(_unmatched(resolved), "match_key")
+        .dropna(subset="entry")
+        .groupBy(F.col("entry.stem").alias("prefix"), F.col("entry.former_head").alias("head_name"))
+        .agg(
+            F.count("*").alias("gained"),
+            F.count_if(F.col("stem") != F.col("entry.stem")).alias("other_stems"),
+        )
+    )
+    return _with_target_listed(outcomes, heads)
+
+
 def score_against_reviews(reviews: DataFrame, resolver: HeadResolver) -> DataFrame:
     """How often the prefix rule agrees with hand-judged pairs, by the way it matched."""
     judged = reviews.dropna(subset="is_match")
@@ -159,6 +180,11 @@ def _unmatched(resolved: DataFrame) -> DataFrame:
     return headless.withColumn("stem", stem("match_key")).where(F.col("stem") != "")
 
 
+def _with_target_listed(aliases: DataFrame, heads: DataFrame) -> DataFrame:
+    listed = heads.select(F.col("name").alias("head_name"), F.lit(True).alias("target_listed"))
+    return attach(aliases, listed.distinct(), ["head_name"]).fillna({"target_listed": False})
+
+
 def _keyed_names(heads: DataFrame) -> DataFrame:
     names = heads.select("name").distinct()
     return names.withColumn("key", text_key("name")).where(F.col("key") != "")

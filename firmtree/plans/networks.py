@@ -8,6 +8,7 @@ from firmtree.operators.graph import breadth_first, connected_components, follow
 from firmtree.operators.joins import attach
 from firmtree.operators.similarity_join import similar_pairs
 from firmtree.plans.mapping_audit import complete_links
+from firmtree.plans.resolution import branches_per_head
 from firmtree.scratch import materialize
 
 
@@ -28,6 +29,23 @@ def trace_ownership(mapping: DataFrame) -> DataFrame:
     )
 
 
+def count_by_owner(resolved: DataFrame, mapping: DataFrame) -> DataFrame:
+    """The head offices and branches under each final parent company, however many levels down.
+
+    Every branch counts once. One whose head has no owner, or owners in a loop, counts under null.
+    """
+    owners = trace_ownership(mapping).withColumnRenamed("firm", "head_name")
+    return (
+        attach(branches_per_head(resolved), owners, ["head_name"])
+        .groupBy("ultimate_parent")
+        .agg(
+            F.count("*").alias("head_count"),
+            F.sum("branch_count").alias("branch_count"),
+            F.max("depth").alias("levels"),
+        )
+    )
+
+
 def trace_successors(head_archive: DataFrame, heads: DataFrame, transfers: DataFrame) -> DataFrame:
     """Follow each head that is no longer among ``heads`` to the firm that holds its branches now.
 
@@ -68,7 +86,7 @@ def measure_distances(
 
 
 def cluster_by_contact(archive: DataFrame) -> DataFrame:
-    """Cluster the codes that ever shared an address or a phone number, directly or through others."""
+    """Cluster the codes that ever shared an address or a phone, directly or through others."""
     records = archive.select(F.col("code").alias("node"), "address", "phone").dropna(subset="node")
     keys = {"address": text_key("address"), "phone": phone_key("phone")}
     contacts = materialize(records.distinct().withColumns(keys))
@@ -81,7 +99,7 @@ def cluster_by_contact(archive: DataFrame) -> DataFrame:
 
 
 def pair_near_duplicates(branches: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """Pair the records whose name and address are at least ``threshold`` alike, whatever their codes."""
+    """Pair the records, of any codes, whose name and address are at least ``threshold`` alike."""
     keyed = branches.select(
         "record_id", branch_key("name").alias("name"), text_key("address").alias("address")
     )

@@ -86,7 +86,7 @@ def check_completeness(archive: DataFrame, least_kept: float = 0.9) -> DataFrame
 
 
 def profile_fields(pages: DataFrame) -> DataFrame:
-    """For each feed, day and JSON key: how many records carry it, lack it, or hold no text in it."""
+    """Per feed, day and JSON key: how many records carry it, lack it, or hold no text in it."""
     snapshot = ["feed", "snapshot_date"]
     fields = F.arrays_zip(
         F.map_keys("fields").alias("field_name"), F.map_values("fields").alias("value"), "is_text"

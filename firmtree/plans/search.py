@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from firmtree.functions.patterns import keyword_pattern, occurs_in_any, pattern_
 from firmtree.functions.text import text_key
 from firmtree.operators.joins import attach
 from firmtree.operators.ranking import number_within, top_k
+from firmtree.operators.stack import stack
 from firmtree.plans.chain import CHAIN_COLUMNS, directory_order, footprint_order, with_group
 from firmtree.scratch import Measured, measure
 
@@ -43,7 +43,8 @@ def matches_keyword(keyword: str | None) -> Column:
 def filter_by_keywords(chain: DataFrame, keywords: Sequence[str]) -> DataFrame:
     """All matches of a few ``keywords``, each row under its ``keyword``, from one scan."""
     matched = F.array(*(F.when(matches_keyword(keyword), keyword) for keyword in keywords))
-    return chain.select(F.explode(matched).alias("keyword"), *CHAIN_COLUMNS).dropna(subset="keyword")
+    tagged = chain.select(F.explode(matched).alias("keyword"), *CHAIN_COLUMNS)
+    return tagged.dropna(subset="keyword")
 
 
 def first_hits(chain: DataFrame, keyword: str | None, cap: int | None = DEFAULT_CAP) -> DataFrame:
@@ -82,15 +83,14 @@ def count_footprint(chain: DataFrame) -> DataFrame:
 
 def tabulate(results: Sequence[SearchResult]) -> DataFrame:
     """Put answers in one table, with a numbered ``hit`` and ``footprint`` section per keyword."""
-    sections = [
+    sections = stack(
         rows.withColumns({"keyword": F.lit(result.keyword), "section": F.lit(section)})
         for result in results
         for section, rows in (("hit", result.hits), ("footprint", result.footprint))
-    ]
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sections)
+    )
     footprint_group = F.when(F.col("section") == "footprint", F.col("group_name"))
     order = [footprint_group, F.desc("branch_count"), *directory_order()]
-    return number_within(stacked, ["keyword", "section"], order).select(
+    return number_within(sections, ["keyword", "section"], order).select(
         "keyword", "section", "row_no", *CHAIN_COLUMNS, "branch_count"
     )
 

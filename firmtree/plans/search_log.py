@@ -45,7 +45,7 @@ def look_up_branches(log: DataFrame, chain: DataFrame) -> DataFrame:
 
 
 def explain_misses(log: DataFrame, chain: DataFrame) -> DataFrame:
-    """The keywords that find nothing, and what they find if spaces, variants and case are ignored."""
+    """The keywords that find nothing, and their matches when blind to spaces, variants and case."""
     names = materialize(_count_names(chain))
     keywords = materialize(with_pattern(count_keywords(log)))
     missed = attach(keywords, _answerable(keywords, names), ["pattern"], "left_anti")
@@ -108,7 +108,7 @@ def frequent_keywords(log: DataFrame, share: float = 0.002) -> DataFrame:
 
 
 def _count_names(chain: DataFrame) -> DataFrame:
-    """Rows with equal names match the same keywords, so they are searched once, with a ``count``."""
+    """Rows with equal names match the same keywords, so each is searched once, with a ``count``."""
     return chain.groupBy(*SEARCHED_COLUMNS).count()
 
 

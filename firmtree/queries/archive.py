@@ -12,7 +12,7 @@ from firmtree.sources.registers import both_registers, calendar, snapshot_dates
 
 
 def register_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every snapshot of both registers for missing, encoded, repeated and clashing records."""
+    """Count the missing, encoded, repeated and clashing records in every register snapshot."""
     data = Dataset(spark, data_dir)
     return both_registers(
         profile_register(data["head_snapshots"], text_key("name")),

@@ -47,6 +47,13 @@ def alias_mining(spark: SparkSession, data_dir: str) -> DataFrame:
     return match_audit.mine_aliases(data.resolved, data.history)
 
 
+def alias_trial(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many unmatched branches each proposed alias would take, before it is declared."""
+    data = Dataset(spark, data_dir)
+    proposals = match_audit.mine_aliases(data.resolved, data.history)
+    return match_audit.try_aliases(data.resolved, proposals, data.heads)
+
+
 def review_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the prefix rule against the pairs that people judged by hand."""
     data = Dataset(spark, data_dir)

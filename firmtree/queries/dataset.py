@@ -84,7 +84,8 @@ class Dataset:
     @cached_property
     def history(self) -> DataFrame:
         """Every archived branch with the head office that it had on its day."""
-        return resolve_history(self["branch_snapshots"], self["head_snapshots"], self["head_aliases"])
+        archives = self["branch_snapshots"], self["head_snapshots"]
+        return resolve_history(*archives, self["head_aliases"])
 
     @cached_property
     def broker_links(self) -> DataFrame:

@@ -28,8 +28,8 @@ def json_reserialize(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable.select(
         "response_id",
         snapshot_name("feed", "snapshot_date").alias("snapshot_name"),
-        "json_text",
-        F.length("json_text").cast("long").alias("text_chars"),
+        F.col("body").alias("json_text"),
+        F.length("body").cast("long").alias("text_chars"),
     )
 
 

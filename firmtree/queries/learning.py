@@ -18,7 +18,7 @@ def match_classifier(spark: SparkSession, data_dir: str, folder: str | None = No
 
 
 def learned_head_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pick a head office, with a confidence, for each name that the prefix rule leaves unmatched."""
+    """Pick a head office, with a confidence, for each name that the rules leave unmatched."""
     data = Dataset(spark, data_dir)
     reviews, head_archive = data["match_reviews"], data["head_snapshots"]
     return assign_heads(data.branches, reviews, head_archive, data.resolver).predictions

@@ -7,7 +7,7 @@ from firmtree.functions import text
 from firmtree.operators.ranking import number_rows
 from firmtree.plans.resolution import head_priority, match_aliases, match_heads
 from firmtree.queries.dataset import Dataset
-from firmtree.sources.registers import both_registers
+from firmtree.sources.registers import RECORD_FIELDS, both_registers
 from firmtree.sources.tables import read_table
 
 
@@ -64,4 +64,4 @@ def alias_prefix_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_parent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every current branch its head office: by name, else by alias, else none."""
     resolved = Dataset(spark, data_dir).resolved
-    return resolved.select("record_id", "code", "name", "address", "phone", "head_name", "matched_by")
+    return resolved.select("record_id", "code", *RECORD_FIELDS, "head_name", "matched_by")

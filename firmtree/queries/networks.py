@@ -28,6 +28,12 @@ def ultimate_parent(spark: SparkSession, data_dir: str) -> DataFrame:
     return networks.trace_ownership(Dataset(spark, data_dir).mapping)
 
 
+def ultimate_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the head offices and branches that each final parent company controls."""
+    data = Dataset(spark, data_dir)
+    return networks.count_by_owner(data.resolved, data.mapping)
+
+
 def head_succession(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each head that left the register to the firm that holds its branches now."""
     data = Dataset(spark, data_dir)

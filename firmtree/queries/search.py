@@ -76,6 +76,14 @@ def search_index_build(spark: SparkSession, data_dir: str, folder: str | None =
     return SearchIndex.refresh(Dataset(spark, data_dir, folder).publish()).entries()
 
 
+def indexed_search(
+    spark: SparkSession, data_dir: str, keywords: Sequence[str] = (FIRM, PLACE, HOLDING)
+) -> DataFrame:
+    """Publish and index the chain, and answer keywords from the index instead of by a scan."""
+    index = SearchIndex.refresh(Dataset(spark, data_dir).publish())
+    return tabulate([index.search(keyword) for keyword in dict.fromkeys(keywords)])
+
+
 def keyword_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the pattern that each logged keyword is searched as."""
     return distinct_keywords(read_table(spark, data_dir, "search_log"))

@@ -15,7 +15,7 @@ from firmtree.functions.text import strip
 from firmtree.operators.joins import attach
 from firmtree.operators.ranking import number_rows, number_within
 
-# The mapping's header is ``firm,group``; the second column is renamed because SQL reserves the word.
+# The mapping's header is ``firm,group``; the second column is renamed as SQL reserves the word.
 MAPPING_COLUMNS = ("firm", "group_name")
 
 # Field contents that stand for a missing value.
@@ -73,13 +73,18 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:
-    """Export a table of lines to a new ``folder`` as the files that ``read_lines`` reads."""
-    ordered = lines.withColumn("file", F.url_encode("file_name")).orderBy("file", "line_id")
+    """Export a table of lines to a new ``folder`` as the files that ``read_lines`` reads.
+
+    Names are reduced to what every file system accepts, and a hash keeps them apart.
+    """
+    plain = F.left(F.regexp_replace("file_name", r"[^\w.-]", "_"), F.lit(100))
+    name = F.concat_ws("-", plain, F.hex(F.xxhash64("file_name")))
+    ordered = lines.withColumn("file", name).orderBy("file", "line_id")
     ordered.select("file", "line_text").write.partitionBy("file").text(folder, lineSep="\r\n")
 
 
 def read_aliases(spark: SparkSession, path: str) -> DataFrame:
-    """Read ``prefix,head_name`` files as aliases, numbered in the order in which they are written."""
+    """Read ``prefix,head_name`` files as aliases, numbered in the order of their lines."""
     columns = ["prefix", "head_name"]
     rows = parse_csv(read_lines(spark, path), columns).rows.dropna(subset=columns)
     numbered = number_rows(rows, ["file_name", "line_id"])

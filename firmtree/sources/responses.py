@@ -18,6 +18,9 @@ RECORD_COLUMNS = ("code", "name", "address", "phone")
 
 PAGE_KEY = ("feed", "snapshot_date", "page_no")
 
+OK, HTTP_ERROR, BAD_JSON = "ok", "http_error", "bad_json"
+FAILURES = (HTTP_ERROR, BAD_JSON)
+
 
 def validate(responses: DataFrame) -> DataFrame:
     """Add ``snapshot_date``, ``record_count`` and a ``verdict``: ok, http_error or bad_json."""
@@ -25,14 +28,18 @@ def validate(responses: DataFrame) -> DataFrame:
 
 
 def validate_and_rewrite(responses: DataFrame) -> DataFrame:
-    """Like ``validate``, and add the usable bodies as readable ``json_text`` from the same parse."""
-    rewritten = responses.withColumn("payload", rewrite_payload(_delivered_body()))
-    return _judge(rewritten.select(*responses.columns, "payload.*"))
+    """Like ``validate``, and in the same parse rewrite each usable ``body`` as readable JSON."""
+    return _judge(
+        responses.withColumn("payload", rewrite_payload(_delivered_body()))
+        .withColumn("record_count", F.col("payload.record_count"))
+        .withColumn("body", F.coalesce("payload.json_text", "body"))
+        .drop("payload")
+    )
 
 
 def is_usable() -> Column:
     """True for the validated responses that may be stored."""
-    return F.col("verdict") == "ok"
+    return F.col("verdict") == OK
 
 
 def newest_responses(responses: DataFrame, keys: Sequence[str] = PAGE_KEY) -> DataFrame:
@@ -87,8 +94,8 @@ def _delivered_body() -> Column:
 
 def _judge(parsed: DataFrame) -> DataFrame:
     verdict = (
-        F.when(_http_failed(), "http_error")
-        .when(F.col("record_count").isNull(), "bad_json")
-        .otherwise("ok")
+        F.when(_http_failed(), HTTP_ERROR)
+        .when(F.col("record_count").isNull(), BAD_JSON)
+        .otherwise(OK)
     )
     return parsed.withColumns({"snapshot_date": utc_day("fetched_at"), "verdict": verdict})

@@ -1,30 +1,37 @@
-"""The raw layer: uncleaned register pages as JSON Lines, one folder per feed and day.
+"""The raw layer: uncleaned responses as JSON Lines, one folder per verdict, feed and day.
 
-    <folder>/pages/feed=heads/snapshot_date=2025-04-01/part-*.json
-    <folder>/rejected/feed=heads/snapshot_date=2025-04-01/part-*.json
+    <folder>/responses/verdict=ok/feed=heads/snapshot_date=2025-04-01/        a snapshot's pages
+    <folder>/responses/verdict=bad_json/feed=heads/snapshot_date=2025-04-01/  set aside
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from firmtree.errors import SnapshotError
 from firmtree.filesystem import child_names
-from firmtree.operators.joins import attach
-from firmtree.sources.responses import FEED_KEYS, newest_responses
+from firmtree.sources.responses import (
+    FAILURES,
+    FEED_KEYS,
+    OK,
+    PAGE_KEY,
+    is_usable,
+    newest_responses,
+)
 
-_RESPONSE = (
-    "feed STRING, snapshot_date DATE, page_no BIGINT, response_id BIGINT, fetched_at TIMESTAMP"
+_SCHEMA = (
+    "verdict STRING, feed STRING, snapshot_date DATE, page_no BIGINT, response_id BIGINT, "
+    "fetched_at TIMESTAMP, status INT, record_count BIGINT, body STRING"
 )
-_SCHEMAS = {
-    "pages": f"{_RESPONSE}, record_count BIGINT, body STRING",
-    "rejected": f"{_RESPONSE}, status INT, verdict STRING, body STRING",
-}
 _JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
+# The folder name under which Spark writes an empty text, and which it reads back as null.
+_EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 Snapshot = tuple[str, date]
 
 
@@ -33,11 +40,12 @@ class SnapshotStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
+        self._table = f"{folder}/responses"
         self.folder = folder
 
     def pages(self, snapshots: Iterable[Snapshot] | None = None) -> DataFrame:
         """The stored pages of the given feeds and days, or of all."""
-        return newest_responses(self._read("pages", snapshots))
+        return _once(self._read([OK], snapshots))
 
     def latest_pages(self, feeds: Iterable[str] | None = None) -> DataFrame:
         """The pages of each feed's own newest day; the files of older days are not even listed.
@@ -45,7 +53,7 @@ class SnapshotStore:
         ``feeds`` defaults to heads, branches and whichever others are stored. Raises
         ``SnapshotError`` if one of them has no snapshot.
         """
-        stored = self._folders("pages")
+        stored = self._folders(OK)
         newest = []
         for feed in feeds or dict.fromkeys([*FEED_KEYS, *(name for name, _ in stored)]):
             days = [day for name, day in stored if name == feed]
@@ -56,54 +64,50 @@ class SnapshotStore:
 
     def rejected(self) -> DataFrame:
         """The responses that were set aside, each with its verdict."""
-        return self._read("rejected")
+        return _once(self._read(FAILURES))
 
-    def replace_pages(self, pages: DataFrame, snapshots: Iterable[Snapshot]) -> None:
-        """Rewrite the ``snapshots`` that ``pages`` belong to, with the newest copy of each page.
+    def merge(self, responses: DataFrame, snapshots: Iterable[Snapshot]) -> None:
+        """Rewrite only the ``snapshots`` that the validated ``responses`` belong to.
 
-        A stored page that is not among ``pages`` stays, and other days are not touched.
+        A stored page is kept unless there is a newer usable copy of it.
         """
-        stored = self._read("pages", snapshots)
-        merged = newest_responses(stored.unionByName(pages.select(*stored.columns)))
-        writer = self._writer("pages", merged).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").save()
+        stored = self._read([OK, *FAILURES], snapshots)
+        writer = self._writer(stored.unionByName(responses.select(*stored.columns)))
+        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").json(self._table)
 
-    def add_pages(self, pages: DataFrame) -> None:
-        """Add pages without rewriting their day, which suits many small batches.
+    def append(self, responses: DataFrame) -> None:
+        """Add validated ``responses`` without rewriting their day, which suits many small batches.
 
         Readers see only the newest copy of a page, so adding one twice or late does no harm.
         """
-        self._writer("pages", newest_responses(pages)).mode("append").save()
-
-    def add_rejected(self, responses: DataFrame, snapshots: Iterable[Snapshot]) -> None:
-        """Set aside those ``responses`` to the given snapshots that are not there yet."""
-        known = self._read("rejected", snapshots).select("response_id")
-        new = attach(responses.dropDuplicates(["response_id"]), known, ["response_id"], "left_anti")
-        self._writer("rejected", new).mode("append").save()
-
-    def _writer(self, area: str, rows: DataFrame) -> DataFrameWriter:
-        return (
-            rows.select(*StructType.fromDDL(_SCHEMAS[area]).names)
-            .write.format("json")
-            .options(path=f"{self.folder}/{area}", **_JSON_OPTIONS)
-            .partitionBy("feed", "snapshot_date")
-        )
-
-    def _read(self, area: str, snapshots: Iterable[Snapshot] | None = None) -> DataFrame:
-        folders = self._folders(area)
-        chosen = folders.keys() if snapshots is None else folders.keys() & set(snapshots)
-        reader = self._spark.read.schema(_SCHEMAS[area]).options(mode="FAILFAST", **_JSON_OPTIONS)
-        if chosen:
-            reader = reader.option("basePath", f"{self.folder}/{area}")
-        return reader.json([folders[snapshot] for snapshot in sorted(chosen)])
-
-    def _folders(self, area: str) -> dict[Snapshot, str]:
-        """The folder of each stored snapshot. Names without a valid date are ignored."""
+        self._writer(responses).mode("append").json(self._table)
+
+    def _writer(self, responses: DataFrame) -> DataFrameWriter:
+        rows = _once(responses.select(*StructType.fromDDL(_SCHEMA).names))
+        return rows.write.options(**_JSON_OPTIONS).partitionBy("verdict", "feed", "snapshot_date")
+
+    def _read(
+        self, verdicts: Sequence[str], snapshots: Iterable[Snapshot] | None = None
+    ) -> DataFrame:
+        wanted = None if snapshots is None else set(snapshots)
+        paths = [
+            path
+            for verdict in verdicts
+            for snapshot, path in self._folders(verdict).items()
+            if wanted is None or snapshot in wanted
+        ]
+        reader = self._spark.read.schema(_SCHEMA).options(mode="FAILFAST", **_JSON_OPTIONS)
+        if paths:
+            reader = reader.option("basePath", self._table)
+        return reader.json(paths).fillna({"feed": ""})
+
+    def _folders(self, verdict: str) -> dict[Snapshot, str]:
+        """The folder of each feed and day. Names without a valid date are ignored."""
         found = {}
-        for feed, feed_folder in self._partitions(f"{self.folder}/{area}", "feed"):
+        for feed, feed_folder in self._partitions(f"{self._table}/verdict={verdict}", "feed"):
             for text, day_folder in self._partitions(feed_folder, "snapshot_date"):
                 if day := _parse_day(text):
-                    found[feed, day] = day_folder
+                    found["" if feed == _EMPTY_PARTITION else feed, day] = day_folder
         return found
 
     def _partitions(self, folder: str, column: str) -> list[tuple[str, str]]:
@@ -111,6 +115,12 @@ class SnapshotStore:
         return [(unquote(name.partition("=")[2]), f"{folder}/{name}") for name in names]
 
 
+def _once(responses: DataFrame) -> DataFrame:
+    """Keep the newest usable response of each page, and one copy of every rejected response."""
+    marked = responses.withColumn("rejected_id", F.when(~is_usable(), F.col("response_id")))
+    return newest_responses(marked, [*PAGE_KEY, "rejected_id"]).drop("rejected_id")
+
+
 def _parse_day(text: str) -> date | None:
     try:
         day = date.fromisoformat(text)

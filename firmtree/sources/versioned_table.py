@@ -45,6 +45,11 @@ class VersionedTable:
         reader = self._spark.read.schema(f"{self._schema}, _version BIGINT, _deleted BOOLEAN")
         return self._apply(rows, reader.parquet(*paths[1:]))
 
+    def read_keys(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """Like ``read``, but only the rows whose keys occur in ``wanted``."""
+        keys = wanted.select(*self._keys).distinct()
+        return attach(self.read(before), keys, self._keys, "left_semi", nulls_equal=True)
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         self._write(rows.select(*self._columns), self.next_version(), "full")

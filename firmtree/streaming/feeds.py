@@ -5,18 +5,20 @@ from pyspark.sql import functions as F
 
 from firmtree.functions.columns import total
 from firmtree.functions.dates import utc_hour
-from firmtree.jobs.ingest import sort_delivery
 from firmtree.operators.joins import attach
 from firmtree.plans.chain import count_chain, with_group
 from firmtree.plans.resolution import HeadResolver
 from firmtree.scratch import materialize
 from firmtree.sources.responses import (
+    BAD_JSON,
+    HTTP_ERROR,
     PAGE_KEY,
     delivered,
     flatten_records,
     is_usable,
     newest_responses,
     validate,
+    validate_and_rewrite,
 )
 from firmtree.sources.snapshot_store import SnapshotStore
 from firmtree.sources.versioned_table import VersionedTable
@@ -29,19 +31,15 @@ class SnapshotIngest(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, snapshots: SnapshotStore):
         super().__init__(spark, folder)
         self._snapshots = snapshots
-        self._accepted = AppendTable(
-            spark, f"{folder}/accepted", "feed STRING, snapshot_date DATE, page_no BIGINT, count BIGINT"
-        )
+        schema = "feed STRING, snapshot_date DATE, page_no BIGINT, count BIGINT"
+        self._accepted = AppendTable(spark, f"{folder}/accepted", schema)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return drop_redeliveries(stream, "response_id")
+        return validate_and_rewrite(drop_redeliveries(stream, "response_id"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        delivery = sort_delivery(batch)
-        if delivery.has_rejected:
-            self._snapshots.add_rejected(delivery.rejected, delivery.snapshots)
-        self._snapshots.add_pages(delivery.pages)
-        self._accepted.append(delivery.pages.groupBy(*PAGE_KEY).count(), batch_id)
+        self._snapshots.append(batch)
+        self._accepted.append(batch.where(is_usable()).groupBy(*PAGE_KEY).count(), batch_id)
 
     def result(self) -> DataFrame:
         """Each stored page, with the number of usable responses that it ``superseded``."""
@@ -86,7 +84,9 @@ class LiveFootprint(StreamJob):
     _PAIR = ("group_name", "head_name")
     _COUNTS = "group_name STRING, head_name STRING, branch_count BIGINT"
 
-    def __init__(self, spark: SparkSession, folder: str, resolver: HeadResolver, mapping: DataFrame):
+    def __init__(
+        self, spark: SparkSession, folder: str, resolver: HeadResolver, mapping: DataFrame
+    ):
         super().__init__(spark, folder)
         self._resolver = resolver
         self._mapping = mapping
@@ -122,13 +122,10 @@ class LiveFootprint(StreamJob):
 
     def _new_counts(self, pages: DataFrame, shares: DataFrame, batch_id: int) -> DataFrame:
         """The totals of the pairs that gain or lose branches in this batch."""
-        replaced = attach(
-            self._shares.read(before=batch_id), pages.select("page_no"), ["page_no"], "left_semi"
-        )
+        replaced = self._shares.read_keys(pages, before=batch_id)
         taken_back = replaced.withColumn("branch_count", -F.col("branch_count"))
         changes = shares.unionByName(taken_back).drop("page_no")
-        touched = changes.select(*self._PAIR).distinct()
-        standing = attach(self._footprint.read(before=batch_id), touched, self._PAIR, "left_semi")
+        standing = self._footprint.read_keys(changes, before=batch_id)
         summed = standing.unionByName(changes).groupBy(*self._PAIR)
         return summed.agg(F.sum("branch_count").alias("branch_count"))
 
@@ -154,8 +151,8 @@ class FeedHealth(StreamJob):
             .groupBy("feed", utc_hour("fetched_at").alias("window_start"))
             .agg(
                 F.count("*").alias("responses"),
-                F.count_if(F.col("verdict") == "http_error").alias("http_errors"),
-                F.count_if(F.col("verdict") == "bad_json").alias("bad_json"),
+                F.count_if(F.col("verdict") == HTTP_ERROR).alias("http_errors"),
+                F.count_if(F.col("verdict") == BAD_JSON).alias("bad_json"),
                 total("record_count").alias("records"),
             )
         )

@@ -35,7 +35,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        """Write one batch of the transformed stream. Writing it twice must equal writing it once."""
+        """Write one batch of the transformed stream. Doing so twice must equal doing so once."""
 
     @abstractmethod
     def result(self) -> DataFrame:

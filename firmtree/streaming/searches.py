@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from firmtree.functions.columns import ColumnOrName
 from firmtree.functions.dates import MICROS_PER_SECOND, micros_between, time_slot, utc_hour
-from firmtree.operators.joins import attach
 from firmtree.operators.ranking import top_k
 from firmtree.plans.batch_search import BatchSearch
 from firmtree.plans.search_log import with_stripped_keyword
@@ -59,8 +58,7 @@ class SearchTrends(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        hours = batch.select("window_start").distinct()
-        standing = attach(self._leaders.read(before=batch_id), hours, ["window_start"], "left_semi")
+        standing = self._leaders.read_keys(batch, before=batch_id)
         contenders = (
             batch.unionByName(standing.drop("row_no"))
             .groupBy("window_start", "keyword")
@@ -104,8 +102,7 @@ class SearchSessions(StreamJob):
             F.col("keyword").alias("last_keyword"),
         )
         fresh = _fuse(singles, time_slot("session_start", self._gap_seconds))
-        visitors = batch.select("visitor_id").distinct()
-        standing = attach(self._sessions.read(before=batch_id), visitors, ["visitor_id"], "left_semi")
+        standing = self._sessions.read_keys(batch, before=batch_id)
         self._sessions.merge(self._close_gaps(fresh.unionByName(standing)), version=batch_id)
 
     def result(self) -> DataFrame:

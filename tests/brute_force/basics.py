@@ -100,7 +100,8 @@ def fitting_aliases(raw_name, aliases):
 
 def resolve(raw_name, heads, aliases):
     options = [(head["name"], "head", None) for head in fitting_heads(raw_name, heads)]
-    options += [(a["head_name"], "alias", a["alias_id"]) for a in fitting_aliases(raw_name, aliases)]
+    for alias in fitting_aliases(raw_name, aliases):
+        options.append((alias["head_name"], "alias", alias["alias_id"]))
     options.append((None, "none", None))
     return dict(zip(("head_name", "matched_by", "alias_id"), options[0]))
 

@@ -116,15 +116,31 @@ def alias_mining(tables):
             }
 
 
+def alias_trial(tables):
+    backed = [row for row in alias_mining(tables) if row["share"] > 0.5]
+    targets, taken = {row["stem"]: row["former_head"] for row in backed}, []
+    for row in _orphans(tables):
+        if fitting := [prefix for prefix in targets if starts(prefix, key(row["name"]))]:
+            taken.append({**row, "prefix": max(fitting, key=len)})
+    for prefix, rows in grouped(taken, "prefix").items():
+        yield {
+            "prefix": prefix,
+            "head_name": targets[prefix],
+            "gained": len(rows),
+            "other_stems": sum(row["stem"] != prefix for row in rows),
+            "target_listed": targets[prefix] in distinct(tables.heads, "name"),
+        }
+
+
 def review_accuracy(tables):
     judged = [
-        {**tables.resolve(row["branch_name"]), "proposed": row["head_name"], "right": row["is_match"]}
+        {**row, **tables.resolve(row["branch_name"]), "proposed": row["head_name"]}
         for row in tables["match_reviews"]
         if row["is_match"] is not None
     ]
     for matched_by, rows in grouped(judged, "matched_by").items():
         counts = Counter(
-            (row["proposed"] is not None and row["proposed"] == row["head_name"], row["right"])
+            (row["proposed"] is not None and row["proposed"] == row["head_name"], row["is_match"])
             for row in rows
         )
         yield {

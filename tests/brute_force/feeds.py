@@ -19,7 +19,8 @@ def payload_validate(tables):
 
 
 def snapshot_tag(tables):
-    return [pick(row, "response_id", "snapshot_name") | _body_chars(row) for row in tables.responses]
+    columns = ("response_id", "snapshot_name")
+    return [pick(row, *columns) | _body_chars(row) for row in tables.responses]
 
 
 def json_array_scan(tables):

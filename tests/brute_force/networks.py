@@ -47,7 +47,8 @@ def _allies(tables):
 
 def futures_ib_chain(tables):
     named = [row for row in tables.mapping if row["group_name"] and row["firm"] is not None]
-    groups = {firm: min(distinct(rows, "group_name")) for firm, rows in grouped(named, "firm").items()}
+    by_firm = grouped(named, "firm")
+    groups = {firm: min(distinct(rows, "group_name")) for firm, rows in by_firm.items()}
     for firm, broker in grouped(map(strip_row, tables["futures_ib"]), "futures_firm", "ib"):
         if firm and broker:
             row = {"futures_firm": firm, "ib": broker}
@@ -88,6 +89,20 @@ def ultimate_parent(tables):
         }
 
 
+def ultimate_footprint(tables):
+    traced = {row["firm"]: row for row in ultimate_parent(tables)}
+    unknown = {"ultimate_parent": None, "depth": None}
+    matched = [row for row in tables.resolved if row["head_name"] is not None]
+    owned = [row | traced.get(row["head_name"], unknown) for row in matched]
+    for owner, rows in grouped(owned, "ultimate_parent").items():
+        yield {
+            "ultimate_parent": owner,
+            "head_count": len(distinct(rows, "head_name")),
+            "branch_count": len(rows),
+            "levels": max(distinct(rows, "depth"), default=None),
+        }
+
+
 def head_succession(tables):
     retired = distinct(tables["head_snapshots"], "name") - distinct(tables.heads, "name")
     taken = defaultdict(Counter)

@@ -64,13 +64,16 @@ def name_autocomplete(tables):
 
 
 def search_index_build(tables):
-    return [
-        {"term": name[start : start + 12], "start": start + 1, "name": name, "row_no": row_no}
-        for row_no, row in enumerate(tables.chain, 1)
-        for name in values(row, *NAMES)
-        if name is not None
-        for start in range(len(name) or 1)
-    ]
+    for row_no, row in enumerate(tables.chain, 1):
+        for before, name in pairwise([None, *values(row, *NAMES)]):
+            if name is not None and (before is None or name not in before):
+                origin = {"name": name, "row_no": row_no, "group_name": row["group_name"]}
+                for start in range(len(name) or 1):
+                    yield {"term": name[start : start + 12], "start": start + 1, **origin}
+
+
+def indexed_search(tables):
+    return search_hierarchy(tables)
 
 
 def keyword_pattern(tables):

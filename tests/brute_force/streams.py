@@ -38,7 +38,8 @@ def stream_resolve_branches(tables):
 
 
 def stream_group_footprint(tables):
-    live = [max(rivals, key=recency) for rivals in grouped(tables.usable, "feed", "page_no").values()]
+    pages = grouped(tables.usable, "feed", "page_no")
+    live = [max(rivals, key=recency) for rivals in pages.values()]
     counts = footprint(with_groups(_resolved(tables, live), tables.mapping))
     return [pick(row, "group_name", "head_name", "branch_count") for row in counts]
 

@@ -65,6 +65,7 @@ MOVING_CODES = {
     "m3": ("X-丙", "環一-丙", "環二-丙", "環一-丙", "環一-丙"),
     "m4": (None, "絕一-丁", "絕二-丁", "絕二-丁", "環一-丁"),
     "m5": ("霧汀-戊", "霧汀-己", "霧汀-戊", "霧汀-戊", None),
+    "m6": (None, "舊一-庚", None, None, "嵐-庚"),
 }
 
 ALIASES = [
@@ -99,7 +100,7 @@ MAPPING = [
 ]
 
 MAPPING_FILES = {
-    "a b/甲=1%.csv": [
+    "a b/甲=1%" * 40: [
         "# a comment before the header",
         " \t",
         "firm,group",
@@ -141,7 +142,8 @@ FUTURES_LINKS = [
 KEYWORDS = [
     *("嵐與", "嵐嶼", " 嵐嶼　", "嵐 嶼", "嵐_-霧", "%嵐%%霧%", "霧%嵐", "嵐嶼-霧汀", "臺甲", "台 甲"),
     *("%", "_", "__%_", "_" * 40, " ", "", None, "\\", "\\二", "100%", "A_B", "a_b", "OTHER group"),
-    *("Other Group(待核)", "Other Group(待核)x", ".(x)[", "R&amp;D.(x)[y]", "&#32;", "'; --", "𠀋", "金控"),
+    *("Other Group(待核)", "Other Group(待核)x", ".(x)[", "R&amp;D.(x)[y]", "&#32;", "'; --"),
+    *("𠀋", "金控"),
 ]
 
 
@@ -231,6 +233,8 @@ def _responses():
     yield "branches", 3, at(2), 200, "[]"
     yield "branches", 5, at(2), 200, page("branches", CURRENT_BRANCHES[16:] + CURRENT_BRANCHES[:1])
     yield "notices", 1, at(2), 200, '[{"Code": "n"}]'
+    yield "", 1, at(2), 200, "[]"
+    yield "007/*", 1, at(2), 200, "[]"
     yield "branches", 1, at(4), None, "[]"
     yield "branches", 1, at(4), 400, "[]"
     broken = [None, "", " ", "<html>", '[{"a":', "[1] x", "[][]", "[1],0", "0", "null", '"text"']

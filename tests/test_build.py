@@ -21,8 +21,7 @@ def test_a_refresh_can_stop_at_any_stage_and_be_repeated(spark, odd, tmp_path):
     def refresh():
         return full_refresh(spark, odd.folder, str(tmp_path))
 
-    stops = [(SnapshotStore, "add_rejected"), (SnapshotStore, "replace_pages"), (Warehouse, "replace", 3)]
-    for stop in stops:
+    for stop in [(SnapshotStore, "merge"), (Warehouse, "replace"), (Warehouse, "publish_view")]:
         with stop_after(*stop):
             refresh()
     for _ in range(2):

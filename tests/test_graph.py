@@ -50,7 +50,8 @@ def test_components_are_whole_when_no_task_sees_more_than_a_few_edges(spark, mon
 
 def test_distances_are_shortest_and_lead_through_the_least_neighbour(spark):
     generator = Random(7)
-    memberships = [(0, 0)] + [(generator.randrange(150), generator.randrange(50)) for _ in range(220)]
+    memberships = [(generator.randrange(150), generator.randrange(50)) for _ in range(220)]
+    memberships.append((0, 0))
     found = graph.breadth_first(
         spark.range(1).toDF("node"), spark.createDataFrame(memberships, "node BIGINT, hub BIGINT")
     )

@@ -12,6 +12,8 @@ from firmtree.sources.snapshot_store import SnapshotStore
 from tests.odd_tables import at
 from tests.support import files_under, input_table, tuples
 
+HEAD_PAGES = "snapshots/responses/verdict=ok/feed=heads"
+
 LANDED = [
     (1, "heads", 1, at(1), 200, '[{"Name": "\\u81fa &amp;"}]'),
     (2, "heads", 1, at(2, 9), 200, '["morning"]'),
@@ -42,7 +44,7 @@ def test_pages_are_stored_readable_and_uncleaned_by_feed_and_day(land, tmp_path)
         ("heads_2025-04-02.json", 2, 2, 26),
         ("branches_2025-04-01.json", 1, 0, 2),
     }
-    (file,) = tmp_path.glob("snapshots/pages/feed=heads/snapshot_date=2025-04-01/part-*.json")
+    (file,) = tmp_path.glob(f"{HEAD_PAGES}/snapshot_date=2025-04-01/part-*.json")
     assert "臺 &amp;" in file.read_text(encoding="utf-8")
 
 
@@ -65,7 +67,7 @@ def test_a_strict_ingest_stores_nothing_if_anything_is_rejected(land, store):
 
 def test_a_rerun_replaces_only_the_pages_that_it_has_newer_copies_of(land, store, tmp_path):
     land(LANDED)
-    first_day = tmp_path / "snapshots/pages/feed=heads/snapshot_date=2025-04-01"
+    first_day = tmp_path / HEAD_PAGES / "snapshot_date=2025-04-01"
     before = files_under(first_day)
     land([(7, "heads", 1, at(2, 18), 200, '["evening"]'), (8, "heads", 2, at(2, 18), 500, "[]")])
     land([(9, "heads", 1, at(2, 12), 200, '["late"]')])
@@ -79,7 +81,7 @@ def test_a_rerun_replaces_only_the_pages_that_it_has_newer_copies_of(land, store
 def test_each_feed_has_its_own_newest_day_and_undated_names_do_not_count(land, store, tmp_path):
     land(LANDED)
     for stray in ("old", "2025-13-01", "20250501"):
-        (tmp_path / f"snapshots/pages/feed=heads/snapshot_date={stray}").mkdir()
+        (tmp_path / HEAD_PAGES / f"snapshot_date={stray}").mkdir()
     latest = store.latest_pages()
     assert tuples(latest.select("feed", "snapshot_date")) == {
         ("heads", date(2025, 4, 2)): 2,

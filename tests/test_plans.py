@@ -19,7 +19,7 @@ UNSCALABLE = re.compile("NestedLoop|CartesianProduct|BatchEvalPython|Exchange Si
 
 @pytest.fixture
 def skewed(spark, as_if_large):
-    """Branches of which one head holds a third, with Spark's idea of "large" scaled down to them."""
+    """Branches of which one head holds a third, with Spark's idea of "large" scaled to them."""
     number = F.col("id").cast("string")
     head = F.when(F.col("id") % 3 == 0, "hot").otherwise(number).alias("head_name")
     fields = [F.md5(number).alias(name) for name in ("code", "name", "address")]

@@ -13,7 +13,8 @@ from tests.support import tuples
 pytestmark = pytest.mark.usefixtures("either_size")
 
 _generator = Random(5)
-ROWS = [(_generator.choice(["hot"] * 4 + ["a", "z", None]), _generator.randrange(40)) for _ in range(900)]
+KINDS = ["hot"] * 4 + ["a", "z", None]
+ROWS = [(_generator.choice(KINDS), _generator.randrange(40)) for _ in range(900)]
 
 
 @pytest.fixture

@@ -34,8 +34,8 @@ CASES = {
 def test_known_answers(spark):
     heads = spark.createDataFrame(list(enumerate(HEADS)), "record_id BIGINT, name STRING")
     resolver = HeadResolver(heads, input_table(spark, "head_aliases", ALIASES))
-    names = spark.createDataFrame([(rule, case[0]) for rule, case in CASES.items()], ["rule", "name"])
-    resolved = resolver.resolve_names(names, "name").collect()
+    names = spark.createDataFrame([(rule, case[0]) for rule, case in CASES.items()])
+    resolved = resolver.resolve_names(names.toDF("rule", "name"), "name").collect()
     assert {row.rule: (row.name, row.head_name, row.matched_by) for row in resolved} == CASES
 
 

@@ -40,6 +40,8 @@ def test_the_index_answers_like_a_scan(warehouse, odd, monkeypatch):
     for number, keyword in enumerate(KEYWORDS):
         cap = (500, 2)[number % 2]
         assert_answer(index.search(keyword, cap), odd, cap)
+    groups = [row.group_name for row in index.groups("霧_").collect()]
+    assert sorted(groups) == sorted(distinct(odd.matches("霧_"), "group_name"))
 
 
 def test_the_index_follows_a_new_mapping_and_is_ignored_when_stale(spark, warehouse):

@@ -33,7 +33,8 @@ def test_merges_replace_and_delete_by_key_across_full_versions(spark, table, mon
         ([(None, 7)], ["a"], {("b", 6), (None, 7)}),
     ]
     for rows, deleted, _ in steps:
-        table.merge(spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(deleted, "string").toDF("key"))
+        keys = spark.createDataFrame(deleted, "STRING").toDF("key")
+        table.merge(spark.createDataFrame(rows, SCHEMA), deleted=keys)
     for version, (_, _, expected) in enumerate(steps):
         assert tuples(table.read(before=version + 1)) == dict.fromkeys(expected, 1)
 
@@ -93,6 +94,10 @@ def test_deduplicating_the_kept_records_keeps_them_all(spark, odd, tmp_path):
 def test_versions_give_back_every_snapshot(spark, odd):
     versions, record = rows_of(branch_versions(spark, odd.folder)), ("code", *FIELDS)
     for day, rows in grouped(odd["branch_snapshots"], "snapshot_date").items():
-        firsts = [copies[0] for code, copies in grouped(rows, "code").items() if code is not None]
-        valid = [each for each in versions if each["valid_from"] <= day < (each["valid_to"] or date.max)]
-        assert_same_rows((pick(row, *record) for row in valid), (pick(row, *record) for row in firsts))
+        coded = grouped([pick(row, *record) for row in rows if row["code"] is not None], "code")
+        valid = [
+            pick(version, *record)
+            for version in versions
+            if version["valid_from"] <= day < (version["valid_to"] or date.max)
+        ]
+        assert_same_rows(valid, (copies[0] for copies in coded.values()))

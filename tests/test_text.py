@@ -57,7 +57,7 @@ def test_keys_and_stripping_agree_with_plain_python(spark, values):
 
 def test_only_text_columns_are_stripped(spark):
     padded = f"{text.WHITE_SPACE}a b​{text.WHITE_SPACE}"
-    frame = spark.createDataFrame([(1, padded, " ", [" x "])], ["n", "dotted.name", "blank", "list"])
+    frame = spark.createDataFrame([(1, padded, " ", [" x "])], ["n", "with.dot", "blank", "list"])
     assert len(text.WHITE_SPACE) == 29
     assert text.strip_text_columns(frame).first() == (1, "a b​", "", [" x "])
 
