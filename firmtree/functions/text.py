@@ -30,8 +30,15 @@ def strip(text: ColumnOrName) -> Column:
 
 def strip_text_columns(frame: DataFrame) -> DataFrame:
     """Strip every string column of ``frame`` and leave the other columns alone."""
+
+    def stripped(name: str) -> Column:
+        # Few values are padded, and a look at both ends costs a fraction of stripping.
+        text = F.col(f"`{name.replace('`', '``')}`")
+        first, last = (F.lit(WHITE_SPACE).contains(text.substr(end, 1)) for end in (1, -1))
+        return F.when(first | last, strip(text)).otherwise(text)
+
     names = [field.name for field in frame.schema if isinstance(field.dataType, StringType)]
-    return frame.withColumns({name: strip(f"`{name.replace('`', '``')}`") for name in names})
+    return frame.withColumns({name: stripped(name) for name in names})
 
 
 def decode_entities(text: ColumnOrName, passes: int = 1) -> Column:

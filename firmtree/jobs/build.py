@@ -12,7 +12,7 @@ from firmtree.jobs.ingest import ingest
 from firmtree.jobs.search_index import refresh_index_if_present
 from firmtree.operators.stack import stack
 from firmtree.plans.resolution import HeadResolver
-from firmtree.scratch import measure, scratch_scope
+from firmtree.scratch import materialize, scratch_scope
 from firmtree.sources.commented_csv import MAPPING_COLUMNS, parse_csv, read_lines
 from firmtree.sources.responses import FEED_KEYS, flatten_records
 from firmtree.sources.snapshot_store import SnapshotStore
@@ -35,15 +35,13 @@ class Registers:
 def load_registers(store: SnapshotStore, aliases: DataFrame) -> Registers:
     """Read and resolve each feed's newest snapshot; the two may be of different days."""
     pages = store.latest_pages(FEED_KEYS).select("feed", "snapshot_date", "page_no", "body")
-    of_feed = {feed: F.col("feed") == feed for feed in FEED_KEYS}
-    records = measure(
-        flatten_records(pages), **{feed: F.count_if(chosen) for feed, chosen in of_feed.items()}
-    )
+    records = materialize(flatten_records(pages))
+    filled = records.agg(F.collect_set("feed")).first()[0]
     for feed in FEED_KEYS:
-        if not records.metrics[feed]:
+        if feed not in filled:
             raise SnapshotError(f"The newest snapshot of the feed '{feed}' holds no records.")
-    heads = records.frame.where(of_feed["heads"]).drop("feed")
-    branches = records.frame.where(of_feed["branches"]).drop("feed")
+    heads = records.where(F.col("feed") == "heads").drop("feed")
+    branches = records.where(F.col("feed") == "branches").drop("feed")
     resolver = HeadResolver(heads, aliases, order=["page_no", "row_no"])
     return Registers(heads, resolver.resolve_branches(branches))
 

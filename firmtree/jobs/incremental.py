@@ -3,45 +3,42 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmtree.operators.joins import attach
-from firmtree.plans.chain import CHAIN_COLUMNS
-from firmtree.scratch import materialize, measure
+from firmtree.functions.columns import total
+from firmtree.operators.ranking import repeat_copies
+from firmtree.operators.stack import stack
+from firmtree.plans.chain import CHAIN_COLUMNS, COUNTED_CHAIN_SCHEMA
+from firmtree.scratch import materialize
 from firmtree.sources.versioned_table import VersionedTable
 
 
 class ChainTable:
-    """The chain as a table. Rows have no identity, so equal rows are replaced together."""
+    """The chain as a table of its distinct rows and their ``copies``, like ``count_copies``."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        schema = ", ".join(f"{column} STRING" for column in CHAIN_COLUMNS)
-        self._table = VersionedTable(spark, folder, schema, CHAIN_COLUMNS)
+        self._table = VersionedTable(spark, folder, COUNTED_CHAIN_SCHEMA, CHAIN_COLUMNS)
 
     def read(self) -> DataFrame:
-        """The stored chain."""
-        return self._table.read()
+        """The stored chain, with each row as often as it occurs."""
+        return repeat_copies(self._table.read()).select(*CHAIN_COLUMNS)
 
-    def seed(self, chain: DataFrame) -> None:
+    def seed(self, counted: DataFrame) -> None:
         """Store the first chain, unless there is one already."""
         if self._table.next_version() == 0:
-            self._table.replace(chain)
+            self._table.replace(counted)
 
-    def update(self, chain: DataFrame) -> DataFrame:
-        """Insert and delete rows, in one atomic step, until the table equals ``chain``.
+    def update(self, counted: DataFrame) -> DataFrame:
+        """Insert and delete rows, in one atomic step, until the table equals ``counted``.
 
         Returns the change set: each distinct row whose ``old_count`` and ``new_count`` differ.
         """
-        wanted, is_new = materialize(chain), F.col("is_new")
-        changes = measure(
-            self.read()
-            .withColumn("is_new", F.lit(False))
-            .unionByName(wanted.withColumn("is_new", F.lit(True)))
+        sides = {"old_count": self._table.read(), "new_count": counted}
+        changes = materialize(
+            stack(rows.withColumnRenamed("copies", name) for name, rows in sides.items())
             .groupBy(*CHAIN_COLUMNS)
-            .agg(F.count_if(~is_new).alias("old_count"), F.count_if(is_new).alias("new_count"))
+            .agg(*(total(name).alias(name) for name in sides))
             .where(F.col("old_count") != F.col("new_count"))
         )
-        if changes.rows:
-            self._table.merge(
-                attach(wanted, changes.for_join(), CHAIN_COLUMNS, "left_semi", nulls_equal=True),
-                deleted=changes.frame.where(F.col("new_count") == 0),
-            )
-        return changes.frame
+        if not changes.isEmpty():
+            wanted, remains = changes.withColumnRenamed("new_count", "copies"), F.col("copies") > 0
+            self._table.merge(wanted.where(remains), deleted=wanted.where(~remains))
+        return changes

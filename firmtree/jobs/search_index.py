@@ -3,7 +3,7 @@
 Each version under ``<warehouse>/search_index`` holds:
 
     terms       what follows each position of each name, with its row and group
-    rows        the chain, numbered in directory order
+    rows        the chain's distinct rows and their copies, by their place in directory order
     footprints  branch counts per group and head office
     edition     the build that these were made from; written last
 
@@ -13,9 +13,11 @@ sorted, so a lookup prunes to one folder and then, by Parquet's statistics, to o
 
 import math
 import re
+from collections.abc import Iterable
 from functools import partial
 from typing import Self
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,18 +31,26 @@ from firmtree.functions.patterns import (
     texts_to_search,
 )
 from firmtree.functions.text import WHITE_SPACE
-from firmtree.plans.chain import CHAIN_COLUMNS, footprint_order, number_chain, with_group
+from firmtree.operators.ranking import number_rows
+from firmtree.plans.chain import (
+    CHAIN_COLUMNS,
+    COUNTED_CHAIN_SCHEMA,
+    count_copies,
+    directory_order,
+    footprint_order,
+    with_group,
+)
 from firmtree.plans.search import DEFAULT_CAP, SEARCHED_COLUMNS, SearchResult, count_footprint
 from firmtree.scratch import scratch_scope
-from firmtree.sources.warehouse import Warehouse
+from firmtree.sources.warehouse import BRANCHES, MAPPING, Warehouse
 
 TERM_WIDTH = 12
 ROWS_PER_SHARD = 250_000
 MAX_SHARDS = 4096
 
 _SCHEMAS = {
-    "terms": "term STRING, start INT, name STRING, row_no BIGINT, group_name STRING, shard BIGINT",
-    "rows": f"row_no BIGINT, {', '.join(f'{name} STRING' for name in CHAIN_COLUMNS)}, shard BIGINT",
+    "terms": "term STRING, start INT, name STRING, place BIGINT, group_name STRING, shard BIGINT",
+    "rows": f"place BIGINT, {COUNTED_CHAIN_SCHEMA}, shard BIGINT",
     "footprints": "group_name STRING, head_name STRING, branch_count BIGINT, shard BIGINT",
     "edition": "edition STRING, shards BIGINT, rows_per_shard BIGINT",
 }
@@ -76,7 +86,7 @@ class SearchIndex:
             return cls.open(warehouse) or cls._build(warehouse)
 
     def entries(self) -> DataFrame:
-        """Every ``term``, its ``start`` in a ``name``, and that name's ``row_no`` and group."""
+        """Every ``term``, its ``start`` in a ``name``, and its row's ``place`` and group."""
         return self._terms.drop("shard")
 
     def groups(self, keyword: str) -> DataFrame:
@@ -85,12 +95,16 @@ class SearchIndex:
 
     def search(self, keyword: str | None, cap: int = DEFAULT_CAP) -> SearchResult:
         """Give the same answer as a scan of the chain. At most ``3 * cap`` rows are collected."""
-        numbers = self._first_row_numbers(keyword, cap) if keyword else []
-        shards = {number // self._rows_per_shard for number in numbers}
-        found = self._rows.where(_among("shard", shards) & _among("row_no", numbers)).select(
-            "row_no", *CHAIN_COLUMNS, _shard(F.col("group_name"), self._shards).alias("group_shard")
+        places = self._first_places(keyword, cap) if keyword else []
+        shards = {place // self._rows_per_shard for place in places}
+        rows = (
+            self._rows.where(_among("shard", shards) & _among("place", places))
+            .withColumn("group_shard", _shard(F.col("group_name"), self._shards))
+            .toArrow()
+            .sort_by("place")
         )
-        hits = found.toArrow().sort_by("row_no")
+        within_cap = np.diff(rows["copies"].to_numpy().cumsum().clip(max=cap), prepend=0)
+        hits = rows.take(np.repeat(np.arange(rows.num_rows), within_cap))
         footprint = self._footprints.where(
             _among("shard", hits["group_shard"].unique().to_pylist())
             & F.col("group_name").isin(hits["group_name"].unique().drop_null().to_pylist())
@@ -102,9 +116,9 @@ class SearchIndex:
             footprint.drop("shard").orderBy(*footprint_order()),
         )
 
-    def _first_row_numbers(self, keyword: str, cap: int) -> list[int]:
-        numbers = self._matching_terms(keyword).select("row_no").orderBy("row_no")
-        return sorted({row.row_no for row in numbers.take(len(SEARCHED_COLUMNS) * cap)})[:cap]
+    def _first_places(self, keyword: str, cap: int) -> list[int]:
+        places = self._matching_terms(keyword).select("place").orderBy("place")
+        return sorted({row.place for row in places.take(len(SEARCHED_COLUMNS) * cap)})[:cap]
 
     def _matching_terms(self, keyword: str) -> DataFrame:
         """One term for each name of each row that matches: that at the anchor's first place."""
@@ -120,32 +134,14 @@ class SearchIndex:
     def _build(cls, warehouse: Warehouse) -> Self:
         spark, edition = warehouse.spark, warehouse.edition()
         folder = new_version(spark, _folder(warehouse))
-        rows = number_chain(warehouse.chain())
+        counted = count_copies(warehouse.table(BRANCHES), warehouse.table(MAPPING))
+        rows = number_rows(counted, directory_order()).withColumnRenamed("row_no", "place")
         row_count = rows.count()
         rows_per_shard = max(ROWS_PER_SHARD, math.ceil(row_count / MAX_SHARDS))
         shards = row_count // rows_per_shard + 1
-        positions = F.sequence(F.lit(1), F.greatest(F.length("name"), F.lit(1)))
-        terms = (
-            rows.withColumn("name", F.explode(texts_to_search(SEARCHED_COLUMNS)))
-            .select("name", "row_no", "group_name")
-            .dropna(subset="name")
-            .withColumn("start", F.explode(positions))
-            .withColumn("term", F.substring("name", "start", TERM_WIDTH))
-        )
-        tables = {
-            "terms": terms.withColumn("shard", _shard(F.left("term", F.lit(1)), shards)).orderBy(
-                "shard", "term", "row_no"
-            ),
-            "rows": rows.withColumn(
-                "shard", F.floor(F.col("row_no") / rows_per_shard)
-            ).sortWithinPartitions("shard", "row_no"),
-            "footprints": count_footprint(rows)
-            .withColumn("shard", _shard(F.col("group_name"), shards))
-            .orderBy("shard", "group_name", "head_name"),
-        }
         writes = [
             partial(table.write.partitionBy("shard").parquet, f"{folder}/{name}")
-            for name, table in tables.items()
+            for name, table in _lay_out(rows, shards, rows_per_shard).items()
         ]
         concurrently(spark, writes)
         made_for = spark.range(1, numPartitions=1).select(
@@ -163,6 +159,26 @@ def refresh_index_if_present(warehouse: Warehouse) -> None:
         SearchIndex.refresh(warehouse)
 
 
+def _lay_out(rows: DataFrame, shards: int, rows_per_shard: int) -> dict[str, DataFrame]:
+    """The index's tables, each with a ``shard`` and sorted by what it is looked up by."""
+    positions = F.sequence(F.lit(1), F.greatest(F.length("name"), F.lit(1)))
+    terms = (
+        rows.withColumn("name", F.explode(texts_to_search(SEARCHED_COLUMNS)))
+        .select("name", "place", "group_name")
+        .dropna(subset="name")
+        .withColumn("start", F.explode(positions))
+        .withColumn("term", F.substring("name", "start", TERM_WIDTH))
+        .withColumn("shard", _shard(F.left("term", F.lit(1)), shards))
+    )
+    footprints = count_footprint(rows).withColumn("shard", _shard(F.col("group_name"), shards))
+    placed = rows.withColumn("shard", F.floor(F.col("place") / rows_per_shard))
+    return {
+        "terms": terms.orderBy("shard", "term", "place"),
+        "rows": placed.sortWithinPartitions("shard", "place"),
+        "footprints": footprints.orderBy("shard", "group_name", "head_name"),
+    }
+
+
 def _folder(warehouse: Warehouse) -> str:
     return f"{warehouse.folder}/search_index"
 
@@ -175,7 +191,7 @@ def _shard(text: Column, shards: int) -> Column:
     return F.pmod(F.xxhash64(text), F.lit(shards))
 
 
-def _among(column: str, numbers) -> Column:
+def _among(column: str, numbers: Iterable[int]) -> Column:
     """``isin`` for many integers, sent to the JVM as one expression rather than one call each."""
     listed = ", ".join(str(int(number)) for number in numbers)
     return F.expr(f"{column} IN ({listed})") if listed else F.lit(False)

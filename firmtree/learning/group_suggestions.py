@@ -1,12 +1,12 @@
 """Propose parent groups for the head offices whose mapping is missing or in doubt.
 
-A clue is something that a firm has in common with others: the beginning of its name, its address,
-its phone, or a broker link. A clue points to the group that most of the other verified firms with
-that clue belong to, and a name's beginning also points to the one group whose label starts so. A
-clue that everybody shares thus points nowhere, and firms are never compared in pairs.
+A clue is something that a firm has in common with others: a piece of its name, its address, its
+phone, or a broker link. It points to the groups that hold a good share of the other verified firms
+with that clue. A piece of a name also points to the groups whose labels hold it, if they are few.
+A clue that everybody shares thus points nowhere, and firms are never compared in pairs.
 
 How far each kind of clue can be trusted is learnt from the verified firms, each judged without its
-own mapping row.
+own vote. Only a label that the mapping already has can be proposed.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -22,25 +22,34 @@ from firmtree.operators.ranking import top_k
 from firmtree.plans.mapping_audit import with_doubt
 from firmtree.scratch import materialize
 
+# The pieces of a name: its first two characters, its first three, and every run of four.
+_PIECES = (r"\A(..)", r"\A(...)", r"(?=(....)).")
+
+# The least share of a clue's votes by which it points to a group.
+_LEAST_SHARE = 0.25
+
 
 def suggest_groups(
-    heads: DataFrame, mapping: DataFrame, links: DataFrame, offered: int = 3
+    heads: DataFrame,
+    mapping: DataFrame,
+    links: DataFrame,
+    offered: int = 3,
+    least_score: float = 0.1,
 ) -> Outcome:
     """Rank up to ``offered`` groups for each doubtful head, with a ``score`` and the ``evidence``.
 
-    A head to which no clue leads stays, with a null ``group_name``. The accuracy is that of the
+    A head without a credible group stays, with a null ``group_name``. The accuracy is that of the
     first suggestion for held-out verified firms; those without a suggestion count as wrong.
     """
     names = heads.select(F.col("name").alias("head_name")).dropna().distinct()
     firms = materialize(with_doubt(names, mapping))
     is_verified = F.col("reason").isNull()
     is_held_out = F.pmod(F.xxhash64("head_name"), F.lit(HOLD_OUT_EVERY)) == 0
-    candidates = materialize(_candidates(firms, _clues(heads, links)))
+    candidates = materialize(_candidates(firms, _clues(heads, links), mapping))
     model = TokenModel.fit(candidates.dropna(subset="label").where(~is_held_out))
-    ranked = top_k(model.score(candidates), ["head_name"], [F.desc("score"), "group_name"], offered)
-    suggestions = materialize(
-        attach(firms, ranked.drop("tokens"), ["head_name"]).fillna({"row_no": 1})
-    )
+    credible = model.score(candidates).where(F.col("score") >= least_score).drop("tokens")
+    ranked = top_k(credible, ["head_name"], [F.desc("score"), "group_name"], offered)
+    suggestions = materialize(attach(firms, ranked, ["head_name"]).fillna({"row_no": 1}))
     held_out = suggestions.where(is_verified & is_held_out & (F.col("row_no") == 1))
     return Outcome(
         model,
@@ -55,20 +64,16 @@ def _clue(kind: str, value: ColumnOrName) -> Column:
     return F.struct(F.lit(kind).alias("kind"), as_column(value).alias("value"))
 
 
-def _with_beginnings(rows: DataFrame, name: str) -> DataFrame:
-    return (
-        rows.withColumn("loose", loose_name(name))
-        .where(F.length("loose") >= 2)
-        .withColumn("length", F.explode(F.sequence(F.lit(2), F.length("loose"))))
-        .withColumn("beginning", F.left("loose", "length"))
-    )
+def _with_pieces(rows: DataFrame, name: str) -> DataFrame:
+    pieces = F.concat(*(F.regexp_extract_all("loose", F.lit(regex), 1) for regex in _PIECES))
+    return rows.withColumn("loose", loose_name(name)).withColumn("piece", F.explode(pieces))
 
 
 def _clues(heads: DataFrame, links: DataFrame) -> DataFrame:
     """The distinct ``head_name``, ``kind`` and ``value`` of everything known about each firm."""
-    named = _with_beginnings(heads, "name").select(
+    named = _with_pieces(heads, "name").select(
         F.col("name").alias("head_name"),
-        F.inline(F.array(_clue("name", "beginning"), _clue("label", "beginning"))),
+        F.inline(F.array(_clue("name", "piece"), _clue("label", "piece"))),
     )
     contacts = heads.withColumn("address", text_key("address")).select(
         "name", F.inline(F.array(_clue("address", "address"), _clue("phone", phone_key("phone"))))
@@ -83,34 +88,35 @@ def _clues(heads: DataFrame, links: DataFrame) -> DataFrame:
     return named.union(contacts).union(partners).where(F.col("value") != "").distinct()
 
 
-def _candidates(firms: DataFrame, clues: DataFrame) -> DataFrame:
+def _candidates(firms: DataFrame, clues: DataFrame, mapping: DataFrame) -> DataFrame:
     """The groups that each firm's clues point to; ``label`` is null unless the firm is verified."""
     own_group, kind = F.col("verified_group"), F.col("kind")
     clues = materialize(attach(clues, firms.drop("reason"), ["head_name"], "inner"))
-    verified = firms.dropna(subset="verified_group")
-    is_shared = kind.isin("name", "address", "phone") & own_group.isNotNull()
-    labels = _with_beginnings(verified.select(own_group).distinct(), "verified_group")
+    has_voted = kind.isin("name", "address", "phone") & own_group.isNotNull()
+    labels = _with_pieces(mapping.select("group_name").distinct(), "group_name")
     votes = materialize(
-        clues.where(is_shared)
+        clues.where(has_voted)
         .select(kind, "value", own_group.alias("group_name"))
-        .union(verified.select(F.lit("broker"), "head_name", own_group))
-        .union(labels.select(F.lit("label"), "beginning", own_group))
+        .union(firms.where(own_group.isNotNull()).select(F.lit("broker"), "head_name", own_group))
+        .union(labels.select(F.lit("label"), "piece", "group_name"))
         .groupBy("kind", "value", "group_name")
         .count()
     )
-    # Taking one firm's own vote out can only give a majority to a group that has half already.
+    # Only these groups can reach the least share once a firm's own vote is taken out.
     leading = attach_totals(votes, ["kind", "value"], voters=F.sum("count")).where(
-        2 * F.col("count") >= F.col("voters")
+        F.col("count") >= (F.col("voters") - 1) * _LEAST_SHARE
     )
     is_own = own_group == F.col("group_name")
-    support = F.col("count") - (is_shared & is_own).cast("int")
-    length = F.when(kind.isin("name", "label"), F.least(F.length("value"), F.lit(5)))
+    support = F.col("count") - (has_voted & is_own).cast("int")
+    others = F.col("voters") - has_voted.cast("int")
+    length = F.when(kind.isin("name", "label"), F.length("value"))
+    strength = token("clue", kind, length, support > 1, support == others)
     return (
         attach(clues, leading, ["kind", "value"], "inner")
-        .where(2 * support > F.col("voters") - is_shared.cast("int"))
+        .where((support > 0) & (support >= others * _LEAST_SHARE))
         .groupBy("head_name", "group_name", is_own.alias("label"))
         .agg(
-            F.sort_array(F.collect_set(token("clue", kind, length, support > 1))).alias("tokens"),
+            F.sort_array(F.collect_set(strength)).alias("tokens"),
             F.sort_array(F.collect_set(kind)).alias("evidence"),
         )
     )

@@ -20,7 +20,7 @@ def attach(
     *,
     nulls_equal: bool = False,
 ) -> DataFrame:
-    """Join ``lookup`` to ``rows`` on the shared columns ``keys``, so that hot keys can be split.
+    """Join ``lookup`` to ``rows`` on ``keys``, so that a key with many ``rows`` can be split.
 
     Adaptive execution splits an oversized join partition only if both sides come straight from a
     shuffle and nothing later relies on the join's partitioning. A lookup that was just aggregated
@@ -80,17 +80,21 @@ def join_many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
         .where(F.greatest("_left", "_right") > 1)
     )
     cell = [*keys, "_left", "_right"]
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def spread(side: DataFrame, own: str, other: str) -> DataFrame:
-        return (
+    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
+        cells = (
             attach(side, tiles.for_join(), keys)
             .fillna(1, [own, other])
             .where(F.col(other) > 0)
             .withColumn(own, F.pmod(F.xxhash64(*side.columns), F.col(own)))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-            .repartition(tasks, *cell)
         )
+        return spread(cells, cell)
 
-    tiled_right = spread(right, "_right", "_left").hint("merge")
-    return spread(left, "_left", "_right").join(tiled_right, cell).drop("_left", "_right")
+    tiled_right = tiled(right, "_right", "_left").hint("merge")
+    return tiled(left, "_left", "_right").join(tiled_right, cell).drop("_left", "_right")
+
+
+def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle rows that are about to multiply, so that Spark cannot merge the small partitions."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

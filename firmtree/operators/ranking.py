@@ -1,15 +1,19 @@
 """Row numbers and top-k lists that never bring a whole table or group into one task."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
 from firmtree.functions.columns import ColumnOrName
-from firmtree.operators.joins import attach
+from firmtree.operators.joins import attach, spread
 from firmtree.scratch import materialize
 
+COPIES_PER_TASK = 50_000
+
 # monotonically_increasing_id holds the partition above, and the place within it below, this bit.
 _PLACE_BITS = 33
 
@@ -23,11 +27,38 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     The rows are sorted into range partitions, and only one count per partition is collected.
     """
     placed = _place(rows, order)
-    counts = dict(placed.groupBy("_block").count().collect())
-    sizes = [counts.get(block, 0) for block in range(max(counts, default=0))]
-    first_numbers = F.lit(np.cumsum([1, *sizes], dtype=np.int64))
-    row_no = F.get(first_numbers, F.col("_block")) + F.col("_place")
-    return placed.select(*rows.columns, row_no.alias("row_no"))
+    return placed.select(*rows.columns, _row_no(placed, F.count("*")))
+
+
+def number_copies(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Repeat distinct rows ``copies`` times and number the result, sorting each row only once."""
+
+    def add_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        taken = 0
+        for batch in batches:
+            copies = batch["copies"].to_numpy()
+            yield batch.append_column("_place", pa.array(taken + copies.cumsum() - copies))
+            taken += copies.sum()
+
+    blocks = rows.orderBy(*order).withColumn("_block", F.spark_partition_id())
+    schema = StructType(list(blocks.schema)).add("_place", LongType())
+    placed = materialize(blocks.mapInArrow(add_places, schema))
+    repeated = repeat_copies(placed.select(*rows.columns, _row_no(placed, F.sum("copies"))))
+    return repeated.withColumn("row_no", F.col("row_no") + F.col("copy_no")).drop("copy_no")
+
+
+def repeat_copies(rows: DataFrame) -> DataFrame:
+    """Replace the column ``copies`` by that many rows, told apart by ``copy_no`` from 0.
+
+    The copies of a row that has very many are made by many tasks; other rows are not shuffled.
+    """
+    copies, first = F.col("copies"), F.col("_first")
+    starts = F.sequence(F.lit(0), copies - 1, F.lit(COPIES_PER_TASK))
+    few = rows.where(copies.between(1, COPIES_PER_TASK)).withColumn("_first", F.lit(0))
+    many = rows.where(copies > COPIES_PER_TASK).withColumn("_first", F.explode(starts))
+    numbers = F.sequence(first, F.least(first + COPIES_PER_TASK, copies) - 1)
+    pieces = few.union(spread(many, many.columns))
+    return pieces.withColumn("copy_no", F.explode(numbers)).drop("copies", "_first")
 
 
 def number_within(
@@ -81,3 +112,11 @@ def _place(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
             (F.monotonically_increasing_id() % (1 << _PLACE_BITS)).alias("_place"),
         )
     )
+
+
+def _row_no(placed: DataFrame, block_size: Column) -> Column:
+    """A row's ``_place`` in its block, shifted by the ``block_size`` of all blocks before it."""
+    sizes = dict(placed.groupBy("_block").agg(block_size).collect())
+    earlier = [sizes.get(block, 0) for block in range(max(sizes, default=0))]
+    first_numbers = F.lit(np.cumsum([1, *earlier], dtype=np.int64))
+    return (F.get(first_numbers, F.col("_block")) + F.col("_place")).alias("row_no")

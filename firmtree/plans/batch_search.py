@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from firmtree.functions.columns import total
 from firmtree.functions.patterns import keyword_pattern
 from firmtree.operators.joins import attach, join_many_to_many
-from firmtree.operators.ranking import number_within, top_k
+from firmtree.operators.ranking import number_rows, number_within, top_k
 from firmtree.operators.substring_join import substring_join
-from firmtree.plans.chain import CHAIN_COLUMNS, footprint_order, number_chain, with_group
+from firmtree.plans.chain import CHAIN_COLUMNS, directory_order, footprint_order, with_group
 from firmtree.plans.search import DEFAULT_CAP, SEARCHED_COLUMNS, count_footprint
 from firmtree.scratch import materialize
 
@@ -24,22 +24,23 @@ def distinct_keywords(searches: DataFrame) -> DataFrame:
 
 
 class BatchSearch:
-    """A chain, prepared once, that tables of keywords are joined to.
+    """The result of ``count_copies``, prepared once, that tables of keywords are joined to.
 
-    Each chain row is known by its ``place`` in directory order. Matches are ranked and capped as
+    Each distinct row is known by its ``place`` in directory order. Matches are ranked and capped as
     pairs of pattern and place, and only the hits that remain fetch the rest of their row.
     A pattern is answered once, however often and however padded it was typed.
     """
 
-    def __init__(self, chain: DataFrame, cap: int = DEFAULT_CAP):
-        self._chain = number_chain(chain).withColumnRenamed("row_no", "place")
+    def __init__(self, counted: DataFrame, cap: int = DEFAULT_CAP):
+        self._chain = number_rows(counted, directory_order()).withColumnRenamed("row_no", "place")
         self._cap = cap
 
     def hits(self, searches: DataFrame) -> DataFrame:
         """The numbered hits of each distinct ``keyword``."""
         keywords = materialize(distinct_keywords(searches))
         hits = attach(self._hits(keywords).drop("group_name"), keywords, ["pattern"], "inner")
-        return attach(hits, self._chain, ["place"]).select("keyword", "row_no", *CHAIN_COLUMNS)
+        row_no = F.explode(F.sequence("first_hit", "last_hit")).alias("row_no")
+        return attach(hits, self._chain, ["place"]).select("keyword", row_no, *CHAIN_COLUMNS)
 
     def groups(self, searches: DataFrame) -> DataFrame:
         """The distinct parent groups among each distinct ``keyword``'s hits."""
@@ -70,7 +71,7 @@ class BatchSearch:
         asked = materialize(with_pattern(keywords))
         matches = materialize(self._matches(asked))
         overall = matches.groupBy("pattern").agg(
-            F.count("*").alias("match_count"), F.count_distinct("group_name").alias("groups")
+            F.sum("copies").alias("match_count"), F.count_distinct("group_name").alias("groups")
         )
         shown = self._capped(matches).groupBy("pattern")
         shown = shown.agg(F.count_distinct("group_name").alias("groups_shown"))
@@ -89,17 +90,17 @@ class BatchSearch:
         per_group = (
             self._hits(keywords)
             .groupBy("pattern", "group_name")
-            .agg(F.count("*").alias("hits"), F.min("row_no").alias("first_row"))
+            .agg(F.min("first_hit").alias("first_hit"), F.max("last_hit").alias("last_hit"))
         )
-        sizes = with_group(self._chain).groupBy("group_name").agg(F.count("*").alias("group_size"))
+        sizes = with_group(self._chain).groupBy("group_name").agg(F.sum("copies").alias("size"))
         answers = (
             attach(per_group, sizes, ["group_name"])
             .groupBy("pattern")
             .agg(
-                F.sum("hits").alias("hit_count"),
+                F.max("last_hit").alias("hit_count"),
                 F.count("group_name").alias("group_count"),
-                total("group_size").alias("footprint_branches"),
-                F.min_by("group_name", "first_row").alias("first_group"),
+                total("size").alias("footprint_branches"),
+                F.min_by("group_name", "first_hit").alias("first_group"),
             )
         )
         by_keyword = attach(keywords, answers, ["pattern"], "inner").drop("pattern")
@@ -110,9 +111,18 @@ class BatchSearch:
         return self._capped(self._matches(keywords))
 
     def _matches(self, keywords: DataFrame) -> DataFrame:
-        names = self._chain.select("place", *SEARCHED_COLUMNS)
+        # In directory order the rows of a much searched head office would all meet in a few tasks.
+        names = self._chain.select("place", "copies", *SEARCHED_COLUMNS).repartition("place")
         matches = substring_join(names, SEARCHED_COLUMNS, keywords)
-        return matches.select("pattern", "place", "group_name")
+        return matches.select("pattern", "place", "copies", "group_name")
 
     def _capped(self, matches: DataFrame) -> DataFrame:
-        return top_k(matches, ["pattern"], ["place"], self._cap)
+        """The matches within the cap; a row's copies are the ``first_hit`` to the ``last_hit``."""
+        so_far = F.sum("copies").over(Window.partitionBy("pattern").orderBy("place"))
+        first_hit, last_hit = so_far - F.col("copies") + 1, F.least(so_far, F.lit(self._cap))
+        return (
+            top_k(matches, ["pattern"], ["place"], self._cap)
+            .withColumns({"first_hit": first_hit, "last_hit": last_hit})
+            .where(F.col("first_hit") <= self._cap)
+            .drop("copies", "row_no")
+        )

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from firmtree.functions.columns import total
 from firmtree.functions.text import city
 from firmtree.operators.joins import attach
-from firmtree.operators.ranking import number_rows
+from firmtree.operators.ranking import number_copies
 from firmtree.operators.stack import stack
 from firmtree.scratch import materialize, measure
 
 CHAIN_COLUMNS = ("branch_code", "branch_name", "head_name", "group_name", "address")
+COUNTED_CHAIN_SCHEMA = ", ".join([*(f"{name} STRING" for name in CHAIN_COLUMNS), "copies BIGINT"])
 
 
 def directory_order() -> list[Column]:
@@ -56,10 +57,21 @@ def count_chain(resolved: DataFrame, mapping: DataFrame, by: Sequence[str] = ())
     )
 
 
-def number_chain(chain: DataFrame) -> DataFrame:
-    """The whole chain with its running number in directory order."""
-    # A range sort reads its input twice, which would resolve every branch twice.
-    return number_rows(materialize(chain), directory_order()).select("row_no", *CHAIN_COLUMNS)
+def count_copies(
+    resolved: DataFrame, mapping: DataFrame, fields: Sequence[str] = ("code", "name", "address")
+) -> DataFrame:
+    """The chain with each distinct row once, and the number of its ``copies``.
+
+    Repeated branches and repeated mapping rows multiply in the chain, so most jobs work on this
+    form. Of the branch's own columns, only the ``fields`` are kept and tell rows apart.
+    """
+    names = {"code": "branch_code", "name": "branch_name", "branch_count": "copies"}
+    return count_chain(resolved, mapping, by=fields).withColumnsRenamed(names)
+
+
+def number_chain(counted: DataFrame) -> DataFrame:
+    """The whole chain with its running number in directory order, from ``count_copies``."""
+    return number_copies(counted, directory_order()).select("row_no", *CHAIN_COLUMNS)
 
 
 def coverage(rows: DataFrame, link: str) -> DataFrame:

@@ -76,9 +76,10 @@ def search_chain(
 
 
 def count_footprint(chain: DataFrame) -> DataFrame:
-    """Count the chain's rows per parent group and head office."""
+    """Count the chain's rows per parent group and head office, with their ``copies`` if counted."""
+    branch_count = F.sum("copies") if "copies" in chain.columns else F.count("*")
     pairs = with_group(chain).groupBy("group_name", "head_name")
-    return pairs.agg(F.count("*").alias("branch_count"))
+    return pairs.agg(branch_count.alias("branch_count"))
 
 
 def tabulate(results: Sequence[SearchResult]) -> DataFrame:

@@ -2,6 +2,8 @@
 
 The log may deliver a search more than once. Copies are identical, so ``distinct`` removes them,
 and does so before the shuffle when one search is repeated en masse.
+
+``names`` stands for the chain's three name columns with their ``copies``, from ``count_copies``.
 """
 
 import math
@@ -32,27 +34,27 @@ def with_stripped_keyword(log: DataFrame) -> DataFrame:
     return log.withColumn("keyword", strip("keyword")).where(F.col("keyword") != "")
 
 
-def look_up_branches(log: DataFrame, chain: DataFrame) -> DataFrame:
+def look_up_branches(log: DataFrame, names: DataFrame) -> DataFrame:
     """The head office and group of the branches that a search names in full, however spelt."""
     owners = (
-        chain.select(text_key("branch_name").alias("key"), "head_name", "group_name")
+        names.withColumn("key", text_key("branch_name"))
         .where(F.col("key") != "")
         .groupBy("key", "head_name", "group_name")
-        .agg(F.count("*").alias("branch_count"))
+        .agg(F.sum("copies").alias("branch_count"))
     )
     searches = log.select("search_id", text_key(strip("keyword")).alias("key"))
     return attach(searches, owners, ["key"], "inner").drop("key").distinct()
 
 
-def explain_misses(log: DataFrame, chain: DataFrame) -> DataFrame:
+def explain_misses(log: DataFrame, names: DataFrame) -> DataFrame:
     """The keywords that find nothing, and their matches when blind to spaces, variants and case."""
-    names = materialize(_count_names(chain))
+    names = materialize(names)
     keywords = materialize(with_pattern(count_keywords(log)))
     missed = attach(keywords, _answerable(keywords, names), ["pattern"], "left_anti")
     missed = materialize(missed.withColumn("pattern", _loose(strip("keyword"))))
     loose_names = names.select(
         F.col("head_name").alias("head"),
-        "count",
+        "copies",
         *(_loose(name).alias(name) for name in SEARCHED_COLUMNS),
     )
     wanted = missed.where(F.col("pattern") != "")
@@ -60,18 +62,18 @@ def explain_misses(log: DataFrame, chain: DataFrame) -> DataFrame:
     found = (
         substring_join(loose_names, SEARCHED_COLUMNS, wanted, wildcards=False)
         .groupBy("pattern", "head")
-        .agg(F.sum("count").alias("count"))
+        .agg(F.sum("copies").alias("count"))
         .groupBy("pattern")
         .agg(F.sum("count").alias("loose_matches"), F.min(standing)["head"].alias("likely_head"))
     )
     return attach(missed, found, ["pattern"]).drop("pattern").fillna({"loose_matches": 0})
 
 
-def find_corrections(log: DataFrame, chain: DataFrame, within_seconds: int = 120) -> DataFrame:
+def find_corrections(log: DataFrame, names: DataFrame, within_seconds: int = 120) -> DataFrame:
     """Pairs of a keyword that failed and the successful one that the visitor typed right after."""
     searches = log.where(F.col("visitor_id").isNotNull() & (F.col("keyword") != ""))
     keywords = materialize(distinct_keywords(searches))
-    answerable = _answerable(keywords, _count_names(chain))
+    answerable = _answerable(keywords, names)
     good = attach(keywords, answerable, ["pattern"], "left_semi").select("keyword")
     judged = attach(searches, good.withColumn("found", F.lit(True)), ["keyword"]).distinct()
     # Numbering the whole log spreads a robot's searches over many tasks, which a window would not.
@@ -107,11 +109,6 @@ def frequent_keywords(log: DataFrame, share: float = 0.002) -> DataFrame:
     )
 
 
-def _count_names(chain: DataFrame) -> DataFrame:
-    """Rows with equal names match the same keywords, so each is searched once, with a ``count``."""
-    return chain.groupBy(*SEARCHED_COLUMNS).count()
-
-
 def _answerable(keywords: DataFrame, names: DataFrame) -> DataFrame:
     return substring_join(names, SEARCHED_COLUMNS, keywords).select("pattern").distinct()
 

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from firmtree.functions.text import strip_text_columns
 from firmtree.jobs.build import publish_chain
 from firmtree.jobs.ingest import ingest
-from firmtree.plans.chain import build_chain, count_chain
+from firmtree.plans.chain import build_chain, count_chain, count_copies
 from firmtree.plans.futures import resolve_links
 from firmtree.plans.resolution import HeadResolver, resolve_history
-from firmtree.scratch import new_folder
+from firmtree.scratch import materialize, new_folder
 from firmtree.sources.commented_csv import parse_csv, write_lines
 from firmtree.sources.registers import current_rows
 from firmtree.sources.snapshot_store import SnapshotStore
@@ -76,6 +76,22 @@ class Dataset:
         """The current branches with their head offices and groups."""
         return build_chain(self.resolved, self.mapping)
 
+    @cached_property
+    def rereadable_chain(self) -> DataFrame:
+        """The chain over stored branches, so that reading it again resolves nothing again."""
+        branches = self.resolved.select("code", "name", "address", "head_name")
+        return build_chain(materialize(branches), self.mapping)
+
+    @cached_property
+    def counted_chain(self) -> DataFrame:
+        """The distinct rows of the chain, with their number of copies."""
+        return count_copies(self.resolved, self.mapping)
+
+    @cached_property
+    def counted_names(self) -> DataFrame:
+        """The distinct branch, head and group names of the chain's rows, with their copies."""
+        return count_copies(self.resolved, self.mapping, ["name"])
+
     @cached_property
     def chain_counts(self) -> DataFrame:
         """The number of chain rows per group and head office."""

@@ -45,9 +45,9 @@ def incremental_rebuild(spark: SparkSession, data_dir: str, folder: str | None =
     """Bring the stored chain up to the landed snapshots and edited mapping; return the changes."""
     data = Dataset(spark, data_dir, folder)
     table = ChainTable(spark, data.output("chain"))
-    table.seed(data.chain)
+    table.seed(data.counted_chain)
     landed = build.load_registers(data.store_snapshots(), data["head_aliases"])
-    return table.update(chain.build_chain(landed.branches, data.edited_mapping))
+    return table.update(chain.count_copies(landed.branches, data.edited_mapping))
 
 
 def chain_view(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -95,7 +95,7 @@ def mapped_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chain_sort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the whole chain in directory order: by head office, then branch code."""
-    return chain.number_chain(Dataset(spark, data_dir).chain)
+    return chain.number_chain(Dataset(spark, data_dir).counted_chain)
 
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

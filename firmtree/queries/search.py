@@ -11,7 +11,7 @@ from firmtree.jobs.search_index import SearchIndex
 from firmtree.operators.ranking import number_rows
 from firmtree.plans import search_log
 from firmtree.plans.batch_search import BatchSearch, distinct_keywords
-from firmtree.plans.chain import footprint_order, number_chain
+from firmtree.plans.chain import CHAIN_COLUMNS, directory_order, footprint_order
 from firmtree.plans.search import (
     complete_names,
     filter_by_keywords,
@@ -50,18 +50,19 @@ def keyword_filter(
 
 def search_top_k(spark: SparkSession, data_dir: str, keyword: str = HOLDING) -> DataFrame:
     """List a keyword's first 500 matches in directory order."""
-    return number_chain(first_hits(Dataset(spark, data_dir).chain, keyword))
+    hits = materialize(first_hits(Dataset(spark, data_dir).chain, keyword))
+    return number_rows(hits, directory_order()).select("row_no", *CHAIN_COLUMNS)
 
 
 def footprint_sort(spark: SparkSession, data_dir: str, keyword: str = HOLDING) -> DataFrame:
     """List a keyword's footprint group by group, the largest head office first."""
-    chain = materialize(Dataset(spark, data_dir).chain)
+    chain = Dataset(spark, data_dir).rereadable_chain
     return number_rows(search_chain(chain, keyword).footprint, footprint_order())
 
 
 def group_semi_join(spark: SparkSession, data_dir: str, keyword: str = PLACE) -> DataFrame:
     """Widen a keyword's hits to every branch of the same parent groups."""
-    chain = materialize(Dataset(spark, data_dir).chain)
+    chain = Dataset(spark, data_dir).rereadable_chain
     related = widen_to_groups(chain, measure(first_hits(chain, keyword)))
     return related.withColumn("is_match", matches_keyword(keyword))
 
@@ -92,43 +93,44 @@ def keyword_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_search_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every logged keyword with its first 500 matching branches."""
     data = Dataset(spark, data_dir)
-    return BatchSearch(data.chain).hits(data["search_log"])
+    return BatchSearch(data.counted_chain).hits(data["search_log"])
 
 
 def batch_search_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every logged keyword the footprint of the groups among its hits."""
     data = Dataset(spark, data_dir)
-    return BatchSearch(data.chain).footprints(data["search_log"])
+    return BatchSearch(data.counted_chain).footprints(data["search_log"])
 
 
 def distinct_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the parent groups that each logged keyword leads to."""
     data = Dataset(spark, data_dir)
-    return BatchSearch(data.chain).groups(data["search_log"])
+    return BatchSearch(data.counted_chain).groups(data["search_log"])
 
 
 def search_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many rows each logged keyword matches and how many groups the cap hides."""
     data = Dataset(spark, data_dir)
-    return BatchSearch(data.chain).match_counts(search_log.count_keywords(data["search_log"]))
+    keywords = search_log.count_keywords(data["search_log"])
+    return BatchSearch(data.counted_chain).match_counts(keywords)
 
 
 def branch_group_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up the head office and group for every search that names a whole branch."""
     data = Dataset(spark, data_dir)
-    return search_log.look_up_branches(data["search_log"], data.chain)
+    return search_log.look_up_branches(data["search_log"], data.counted_names)
 
 
 def zero_hit_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the keywords that find nothing, and what a more forgiving search would find."""
     data = Dataset(spark, data_dir)
-    return search_log.explain_misses(data["search_log"], data.chain)
+    return search_log.explain_misses(data["search_log"], data.counted_names)
 
 
 def keyword_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find what visitors type next after a failed search, as did-you-mean hints."""
     data = Dataset(spark, data_dir)
-    return search_log.find_corrections(data["search_log"], data.chain)
+    return search_log.find_corrections(data["search_log"], data.counted_names)
 
 
 def approx_top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,7 +58,7 @@ def stream_search_answers(
 ) -> DataFrame:
     """Answer searches against the chain as they arrive."""
     data = Dataset(spark, data_dir, folder)
-    job = SearchAnswers(spark, data.output("search_answers"), BatchSearch(data.chain))
+    job = SearchAnswers(spark, data.output("search_answers"), BatchSearch(data.counted_chain))
     return job.catch_up(data.stream("search_log"))
 
 

@@ -17,6 +17,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructType
 
 from firmtree.errors import ConfigurationError
 from firmtree.filesystem import folder_bytes, locate
@@ -78,13 +79,23 @@ def measure(frame: DataFrame, **metrics: Column) -> Measured:
     spark, folder = frame.sparkSession, _store(frame)
     stored = spark.read.schema(frame.schema).parquet(folder)
     limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, None) or DEFAULT_BROADCAST_BYTES)
-    overhead = _ROW_OVERHEAD_BYTES + _FIELD_OVERHEAD_BYTES * len(frame.columns)
-    size = f"coalesce(sum(octet_length(string(struct(*))) + {overhead}), 0)"
-    is_small = F.expr(f"{size} <= {limit}" if folder_bytes(spark, folder) <= limit else "false")
+    could_be_small = folder_bytes(spark, folder) <= limit
+    is_small = F.expr(f"{_total_bytes(stored.schema)} <= {limit}" if could_be_small else "false")
     rows, small, *values = stored.agg(F.count("*"), is_small, *metrics.values()).first()
     return Measured(stored, rows, small, dict(zip(metrics, values)))
 
 
+def _total_bytes(schema: StructType) -> str:
+    """A SQL aggregate for the memory that a table takes, with each value counted as its text."""
+    sizes = [
+        f"coalesce(octet_length(string(`{column.name}`)), 0)"
+        for column in schema
+        if not isinstance(column.dataType, NumericType)
+    ]
+    overhead = _ROW_OVERHEAD_BYTES + _FIELD_OVERHEAD_BYTES * len(schema)
+    return f"coalesce(sum({' + '.join([f'{overhead}L', *sizes])}), 0)"
+
+
 def _store(frame: DataFrame) -> str:
     folder = new_folder(frame.sparkSession, "table")
     frame.write.parquet(folder)

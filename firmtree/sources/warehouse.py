@@ -57,10 +57,14 @@ class Warehouse:
         return self.spark.table(self._register(name))
 
     def publish_view(self) -> None:
-        """Define the chain view. It names the tables, so it follows when one is replaced."""
+        """Define the chain view, which this session can then also query as plain ``v_chain``.
+
+        The view names the tables, so it follows when one is replaced.
+        """
         tables = {"branches": self._register(BRANCHES), "mapping": self._register(MAPPING)}
         definition = _CHAIN_DEFINITION.format(**tables)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.view_name} AS {definition}")
+        for view in (f"VIEW {self.view_name}", f"TEMPORARY VIEW {CHAIN_VIEW}"):
+            self.spark.sql(f"CREATE OR REPLACE {view} AS {definition}")
 
     def chain(self) -> DataFrame:
         """Read the chain: one row per branch and mapping row of its head office."""

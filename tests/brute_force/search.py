@@ -64,10 +64,10 @@ def name_autocomplete(tables):
 
 
 def search_index_build(tables):
-    for row_no, row in enumerate(tables.chain, 1):
+    for place, (row, *_) in enumerate(grouped(tables.chain, *CHAIN).values(), 1):
         for before, name in pairwise([None, *values(row, *NAMES)]):
             if name is not None and (before is None or name not in before):
-                origin = {"name": name, "row_no": row_no, "group_name": row["group_name"]}
+                origin = {"name": name, "place": place, "group_name": row["group_name"]}
                 for start in range(len(name) or 1):
                     yield {"term": name[start : start + 12], "start": start + 1, **origin}
 

@@ -80,6 +80,7 @@ def test_a_new_mapping_shows_in_the_view_without_rewriting_branches(spark, odd,
     for _ in range(2):
         replace_mapping(warehouse, data.edited_mapping)
         assert_same_rows(rows_of(spark.table(warehouse.view_name)), expected.mapping_replace(odd))
+    assert_same_rows(rows_of(spark.table("v_chain")), expected.mapping_replace(odd))
     assert files_under(tmp_path / "warehouse" / BRANCHES) == before
 
 

@@ -7,8 +7,9 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from firmtree.operators.ranking import number_rows, number_within, top_k
-from tests.support import tuples
+from firmtree.operators import ranking
+from firmtree.operators.ranking import number_copies, number_rows, number_within, top_k
+from tests.support import settings, tuples
 
 pytestmark = pytest.mark.usefixtures("either_size")
 
@@ -22,6 +23,11 @@ def frame(spark):
     return spark.createDataFrame(ROWS, "kind STRING, size INT")
 
 
+def numbered_by_size():
+    ordered = sorted(ROWS, key=lambda row: (-row[1], row[0] or ""))
+    return Counter((*row, place) for place, row in enumerate(ordered, 1))
+
+
 def numbered_by_kind():
     ordered = sorted(ROWS, key=lambda row: (row[0] or "", -row[1]))
     runs = groupby(ordered, key=lambda row: row[0])
@@ -29,9 +35,15 @@ def numbered_by_kind():
 
 
 def test_a_whole_table_is_numbered_without_gaps(frame):
-    ordered = sorted(ROWS, key=lambda row: (-row[1], row[0] or ""))
-    expected = Counter((*row, place) for place, row in enumerate(ordered, 1))
-    assert tuples(number_rows(frame, [F.desc("size"), "kind"])) == expected
+    assert tuples(number_rows(frame, [F.desc("size"), "kind"])) == numbered_by_size()
+
+
+def test_counted_rows_are_numbered_as_if_they_had_been_repeated_first(spark, frame, monkeypatch):
+    monkeypatch.setattr(ranking, "COPIES_PER_TASK", 4)
+    counted = frame.groupBy("kind", "size").agg(F.count("*").alias("copies"))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        numbered = number_copies(counted, [F.desc("size"), "kind"])
+    assert tuples(numbered) == numbered_by_size()
 
 
 def test_each_group_is_numbered_from_one(frame):

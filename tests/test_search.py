@@ -7,11 +7,15 @@ from firmtree.jobs import search_index
 from firmtree.jobs.build import replace_mapping
 from firmtree.jobs.search import search
 from firmtree.jobs.search_index import SearchIndex
+from firmtree.plans.batch_search import BatchSearch
+from firmtree.plans.search_log import count_keywords
 from firmtree.queries.dataset import Dataset
 from firmtree.sources.warehouse import MAPPING, Warehouse
+from tests.brute_force import search as expected
 from tests.brute_force.basics import distinct, footprint, pick
+from tests.brute_force.streams import stream_search_answers
 from tests.odd_tables import KEYWORDS
-from tests.support import files_under, rows_of
+from tests.support import assert_same_rows, files_under, rows_of
 
 
 @pytest.fixture
@@ -53,6 +57,20 @@ def test_the_index_follows_a_new_mapping_and_is_ignored_when_stale(spark, wareho
     assert search(warehouse, "Third").hit_count == 2
 
 
+def test_a_cap_may_fall_between_the_copies_of_a_row(spark, odd, monkeypatch):
+    monkeypatch.setattr(odd, "hits", lambda keyword: odd.matches(keyword)[:3])
+    data = Dataset(spark, odd.folder)
+    searcher, log = BatchSearch(data.counted_chain, cap=3), data["search_log"]
+    answers = {
+        expected.batch_search_hits: searcher.hits(log),
+        expected.batch_search_footprint: searcher.footprints(log),
+        expected.search_match_counts: searcher.match_counts(count_keywords(log)),
+        stream_search_answers: searcher.summaries(log.distinct()).drop(*log.columns[1:]),
+    }
+    for brute_force, answer in answers.items():
+        assert_same_rows(rows_of(answer), brute_force(odd))
+
+
 def test_searching_before_a_build_says_so(spark, tmp_path):
     with pytest.raises(NotPublishedError, match="Run a build first"):
         search(Warehouse(spark, str(tmp_path / "nothing")), "x")
