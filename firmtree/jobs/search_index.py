@@ -9,6 +9,7 @@ Each version under ``<warehouse>/search_index`` holds:
 
 Wherever a text occurs in a name, some term starts with it. Terms are sharded by first character and
 sorted, so a lookup prunes to one folder and then, by Parquet's statistics, to one range in it.
+An empty or overlong name has only the empty term, which every lookup checks.
 """
 
 import math
@@ -45,6 +46,7 @@ from firmtree.scratch import scratch_scope
 from firmtree.sources.warehouse import BRANCHES, MAPPING, Warehouse
 
 TERM_WIDTH = 12
+LONGEST_CUT_NAME = 200
 ROWS_PER_SHARD = 250_000
 MAX_SHARDS = 4096
 
@@ -123,10 +125,12 @@ class SearchIndex:
     def _matching_terms(self, keyword: str) -> DataFrame:
         """One term for each name of each row that matches: that at the anchor's first place."""
         anchor = max(re.split(f"[{WILDCARDS}]", keyword.strip(WHITE_SPACE)), key=len)[:TERM_WIDTH]
-        terms = self._terms.where(F.col("start") == F.instr("name", anchor))
+        term = F.col("term")
+        anchored = term.startswith(anchor) & (F.col("start") == F.instr("name", anchor))
+        terms = self._terms.where(anchored | (term == ""))
         if anchor:
-            in_shard = F.col("shard") == _shard(F.lit(anchor[0]), self._shards)
-            terms = terms.where(in_shard & F.col("term").startswith(anchor))
+            shards = [_shard(F.lit(first), self._shards) for first in (anchor[0], "")]
+            terms = terms.where(F.col("shard").isin(shards))
         pattern = keyword_pattern(F.lit(keyword))
         return terms.where(occurs_in_any(["name"], pattern, pattern_regex(pattern)))
 
@@ -161,12 +165,13 @@ def refresh_index_if_present(warehouse: Warehouse) -> None:
 
 def _lay_out(rows: DataFrame, shards: int, rows_per_shard: int) -> dict[str, DataFrame]:
     """The index's tables, each with a ``shard`` and sorted by what it is looked up by."""
-    positions = F.sequence(F.lit(1), F.greatest(F.length("name"), F.lit(1)))
+    size = F.length("name")
+    starts = F.when(size.between(1, LONGEST_CUT_NAME), F.sequence(F.lit(1), size))
     terms = (
         rows.withColumn("name", F.explode(texts_to_search(SEARCHED_COLUMNS)))
         .select("name", "place", "group_name")
         .dropna(subset="name")
-        .withColumn("start", F.explode(positions))
+        .withColumn("start", F.explode(starts.otherwise(F.array(size + 1))))
         .withColumn("term", F.substring("name", "start", TERM_WIDTH))
         .withColumn("shard", _shard(F.left("term", F.lit(1)), shards))
     )

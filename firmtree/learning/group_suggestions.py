@@ -42,14 +42,16 @@ def suggest_groups(
     first suggestion for held-out verified firms; those without a suggestion count as wrong.
     """
     names = heads.select(F.col("name").alias("head_name")).dropna().distinct()
-    firms = materialize(with_doubt(names, mapping))
+    firms = materialize(with_doubt(names, mapping).withColumn("firm", _id("head_name")))
+    groups = mapping.select("group_name").distinct().withColumn("group", _id("group_name"))
     is_verified = F.col("reason").isNull()
-    is_held_out = F.pmod(F.xxhash64("head_name"), F.lit(HOLD_OUT_EVERY)) == 0
-    candidates = materialize(_candidates(firms, _clues(heads, links), mapping))
+    is_held_out = F.pmod("firm", F.lit(HOLD_OUT_EVERY)) == 0
+    candidates = materialize(_candidates(firms, _clues(heads, links), groups))
     model = TokenModel.fit(candidates.dropna(subset="label").where(~is_held_out))
     credible = model.score(candidates).where(F.col("score") >= least_score).drop("tokens")
-    ranked = top_k(credible, ["head_name"], [F.desc("score"), "group_name"], offered)
-    suggestions = materialize(attach(firms, ranked, ["head_name"]).fillna({"row_no": 1}))
+    labelled = attach(credible, groups, ["group"], "inner")
+    ranked = top_k(labelled, ["firm"], [F.desc("score"), "group_name"], offered)
+    suggestions = materialize(attach(firms, ranked, ["firm"]).fillna({"row_no": 1}))
     held_out = suggestions.where(is_verified & is_held_out & (F.col("row_no") == 1))
     return Outcome(
         model,
@@ -60,6 +62,11 @@ def suggest_groups(
     )
 
 
+def _id(name: ColumnOrName) -> Column:
+    """A number that stands in for a name, which would otherwise be copied for each piece of it."""
+    return F.when(F.isnotnull(name), F.xxhash64(name))
+
+
 def _clue(kind: str, value: ColumnOrName) -> Column:
     return F.struct(F.lit(kind).alias("kind"), as_column(value).alias("value"))
 
@@ -70,43 +77,44 @@ def _with_pieces(rows: DataFrame, name: str) -> DataFrame:
 
 
 def _clues(heads: DataFrame, links: DataFrame) -> DataFrame:
-    """The distinct ``head_name``, ``kind`` and ``value`` of everything known about each firm."""
+    """The distinct ``firm``, ``kind`` and ``value`` of everything known about each firm."""
     named = _with_pieces(heads, "name").select(
-        F.col("name").alias("head_name"),
+        _id("name").alias("firm"),
         F.inline(F.array(_clue("name", "piece"), _clue("label", "piece"))),
     )
     contacts = heads.withColumn("address", text_key("address")).select(
-        "name", F.inline(F.array(_clue("address", "address"), _clue("phone", phone_key("phone"))))
+        _id("name"),
+        F.inline(F.array(_clue("address", "address"), _clue("phone", phone_key("phone")))),
     )
     ends = ["futures_head", "ib_head"]
     both_ways = F.array(F.array(*ends), F.array(*reversed(ends)))
     partners = (
         links.where(F.col("futures_head") != F.col("ib_head"))
         .select(F.explode(both_ways).alias("link"))
-        .select(F.col("link")[0], F.lit("broker"), F.col("link")[1])
+        .select(_id(F.col("link")[0]), F.lit("broker"), F.col("link")[1])
     )
     return named.union(contacts).union(partners).where(F.col("value") != "").distinct()
 
 
-def _candidates(firms: DataFrame, clues: DataFrame, mapping: DataFrame) -> DataFrame:
+def _candidates(firms: DataFrame, clues: DataFrame, groups: DataFrame) -> DataFrame:
     """The groups that each firm's clues point to; ``label`` is null unless the firm is verified."""
-    own_group, kind = F.col("verified_group"), F.col("kind")
-    clues = materialize(attach(clues, firms.drop("reason"), ["head_name"], "inner"))
+    own_group, kind = F.col("own_group"), F.col("kind")
+    firms = firms.withColumn("own_group", _id("verified_group"))
+    clues = materialize(attach(clues, firms.select("firm", own_group), ["firm"], "inner"))
     has_voted = kind.isin("name", "address", "phone") & own_group.isNotNull()
-    labels = _with_pieces(mapping.select("group_name").distinct(), "group_name")
     votes = materialize(
         clues.where(has_voted)
-        .select(kind, "value", own_group.alias("group_name"))
+        .select(kind, "value", own_group.alias("group"))
         .union(firms.where(own_group.isNotNull()).select(F.lit("broker"), "head_name", own_group))
-        .union(labels.select(F.lit("label"), "piece", "group_name"))
-        .groupBy("kind", "value", "group_name")
+        .union(_with_pieces(groups, "group_name").select(F.lit("label"), "piece", "group"))
+        .groupBy("kind", "value", "group")
         .count()
     )
     # Only these groups can reach the least share once a firm's own vote is taken out.
     leading = attach_totals(votes, ["kind", "value"], voters=F.sum("count")).where(
         F.col("count") >= (F.col("voters") - 1) * _LEAST_SHARE
     )
-    is_own = own_group == F.col("group_name")
+    is_own = own_group == F.col("group")
     support = F.col("count") - (has_voted & is_own).cast("int")
     others = F.col("voters") - has_voted.cast("int")
     length = F.when(kind.isin("name", "label"), F.length("value"))
@@ -114,7 +122,7 @@ def _candidates(firms: DataFrame, clues: DataFrame, mapping: DataFrame) -> DataF
     return (
         attach(clues, leading, ["kind", "value"], "inner")
         .where((support > 0) & (support >= others * _LEAST_SHARE))
-        .groupBy("head_name", "group_name", is_own.alias("label"))
+        .groupBy("firm", "group", is_own.alias("label"))
         .agg(
             F.sort_array(F.collect_set(strength)).alias("tokens"),
             F.sort_array(F.collect_set(kind)).alias("evidence"),

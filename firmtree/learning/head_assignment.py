@@ -16,7 +16,7 @@ from firmtree.functions.text import stem
 from firmtree.learning.evaluation import Outcome, report_accuracy, review_split
 from firmtree.learning.name_features import loose_name, with_pair_tokens
 from firmtree.learning.token_model import TokenModel, token
-from firmtree.operators.edit_join import with_edit_signatures
+from firmtree.operators.edit_join import edit_join
 from firmtree.operators.joins import attach, attach_totals
 from firmtree.operators.ranking import top_k
 from firmtree.plans.resolution import HeadResolver
@@ -25,6 +25,9 @@ from firmtree.scratch import materialize, measure
 # Any two single characters are one edit apart, so a shorter text is no evidence of anything.
 _SHORTEST_FORM = 2
 
+# An ending that branches leave off is a word such as 證券 or Securities.
+_LONGEST_ENDING = 16
+
 # Below this share of a stem's confirmations, a head is taken for a slip in the reviews.
 _LEAST_STEM_SHARE = 0.1
 
@@ -116,8 +119,7 @@ def _spelt_alike(names: DataFrame, heads: DataFrame, confirmed: DataFrame) -> Da
         .where(F.col("length") <= F.length("branch"))
         .select("branch_name", F.left("branch", "length").alias("beginning"))
     )
-    signed = with_edit_signatures(beginnings.select("beginning").distinct(), "beginning")
-    near = attach(signed, with_edit_signatures(forms.frame, "form"), ["signature"], "inner")
+    near = edit_join(beginnings.select("beginning").distinct(), "beginning", forms.frame, "form")
     near = near.select("beginning", "head_name").distinct()
     return attach(beginnings, near, ["beginning"], "inner").drop("beginning")
 
@@ -132,9 +134,11 @@ def _forms(heads: DataFrame, confirmed: DataFrame) -> DataFrame:
         .where("is_common")
     )
     long_enough = heads.where(F.length("head") >= _SHORTEST_FORM)
-    cuts = long_enough.withColumn(
-        "cut", F.explode(F.sequence(F.lit(_SHORTEST_FORM), F.length("head")))
-    ).withColumn("ending", F.substr("head", F.col("cut") + 1))
+    size = F.length("head")
+    places = F.sequence(F.greatest(F.lit(_SHORTEST_FORM), size - _LONGEST_ENDING), size)
+    cuts = long_enough.withColumn("cut", F.explode(places)).withColumn(
+        "ending", F.substr("head", F.col("cut") + 1)
+    )
     shortened = attach(cuts, endings, ["ending"], "left_semi")
     return long_enough.select("head_name", F.col("head").alias("form")).union(
         shortened.select("head_name", F.left("head", "cut"))

@@ -61,5 +61,7 @@ def with_pair_tokens(pairs: DataFrame, branch: str, head: str) -> DataFrame:
 
 
 def _common_length(left: ColumnOrName, right: ColumnOrName) -> Column:
-    """Length of the common beginning of two loose names, which hold no line breaks."""
-    return F.length(F.regexp_extract(F.concat_ws("\n", left, right), r"\A(.*).*+\n\1", 1))
+    """Length of the common beginning of two texts."""
+    agrees = F.zip_with(F.split(left, ""), F.split(right, ""), F.equal_null)
+    first_difference = F.array_position(F.array_append(agrees, False), False).cast("int")
+    return F.least(first_difference - 1, F.length(left))

@@ -1,25 +1,73 @@
-"""Join keys for texts that are at most one edit apart."""
+"""Join texts that are at most one inserted, deleted or replaced character apart.
 
-from pyspark.sql import DataFrame
+A short text is signed once per gap, in place of a character or between two, and two texts share
+such a signature exactly if they are that close. For a long text this would take quadratic space.
+One edit leaves one of its halves intact, so it is signed by those and its pairs are checked.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firmtree.functions.columns import ColumnOrName
+from firmtree.operators.joins import attach
+from firmtree.operators.ranking import top_k
+
+# A text of exactly this length is signed both ways, so that it meets shorter and longer ones.
+LONG_TEXT = 64
+
 
-def with_edit_signatures(rows: DataFrame, text: str) -> DataFrame:
-    """Repeat each row once per ``signature`` of its ``text``.
+def edit_join(rows: DataFrame, text: str, others: DataFrame, other_text: str) -> DataFrame:
+    """The distinct pairs of rows whose ``text`` and ``other_text`` are at most one edit apart."""
+    return _pairs(rows, text, _signed(others, other_text), other_text)
 
-    A signature is the text with a gap, either in place of one character or between two. Two texts
-    share a signature exactly if they are equal or differ by one inserted, deleted or replaced
-    character, so an equi-join on it finds every such pair and no other.
 
-    The result is marked for a shuffled join, since Spark's size estimate ignores the repetition.
+def top_edit_matches(
+    rows: DataFrame,
+    text: str,
+    others: DataFrame,
+    other_text: str,
+    order: Sequence[ColumnOrName],
+    k: int,
+) -> DataFrame:
+    """The first ``k`` pairs of ``edit_join`` per ``text``, in an ``order`` of distinct ``others``.
+
+    All short texts under one signature match the same rows, so only their first ``k`` can win and
+    the rest leave before the join. Many texts around one spelling thus never multiply.
     """
-    before = F.left(text, "_gap")
-    after = F.substr(text, F.col("_gap") + F.col("_skipped") + 1)
-    gapped = F.concat_ws(":", F.col("_gap").cast("string"), before, after)
-    return (
-        rows.withColumn("_skipped", F.explode(F.lit([0, 1])))
-        .where(F.col("_skipped") <= F.length(text))
-        .withColumn("_gap", F.explode(F.sequence(F.lit(0), F.length(text) - F.col("_skipped"))))
-        .select(*rows.columns, F.unhex(F.md5(gapped)).alias("signature"))
-        .hint("merge")
+    signed = _signed(others, other_text).withColumn(
+        "_unchecked", F.when(F.length(other_text) >= LONG_TEXT, F.col(other_text))
+    )
+    leading = top_k(signed, ["_signature", "_unchecked"], order, k).drop("_unchecked", "row_no")
+    return top_k(_pairs(rows, text, leading, other_text), [text], order, k)
+
+
+def _pairs(rows: DataFrame, text: str, signed: DataFrame, other_text: str) -> DataFrame:
+    # Spark's size estimate ignores the signatures, so it must not choose a broadcast by it.
+    met = attach(_signed(rows, text), signed.hint("merge"), ["_signature"], "inner")
+    is_close = (F.length(text) < LONG_TEXT) | (F.levenshtein(text, other_text, 1) >= 0)
+    return met.where(is_close).drop("_signature").distinct()
+
+
+def _signed(rows: DataFrame, text: str) -> DataFrame:
+    size = F.length(text)
+
+    def gapped(skipped: int) -> Column:
+        def at(gap: Column) -> Column:
+            return F.concat_ws(":", gap, F.left(text, gap), F.substr(text, gap + skipped + 1))
+
+        return F.transform(F.slice(F.sequence(F.lit(0), size), 1, size + 1 - skipped), at)
+
+    # The partner may be one character shorter, and its halves with it.
+    halves = [
+        F.concat(F.lit(side), end(text, F.floor(shortest / 2)))
+        for side, end in (("<", F.left), (">", F.right))
+        for shortest in (size, size - 1)
+    ]
+    signatures = F.array_union(
+        F.when(size <= LONG_TEXT, F.concat(gapped(0), gapped(1))).otherwise(F.array()),
+        F.when(size >= LONG_TEXT, F.array(*halves)).otherwise(F.array()),
     )
+    spelt_out = rows.withColumn("_signature", F.explode(signatures))
+    return spelt_out.withColumn("_signature", F.unhex(F.md5("_signature")))

@@ -74,12 +74,13 @@ def number_chain(counted: DataFrame) -> DataFrame:
     return number_copies(counted, directory_order()).select("row_no", *CHAIN_COLUMNS)
 
 
-def coverage(rows: DataFrame, link: str) -> DataFrame:
-    """One row that counts the ``rows`` and splits them by whether the column ``link`` is filled."""
+def coverage(rows: DataFrame, link: str, weight: str | None = None) -> DataFrame:
+    """One row that counts ``rows``, each ``weight`` times, by whether their ``link`` is filled."""
+    each = F.col(weight) if weight else F.lit(1)
     return rows.agg(
-        F.count("*").alias("row_count"),
-        F.count(link).alias("linked"),
-        F.count_if(F.col(link).isNull()).alias("unlinked"),
+        total(each).alias("row_count"),
+        total(each, F.isnotnull(link)).alias("linked"),
+        total(each, F.isnull(link)).alias("unlinked"),
     )
 
 

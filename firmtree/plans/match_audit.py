@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from firmtree.functions.columns import total
 from firmtree.functions.text import branch_key, stem, text_key
-from firmtree.operators.edit_join import with_edit_signatures
+from firmtree.operators.edit_join import top_edit_matches
 from firmtree.operators.joins import attach, attach_totals
 from firmtree.operators.prefix_join import PrefixLookup, PrefixTable
-from firmtree.operators.ranking import number_rows, top_k
+from firmtree.operators.ranking import number_rows
 from firmtree.plans.resolution import HeadResolver, branches_per_head, head_priority
 from firmtree.scratch import materialize
 
@@ -93,20 +93,18 @@ def list_idle_heads(heads: DataFrame, resolved: DataFrame) -> DataFrame:
 
 
 def suggest_heads(resolved: DataFrame, heads: DataFrame, offered: int = 3) -> DataFrame:
-    """For each unmatched stem, the largest heads whose key is one edit away.
-
-    A stem's best heads are among the best of its signatures, so each signature keeps only those
-    before the join. Many stems and many heads around one spelling thus never multiply.
-    """
+    """For each unmatched stem, the largest heads whose key is one edit away."""
     outcomes = materialize(resolved.select("match_key", "head_name"))
     sizes = branches_per_head(outcomes).withColumnRenamed("branch_count", "head_branches")
     sized = attach(_keyed_names(heads).toDF("head_name", "key"), sizes, ["head_name"])
-    order = [F.desc("head_branches"), "head_name"]
-    signed = with_edit_signatures(sized.fillna({"head_branches": 0}), "key").drop("key")
-    leading = top_k(signed, ["signature"], order, offered).drop("row_no")
-    stems = with_edit_signatures(_unmatched(outcomes).select("stem").distinct(), "stem")
-    candidates = attach(stems, leading, ["signature"], "inner").drop("signature").distinct()
-    best = top_k(candidates, ["stem"], order, offered)
+    best = top_edit_matches(
+        _unmatched(outcomes).select("stem").distinct(),
+        "stem",
+        sized.fillna({"head_branches": 0}),
+        "key",
+        order=[F.desc("head_branches"), "head_name"],
+        k=offered,
+    )
     return best.select("stem", "row_no", "head_name", "head_branches")
 
 

@@ -110,7 +110,7 @@ def match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the chain rows with and without a parent group."""
-    return chain.coverage(Dataset(spark, data_dir).chain, "group_name")
+    return chain.coverage(Dataset(spark, data_dir).chain_counts, "group_name", "branch_count")
 
 
 def group_footprint(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,7 +68,7 @@ def search_index_build(tables):
         for before, name in pairwise([None, *values(row, *NAMES)]):
             if name is not None and (before is None or name not in before):
                 origin = {"name": name, "place": place, "group_name": row["group_name"]}
-                for start in range(len(name) or 1):
+                for start in range(len(name)) if 0 < len(name) <= 200 else [len(name)]:
                     yield {"term": name[start : start + 12], "start": start + 1, **origin}
 
 

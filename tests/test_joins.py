@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from firmtree.operators import joins, prefix_join, similarity_join
-from firmtree.operators.edit_join import with_edit_signatures
+from firmtree.operators.edit_join import LONG_TEXT, edit_join, top_edit_matches
 from firmtree.operators.joins import attach, attach_totals, join_many_to_many
 from firmtree.operators.prefix_join import PrefixLookup, PrefixTable
 from firmtree.operators.substring_join import substring_join
@@ -92,12 +92,18 @@ def test_a_substring_join_pairs_each_row_with_each_of_its_patterns_once(spark, w
     )
 
 
-def test_texts_share_an_edit_signature_exactly_if_they_are_one_edit_apart(spark):
-    texts = sorted(set(random_texts(Random(3), 150, "a1:𠀋", range(5))))
-    signed = with_edit_signatures(column(spark, "text", texts), "text")
-    pairs = signed.toDF("a", "signature").join(signed.toDF("b", "signature"), "signature")
-    expected = {pair for pair in combinations(texts, 2) if one_edit_apart(*pair)}
-    assert tuples(pairs.where("a < b").select("a", "b")).keys() == expected
+def test_an_edit_join_pairs_exactly_the_texts_one_edit_apart_at_any_length(spark):
+    generator = Random(3)
+    texts = set(random_texts(generator, 100, "a1:𠀋", range(5)))
+    for size in range(LONG_TEXT - 2, LONG_TEXT + 3):
+        for at in (0, size // 2 - 1, size // 2, size // 2 + 1, size):
+            texts |= {"𠀋" * at + middle + "𠀋" * (size - at) for middle in ("", "b")}
+    near = {a: sorted(b for b in texts if a == b or one_edit_apart(a, b)) for a in texts}
+    sides = column(spark, "a", [None, *texts]), "a", column(spark, "b", [None, *texts]), "b"
+    assert tuples(edit_join(*sides)) == Counter((a, b) for a in texts for b in near[a])
+    assert tuples(top_edit_matches(*sides, order=["b"], k=2)) == Counter(
+        (a, b, place) for a in texts for place, b in enumerate(near[a][:2], 1)
+    )
 
 
 @pytest.mark.usefixtures("either_size")

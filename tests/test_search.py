@@ -40,6 +40,7 @@ def test_groups_come_from_the_capped_hits_and_nothing_is_written(warehouse, odd,
 
 def test_the_index_answers_like_a_scan(warehouse, odd, monkeypatch):
     monkeypatch.setattr(search_index, "ROWS_PER_SHARD", 8)
+    monkeypatch.setattr(search_index, "LONGEST_CUT_NAME", 9)
     index = SearchIndex.refresh(warehouse)
     for number, keyword in enumerate(KEYWORDS):
         cap = (500, 2)[number % 2]
