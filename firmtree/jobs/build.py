@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from firmtree.concurrency import concurrently
 from firmtree.errors import SnapshotError
+from firmtree.functions.columns import total
 from firmtree.jobs.ingest import ingest
 from firmtree.jobs.search_index import refresh_index_if_present
 from firmtree.operators.stack import stack
+from firmtree.plans.chain import count_chain
 from firmtree.plans.resolution import HeadResolver
 from firmtree.scratch import materialize, scratch_scope
 from firmtree.sources.commented_csv import MAPPING_COLUMNS, parse_csv, read_lines
@@ -112,17 +114,19 @@ def remap(mapping_folder: str, warehouse: Warehouse) -> None:
 def summarize(warehouse: Warehouse) -> DataFrame:
     """One row that says what a build published, counted from the stored tables."""
     rows, day = F.count("*"), F.max("snapshot_date")
+    branches, mapping = warehouse.table(BRANCHES), warehouse.table(MAPPING)
     figures = [
         warehouse.table(HEADS).agg(day.alias("heads_date"), rows.alias("head_rows")),
-        warehouse.table(BRANCHES).agg(
+        branches.agg(
             day.alias("branches_date"),
             rows.alias("branch_rows"),
             F.count("head_name").alias("matched"),
             F.count_if(F.col("head_name").isNull()).alias("unmatched"),
         ),
-        warehouse.table(MAPPING).agg(rows.alias("mapping_rows")),
-        warehouse.chain().agg(
-            rows.alias("chain_rows"), F.count("group_name").alias("grouped_rows")
+        mapping.agg(rows.alias("mapping_rows")),
+        count_chain(branches, mapping).agg(
+            total("branch_count").alias("chain_rows"),
+            total("branch_count", F.isnotnull("group_name")).alias("grouped_rows"),
         ),
     ]
     return stack(figures).agg(*(F.max(column).alias(column) for column in _REPORT_COLUMNS))

@@ -125,9 +125,11 @@ class SearchIndex:
     def _matching_terms(self, keyword: str) -> DataFrame:
         """One term for each name of each row that matches: that at the anchor's first place."""
         anchor = max(re.split(f"[{WILDCARDS}]", keyword.strip(WHITE_SPACE)), key=len)[:TERM_WIDTH]
-        term = F.col("term")
-        anchored = term.startswith(anchor) & (F.col("start") == F.instr("name", anchor))
-        terms = self._terms.where(anchored | (term == ""))
+        term, start = F.col("term"), F.col("start")
+        # The first condition is about the term alone, so that Parquet can skip pages by it.
+        terms = self._terms.where(term.startswith(anchor) | (term == "")).where(
+            (start == F.instr("name", anchor)) | (start > F.length("name"))
+        )
         if anchor:
             shards = [_shard(F.lit(first), self._shards) for first in (anchor[0], "")]
             terms = terms.where(F.col("shard").isin(shards))

@@ -1,6 +1,7 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
 import operator
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -33,7 +34,9 @@ def attach(
             raise TypeError(f"The join key '{key}' must have the same type on both sides.")
     other_keys = [f"_lookup_{key}" for key in keys]
     equal = F.equal_null if nulls_equal else operator.eq
-    condition = [F.xxhash64(*keys) == F.xxhash64(*other_keys)]
+    # Two joins in a row on the same keys must not share a partitioning either.
+    seed = F.lit(zlib.crc32(" ".join(rows.columns + lookup.columns).encode()))
+    condition = [F.xxhash64(seed, *keys) == F.xxhash64(seed, *other_keys)]
     condition += [equal(F.col(key), F.col(other)) for key, other in zip(keys, other_keys)]
     renamed = lookup.withColumnsRenamed(dict(zip(keys, other_keys)))
     return rows.join(renamed, condition, how).drop(*other_keys)

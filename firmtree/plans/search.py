@@ -31,13 +31,13 @@ class SearchResult:
     footprint: DataFrame
 
 
-def matches_keyword(keyword: str | None) -> Column:
-    """Whether a chain row's branch, head or group name holds ``keyword``.
+def matches_keyword(keyword: str | None, names: Sequence[str] = SEARCHED_COLUMNS) -> Column:
+    """Whether one of a row's ``names``, by default branch, head and group, holds ``keyword``.
 
     The keyword enters the plan as a literal value and is never read as SQL.
     """
     pattern = keyword_pattern(F.lit(keyword).cast("string"))
-    return occurs_in_any(SEARCHED_COLUMNS, pattern, pattern_regex(pattern))
+    return occurs_in_any(names, pattern, pattern_regex(pattern))
 
 
 def filter_by_keywords(chain: DataFrame, keywords: Sequence[str]) -> DataFrame:
@@ -53,16 +53,35 @@ def first_hits(chain: DataFrame, keyword: str | None, cap: int | None = DEFAULT_
     return matches if cap is None else matches.limit(cap)
 
 
-def widen_to_groups(chain: DataFrame, hits: Measured) -> DataFrame:
-    """Every chain row whose parent group is among the hits."""
+def leading_branches(
+    resolved: DataFrame, mapping: DataFrame, keyword: str | None, cap: int | None = DEFAULT_CAP
+) -> DataFrame:
+    """The branches from which a keyword's first ``cap`` hits can come, found without the chain.
+
+    Each of these gives at least one match, so the first ``cap`` of them are enough.
+    """
+    firms = mapping.where(matches_keyword(keyword, ["group_name"])).select(
+        F.col("firm").alias("head_name"), F.lit(True).alias("by_group")
+    )
+    marked = attach(resolved, measure(firms.distinct()).for_join(), ["head_name"])
+    matching = marked.where(F.col("by_group") | matches_keyword(keyword, ["name", "head_name"]))
+    order = [F.asc_nulls_last(column) for column in ("head_name", "code", "name", "address")]
+    return (matching if cap is None else matching.orderBy(*order).limit(cap)).drop("by_group")
+
+
+def widen_to_groups(rows: DataFrame, hits: Measured) -> DataFrame:
+    """All ``rows`` whose parent group is among the hits."""
     groups = with_group(hits.for_join()).select("group_name")
-    return attach(with_group(chain), groups, ["group_name"], "left_semi")
+    return attach(with_group(rows), groups, ["group_name"], "left_semi")
 
 
 def search_chain(
-    chain: DataFrame, keyword: str | None, cap: int | None = DEFAULT_CAP
+    chain: DataFrame, counts: DataFrame, keyword: str | None, cap: int | None = DEFAULT_CAP
 ) -> SearchResult:
-    """Answer one keyword. Groups come from the capped hits but are counted over the whole chain."""
+    """Answer one keyword from the ``chain`` and its ``counts`` per group and head office.
+
+    Groups come from the capped hits, but all their branches count.
+    """
     ordered = first_hits(chain, keyword, cap)
     if cap is not None and cap <= LONGEST_PAGE:
         page = ordered.toArrow()
@@ -71,15 +90,14 @@ def search_chain(
     else:
         hits = measure(ordered)
         ordered = hits.frame.orderBy(*directory_order())
-    footprint = count_footprint(widen_to_groups(chain, hits)).orderBy(*footprint_order())
+    footprint = widen_to_groups(counts, hits).orderBy(*footprint_order())
     return SearchResult(keyword, ordered, hits.rows, footprint)
 
 
-def count_footprint(chain: DataFrame) -> DataFrame:
-    """Count the chain's rows per parent group and head office, with their ``copies`` if counted."""
-    branch_count = F.sum("copies") if "copies" in chain.columns else F.count("*")
-    pairs = with_group(chain).groupBy("group_name", "head_name")
-    return pairs.agg(branch_count.alias("branch_count"))
+def count_footprint(counted: DataFrame) -> DataFrame:
+    """Add up the result of ``count_copies`` per parent group and head office."""
+    pairs = with_group(counted).groupBy("group_name", "head_name")
+    return pairs.agg(F.sum("copies").alias("branch_count"))
 
 
 def tabulate(results: Sequence[SearchResult]) -> DataFrame:

@@ -17,7 +17,6 @@ from firmtree.plans.search import (
     filter_by_keywords,
     first_hits,
     matches_keyword,
-    search_chain,
     tabulate,
     widen_to_groups,
 )
@@ -56,13 +55,13 @@ def search_top_k(spark: SparkSession, data_dir: str, keyword: str = HOLDING) ->
 
 def footprint_sort(spark: SparkSession, data_dir: str, keyword: str = HOLDING) -> DataFrame:
     """List a keyword's footprint group by group, the largest head office first."""
-    chain = Dataset(spark, data_dir).rereadable_chain
-    return number_rows(search_chain(chain, keyword).footprint, footprint_order())
+    result = search(Dataset(spark, data_dir).publish(), keyword)
+    return number_rows(result.footprint, footprint_order())
 
 
 def group_semi_join(spark: SparkSession, data_dir: str, keyword: str = PLACE) -> DataFrame:
     """Widen a keyword's hits to every branch of the same parent groups."""
-    chain = Dataset(spark, data_dir).rereadable_chain
+    chain = Dataset(spark, data_dir).publish().chain()
     related = widen_to_groups(chain, measure(first_hits(chain, keyword)))
     return related.withColumn("is_match", matches_keyword(keyword))
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from firmtree.errors import NotPublishedError
-from firmtree.filesystem import latest_version, locate, new_version
+from firmtree.filesystem import folder_bytes, latest_version, locate, new_version
 
 HEADS = "heads"
 BRANCHES = "branches"
@@ -56,6 +56,10 @@ class Warehouse:
         """Read a published table."""
         return self.spark.table(self._register(name))
 
+    def stored_bytes(self, name: str) -> int:
+        """The size of a published table's files."""
+        return folder_bytes(self.spark, self._path(name))
+
     def publish_view(self) -> None:
         """Define the chain view, which this session can then also query as plain ``v_chain``.
 

@@ -6,8 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from firmtree.jobs.build import publish_chain
-from firmtree.operators.joins import attach_totals
-from firmtree.plans.search import count_footprint
+from firmtree.operators.joins import attach, attach_totals
 from firmtree.queries import hierarchy, names, search
 from firmtree.scratch import materialize
 from firmtree.sources.registers import current_rows
@@ -74,9 +73,16 @@ def test_a_hot_key_is_split_even_between_two_aggregations_by_it(skewed):
     assert "skew=true" in final_plan(joined.groupBy("head_name").agg(F.max("code"), F.max("size")))
 
 
+def test_a_hot_key_is_split_in_each_of_two_joins_on_it(skewed):
+    sizes = skewed.groupBy("head_name").count()
+    once = attach(skewed, sizes, ["head_name"])
+    twice = attach(once, sizes.toDF("head_name", "n"), ["head_name"])
+    assert final_plan(twice.agg(F.max("code"), F.max("count"), F.max("n"))).count("skew=true") == 2
+
+
 def test_a_hot_head_is_split_under_the_published_view(spark, skewed, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     mapping = skewed.select("head_name", "head_name").toDF("firm", "group_name").distinct()
     publish_chain(warehouse, skewed, mapping)
     matching = warehouse.chain().where(F.col("branch_name") != F.col("group_name"))
-    assert "skew=true" in final_plan(count_footprint(matching))
+    assert "skew=true" in final_plan(matching.groupBy("group_name", "head_name").count())

@@ -15,7 +15,7 @@ from tests.brute_force import search as expected
 from tests.brute_force.basics import distinct, footprint, pick
 from tests.brute_force.streams import stream_search_answers
 from tests.odd_tables import KEYWORDS
-from tests.support import assert_same_rows, files_under, rows_of
+from tests.support import assert_same_rows, files_under, final_plan, rows_of, settings
 
 
 @pytest.fixture
@@ -38,6 +38,13 @@ def test_groups_come_from_the_capped_hits_and_nothing_is_written(warehouse, odd,
     assert files_under(tmp_path) == before
 
 
+@pytest.mark.usefixtures("either_size")
+def test_a_large_mapping_is_joined_only_to_the_leading_branches(warehouse, odd, monkeypatch):
+    monkeypatch.setattr("firmtree.jobs.search.SMALL_MAPPING_BYTES", 0)
+    for keyword, cap in [("金控", 5), ("霧", 4), ("Zed", None), ("", 9)]:
+        assert_answer(search(warehouse, keyword, cap), odd, cap)
+
+
 def test_the_index_answers_like_a_scan(warehouse, odd, monkeypatch):
     monkeypatch.setattr(search_index, "ROWS_PER_SHARD", 8)
     monkeypatch.setattr(search_index, "LONGEST_CUT_NAME", 9)
@@ -47,6 +54,9 @@ def test_the_index_answers_like_a_scan(warehouse, odd, monkeypatch):
         assert_answer(index.search(keyword, cap), odd, cap)
     groups = [row.group_name for row in index.groups("霧_").collect()]
     assert sorted(groups) == sorted(distinct(odd.matches("霧_"), "group_name"))
+    with settings(warehouse.spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = final_plan(index.groups("霧_"))
+    assert "PartitionFilters: [shard" in plan and "StringStartsWith(term,霧)" in plan
 
 
 def test_the_index_follows_a_new_mapping_and_is_ignored_when_stale(spark, warehouse):
