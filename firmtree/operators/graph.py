@@ -61,13 +61,18 @@ def connected_components(nodes: DataFrame, memberships: DataFrame) -> DataFrame:
     members = materialize(memberships.select("node", "hub").distinct())
     anchors = members.groupBy("hub").agg(F.min("node").alias("other"), F.count("*").alias("size"))
     edges = attach(members, anchors.where(F.col("size") > 1), ["hub"], "inner")
-    labels = _label(materialize(_proper_edges(edges)))
+    labels = label_components(edges)
     labelled = attach(nodes, labels, ["node"]).withColumn("label", F.coalesce("label", "node"))
     return attach_totals(
         materialize(labelled), ["label"], component=F.min("node"), component_size=F.count("*")
     ).drop("label")
 
 
+def label_components(edges: DataFrame) -> DataFrame:
+    """Give each end of the ``node`` to ``other`` edges a ``label``: one node of its component."""
+    return _label(materialize(_proper_edges(edges)))
+
+
 def breadth_first(start: DataFrame, memberships: DataFrame) -> DataFrame:
     """Find every ``node`` that can be reached from the ``start`` nodes through shared hubs.
 
