@@ -49,6 +49,8 @@ def built_in_licences(spark: SparkSession) -> DataFrame:
             for verb in _VERBS
             for article in _ARTICLES
             for name in (licence, *names)
+            # Without its space, "a GPL" would read as the AGPL.
+            if article != "a" or licence.startswith("CC")
         )
     return spark.createDataFrame(known, "licence STRING, text STRING").coalesce(1)
 
