@@ -52,7 +52,9 @@ def text_slices(
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
     cuts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // slice_bytes)) + 1
     for start, stop in zip([0, *cuts], [*cuts, len(texts)]):
-        yield slice(start, stop), texts[start:stop].fill_null("").cast(pa.large_string())
+        # Only a copy starts at byte 0, which Arrow's ascii_lower takes for granted after a cast.
+        part = pa.concat_arrays([texts[start:stop]])
+        yield slice(start, stop), part.fill_null("").cast(pa.large_string())
 
 
 def flat_values(values: pa.Array, dtype=np.uint8) -> tuple[np.ndarray, np.ndarray]:

@@ -25,7 +25,7 @@ def shingle_set(text: ColumnOrName, width: int) -> Column:
 
 
 def shingle_signature(text: ColumnOrName, width: int, sketch_size: int) -> Column:
-    """A struct of the set's ``size``, its 128-bit ``set_digest``, and its least values, ``sketch``."""
+    """A struct of the set's ``size``, 128-bit ``set_digest``, and least values as ``sketch``."""
 
     def sign(texts: pa.Array) -> pa.Array:
         sets = list(_sets(texts, width))
