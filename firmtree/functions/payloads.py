@@ -2,7 +2,7 @@
 
 Spark's JSON functions accept trailing text and either refuse repeated keys or blur the difference
 between ``"1"`` and ``1``, so bodies go through the standard library's parser in Arrow batches.
-A usable payload is exactly one JSON array or object.
+A usable payload is exactly one JSON array or object, of any depth.
 """
 
 import json
@@ -15,6 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, BooleanType, LongType, MapType, StringType, StructType
 
+from firmtree.functions import deep_json
 from firmtree.functions.columns import ColumnOrName, in_batches
 
 _REWRITTEN = StructType().add("record_count", LongType()).add("json_text", StringType())
@@ -76,20 +77,31 @@ def _parse(body: str | None) -> list | dict | None:
     if body is None:
         return None
     try:
-        value = json.loads(body, parse_int=_Number, parse_float=_Number, parse_constant=_refuse)
-    except (ValueError, RecursionError):
+        value = _decode(body)
+    except ValueError:
         return None
     return value if isinstance(value, list | dict) else None
 
 
+def _decode(body: str):
+    decoder = json.JSONDecoder(parse_int=_Number, parse_float=_Number, parse_constant=_refuse)
+    try:
+        return decoder.decode(body)
+    except RecursionError:
+        return deep_json.loads(body, decoder)
+
+
 def _compact(value) -> str:
-    text = json.dumps(
-        value,
+    encoder = json.JSONEncoder(
         ensure_ascii=False,
         check_circular=False,
         separators=(",", ":"),
         default=lambda number: _NUMBER_MARK + number.spelling,
     )
+    try:
+        text = encoder.encode(value)
+    except RecursionError:
+        text = deep_json.dumps(value, encoder.encode)
     if _NUMBER_MARK in text:
         text = _MARKED_NUMBER.sub(r"\1", text)
     return text.encode(errors="backslashreplace").decode()

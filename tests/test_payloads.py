@@ -1,7 +1,11 @@
 """Strict JSON reading. The broken and unusual bodies are made up for the tests."""
 
+import json
+
+from hypothesis import given, settings, strategies
 from pyspark.sql import functions as F
 
+from firmtree.functions import deep_json
 from firmtree.functions.payloads import array_objects, count_records, rewrite_payload
 
 
@@ -36,3 +40,41 @@ def test_objects_keep_their_place_and_tell_text_from_other_values(spark):
         (2, fields, [True, False, True, False, True]),
         (3, {}, []),
     ]
+
+
+def test_nesting_of_any_depth_is_judged_rewritten_and_flattened(spark):
+    inner = '[{"a":' * 20_000 + "1.50" + "}]" * 20_000
+    whole = f'[{{"deep":{inner}}},[]]'
+    spaced = whole.replace(":", " : ")
+    texts = [spaced, "[" * 20_000 + "]" * 20_000, whole[:-1], whole.replace("1.50", "1,")]
+    judged = bodies(spark, texts).select(rewrite_payload("body"), array_objects("body")).collect()
+    assert [row[0] for row in judged] == [(2, whole), (1, texts[1]), None, None]
+    assert judged[0][1] == [(1, {"deep": inner}, [False])]
+
+
+def outcome(parse, text):
+    try:
+        return parse(text)
+    except ValueError:
+        return ValueError
+
+
+@settings(max_examples=2000, deadline=None)
+@given(strategies.lists(strategies.sampled_from([*"[[]]{},: 1", '"a"', '"a":', "[]"]), max_size=9))
+def test_parsing_without_recursion_accepts_what_the_standard_library_does(marks):
+    text = "".join(marks)
+    parsed = outcome(lambda text: deep_json.loads(text, json.JSONDecoder()), text)
+    assert parsed == outcome(json.loads, text)
+
+
+@settings(deadline=None)
+@given(
+    strategies.recursive(
+        strategies.none() | strategies.integers() | strategies.text(max_size=3),
+        lambda inner: strategies.lists(inner) | strategies.dictionaries(strategies.text(), inner),
+        max_leaves=12,
+    )
+)
+def test_values_survive_writing_and_parsing_without_recursion(value):
+    assert deep_json.dumps(value, json.dumps) == json.dumps(value, separators=(",", ":"))
+    assert deep_json.loads(json.dumps(value, indent=1), json.JSONDecoder()) == value
