@@ -1,26 +1,28 @@
 """Join texts that are at most one inserted, deleted or replaced character apart.
 
-A short text is signed once per gap, in place of a character or between two, and two texts share
-such a signature exactly if they are that close. For a long text this would take quadratic space.
-One edit leaves one of its halves intact, so it is signed by those and its pairs are checked.
+A text is signed once per gap, in place of a character or between two, by what stands on either side
+of the gap. Two texts share such a signature exactly if they are that close, so no pair is formed
+only to be thrown away. A signature is a running 128-bit hash of the characters and their distance
+from the nearer end, and travels with a row number only. The cost is thus linear in a text's length.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmtree.functions.columns import ColumnOrName
 from firmtree.operators.joins import attach
-from firmtree.operators.ranking import top_k
+from firmtree.operators.ranking import number_rows, top_k
+from firmtree.scratch import materialize
 
-# A text of exactly this length is signed both ways, so that it meets shorter and longer ones.
-LONG_TEXT = 64
+_SIGNATURE = ["_high", "_low"]
 
 
 def edit_join(rows: DataFrame, text: str, others: DataFrame, other_text: str) -> DataFrame:
     """The distinct pairs of rows whose ``text`` and ``other_text`` are at most one edit apart."""
-    return _pairs(rows, text, _signed(others, other_text), other_text)
+    others = _with_ids(others, "_other")
+    return _pairs(rows, text, others, gap_signatures(others, other_text, "_other"))
 
 
 def top_edit_matches(
@@ -33,41 +35,42 @@ def top_edit_matches(
 ) -> DataFrame:
     """The first ``k`` pairs of ``edit_join`` per ``text``, in an ``order`` of distinct ``others``.
 
-    All short texts under one signature match the same rows, so only their first ``k`` can win and
-    the rest leave before the join. Many texts around one spelling thus never multiply.
+    All texts under one signature match the same rows, so only their first ``k`` can win and the
+    rest leave before the join. Many texts around one spelling thus never multiply.
     """
-    signed = _signed(others, other_text).withColumn(
-        "_unchecked", F.when(F.length(other_text) >= LONG_TEXT, F.col(other_text))
-    )
-    leading = top_k(signed, ["_signature", "_unchecked"], order, k).drop("_unchecked", "row_no")
-    return top_k(_pairs(rows, text, leading, other_text), [text], order, k)
-
-
-def _pairs(rows: DataFrame, text: str, signed: DataFrame, other_text: str) -> DataFrame:
+    others = number_rows(others, order).withColumnRenamed("row_no", "_other")
+    leading = top_k(gap_signatures(others, other_text, "_other"), _SIGNATURE, ["_other"], k)
+    return top_k(_pairs(rows, text, others, leading.drop("row_no")), [text], order, k)
+
+
+def gap_signatures(rows: DataFrame, text: str, row_id: str) -> DataFrame:
+    """The 2n + 1 signatures of each text of n characters, with the row's unique ``row_id``."""
+    characters = F.array_append(F.regexp_extract_all(text, F.lit("(?s)."), 0), "")
+    spelt = rows.select(row_id, F.length(text).alias("size"), characters.alias("characters"))
+    spelt = spelt.select(row_id, "size", F.posexplode("characters").alias("place", "character"))
+    place, left_over = F.col("place"), F.col("size") - F.col("place")
+    of_text = Window.partitionBy(row_id).rowsBetween(Window.unboundedPreceding, 0)
+    between, instead = [], []
+    for half in _SIGNATURE:
+        from_start = F.xxhash64(F.lit(f"{half} start"), place, "character")
+        from_end = F.xxhash64(F.lit(f"{half} end"), left_over, "character")
+        before = F.bit_xor(from_start).over(of_text.orderBy(place)).bitwiseXOR(from_start)
+        around = before.bitwiseXOR(F.bit_xor(from_end).over(of_text.orderBy(place.desc())))
+        between.append(around.alias(half))
+        instead.append(around.bitwiseXOR(from_end).alias(half))
+    gaps = spelt.select(row_id, F.struct(*between), F.when(left_over > 0, F.struct(*instead)))
+    gaps = gaps.toDF(row_id, "between", "instead")
+    return gaps.select(row_id, F.inline(F.array_compact(F.array("between", "instead"))))
+
+
+def _with_ids(rows: DataFrame, row_id: str) -> DataFrame:
+    return materialize(rows.distinct().withColumn(row_id, F.monotonically_increasing_id()))
+
+
+def _pairs(rows: DataFrame, text: str, others: DataFrame, signed_others: DataFrame) -> DataFrame:
+    rows = _with_ids(rows, "_row")
     # Spark's size estimate ignores the signatures, so it must not choose a broadcast by it.
-    met = attach(_signed(rows, text), signed.hint("merge"), ["_signature"], "inner")
-    is_close = (F.length(text) < LONG_TEXT) | (F.levenshtein(text, other_text, 1) >= 0)
-    return met.where(is_close).drop("_signature").distinct()
-
-
-def _signed(rows: DataFrame, text: str) -> DataFrame:
-    size = F.length(text)
-
-    def gapped(skipped: int) -> Column:
-        def at(gap: Column) -> Column:
-            return F.concat_ws(":", gap, F.left(text, gap), F.substr(text, gap + skipped + 1))
-
-        return F.transform(F.slice(F.sequence(F.lit(0), size), 1, size + 1 - skipped), at)
-
-    # The partner may be one character shorter, and its halves with it.
-    halves = [
-        F.concat(F.lit(side), end(text, F.floor(shortest / 2)))
-        for side, end in (("<", F.left), (">", F.right))
-        for shortest in (size, size - 1)
-    ]
-    signatures = F.array_union(
-        F.when(size <= LONG_TEXT, F.concat(gapped(0), gapped(1))).otherwise(F.array()),
-        F.when(size >= LONG_TEXT, F.array(*halves)).otherwise(F.array()),
-    )
-    spelt_out = rows.withColumn("_signature", F.explode(signatures))
-    return spelt_out.withColumn("_signature", F.unhex(F.md5("_signature")))
+    unbroadcast = signed_others.hint("merge")
+    met = attach(gap_signatures(rows, text, "_row"), unbroadcast, _SIGNATURE, "inner")
+    pairs = attach(met.select("_row", "_other").distinct(), rows, ["_row"], "inner")
+    return attach(pairs, others, ["_other"], "inner").drop("_row", "_other")

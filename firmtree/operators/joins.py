@@ -4,14 +4,18 @@ import operator
 import zlib
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmtree.scratch import Measured, measure
+from firmtree.scratch import Measured, broadcast_limit, measure
 
-BLOOM_FILTER_WORDS = 1 << 20
 ROWS_PER_TILE = 512
 
+# A Bloom filter is a table of blocks of 64-bit words. A key sets three bits of one word.
+_KEYS_PER_WORD = 4
+_WORDS_PER_BLOCK = 16
+_BLOCK_BYTES = 8 * _WORDS_PER_BLOCK + 80
+
 
 def attach(
     rows: DataFrame,
@@ -51,19 +55,28 @@ def attach_totals(rows: DataFrame, keys: Sequence[str], **aggregates: Column) ->
 def join_by_digest(probes: DataFrame, table: Measured) -> DataFrame:
     """Inner join on the 64-bit hash ``digest``, for a mass of ``probes`` of which few will match.
 
-    A small table is broadcast. A large one is folded into a Bloom filter of fixed size, which
-    drops most of the misses before the shuffle. The caller rules out hash collisions.
+    A small table is broadcast. A large one is folded into a Bloom filter, which drops most of the
+    misses before the shuffle. The caller rules out hash collisions.
     """
     if table.is_small:
         return probes.join(table.for_join(), "digest").drop("digest")
-    word = F.pmod("digest", F.lit(BLOOM_FILTER_WORDS))
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(digest >> {at} & 63))" for at in (40, 46, 52)))
-    bloom = table.frame.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    is_present = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    block = F.pmod("digest", F.lit(bloom_filter_blocks(table.rows, probes.sparkSession)))
+    # The top bits are left out, because digests that were picked for being small all share them.
+    word = F.expr(f"int(digest >> 24 & {_WORDS_PER_BLOCK - 1})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(digest >> {at} & 63))" for at in (28, 34, 40)))
+    words = F.array(*(F.bit_or(F.when(word == each, bits)) for each in range(_WORDS_PER_BLOCK)))
+    bloom = table.frame.groupBy(block.alias("_block")).agg(words.alias("_words"))
+    is_present = (block == F.col("_block")) & (bits.bitwiseAND(F.get("_words", word)) == bits)
     likely = probes.join(F.broadcast(bloom), is_present).select(*probes.columns)
     return attach(likely, table.for_join(), ["digest"], "inner").drop("digest")
 
 
+def bloom_filter_blocks(keys: int, spark: SparkSession) -> int:
+    """Enough blocks to let about one miss in a hundred through, if that many can be broadcast."""
+    wanted = keys // (_KEYS_PER_WORD * _WORDS_PER_BLOCK) + 1
+    return max(1, min(wanted, broadcast_limit(spark) // _BLOCK_BYTES))
+
+
 def join_many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join of two stored tables of distinct rows, for a result that dwarfs them both.
 

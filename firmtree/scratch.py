@@ -78,13 +78,18 @@ def measure(frame: DataFrame, **metrics: Column) -> Measured:
     """
     spark, folder = frame.sparkSession, _store(frame)
     stored = spark.read.schema(frame.schema).parquet(folder)
-    limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, None) or DEFAULT_BROADCAST_BYTES)
+    limit = broadcast_limit(spark)
     could_be_small = folder_bytes(spark, folder) <= limit
     is_small = F.expr(f"{_total_bytes(stored.schema)} <= {limit}" if could_be_small else "false")
     rows, small, *values = stored.agg(F.count("*"), is_small, *metrics.values()).first()
     return Measured(stored, rows, small, dict(zip(metrics, values)))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that a table may take in every executor."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, None) or DEFAULT_BROADCAST_BYTES)
+
+
 def _total_bytes(schema: StructType) -> str:
     """A SQL aggregate for the memory that a table takes, with each value counted as its text."""
     sizes = [

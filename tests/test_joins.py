@@ -8,13 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from firmtree.operators import joins, prefix_join, similarity_join
-from firmtree.operators.edit_join import LONG_TEXT, edit_join, top_edit_matches
-from firmtree.operators.joins import attach, attach_totals, join_many_to_many
+from firmtree.operators.edit_join import edit_join, gap_signatures, top_edit_matches
+from firmtree.operators.joins import attach, attach_totals, join_by_digest, join_many_to_many
 from firmtree.operators.prefix_join import PrefixLookup, PrefixTable
 from firmtree.operators.substring_join import substring_join
+from firmtree.scratch import BROADCAST_LIMIT_SETTING, Measured
 from tests.brute_force.basics import holds, similarity
 from tests.brute_force.curation import one_edit_apart
-from tests.support import random_texts, tuples
+from tests.support import random_texts, settings, tuples
 
 
 def column(spark, name, values):
@@ -95,7 +96,7 @@ def test_a_substring_join_pairs_each_row_with_each_of_its_patterns_once(spark, w
 def test_an_edit_join_pairs_exactly_the_texts_one_edit_apart_at_any_length(spark):
     generator = Random(3)
     texts = set(random_texts(generator, 100, "a1:𠀋", range(5)))
-    for size in range(LONG_TEXT - 2, LONG_TEXT + 3):
+    for size in range(62, 67):
         for at in (0, size // 2 - 1, size // 2, size // 2 + 1, size):
             texts |= {"𠀋" * at + middle + "𠀋" * (size - at) for middle in ("", "b")}
     near = {a: sorted(b for b in texts if a == b or one_edit_apart(a, b)) for a in texts}
@@ -106,6 +107,26 @@ def test_an_edit_join_pairs_exactly_the_texts_one_edit_apart_at_any_length(spark
     )
 
 
+def test_long_texts_with_a_common_half_meet_only_their_own_neighbours(spark):
+    name = F.concat(F.lit("嵐" * 40), F.md5(F.col("id").cast("string"))).alias("name")
+    heads = spark.range(10_000).select("id", name)
+    misspelt = heads.select("id", F.overlay("name", F.lit("?"), 60)).toDF("other", "typo")
+    met = gap_signatures(heads, "name", "id").join(
+        gap_signatures(misspelt, "typo", "other").hint("merge"), ["_high", "_low"]
+    )
+    assert tuples(met.groupBy(F.col("id") == F.col("other")).count()) == {(True, 10_000): 1}
+
+
+def test_a_bloom_filter_grows_with_its_keys_up_to_the_broadcast_limit_and_loses_none(spark):
+    assert 90 < joins.bloom_filter_blocks(10**7, spark) / joins.bloom_filter_blocks(10**5, spark)
+    with settings(spark, {BROADCAST_LIMIT_SETTING: "1000000"}):
+        assert joins.bloom_filter_blocks(10**12, spark) * 128 <= 1_000_000
+    probes = spark.range(30_000).withColumn("digest", F.xxhash64("id"))
+    keys = probes.where(F.col("id") % 10 == 0).select("digest")
+    found = join_by_digest(probes, Measured(keys, rows=3000, is_small=False))
+    assert tuples(found) == Counter((number,) for number in range(0, 30_000, 10))
+
+
 @pytest.mark.usefixtures("either_size")
 def test_similar_texts_are_paired_even_when_all_share_a_long_ending(spark):
     generator = Random(4)
