@@ -73,34 +73,6 @@ def label_components(edges: DataFrame) -> DataFrame:
     return _label(materialize(_proper_edges(edges)))
 
 
-def breadth_first(start: DataFrame, memberships: DataFrame) -> DataFrame:
-    """Find every ``node`` that can be reached from the ``start`` nodes through shared hubs.
-
-    Returns ``node``, ``hops`` and ``via``, the least neighbour that is one hop nearer. A hub passes
-    on only its least member in the frontier, so its members are never paired with each other.
-    """
-    members = measure(memberships.select("node", "hub").distinct())
-    no_via = F.lit(None).cast(start.schema["node"].dataType).alias("via")
-    levels = [measure(start.select("node", no_via))]
-    while levels[-1].rows:
-        touched = attach(members.frame, levels[-1].for_join(), ["node"], "left_semi")
-        hubs = touched.groupBy("hub").agg(F.min("node").alias("via"))
-        # These rows are a subset of the memberships, so they need measuring only if those are many.
-        hubs = F.broadcast(hubs) if members.is_small else measure(hubs).for_join()
-        offers = attach(members.frame, hubs, ["hub"], "inner").drop("hub")
-        # A neighbour of the frontier lies in the frontier, in the level before it, or is new.
-        for level in levels[-2:]:
-            offers = offers.union(level.frame.select("node", no_via))
-        best = offers.groupBy("node").agg(
-            F.min("via").alias("via"), F.every(F.isnotnull("via")).alias("is_new")
-        )
-        levels.append(measure(best.where("is_new").drop("is_new")))
-    return stack(
-        level.frame.select("node", F.lit(hops).cast("long").alias("hops"), "via")
-        for hops, level in enumerate(levels)
-    )
-
-
 def _proper_edges(edges: DataFrame) -> DataFrame:
     """Each undirected ``node`` to ``other`` edge once, without self-links."""
     ends = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")

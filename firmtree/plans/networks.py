@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmtree.functions.text import branch_key, phone_key, text_key
-from firmtree.operators.graph import breadth_first, connected_components, follow_to_root
+from firmtree.operators.breadth_first import breadth_first
+from firmtree.operators.graph import connected_components, follow_to_root
 from firmtree.operators.joins import attach
 from firmtree.operators.similarity_join import similar_pairs
 from firmtree.plans.mapping_audit import complete_links

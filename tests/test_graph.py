@@ -6,9 +6,10 @@ from random import Random
 
 import pytest
 
+from firmtree.operators import breadth_first as search
 from firmtree.operators import graph
 from tests.brute_force.networks import hops_from
-from tests.support import settings, tuples
+from tests.support import final_plan, settings, tuples
 
 pytestmark = pytest.mark.usefixtures("either_size")
 
@@ -48,11 +49,14 @@ def test_components_are_whole_when_no_task_sees_more_than_a_few_edges(spark, mon
     assert tuples(found) == Counter((node, min(each), len(each)) for node, each in reached.items())
 
 
-def test_distances_are_shortest_and_lead_through_the_least_neighbour(spark):
+@pytest.mark.parametrize("narrow_step", [0, 40, 4096])
+def test_distances_are_shortest_and_go_through_the_least_neighbour(spark, monkeypatch, narrow_step):
+    monkeypatch.setattr(search, "NARROW_STEP", narrow_step)
+    monkeypatch.setattr(search, "LINKS_PER_SHARD", 100)
     generator = Random(7)
     memberships = [(generator.randrange(150), generator.randrange(50)) for _ in range(220)]
     memberships.append((0, 0))
-    found = graph.breadth_first(
+    found = search.breadth_first(
         spark.range(1).toDF("node"), spark.createDataFrame(memberships, "node BIGINT, hub BIGINT")
     )
     neighbours = neighbours_in(memberships)
@@ -62,3 +66,12 @@ def test_distances_are_shortest_and_lead_through_the_least_neighbour(spark):
         (node, count, min((n for n in neighbours[node] if hops[n] == count - 1), default=None))
         for node, count in hops.items()
     )
+
+
+def test_a_long_path_is_followed_to_its_end_and_read_by_one_scan(spark):
+    path = [(node + end, node) for node in range(60) for end in (0, 1)]
+    unrelated = [(node, -1) for node in range(100, 5000)]
+    memberships = spark.createDataFrame(path + unrelated, "node BIGINT, hub BIGINT")
+    found = search.breadth_first(spark.range(1).toDF("node"), memberships)
+    assert tuples(found) == Counter((node, node, node - 1 if node else None) for node in range(61))
+    assert final_plan(found).count("FileScan") == 1
