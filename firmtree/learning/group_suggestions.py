@@ -5,8 +5,9 @@ phone, or a broker link. It points to the groups that hold a good share of the o
 with that clue. A piece of a name also points to the groups whose labels hold it, if they are few.
 A clue that everybody shares thus points nowhere, and firms are never compared in pairs.
 
-How far each kind of clue can be trusted is learnt from the verified firms, each judged without its
-own vote. Only a label that the mapping already has can be proposed.
+Every firm is judged as if its own mapping rows did not exist: without its vote, and without the
+labels that no other firm has. A suggestion thus never hands a doubtful row back as its own proof.
+How far each kind of clue can be trusted is learnt in the same way from the verified firms.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +20,7 @@ from firmtree.learning.name_features import loose_name
 from firmtree.learning.token_model import TokenModel, token
 from firmtree.operators.joins import attach, attach_totals
 from firmtree.operators.ranking import top_k
-from firmtree.plans.mapping_audit import with_doubt
+from firmtree.plans.mapping_audit import complete_links, with_doubt
 from firmtree.scratch import materialize
 
 # The pieces of a name: its first two characters, its first three, and every run of four.
@@ -39,11 +40,14 @@ def suggest_groups(
     """Rank up to ``offered`` groups for each doubtful head, with a ``score`` and the ``evidence``.
 
     A head without a credible group stays, with a null ``group_name``. The accuracy is that of the
-    first suggestion for held-out verified firms; those without a suggestion count as wrong.
+    first suggestion for the held-out verified firms whose group has another firm, since no other
+    group can be proposed. Those of them without a suggestion count as wrong.
     """
     names = heads.select(F.col("name").alias("head_name")).dropna().distinct()
     firms = materialize(with_doubt(names, mapping).withColumn("firm", _id("head_name")))
-    groups = mapping.select("group_name").distinct().withColumn("group", _id("group_name"))
+    sole_firm = F.when(F.min("firm") == F.max("firm"), _id(F.min("firm"))).alias("sole_firm")
+    labels = complete_links(mapping).groupBy("group_name").agg(sole_firm)
+    groups = materialize(labels.withColumn("group", _id("group_name")))
     is_verified = F.col("reason").isNull()
     is_held_out = F.pmod("firm", F.lit(HOLD_OUT_EVERY)) == 0
     candidates = materialize(_candidates(firms, _clues(heads, links), groups))
@@ -52,7 +56,9 @@ def suggest_groups(
     labelled = attach(credible, groups, ["group"], "inner")
     ranked = top_k(labelled, ["firm"], [F.desc("score"), "group_name"], offered)
     suggestions = materialize(attach(firms, ranked, ["firm"]).fillna({"row_no": 1}))
-    held_out = suggestions.where(is_verified & is_held_out & (F.col("row_no") == 1))
+    shared = groups.where(F.isnull("sole_firm")).select(F.col("group_name").alias("verified_group"))
+    first = suggestions.where(is_held_out & (F.col("row_no") == 1))
+    held_out = attach(first, shared, ["verified_group"], "left_semi")
     return Outcome(
         model,
         suggestions.where(~is_verified).select(
@@ -96,33 +102,43 @@ def _clues(heads: DataFrame, links: DataFrame) -> DataFrame:
     return named.union(contacts).union(partners).where(F.col("value") != "").distinct()
 
 
+def _ballots(firms: DataFrame, clues: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each vote of a clue for a ``group``, with the ``firm`` on whose rows alone it rests."""
+    verified = firms.dropna(subset="own_group")
+    shared_facts = clues.where(F.col("kind").isin("name", "address", "phone"))
+    labels = _with_pieces(groups, "group_name")
+    return (
+        shared_facts.dropna(subset="own_group")
+        .select("kind", "value", F.col("own_group").alias("group"), "firm")
+        .union(verified.select(F.lit("broker"), "head_name", "own_group", "firm"))
+        .union(labels.select(F.lit("label"), "piece", "group", "sole_firm").distinct())
+    )
+
+
 def _candidates(firms: DataFrame, clues: DataFrame, groups: DataFrame) -> DataFrame:
     """The groups that each firm's clues point to; ``label`` is null unless the firm is verified."""
-    own_group, kind = F.col("own_group"), F.col("kind")
+    clue, kind = ["kind", "value"], F.col("kind")
     firms = firms.withColumn("own_group", _id("verified_group"))
-    clues = materialize(attach(clues, firms.select("firm", own_group), ["firm"], "inner"))
-    has_voted = kind.isin("name", "address", "phone") & own_group.isNotNull()
-    votes = materialize(
-        clues.where(has_voted)
-        .select(kind, "value", own_group.alias("group"))
-        .union(firms.where(own_group.isNotNull()).select(F.lit("broker"), "head_name", own_group))
-        .union(_with_pieces(groups, "group_name").select(F.lit("label"), "piece", "group"))
-        .groupBy("kind", "value", "group")
-        .count()
+    clues = materialize(attach(clues, firms.select("firm", "own_group"), ["firm"], "inner"))
+    ballots = materialize(_ballots(firms, clues, groups))
+    own_votes = materialize(ballots.groupBy(*clue, "firm").agg(F.count("*").alias("own_votes")))
+    turnout = own_votes.groupBy(*clue).agg(
+        F.sum("own_votes").alias("voters"),
+        F.max(F.when(F.isnotnull("firm"), F.col("own_votes")).otherwise(0)).alias("most_own"),
     )
-    # Only these groups can reach the least share once a firm's own vote is taken out.
-    leading = attach_totals(votes, ["kind", "value"], voters=F.sum("count")).where(
-        F.col("count") >= (F.col("voters") - 1) * _LEAST_SHARE
+    # Only these groups can reach the least share once a firm's own votes are taken out.
+    leading = attach(ballots.groupBy(*clue, "group").count(), turnout, clue).where(
+        F.col("count") >= (F.col("voters") - F.col("most_own")) * _LEAST_SHARE
     )
-    is_own = own_group == F.col("group")
-    support = F.col("count") - (has_voted & is_own).cast("int")
-    others = F.col("voters") - has_voted.cast("int")
+    pointed = attach(attach(clues, own_votes, [*clue, "firm"]), leading, clue, "inner")
+    pointed = attach(pointed, ballots.withColumn("own_vote", F.lit(1)), [*clue, "group", "firm"])
+    support, others = F.col("count") - F.col("own_vote"), F.col("voters") - F.col("own_votes")
     length = F.when(kind.isin("name", "label"), F.length("value"))
     strength = token("clue", kind, length, support > 1, support == others)
     return (
-        attach(clues, leading, ["kind", "value"], "inner")
+        pointed.fillna(0, ["own_vote", "own_votes"])
         .where((support > 0) & (support >= others * _LEAST_SHARE))
-        .groupBy("firm", "group", is_own.alias("label"))
+        .groupBy("firm", "group", (F.col("own_group") == F.col("group")).alias("label"))
         .agg(
             F.sort_array(F.collect_set(strength)).alias("tokens"),
             F.sort_array(F.collect_set(kind)).alias("evidence"),

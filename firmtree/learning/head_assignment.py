@@ -25,9 +25,6 @@ from firmtree.scratch import materialize, measure
 # Any two single characters are one edit apart, so a shorter text is no evidence of anything.
 _SHORTEST_FORM = 2
 
-# An ending that branches leave off is a word such as 證券 or Securities.
-_LONGEST_ENDING = 16
-
 # Below this share of a stem's confirmations, a head is taken for a slip in the reviews.
 _LEAST_STEM_SHARE = 0.1
 
@@ -125,21 +122,27 @@ def _spelt_alike(names: DataFrame, heads: DataFrame, confirmed: DataFrame) -> Da
 
 
 def _forms(heads: DataFrame, confirmed: DataFrame) -> DataFrame:
-    """Each head in full, and without any ending that branches of two or more heads leave off."""
-    endings = (
+    """Each head in full, and without any ending that branches of two or more heads leave off.
+
+    Such endings, like 證券 or Securities, have few distinct lengths, and heads are cut at those.
+    """
+    endings = measure(
         attach(confirmed, heads, ["head_name"], "inner")
         .where(F.startswith("head", "stem") & (F.col("head") != F.col("stem")))
         .groupBy(F.substr("head", F.length("stem") + 1).alias("ending"))
         .agg((F.min("head") != F.max("head")).alias("is_common"))
-        .where("is_common")
+        .where("is_common"),
+        lengths=F.collect_set(F.length("ending")),
     )
     long_enough = heads.where(F.length("head") >= _SHORTEST_FORM)
-    size = F.length("head")
-    places = F.sequence(F.greatest(F.lit(_SHORTEST_FORM), size - _LONGEST_ENDING), size)
-    cuts = long_enough.withColumn("cut", F.explode(places)).withColumn(
-        "ending", F.substr("head", F.col("cut") + 1)
+    lengths = F.lit(sorted(endings.metrics["lengths"])).cast("array<int>")
+    cuts = (
+        long_enough.withColumn("length", F.explode(lengths))
+        .withColumn("cut", F.length("head") - F.col("length"))
+        .where(F.col("cut") >= _SHORTEST_FORM)
+        .withColumn("ending", F.right("head", "length"))
     )
-    shortened = attach(cuts, endings, ["ending"], "left_semi")
+    shortened = attach(cuts, endings.for_join(), ["ending"], "left_semi")
     return long_enough.select("head_name", F.col("head").alias("form")).union(
         shortened.select("head_name", F.left("head", "cut"))
     )

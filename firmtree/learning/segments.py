@@ -1,19 +1,16 @@
 """Cluster head offices by where their branches are, to tell regional firms from nationwide ones."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from firmtree.operators.joins import attach, attach_totals
 from firmtree.operators.ranking import number_rows
 from firmtree.plans.chain import with_city
 from firmtree.scratch import materialize
 
-# Cities beyond this many share axes while clustering, which bounds the size of the model.
-# Reported distances always keep every city apart.
-MAX_AXES = 512
-
 
 def segment_heads(resolved: DataFrame, segments: int = 8, seed: int = 7) -> DataFrame:
     """Give each head a k-means ``segment`` by the share of its branches in every city.
@@ -31,25 +28,35 @@ def segment_heads(resolved: DataFrame, segments: int = 8, seed: int = 7) -> Data
 
 
 def _cluster(shares: DataFrame, segments: int, seed: int) -> DataFrame:
-    cities = number_rows(shares.groupBy("city").count(), [F.desc("count"), "city"])
-    width = min(cities.count(), MAX_AXES)
-    if not width:
-        return shares.select("head_name", F.lit(0).alias("segment"))
-    axes = cities.select("city", ((F.col("row_no") - 1) % width).cast("int").alias("axis"))
-    dense = F.transform(
-        F.sequence(F.lit(0), F.lit(width - 1)),
-        lambda axis: F.coalesce(F.try_element_at("sparse", axis), F.lit(0.0)),
-    )
+    """Cluster sparse profiles with one axis per city. Too few distinct ones each get a segment."""
+    cities = number_rows(shares.select("city").distinct(), ["city"])
+    axes = cities.select("city", (F.col("row_no") - 1).cast("int").alias("axis"))
     profiles = materialize(
         attach(shares, axes, ["city"], "inner")
-        .groupBy("head_name", "axis")
-        .agg((F.sum("count") / F.max("branch_count")).alias("share"))
         .groupBy("head_name")
-        .agg(F.map_from_entries(F.collect_list(F.struct("axis", "share"))).alias("sparse"))
-        .select("head_name", array_to_vector(dense).alias("features"))
+        .agg(F.sort_array(F.collect_list(F.struct("axis", "share"))).alias("profile"))
+    )
+    distinct = profiles.select("profile").distinct()
+    if distinct.limit(segments + 1).count() <= segments:
+        numbered = attach(profiles, number_rows(distinct, ["profile"]), ["profile"], "inner")
+        return numbered.select("head_name", (F.col("row_no") - 1).cast("int").alias("segment"))
+    vectors = profiles.select("head_name", _sparse_vector(cities.count()).alias("features"))
+    # The block solver fails if seeding finds fewer than k centres; the row solver carries on.
+    clustering = KMeans(
+        k=segments, seed=seed, maxIter=50, tol=1e-3, solver="row", predictionCol="segment"
+    )
+    return clustering.fit(vectors).transform(vectors).drop("features")
+
+
+def _sparse_vector(size: int) -> Column:
+    """Spark has no function that builds a sparse vector, but it reads one from JSON."""
+    stored_form = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(size).alias("size"),
+        F.col("profile.axis").alias("indices"),
+        F.col("profile.share").alias("values"),
     )
-    clustering = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, predictionCol="segment")
-    return clustering.fit(profiles).transform(profiles).drop("features")
+    return F.from_json(F.to_json(F.array(stored_form)), ArrayType(VectorUDT()))[0]
 
 
 def _with_distance(shares: DataFrame, members: DataFrame) -> DataFrame:
