@@ -1,6 +1,8 @@
-"""The Spark session that the command line uses."""
+"""The Spark session that the command line uses, and settings that jobs need in any session."""
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -13,18 +15,23 @@ _STARTUP_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
-RECOMMENDED_SETTINGS = {
-    # Joins on a hot head office or keyword rely on Spark splitting oversized partitions.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Streams never drop late rows, so their state grows and must not live on the heap.
+# Streams never drop late rows, so their state grows and must not live on the heap.
+STATE_STORE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+RECOMMENDED_SETTINGS = {
+    # Joins on a hot head office or keyword rely on Spark splitting oversized partitions.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
 }
 
+_changing_settings = threading.Lock()
+
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. ``settings`` and the cluster's own beat the recommended ones."""
@@ -35,3 +42,17 @@ def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
         if name not in chosen and not configured.contains(name):
             spark.conf.set(name, value)
     return spark
+
+
+@contextmanager
+def with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, apply those ``defaults`` that the session has not set itself."""
+    with _changing_settings:
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
+        try:
+            for name in unset:
+                spark.conf.set(name, defaults[name])
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

@@ -1,7 +1,7 @@
 """What all streaming jobs share: checkpoints, removal of redeliveries and sinks safe to replay.
 
 No job sets a watermark, because none may drop a late row. State is therefore kept narrow, and
-belongs in the RocksDB state store that ``firmtree.session`` selects.
+goes to RocksDB unless the caller's session names a state store of its own.
 """
 
 from abc import ABC, abstractmethod
@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from firmtree.filesystem import exists
 from firmtree.scratch import materialize, scratch_scope
+from firmtree.session import STATE_STORE_SETTINGS, with_defaults
 
 
 class StreamJob(ABC):
@@ -49,7 +50,9 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self.store_batch)
         )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        # A stream keeps the settings that it was started with.
+        with with_defaults(stream.sparkSession, STATE_STORE_SETTINGS):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived, stop, and return the result."""

@@ -9,10 +9,12 @@ from pyspark.errors import StreamingQueryException
 
 from firmtree.queries import streams
 from firmtree.sources.snapshot_store import SnapshotStore
+from firmtree.sources.tables import stream_table
+from firmtree.streaming.feeds import FeedHealth
 from firmtree.streaming.job import StreamJob
 from tests.brute_force import streams as expected
 from tests.odd_tables import odd_tables, to_arrow
-from tests.support import assert_same_rows, rows_of, tuples
+from tests.support import assert_same_rows, rows_of, settings, tuples
 
 STREAMED_TABLE = {
     "stream_snapshot_ingest": "feed_responses",
@@ -27,6 +29,9 @@ STREAMED_TABLE = {
 DELIVERIES = 4
 STOPPED_BATCH = 1
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_HEAP = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
 
 def deliver(data_dir, streamed: str, number: int) -> None:
     """Add a share of the streamed table's rows, in shuffled order. The other tables come whole."""
@@ -71,3 +76,14 @@ def test_shuffled_deliveries_with_a_stop_between_writing_and_committing(
     assert tuples(rejected.select("response_id", "verdict")) == {
         (row["response_id"], row["verdict"]): 1 for row in odd.responses if row["verdict"] != "ok"
     }
+
+
+@pytest.mark.parametrize("chosen", [{}, {STATE_STORE: ON_HEAP}])
+def test_state_goes_to_rocksdb_unless_the_session_names_a_store(spark, odd, tmp_path, chosen):
+    with settings(spark, chosen):
+        responses = stream_table(spark, odd.folder, "feed_responses")
+        running = FeedHealth(spark, str(tmp_path)).start(responses, availableNow=True)
+        running.awaitTermination()
+        assert spark.conf.get(STATE_STORE, None) == chosen.get(STATE_STORE)
+    metrics = running.lastProgress.stateOperators[0].customMetrics
+    assert any(name.startswith("rocksdb") for name in metrics) == (not chosen)
