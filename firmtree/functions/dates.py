@@ -1,5 +1,7 @@
 """Days, hours and snapshot names, all in UTC whatever the session's time zone is."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,3 +35,12 @@ def micros_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
 def snapshot_name(feed: ColumnOrName, day: ColumnOrName) -> Column:
     """The name of a feed's snapshot of one day, such as ``heads_2025-04-01.json``."""
     return F.concat(feed, F.lit("_"), F.date_format(day, "yyyy-MM-dd"), F.lit(".json"))
+
+
+def parse_day(text: str) -> date | None:
+    """The date that ``text`` spells as YYYY-MM-DD; None for anything else."""
+    try:
+        day = date.fromisoformat(text)
+    except ValueError:
+        return None
+    return day if day.isoformat() == text else None

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from firmtree.errors import RejectedResponseError
 from firmtree.functions.dates import snapshot_name, utc_day
-from firmtree.sources.responses import is_usable, validate, validate_and_rewrite
+from firmtree.operators.joins import attach
+from firmtree.sources.responses import is_usable, validate
 from firmtree.sources.snapshot_store import SnapshotStore
 
 
@@ -13,13 +14,21 @@ def ingest(responses: DataFrame, snapshot_folder: str, *, strict: bool = False)
     """Store the newest usable response of each feed, day and page, and set the failures aside.
 
     With ``strict``, a single rejected response fails the job before anything is stored.
-    Returns the number of pages, records and characters in each stored snapshot.
+    Only the days with a response that the store has not seen are parsed and written again.
+    Returns the number of pages, records and characters in each of the responses' snapshots.
     """
     if strict:
         _refuse_failures(responses)
-    snapshots = responses.agg(F.collect_set(F.struct("feed", utc_day("fetched_at")))).first()[0]
     store = SnapshotStore(responses.sparkSession, snapshot_folder)
-    store.merge(validate_and_rewrite(responses), snapshots)
+    known = store.received_ids().distinct().withColumn("is_known", F.lit(True))
+    snapshot = F.struct("feed", utc_day("fetched_at"))
+    snapshots, changed = (
+        attach(responses, known, ["response_id"])
+        .agg(F.collect_set(snapshot), F.collect_set(F.when(F.isnull("is_known"), snapshot)))
+        .first()
+    )
+    if changed:
+        store.merge(responses, changed)
     return (
         store.pages(snapshots)
         .groupBy("feed", "snapshot_date")

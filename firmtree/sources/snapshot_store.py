@@ -1,19 +1,27 @@
-"""The raw layer: uncleaned responses as JSON Lines, one folder per verdict, feed and day.
+"""The raw layer: uncleaned responses as JSON Lines, by verdict, feed, day and version.
 
-    <folder>/responses/verdict=ok/feed=heads/snapshot_date=2025-04-01/        a snapshot's pages
-    <folder>/responses/verdict=bad_json/feed=heads/snapshot_date=2025-04-01/  set aside
+    <folder>/responses/verdict=ok/feed=heads/snapshot_date=2025-04-01/version=000000003-merged/
+    <folder>/responses/verdict=bad_json/feed=heads/snapshot_date=2025-04-01/version=000000004-added/
+    <folder>/receipts/000000003-merged/
+
+Nothing is overwritten. A write puts new folders beside the old ones, and they count only once its
+receipt, the table of the response ids that it took in, is complete. A day consists of its newest
+merged version and whatever was added later. Its older versions may be expired.
 """
 
 from collections.abc import Iterable, Sequence
 from datetime import date
+from functools import cache
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from firmtree.errors import SnapshotError
-from firmtree.filesystem import child_names
+from firmtree.filesystem import child_names, is_complete, locate, version_path, versions
+from firmtree.functions.dates import parse_day, utc_day
 from firmtree.sources.responses import (
     FAILURES,
     FEED_KEYS,
@@ -21,6 +29,7 @@ from firmtree.sources.responses import (
     PAGE_KEY,
     is_usable,
     newest_responses,
+    validate_and_rewrite,
 )
 
 _SCHEMA = (
@@ -28,6 +37,7 @@ _SCHEMA = (
     "fetched_at TIMESTAMP, status INT, record_count BIGINT, body STRING"
 )
 _JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+_MERGED, _ADDED = "merged", "added"
 
 # The folder name under which Spark writes an empty text, and which it reads back as null.
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -41,11 +51,12 @@ class SnapshotStore:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._table = f"{folder}/responses"
+        self._receipts = f"{folder}/receipts"
         self.folder = folder
 
     def pages(self, snapshots: Iterable[Snapshot] | None = None) -> DataFrame:
         """The stored pages of the given feeds and days, or of all."""
-        return _once(self._read([OK], snapshots))
+        return self._read_once(self._live_versions([OK], snapshots))
 
     def latest_pages(self, feeds: Iterable[str] | None = None) -> DataFrame:
         """The pages of each feed's own newest day; the files of older days are not even listed.
@@ -53,60 +64,105 @@ class SnapshotStore:
         ``feeds`` defaults to heads, branches and whichever others are stored. Raises
         ``SnapshotError`` if one of them has no snapshot.
         """
-        stored = self._folders(OK)
-        newest = []
-        for feed in feeds or dict.fromkeys([*FEED_KEYS, *(name for name, _ in stored)]):
-            days = [day for name, day in stored if name == feed]
-            if not days:
+        newest = {}
+        for (feed, _), folder in sorted(self._folders(OK).items(), reverse=True):
+            if feed not in newest and (paths := self._live_paths([folder])[0]):
+                newest[feed] = paths
+        wanted = list(feeds or dict.fromkeys([*FEED_KEYS, *newest]))
+        for feed in wanted:
+            if feed not in newest:
                 raise SnapshotError(f"The feed '{feed}' has no snapshot in {self.folder}.")
-            newest.append((feed, max(days)))
-        return self.pages(newest)
+        return self._read_once([newest[feed] for feed in wanted])
 
     def rejected(self) -> DataFrame:
         """The responses that were set aside, each with its verdict."""
-        return _once(self._read(FAILURES))
+        return self._read_once(self._live_versions(FAILURES))
+
+    def received_ids(self) -> DataFrame:
+        """The ``response_id`` of all that was taken in, be it stored, superseded or set aside."""
+        paths = (path for _, path in versions(self._spark, self._receipts))
+        complete = (path for path in paths if is_complete(self._spark, path))
+        return self._spark.read.schema("response_id BIGINT").parquet(*complete)
 
-    def merge(self, responses: DataFrame, snapshots: Iterable[Snapshot]) -> None:
-        """Rewrite only the ``snapshots`` that the validated ``responses`` belong to.
+    def merge(self, landed: DataFrame, snapshots: Sequence[Snapshot]) -> None:
+        """Validate the ``landed`` responses of these feeds and days, and write the days anew.
 
         A stored page is kept unless there is a newer usable copy of it.
         """
-        stored = self._read([OK, *FAILURES], snapshots)
-        writer = self._writer(stored.unionByName(responses.select(*stored.columns)))
-        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").json(self._table)
+        days = self._spark.createDataFrame(pa.table(list(zip(*snapshots)), ["feed", "day"]))
+        dated = landed.withColumn("day", utc_day("fetched_at"))
+        wanted = dated.join(F.broadcast(days), days.columns, "left_semi")
+        stored = self._read(self._live_versions([OK, *FAILURES], snapshots))
+        judged = validate_and_rewrite(wanted).select(*stored.columns)
+        self._commit(stored.union(judged), wanted, _MERGED)
 
     def append(self, responses: DataFrame) -> None:
         """Add validated ``responses`` without rewriting their day, which suits many small batches.
 
         Readers see only the newest copy of a page, so adding one twice or late does no harm.
         """
-        self._writer(responses).mode("append").json(self._table)
-
-    def _writer(self, responses: DataFrame) -> DataFrameWriter:
+        self._commit(responses, responses, _ADDED)
+
+    def _commit(self, responses: DataFrame, received: DataFrame, kind: str) -> None:
+        last = max((number for number, _ in versions(self._spark, self._receipts)), default=-1)
+        receipt = version_path(self._receipts, last + 1, kind)
+        # The empty folder keeps a later run from taking over the files of one that stopped.
+        system, location = locate(self._spark, receipt)
+        system.mkdirs(location)
+        self._write(responses, version=receipt.rpartition("/")[2])
+        received.select("response_id").write.mode("append").parquet(receipt)
+
+    def _write(self, responses: DataFrame, version: str) -> None:
         rows = _once(responses.select(*StructType.fromDDL(_SCHEMA).names))
-        return rows.write.options(**_JSON_OPTIONS).partitionBy("verdict", "feed", "snapshot_date")
+        writer = rows.withColumn("version", F.lit(version)).write.options(**_JSON_OPTIONS)
+        writer = writer.partitionBy("verdict", "feed", "snapshot_date", "version")
+        # All these partitions are new. The dynamic mode only gives the job a staging folder of its
+        # own, whereas appending would also commit the tasks of a job that was killed.
+        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").json(self._table)
+
+    def _read_once(self, days: list[list[str]]) -> DataFrame:
+        """A version holds each page once, so bodies are shuffled only if a day has several."""
+        rows = self._read(days)
+        return _once(rows) if any(len(paths) > 1 for paths in days) else rows
 
-    def _read(
+    def _read(self, days: list[list[str]]) -> DataFrame:
+        paths = [path for paths in days for path in paths]
+        reader = self._spark.read.schema(f"{_SCHEMA}, version STRING")
+        reader = reader.options(mode="FAILFAST", **_JSON_OPTIONS)
+        if paths:
+            reader = reader.option("basePath", self._table)
+        return reader.json(paths).drop("version").fillna({"feed": ""})
+
+    def _live_versions(
         self, verdicts: Sequence[str], snapshots: Iterable[Snapshot] | None = None
-    ) -> DataFrame:
+    ) -> list[list[str]]:
         wanted = None if snapshots is None else set(snapshots)
-        paths = [
-            path
+        return self._live_paths(
+            folder
             for verdict in verdicts
-            for snapshot, path in self._folders(verdict).items()
+            for snapshot, folder in self._folders(verdict).items()
             if wanted is None or snapshot in wanted
-        ]
-        reader = self._spark.read.schema(_SCHEMA).options(mode="FAILFAST", **_JSON_OPTIONS)
-        if paths:
-            reader = reader.option("basePath", self._table)
-        return reader.json(paths).fillna({"feed": ""})
+        )
+
+    def _live_paths(self, day_folders: Iterable[str]) -> list[list[str]]:
+        """For each day, the versions with a receipt from the newest back to the last merged one."""
+        has_receipt = cache(lambda name: is_complete(self._spark, f"{self._receipts}/{name}"))
+        days = []
+        for folder in day_folders:
+            days.append([])
+            for name, path in reversed(self._partitions(folder, "version")):
+                if has_receipt(name):
+                    days[-1].append(path)
+                    if name.endswith(_MERGED):
+                        break
+        return days
 
     def _folders(self, verdict: str) -> dict[Snapshot, str]:
         """The folder of each feed and day. Names without a valid date are ignored."""
         found = {}
         for feed, feed_folder in self._partitions(f"{self._table}/verdict={verdict}", "feed"):
             for text, day_folder in self._partitions(feed_folder, "snapshot_date"):
-                if day := _parse_day(text):
+                if day := parse_day(text):
                     found["" if feed == _EMPTY_PARTITION else feed, day] = day_folder
         return found
 
@@ -119,11 +175,3 @@ def _once(responses: DataFrame) -> DataFrame:
     """Keep the newest usable response of each page, and one copy of every rejected response."""
     marked = responses.withColumn("rejected_id", F.when(~is_usable(), F.col("response_id")))
     return newest_responses(marked, [*PAGE_KEY, "rejected_id"]).drop("rejected_id")
-
-
-def _parse_day(text: str) -> date | None:
-    try:
-        day = date.fromisoformat(text)
-    except ValueError:
-        return None
-    return day if day.isoformat() == text else None

@@ -8,11 +8,13 @@ import pytest
 from firmtree.errors import RejectedResponseError, SnapshotError
 from firmtree.jobs.ingest import ingest
 from firmtree.sources.dated_files import read_dated_files
+from firmtree.sources.responses import validate_and_rewrite
 from firmtree.sources.snapshot_store import SnapshotStore
 from tests.odd_tables import at
-from tests.support import files_under, input_table, tuples
+from tests.support import files_under, final_plan, input_table, stop_after, tuples
 
 HEAD_PAGES = "snapshots/responses/verdict=ok/feed=heads"
+FIRST_DAY = "snapshot_date=2025-04-01"
 
 LANDED = [
     (1, "heads", 1, at(1), 200, '[{"Name": "\\u81fa &amp;"}]'),
@@ -44,7 +46,7 @@ def test_pages_are_stored_readable_and_uncleaned_by_feed_and_day(land, tmp_path)
         ("heads_2025-04-02.json", 2, 2, 26),
         ("branches_2025-04-01.json", 1, 0, 2),
     }
-    (file,) = tmp_path.glob(f"{HEAD_PAGES}/snapshot_date=2025-04-01/part-*.json")
+    (file,) = tmp_path.glob(f"{HEAD_PAGES}/snapshot_date=2025-04-01/version=*/part-*.json")
     assert "臺 &amp;" in file.read_text(encoding="utf-8")
 
 
@@ -67,7 +69,7 @@ def test_a_strict_ingest_stores_nothing_if_anything_is_rejected(land, store):
 
 def test_a_rerun_replaces_only_the_pages_that_it_has_newer_copies_of(land, store, tmp_path):
     land(LANDED)
-    first_day = tmp_path / HEAD_PAGES / "snapshot_date=2025-04-01"
+    first_day = tmp_path / HEAD_PAGES / FIRST_DAY
     before = files_under(first_day)
     land([(7, "heads", 1, at(2, 18), 200, '["evening"]'), (8, "heads", 2, at(2, 18), 500, "[]")])
     land([(9, "heads", 1, at(2, 12), 200, '["late"]')])
@@ -78,6 +80,44 @@ def test_a_rerun_replaces_only_the_pages_that_it_has_newer_copies_of(land, store
     assert files_under(first_day) == before
 
 
+def test_only_days_with_unseen_responses_are_written_again(land, tmp_path):
+    superseded = (7, "heads", 1, at(2, 1), 200, "[]")
+    land([*LANDED, superseded])
+    before = files_under(tmp_path)
+    assert land([*LANDED, superseded]).count() == 3
+    assert files_under(tmp_path) == before
+    land([*LANDED, superseded, (8, "heads", 2, at(1), 200, "[]")])
+    written = [path for path in files_under(tmp_path).keys() - before if path.suffix == ".json"]
+    assert {path.parents[1] for path in written} == {tmp_path / HEAD_PAGES / FIRST_DAY}
+
+
+def test_a_stop_inside_the_commit_loses_no_earlier_page(land, store, tmp_path):
+    land(LANDED)
+    pages, files = tuples(store.pages()), files_under(tmp_path / HEAD_PAGES)
+    latest = tuples(store.latest_pages())
+    newer = [(7, "heads", 1, at(2, 18), 200, "[7]"), (8, "heads", 1, at(3), 200, "[8]")]
+    with stop_after(SnapshotStore, "_write"):
+        land(newer)
+    assert files.items() <= files_under(tmp_path / HEAD_PAGES).items()
+    # Made up for the test: what a commit that stopped halfway could leave of its files.
+    for path in files_under(tmp_path / HEAD_PAGES).keys() - files:
+        path.write_text("cut off")
+    assert (tuples(store.pages()), tuples(store.latest_pages())) == (pages, latest)
+    land(newer)
+    assert tuples(store.pages().select("response_id")) == {(n,): 1 for n in (1, 3, 4, 7, 8)}
+
+
+def test_bodies_are_shuffled_on_reading_only_if_some_were_added_since_the_merge(spark, land, store):
+    land(LANDED)
+    assert "Exchange" not in final_plan(store.latest_pages())
+    added = input_table(spark, "feed_responses", [(7, "heads", 1, at(2, 18), 200, "[7]")])
+    store.append(validate_and_rewrite(added))
+    assert tuples(store.latest_pages(["heads"]).select("response_id")) == {(3,): 1, (7,): 1}
+    land([(8, "heads", 2, at(2, 19), 200, "[8]")])
+    assert tuples(store.latest_pages(["heads"]).select("response_id")) == {(7,): 1, (8,): 1}
+    assert "Exchange" not in final_plan(store.latest_pages())
+
+
 def test_each_feed_has_its_own_newest_day_and_undated_names_do_not_count(land, store, tmp_path):
     land(LANDED)
     for stray in ("old", "2025-13-01", "20250501"):
