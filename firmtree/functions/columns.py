@@ -1,6 +1,6 @@
 """Helpers for writing column functions."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -21,6 +21,18 @@ def total(amount: ColumnOrName, where: Column | None = None) -> Column:
     return F.coalesce(F.sum(counted), F.lit(0))
 
 
+def is_among(column: str, values: Iterable[int | str]) -> Column:
+    """``isin`` for many values, sent to the JVM as one expression rather than one call each.
+
+    Texts are spelt as their bytes, so none can be read as SQL.
+    """
+    listed = ", ".join(
+        f"string(X'{value.encode().hex()}')" if isinstance(value, str) else str(int(value))
+        for value in values
+    )
+    return F.expr(f"{column} IN ({listed})") if listed else F.lit(False)
+
+
 def in_batches(
     function: Callable[..., pa.Array], result: DataType, *columns: ColumnOrName
 ) -> Column:

@@ -93,13 +93,18 @@ def publish_chain(
         **other_tables,
     }
     concurrently(warehouse.spark, [partial(warehouse.replace, *table) for table in tables.items()])
-    warehouse.publish_view()
-    refresh_index_if_present(warehouse)
+    concurrently(warehouse.spark, [warehouse.publish_view, partial(_prepare_searches, warehouse)])
 
 
 def replace_mapping(warehouse: Warehouse, mapping: DataFrame) -> None:
     """Publish an edited mapping. The view shows it at once, and no branch is resolved again."""
     warehouse.replace(MAPPING, mapping.select(*MAPPING_COLUMNS))
+    if warehouse.has(BRANCHES):
+        _prepare_searches(warehouse)
+
+
+def _prepare_searches(warehouse: Warehouse) -> None:
+    warehouse.edition().store_links()
     refresh_index_if_present(warehouse)
 
 

@@ -2,48 +2,29 @@
 
 import logging
 
-from pyspark.sql import functions as F
-
 from firmtree.errors import InputError
 from firmtree.jobs.search_index import SearchIndex
-from firmtree.plans.chain import build_chain, count_chain
-from firmtree.plans.search import (
-    DEFAULT_CAP,
-    LONGEST_PAGE,
-    SearchResult,
-    leading_branches,
-    search_chain,
-)
-from firmtree.sources.warehouse import BRANCHES, MAPPING, Warehouse
+from firmtree.plans.search import DEFAULT_CAP, SearchResult, is_page, search_branches
+from firmtree.sources.warehouse import BRANCHES, Warehouse
 
 logger = logging.getLogger(__name__)
 
-# Spark's default for broadcasting a table. Over a larger mapping, the view shuffles every branch.
-SMALL_MAPPING_BYTES = 10 * 1024 * 1024
-
 
 def search(
     warehouse: Warehouse, keyword: str | None, cap: int | None = DEFAULT_CAP
 ) -> SearchResult:
     """Return the first ``cap`` branches that match ``keyword``, and their groups' footprint.
 
-    The search index answers if there is an up-to-date one; otherwise the chain is scanned.
+    The search index answers if there is an up-to-date one; otherwise the branches are scanned.
+    Nothing is written, be it a file or a catalog entry, so any number of searches can run at once.
     Raises ``NotPublishedError`` if no build has finished.
     """
     if cap is not None and cap < 0:
         raise InputError("The cap must not be negative.")
-    index = SearchIndex.open(warehouse) if cap is not None and cap <= LONGEST_PAGE else None
-    result = index.search(keyword, cap) if index else _scan(warehouse, keyword, cap)
+    if index := is_page(cap) and SearchIndex.open(warehouse):
+        result = index.search(keyword, cap)
+    else:
+        edition = warehouse.edition()
+        result = search_branches(edition.table(BRANCHES), edition.links(), keyword, cap)
     logger.info("The keyword %r has %d hits.", keyword, result.hit_count)
     return result
-
-
-def _scan(warehouse: Warehouse, keyword: str | None, cap: int | None) -> SearchResult:
-    if warehouse.stored_bytes(MAPPING) <= SMALL_MAPPING_BYTES:
-        chain = warehouse.chain()
-        counts = chain.groupBy("group_name", "head_name").agg(F.count("*").alias("branch_count"))
-    else:
-        branches, mapping = warehouse.table(BRANCHES), warehouse.table(MAPPING)
-        chain = build_chain(leading_branches(branches, mapping, keyword, cap), mapping)
-        counts = count_chain(branches, mapping)
-    return search_chain(chain, counts, keyword, cap)

@@ -2,59 +2,59 @@
 
 Each version under ``<warehouse>/search_index`` holds:
 
-    terms       what follows each position of each name, with its row and group
+    terms       what follows each position of each name, with its row's place
     rows        the chain's distinct rows and their copies, by their place in directory order
     footprints  branch counts per group and head office
     edition     the build that these were made from; written last
 
-Wherever a text occurs in a name, some term starts with it. Terms are sharded by first character and
-sorted, so a lookup prunes to one folder and then, by Parquet's statistics, to one range in it.
-An empty or overlong name has only the empty term, which every lookup checks.
+Wherever a text occurs in a name of any length, some term starts with it. Terms are sharded by first
+character and sorted, so a lookup prunes to one folder and then, by Parquet's statistics, to one
+range in it. The rows that it finds there are checked against the whole keyword.
 """
 
 import math
 import re
-from collections.abc import Iterable
 from functools import partial
 from typing import Self
 
-import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmtree.concurrency import concurrently
 from firmtree.filesystem import exists, latest_version, new_version
-from firmtree.functions.patterns import (
-    WILDCARDS,
-    keyword_pattern,
-    occurs_in_any,
-    pattern_regex,
-    texts_to_search,
-)
+from firmtree.functions.columns import is_among
+from firmtree.functions.patterns import WILDCARDS, texts_to_search
 from firmtree.functions.text import WHITE_SPACE
 from firmtree.operators.ranking import number_rows
 from firmtree.plans.chain import (
-    CHAIN_COLUMNS,
     COUNTED_CHAIN_SCHEMA,
+    FOOTPRINT_COLUMNS,
     count_copies,
     directory_order,
-    footprint_order,
     with_group,
 )
-from firmtree.plans.search import DEFAULT_CAP, SEARCHED_COLUMNS, SearchResult, count_footprint
+from firmtree.plans.search import (
+    DEFAULT_CAP,
+    SEARCHED_COLUMNS,
+    SearchResult,
+    answer_from_page,
+    matches_keyword,
+)
 from firmtree.scratch import scratch_scope
 from firmtree.sources.warehouse import BRANCHES, MAPPING, Warehouse
 
 TERM_WIDTH = 12
-LONGEST_CUT_NAME = 200
 ROWS_PER_SHARD = 250_000
 MAX_SHARDS = 4096
 
+# An index of another layout counts as out of date.
+_LAYOUT = 2
 _SCHEMAS = {
-    "terms": "term STRING, start INT, name STRING, place BIGINT, group_name STRING, shard BIGINT",
+    "terms": "term STRING, previous STRING, place BIGINT, shard BIGINT",
     "rows": f"place BIGINT, {COUNTED_CHAIN_SCHEMA}, shard BIGINT",
     "footprints": "group_name STRING, head_name STRING, branch_count BIGINT, shard BIGINT",
-    "edition": "edition STRING, shards BIGINT, rows_per_shard BIGINT",
+    "edition": "edition STRING, layout INT, shards BIGINT, rows_per_shard BIGINT",
 }
 
 
@@ -62,7 +62,6 @@ class SearchIndex:
     """An open index. Keep it while the build stands, so that files are listed only once."""
 
     def __init__(self, spark: SparkSession, folder: str, shards: int, rows_per_shard: int):
-        self._spark = spark
         self._shards = shards
         self._rows_per_shard = rows_per_shard
         self._terms = _read(spark, folder, "terms")
@@ -77,7 +76,7 @@ class SearchIndex:
         if folder is None:
             return None
         made_for = _read(spark, folder, "edition").first()
-        if made_for.edition != warehouse.edition():
+        if (made_for.edition, made_for.layout) != (warehouse.edition().name, _LAYOUT):
             return None
         return cls(spark, folder, made_for.shards, made_for.rows_per_shard)
 
@@ -88,70 +87,67 @@ class SearchIndex:
             return cls.open(warehouse) or cls._build(warehouse)
 
     def entries(self) -> DataFrame:
-        """Every ``term``, its ``start`` in a ``name``, and its row's ``place`` and group."""
-        return self._terms.drop("shard")
+        """Every distinct ``term`` of the row at each ``place``."""
+        return self._terms.select("term", "place")
+
+    def candidates(self, keyword: str | None) -> DataFrame:
+        """The ``place`` of each row that holds the start of the keyword's longest plain stretch."""
+        stretches = re.split(f"[{WILDCARDS}]", (keyword or "").strip(WHITE_SPACE))
+        anchor = max(stretches, key=len)[:TERM_WIDTH]
+        if not anchor:
+            return self._rows.where(matches_keyword(keyword)).select("place")
+        # Of a row's terms that start with the anchor, only the first follows one that does not.
+        return self._terms.where(
+            (F.col("shard") == _shard(F.lit(anchor[0]), self._shards))
+            & F.col("term").startswith(anchor)
+            & ~F.col("previous").startswith(anchor)
+        ).select("place")
 
     def groups(self, keyword: str) -> DataFrame:
-        """The parent groups of all rows that match ``keyword``, from a single read."""
-        return with_group(self._matching_terms(keyword)).select("group_name").distinct()
+        """The parent groups of all rows that match ``keyword``."""
+        return with_group(self._matches(keyword)).select("group_name").distinct()
 
     def search(self, keyword: str | None, cap: int = DEFAULT_CAP) -> SearchResult:
-        """Give the same answer as a scan of the chain. At most ``3 * cap`` rows are collected."""
-        places = self._first_places(keyword, cap) if keyword else []
-        shards = {place // self._rows_per_shard for place in places}
-        rows = (
-            self._rows.where(_among("shard", shards) & _among("place", places))
-            .withColumn("group_shard", _shard(F.col("group_name"), self._shards))
-            .toArrow()
-            .sort_by("place")
-        )
-        within_cap = np.diff(rows["copies"].to_numpy().cumsum().clip(max=cap), prepend=0)
-        hits = rows.take(np.repeat(np.arange(rows.num_rows), within_cap))
-        footprint = self._footprints.where(
-            _among("shard", hits["group_shard"].unique().to_pylist())
-            & F.col("group_name").isin(hits["group_name"].unique().drop_null().to_pylist())
-        )
-        return SearchResult(
-            keyword,
-            self._spark.createDataFrame(hits.select(CHAIN_COLUMNS)),
-            hits.num_rows,
-            footprint.drop("shard").orderBy(*footprint_order()),
-        )
+        """Give the same answer as a scan of the chain. No step collects more than ``cap`` rows.
 
-    def _first_places(self, keyword: str, cap: int) -> list[int]:
-        places = self._matching_terms(keyword).select("place").orderBy("place")
-        return sorted({row.place for row in places.take(len(SEARCHED_COLUMNS) * cap)})[:cap]
-
-    def _matching_terms(self, keyword: str) -> DataFrame:
-        """One term for each name of each row that matches: that at the anchor's first place."""
-        anchor = max(re.split(f"[{WILDCARDS}]", keyword.strip(WHITE_SPACE)), key=len)[:TERM_WIDTH]
-        term, start = F.col("term"), F.col("start")
-        # The first condition is about the term alone, so that Parquet can skip pages by it.
-        terms = self._terms.where(term.startswith(anchor) | (term == "")).where(
-            (start == F.instr("name", anchor)) | (start > F.length("name"))
-        )
-        if anchor:
-            shards = [_shard(F.lit(first), self._shards) for first in (anchor[0], "")]
-            terms = terms.where(F.col("shard").isin(shards))
-        pattern = keyword_pattern(F.lit(keyword))
-        return terms.where(occurs_in_any(["name"], pattern, pattern_regex(pattern)))
+        Usually the first candidates all match. If some do not, all the others are checked too.
+        """
+        places = [row.place for row in self.candidates(keyword).orderBy("place").take(cap)]
+        shards = {place // self._rows_per_shard for place in places}
+        rows = self._rows.where(is_among("shard", shards) & is_among("place", places))
+        page = self._collect(rows.where(matches_keyword(keyword)))
+        if page.num_rows < len(places) == cap:
+            page = self._collect(self._matches(keyword).orderBy("place").limit(cap))
+        in_shards = is_among("shard", page["group_shard"].unique().to_pylist())
+        return answer_from_page(keyword, page, cap, self._footprints.where(in_shards))
+
+    def _matches(self, keyword: str | None) -> DataFrame:
+        rows = self._rows.where(matches_keyword(keyword))
+        places = self.candidates(keyword)
+        shards = places.select(F.floor(F.col("place") / self._rows_per_shard)).distinct().collect()
+        return rows.where(is_among("shard", (shard for (shard,) in shards)))
+
+    def _collect(self, rows: DataFrame) -> pa.Table:
+        group_shard = _shard(F.col("group_name"), self._shards)
+        return rows.withColumn("group_shard", group_shard).toArrow().sort_by("place")
 
     @classmethod
     def _build(cls, warehouse: Warehouse) -> Self:
         spark, edition = warehouse.spark, warehouse.edition()
         folder = new_version(spark, _folder(warehouse))
-        counted = count_copies(warehouse.table(BRANCHES), warehouse.table(MAPPING))
+        counted = count_copies(edition.table(BRANCHES), edition.table(MAPPING))
         rows = number_rows(counted, directory_order()).withColumnRenamed("row_no", "place")
         row_count = rows.count()
         rows_per_shard = max(ROWS_PER_SHARD, math.ceil(row_count / MAX_SHARDS))
         shards = row_count // rows_per_shard + 1
         writes = [
             partial(table.write.partitionBy("shard").parquet, f"{folder}/{name}")
-            for name, table in _lay_out(rows, shards, rows_per_shard).items()
+            for name, table in _lay_out(rows, edition.links(), shards, rows_per_shard).items()
         ]
         concurrently(spark, writes)
         made_for = spark.range(1, numPartitions=1).select(
-            F.lit(edition).alias("edition"),
+            F.lit(edition.name).alias("edition"),
+            F.lit(_LAYOUT).alias("layout"),
             F.lit(shards).cast("long").alias("shards"),
             F.lit(rows_per_shard).cast("long").alias("rows_per_shard"),
         )
@@ -165,19 +161,24 @@ def refresh_index_if_present(warehouse: Warehouse) -> None:
         SearchIndex.refresh(warehouse)
 
 
-def _lay_out(rows: DataFrame, shards: int, rows_per_shard: int) -> dict[str, DataFrame]:
+def _lay_out(
+    rows: DataFrame, links: DataFrame, shards: int, rows_per_shard: int
+) -> dict[str, DataFrame]:
     """The index's tables, each with a ``shard`` and sorted by what it is looked up by."""
-    size = F.length("name")
-    starts = F.when(size.between(1, LONGEST_CUT_NAME), F.sequence(F.lit(1), size))
+
+    def terms_of(name: Column) -> Column:
+        return F.regexp_extract_all(name, F.lit(f"(?s)(?=(.{{1,{TERM_WIDTH}}}))."), 1)
+
+    of_row = F.flatten(F.transform(F.array_compact(texts_to_search(SEARCHED_COLUMNS)), terms_of))
+    previous = F.coalesce(F.get("terms", F.col("term_no") - 1), F.lit("")).alias("previous")
     terms = (
-        rows.withColumn("name", F.explode(texts_to_search(SEARCHED_COLUMNS)))
-        .select("name", "place", "group_name")
-        .dropna(subset="name")
-        .withColumn("start", F.explode(starts.otherwise(F.array(size + 1))))
-        .withColumn("term", F.substring("name", "start", TERM_WIDTH))
-        .withColumn("shard", _shard(F.left("term", F.lit(1)), shards))
+        rows.select("place", F.explode(F.array(F.sort_array(F.array_distinct(of_row)))))
+        .toDF("place", "terms")
+        .select("*", F.posexplode("terms").alias("term_no", "term"))
+        .select("term", previous, "place", _shard(F.left("term", F.lit(1)), shards).alias("shard"))
     )
-    footprints = count_footprint(rows).withColumn("shard", _shard(F.col("group_name"), shards))
+    group_shard = _shard(F.col("group_name"), shards).alias("shard")
+    footprints = with_group(links).select(*FOOTPRINT_COLUMNS, group_shard)
     placed = rows.withColumn("shard", F.floor(F.col("place") / rows_per_shard))
     return {
         "terms": terms.orderBy("shard", "term", "place"),
@@ -196,9 +197,3 @@ def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def _shard(text: Column, shards: int) -> Column:
     return F.pmod(F.xxhash64(text), F.lit(shards))
-
-
-def _among(column: str, numbers: Iterable[int]) -> Column:
-    """``isin`` for many integers, sent to the JVM as one expression rather than one call each."""
-    listed = ", ".join(str(int(number)) for number in numbers)
-    return F.expr(f"{column} IN ({listed})") if listed else F.lit(False)

@@ -14,6 +14,8 @@ from firmtree.scratch import materialize, measure
 
 CHAIN_COLUMNS = ("branch_code", "branch_name", "head_name", "group_name", "address")
 COUNTED_CHAIN_SCHEMA = ", ".join([*(f"{name} STRING" for name in CHAIN_COLUMNS), "copies BIGINT"])
+FOOTPRINT_COLUMNS = ("group_name", "head_name", "branch_count")
+LINKS_SCHEMA = "group_name STRING, head_name STRING, branch_count BIGINT, copies BIGINT"
 
 
 def directory_order() -> list[Column]:
@@ -45,15 +47,21 @@ def with_group(rows: DataFrame) -> DataFrame:
 
 
 def count_chain(resolved: DataFrame, mapping: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Count chain rows per ``by``, ``group_name`` and ``head_name`` without building the chain.
+    """Count chain rows per ``by``, ``group_name`` and ``head_name`` without building the chain."""
+    return count_links(resolved, mapping, by).drop("copies")
+
+
+def count_links(resolved: DataFrame, mapping: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``count_chain``, and the number of ``copies`` that the chain has of each of those branches.
 
     Both sides are counted before the join, so even the largest head office is a single row in it.
     """
     branches = resolved.groupBy(*by, "head_name").agg(F.count("*").alias("branches"))
     links = mapping.groupBy(F.col("firm").alias("head_name"), "group_name").count()
-    branch_count = F.col("branches") * F.coalesce("count", F.lit(1))
+    copies = F.coalesce("count", F.lit(1))
+    branch_count = (F.col("branches") * copies).alias("branch_count")
     return attach(branches, links, ["head_name"]).select(
-        *by, "group_name", "head_name", branch_count.alias("branch_count")
+        *by, "group_name", "head_name", branch_count, copies.alias("copies")
     )
 
 

@@ -3,21 +3,29 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from firmtree.functions.columns import is_among, total
 from firmtree.functions.patterns import keyword_pattern, occurs_in_any, pattern_regex
 from firmtree.functions.text import text_key
 from firmtree.operators.joins import attach
-from firmtree.operators.ranking import number_within, top_k
+from firmtree.operators.ranking import number_within, repeat_copies, top_k
 from firmtree.operators.stack import stack
-from firmtree.plans.chain import CHAIN_COLUMNS, directory_order, footprint_order, with_group
-from firmtree.scratch import Measured, measure
+from firmtree.plans.chain import (
+    CHAIN_COLUMNS,
+    FOOTPRINT_COLUMNS,
+    directory_order,
+    footprint_order,
+    with_group,
+)
 
 SEARCHED_COLUMNS = ("branch_name", "head_name", "group_name")
 DEFAULT_CAP = 500
 
-# Up to this cap the hits are a page to be shown and are held in memory; beyond it they are stored.
+# Up to this cap the hits are a page to be shown and are held in memory.
 LONGEST_PAGE = 10_000
 
 
@@ -47,51 +55,89 @@ def filter_by_keywords(chain: DataFrame, keywords: Sequence[str]) -> DataFrame:
     return tagged.dropna(subset="keyword")
 
 
-def first_hits(chain: DataFrame, keyword: str | None, cap: int | None = DEFAULT_CAP) -> DataFrame:
-    """The first ``cap`` matches in directory order, or all matches if ``cap`` is None."""
-    matches = chain.where(matches_keyword(keyword)).orderBy(*directory_order())
-    return matches if cap is None else matches.limit(cap)
+def is_page(cap: int | None) -> bool:
+    """Whether the hits under ``cap`` are few enough to be held in memory."""
+    return cap is not None and cap <= LONGEST_PAGE
 
 
-def leading_branches(
-    resolved: DataFrame, mapping: DataFrame, keyword: str | None, cap: int | None = DEFAULT_CAP
-) -> DataFrame:
-    """The branches from which a keyword's first ``cap`` hits can come, found without the chain.
+def search_branches(
+    resolved: DataFrame, links: DataFrame, keyword: str | None, cap: int | None = DEFAULT_CAP
+) -> SearchResult:
+    """Answer one keyword from resolved branches and their ``count_links``.
 
-    Each of these gives at least one match, so the first ``cap`` of them are enough.
+    The chain is never built. The branches are capped before they meet their groups, and a repeated
+    mapping row is one link with its number of copies. Groups come from the capped hits, but all
+    their branches count.
     """
-    firms = mapping.where(matches_keyword(keyword, ["group_name"])).select(
-        F.col("firm").alias("head_name"), F.lit(True).alias("by_group")
+    leading = _leading_branches(resolved, links, keyword, cap)
+    counted = (
+        attach(links, leading, ["head_name"], "inner", nulls_equal=True)
+        .withColumnsRenamed({"code": "branch_code", "name": "branch_name"})
+        .select(*CHAIN_COLUMNS, "copies")
+        .where(matches_keyword(keyword))
     )
-    marked = attach(resolved, measure(firms.distinct()).for_join(), ["head_name"])
-    matching = marked.where(F.col("by_group") | matches_keyword(keyword, ["name", "head_name"]))
-    order = [F.asc_nulls_last(column) for column in ("head_name", "code", "name", "address")]
-    return (matching if cap is None else matching.orderBy(*order).limit(cap)).drop("by_group")
+    if cap is not None:
+        counted = counted.orderBy(*directory_order()).limit(cap)
+        if is_page(cap):
+            return answer_from_page(keyword, counted.toArrow(), cap, links)
+        counted = _clip_copies(counted, cap)
+    groups = with_group(counted).select("group_name").distinct()
+    footprint = attach(links, groups, ["group_name"], "left_semi").select(*FOOTPRINT_COLUMNS)
+    return SearchResult(
+        keyword,
+        repeat_copies(counted).select(*CHAIN_COLUMNS).orderBy(*directory_order()),
+        counted.agg(total("copies")).first()[0],
+        footprint.orderBy(*footprint_order()),
+    )
+
+
+def answer_from_page(
+    keyword: str | None, page: pa.Table, cap: int, counts: DataFrame
+) -> SearchResult:
+    """The answer whose hits are the first ``cap`` ``copies`` on a ``page`` of sorted rows."""
+    within_cap = np.diff(page["copies"].to_numpy().cumsum().clip(max=cap), prepend=0)
+    hits = page.take(np.repeat(np.arange(page.num_rows), within_cap)).select(CHAIN_COLUMNS)
+    in_groups = is_among("group_name", hits["group_name"].unique().drop_null().to_pylist())
+    footprint = counts.where(in_groups).select(*FOOTPRINT_COLUMNS).orderBy(*footprint_order())
+    return SearchResult(keyword, counts.sparkSession.createDataFrame(hits), len(hits), footprint)
 
 
-def widen_to_groups(rows: DataFrame, hits: Measured) -> DataFrame:
+def widen_to_groups(rows: DataFrame, result: SearchResult) -> DataFrame:
     """All ``rows`` whose parent group is among the hits."""
-    groups = with_group(hits.for_join()).select("group_name")
+    groups = with_group(result.hits).select("group_name")
+    groups = F.broadcast(groups) if is_page(result.hit_count) else groups.distinct()
     return attach(with_group(rows), groups, ["group_name"], "left_semi")
 
 
-def search_chain(
-    chain: DataFrame, counts: DataFrame, keyword: str | None, cap: int | None = DEFAULT_CAP
-) -> SearchResult:
-    """Answer one keyword from the ``chain`` and its ``counts`` per group and head office.
+def _leading_branches(
+    resolved: DataFrame, links: DataFrame, keyword: str | None, cap: int | None
+) -> DataFrame:
+    """The first ``cap`` branches with a match, which are all that the first hits can come from.
 
-    Groups come from the capped hits, but all their branches count.
+    The head offices that match through their group are usually few, and then become a filter.
     """
-    ordered = first_hits(chain, keyword, cap)
-    if cap is not None and cap <= LONGEST_PAGE:
-        page = ordered.toArrow()
-        ordered = chain.sparkSession.createDataFrame(page)
-        hits = Measured(ordered, page.num_rows, is_small=True)
+    branches = resolved.select("code", "name", "head_name", "address")
+    firms = links.where(matches_keyword(keyword, ["group_name"])).select("head_name")
+    listed = firms.orderBy("head_name").limit(LONGEST_PAGE + 1).toArrow()["head_name"]
+    if len(listed) <= LONGEST_PAGE:
+        by_group = is_among("head_name", listed.to_pylist())
     else:
-        hits = measure(ordered)
-        ordered = hits.frame.orderBy(*directory_order())
-    footprint = widen_to_groups(counts, hits).orderBy(*footprint_order())
-    return SearchResult(keyword, ordered, hits.rows, footprint)
+        marks = firms.distinct().withColumn("by_group", F.lit(True))
+        branches, by_group = attach(branches, marks, ["head_name"]), F.col("by_group")
+    is_match = by_group | matches_keyword(keyword, ["name", "head_name"])
+    matching = branches.where(is_match).drop("by_group")
+    if cap is None:
+        return matching
+    order = [F.asc_nulls_last(column) for column in ("head_name", "code", "name", "address")]
+    leading = matching.orderBy(*order).limit(cap)
+    return F.broadcast(leading) if is_page(cap) else leading
+
+
+def _clip_copies(counted: DataFrame, cap: int) -> DataFrame:
+    """Cut the ``copies`` of at most ``cap`` rows so that, in order, they add up to no more."""
+    in_order = Window.orderBy(*directory_order()).rowsBetween(Window.unboundedPreceding, 0)
+    room = cap - F.sum("copies").over(in_order) + F.col("copies")
+    return counted.withColumn("copies", F.least("copies", room)).where(F.col("copies") > 0)
 
 
 def count_footprint(counted: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ def build_hierarchy(spark: SparkSession, data_dir: str, folder: str | None = Non
     data = Dataset(spark, data_dir, folder)
     snapshots, mapping = data.store_snapshots().folder, data.export_mapping_files()
     log_report("Published", build.build(snapshots, mapping, data["head_aliases"], data.warehouse))
-    return data.warehouse.chain()
+    return data.warehouse.view()
 
 
 def full_refresh(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -52,7 +52,7 @@ def incremental_rebuild(spark: SparkSession, data_dir: str, folder: str | None =
 
 def chain_view(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Publish the current branches and mapping as tables, and return the chain view over them."""
-    return Dataset(spark, data_dir, folder).publish().chain()
+    return Dataset(spark, data_dir, folder).publish().view()
 
 
 def view_publish(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -65,7 +65,7 @@ def mapping_replace(spark: SparkSession, data_dir: str, folder: str | None = Non
     """Publish the chain, replace only its mapping by the next edit, and return the same view."""
     data = Dataset(spark, data_dir, folder)
     build.replace_mapping(data.publish(), data.edited_mapping)
-    return data.warehouse.chain()
+    return data.warehouse.view()
 
 
 def table_replace(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

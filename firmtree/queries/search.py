@@ -11,17 +11,17 @@ from firmtree.jobs.search_index import SearchIndex
 from firmtree.operators.ranking import number_rows
 from firmtree.plans import search_log
 from firmtree.plans.batch_search import BatchSearch, distinct_keywords
-from firmtree.plans.chain import CHAIN_COLUMNS, directory_order, footprint_order
+from firmtree.plans.chain import CHAIN_COLUMNS, count_links, directory_order, footprint_order
 from firmtree.plans.search import (
     complete_names,
     filter_by_keywords,
-    first_hits,
     matches_keyword,
+    search_branches,
     tabulate,
     widen_to_groups,
 )
 from firmtree.queries.dataset import Dataset
-from firmtree.scratch import materialize, measure
+from firmtree.scratch import materialize
 from firmtree.sources.tables import read_table
 
 # Default keywords: a large firm, a place that also names a firm, and "financial holding".
@@ -49,7 +49,9 @@ def keyword_filter(
 
 def search_top_k(spark: SparkSession, data_dir: str, keyword: str = HOLDING) -> DataFrame:
     """List a keyword's first 500 matches in directory order."""
-    hits = materialize(first_hits(Dataset(spark, data_dir).chain, keyword))
+    data = Dataset(spark, data_dir)
+    resolved = materialize(data.resolved.select("code", "name", "head_name", "address"))
+    hits = search_branches(resolved, count_links(resolved, data.mapping), keyword).hits
     return number_rows(hits, directory_order()).select("row_no", *CHAIN_COLUMNS)
 
 
@@ -61,8 +63,8 @@ def footprint_sort(spark: SparkSession, data_dir: str, keyword: str = HOLDING) -
 
 def group_semi_join(spark: SparkSession, data_dir: str, keyword: str = PLACE) -> DataFrame:
     """Widen a keyword's hits to every branch of the same parent groups."""
-    chain = Dataset(spark, data_dir).publish().chain()
-    related = widen_to_groups(chain, measure(first_hits(chain, keyword)))
+    warehouse = Dataset(spark, data_dir).publish()
+    related = widen_to_groups(warehouse.view(), search(warehouse, keyword))
     return related.withColumn("is_match", matches_keyword(keyword))
 
 

@@ -4,15 +4,20 @@
 
 A table is replaced by writing its next version. Searches keep reading the last complete one while a
 build runs, and also if it fails. Older versions are no longer read and may be expired.
+
+Readers open the files directly. Only a publisher touches the catalog, and it never drops anything
+there, so the view stays readable throughout.
 """
 
 import hashlib
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from firmtree.errors import NotPublishedError
-from firmtree.filesystem import folder_bytes, latest_version, locate, new_version
+from firmtree.filesystem import latest_version, locate, new_version
+from firmtree.plans.chain import LINKS_SCHEMA, build_chain, count_links
 
 HEADS = "heads"
 BRANCHES = "branches"
@@ -28,13 +33,47 @@ _CHAIN_DEFINITION = """
     LEFT JOIN {mapping} AS mapping
       ON xxhash64(mapping.firm) = xxhash64(branch.head_name) AND mapping.firm = branch.head_name
 """
+_CHAINED_COLUMNS = {
+    BRANCHES: "code STRING, name STRING, head_name STRING, address STRING",
+    MAPPING: "firm STRING, group_name STRING",
+}
 
 
-class Warehouse:
-    """The tables under ``folder``, registered in a catalog database named after that folder.
+@dataclass(frozen=True)
+class Edition:
+    """One version each of the two tables behind the chain. Later builds do not affect it."""
+
+    spark: SparkSession
+    folder: str
+    paths: dict[str, str]
+
+    @property
+    def name(self) -> str:
+        """A token that changes whenever one of the tables is replaced."""
+        return "_".join(path.rpartition("/")[2] for path in self.paths.values())
+
+    def table(self, name: str) -> DataFrame:
+        """The columns that the chain takes from the branches or the mapping."""
+        return self.spark.read.schema(_CHAINED_COLUMNS[name]).parquet(self.paths[name])
+
+    def links(self) -> DataFrame:
+        """The tables' ``count_links``, worked out on the spot if no publisher has stored them."""
+        if path := latest_version(self.spark, self._links_folder):
+            return self.spark.read.schema(LINKS_SCHEMA).parquet(path)
+        return count_links(self.table(BRANCHES), self.table(MAPPING))
 
-    The files are all the state there is: a session with an empty catalog registers them again.
-    """
+    def store_links(self) -> None:
+        """Count once what every search would otherwise have to."""
+        by_group = self.links().sortWithinPartitions("group_name")
+        by_group.write.parquet(new_version(self.spark, self._links_folder))
+
+    @property
+    def _links_folder(self) -> str:
+        return f"{self.folder}/links/{self.name}"
+
+
+class Warehouse:
+    """The tables under ``folder``, which a publisher registers in a database named after it."""
 
     def __init__(self, spark: SparkSession, folder: str):
         system, location = locate(spark, folder)
@@ -44,21 +83,35 @@ class Warehouse:
 
     @property
     def view_name(self) -> str:
-        """The name by which SQL can query the chain."""
+        """The name by which SQL can query the chain, once the view is published."""
         return f"{self.database}.{CHAIN_VIEW}"
 
-    def replace(self, name: str, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table ``name``."""
-        rows.write.parquet(new_version(self.spark, f"{self.folder}/{name}"))
-        self._register(name, rows.schema)
+    def has(self, name: str) -> bool:
+        """Tell whether the table ``name`` has been published."""
+        return latest_version(self.spark, f"{self.folder}/{name}") is not None
 
     def table(self, name: str) -> DataFrame:
         """Read a published table."""
-        return self.spark.table(self._register(name))
+        return self.spark.read.parquet(self._path(name))
+
+    def edition(self) -> Edition:
+        """The tables behind the chain as they are now."""
+        paths = {name: self._path(name) for name in _CHAINED_COLUMNS}
+        return Edition(self.spark, self.folder, paths)
+
+    def chain(self) -> DataFrame:
+        """Read the chain from the files: one row per branch and mapping row of its head office."""
+        edition = self.edition()
+        return build_chain(edition.table(BRANCHES), edition.table(MAPPING))
 
-    def stored_bytes(self, name: str) -> int:
-        """The size of a published table's files."""
-        return folder_bytes(self.spark, self._path(name))
+    def view(self) -> DataFrame:
+        """Read the same rows through the published view, as any SQL client of the catalog would."""
+        return self.spark.table(self.view_name)
+
+    def replace(self, name: str, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table ``name``."""
+        rows.write.parquet(new_version(self.spark, f"{self.folder}/{name}"))
+        self._register(name, rows.schema)
 
     def publish_view(self) -> None:
         """Define the chain view, which this session can then also query as plain ``v_chain``.
@@ -67,20 +120,8 @@ class Warehouse:
         """
         tables = {"branches": self._register(BRANCHES), "mapping": self._register(MAPPING)}
         definition = _CHAIN_DEFINITION.format(**tables)
-        for view in (f"VIEW {self.view_name}", f"TEMPORARY VIEW {CHAIN_VIEW}"):
-            self.spark.sql(f"CREATE OR REPLACE {view} AS {definition}")
-
-    def chain(self) -> DataFrame:
-        """Read the chain: one row per branch and mapping row of its head office."""
-        for name in (BRANCHES, MAPPING):
-            self._register(name)
-        if not self.spark.catalog.tableExists(self.view_name):
-            self.publish_view()
-        return self.spark.table(self.view_name)
-
-    def edition(self) -> str:
-        """A token that changes whenever a table behind the chain is replaced."""
-        return "_".join(self._path(name).rpartition("/")[2] for name in (BRANCHES, MAPPING))
+        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.view_name} AS {definition}")
+        self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {CHAIN_VIEW} AS {definition}")
 
     def _path(self, name: str) -> str:
         if path := latest_version(self.spark, f"{self.folder}/{name}"):
@@ -91,11 +132,14 @@ class Warehouse:
 
     def _register(self, name: str, schema: StructType | None = None) -> str:
         """Point the catalog's external table at the newest version, and return its full name."""
-        catalog, path, full_name = self.spark.catalog, self._path(name), f"{self.database}.{name}"
-        if catalog.tableExists(full_name):
-            if catalog.getTable(full_name).description == path:
-                return full_name
-            self.spark.sql(f"DROP TABLE {full_name}")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION ?", [self.folder])
-        catalog.createTable(full_name, path, "parquet", schema, description=path)
+        spark, path, full_name = self.spark, self._path(name), f"{self.database}.{name}"
+        if not spark.catalog.tableExists(full_name):
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION ?", [self.folder])
+            spark.catalog.createTable(full_name, path, "parquet", schema)
+            return full_name
+        spark.sql(f"ALTER TABLE {full_name} SET LOCATION ?", [path])
+        known = spark.table(full_name).columns
+        if added := [field for field in schema or () if field.name not in known]:
+            columns = StructType(added).toNullable().toDDL()
+            spark.sql(f"ALTER TABLE {full_name} ADD COLUMNS ({columns})")
         return full_name

@@ -65,11 +65,13 @@ def name_autocomplete(tables):
 
 def search_index_build(tables):
     for place, (row, *_) in enumerate(grouped(tables.chain, *CHAIN).values(), 1):
-        for before, name in pairwise([None, *values(row, *NAMES)]):
-            if name is not None and (before is None or name not in before):
-                origin = {"name": name, "place": place, "group_name": row["group_name"]}
-                for start in range(len(name)) if 0 < len(name) <= 200 else [len(name)]:
-                    yield {"term": name[start : start + 12], "start": start + 1, **origin}
+        terms = {
+            name[start : start + 12]
+            for before, name in pairwise([None, *values(row, *NAMES)])
+            if name is not None and (before is None or name not in before)
+            for start in range(len(name))
+        }
+        yield from ({"term": term, "place": place} for term in terms)
 
 
 def indexed_search(tables):

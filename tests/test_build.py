@@ -84,6 +84,27 @@ def test_a_new_mapping_shows_in_the_view_without_rewriting_branches(spark, odd,
     assert files_under(tmp_path / "warehouse" / BRANCHES) == before
 
 
+def test_the_view_stays_readable_while_its_mapping_is_replaced(spark, odd, tmp_path, monkeypatch):
+    data = Dataset(spark, odd.folder, str(tmp_path))
+    warehouse, run_statement, sizes = data.publish(), spark.sql, []
+
+    def run_and_read(*statement):
+        outcome = run_statement(*statement)
+        sizes.append(warehouse.view().count())
+        return outcome
+
+    monkeypatch.setattr(spark, "sql", run_and_read)
+    replace_mapping(warehouse, data.edited_mapping)
+    assert sizes == [len(expected.mapping_replace(odd))]
+
+
+def test_the_catalog_learns_the_new_columns_of_a_replaced_table(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.replace("notes", spark.range(1))
+    warehouse.replace("notes", spark.range(2, 3).withColumn("note", F.lit("new")))
+    assert rows_of(spark.table(f"{warehouse.database}.notes")) == [{"id": 2, "note": "new"}]
+
+
 def test_a_failed_write_leaves_the_published_chain_as_it_was(spark, odd, tmp_path):
     data = Dataset(spark, odd.folder, str(tmp_path))
     failing = data.mapping.withColumn("firm", F.raise_error("stopped by the test").cast("string"))

@@ -3,6 +3,7 @@
 The texts are made up for the tests.
 """
 
+from collections import Counter
 from datetime import date
 from random import Random
 
@@ -57,12 +58,18 @@ def test_a_chain_of_ten_billion_equal_rows_is_searched_without_being_built(spark
         "batch_search_footprint": "branch_count",
         "branch_group_lookup": "branch_count",
         "group_footprint": "branch_count",
+        "footprint_sort": "branch_count",
         "group_coverage": "linked",
         "link_coverage": "chain_rows",
         "stream_search_answers": "footprint_branches",
     }
-    outcomes = run_together(spark, write_tables(tmp_path, rows), [*counted_in, "batch_search_hits"])
+    capped = ["batch_search_hits", "search_top_k"]
+    tabulated = ["search_hierarchy", "indexed_search"]
+    outcomes = run_together(spark, write_tables(tmp_path, rows), [*counted_in, *capped, *tabulated])
     for name, column in counted_in.items():
         assert [row[column] for row in outcomes[name].result()] == [copies**2], name
-    hits = outcomes["batch_search_hits"].result()
-    assert sorted(row["row_no"] for row in hits) == list(range(1, 501))
+    for name in capped:
+        assert sorted(row["row_no"] for row in outcomes[name].result()) == list(range(1, 501)), name
+    for name in tabulated:
+        counts = Counter(row["branch_count"] for row in outcomes[name].result())
+        assert counts == {None: 3 * 500, copies**2: 3}, name

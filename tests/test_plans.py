@@ -46,7 +46,7 @@ def test_branches_meet_few_heads_in_one_pruned_scan_without_a_shuffle(spark, sam
 def test_large_tables_broadcast_nothing_but_a_bloom_filter(spark, odd, query):
     plan = final_plan(query(spark, odd.folder))
     assert not UNSCALABLE.search(plan)
-    assert plan.count("+- BroadcastExchange") == plan.count("partial_bit_or")
+    assert plan.count("+- BroadcastExchange") == plan.count("functions=[partial_bit_or")
 
 
 def test_the_newest_snapshot_is_shuffled_only_if_it_lies_in_too_few_splits(spark, monkeypatch):
@@ -84,5 +84,5 @@ def test_a_hot_head_is_split_under_the_published_view(spark, skewed, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     mapping = skewed.select("head_name", "head_name").toDF("firm", "group_name").distinct()
     publish_chain(warehouse, skewed, mapping)
-    matching = warehouse.chain().where(F.col("branch_name") != F.col("group_name"))
+    matching = warehouse.view().where(F.col("branch_name") != F.col("group_name"))
     assert "skew=true" in final_plan(matching.groupBy("group_name", "head_name").count())

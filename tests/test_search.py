@@ -1,10 +1,15 @@
 """The search job, with and without its index."""
 
+import re
+import shutil
+from concurrent.futures import ThreadPoolExecutor
+from random import Random
+
 import pytest
 
 from firmtree.errors import InputError, NotPublishedError
 from firmtree.jobs import search_index
-from firmtree.jobs.build import replace_mapping
+from firmtree.jobs.build import publish_chain, replace_mapping
 from firmtree.jobs.search import search
 from firmtree.jobs.search_index import SearchIndex
 from firmtree.plans.batch_search import BatchSearch
@@ -15,7 +20,16 @@ from tests.brute_force import search as expected
 from tests.brute_force.basics import distinct, footprint, pick
 from tests.brute_force.streams import stream_search_answers
 from tests.odd_tables import KEYWORDS
-from tests.support import assert_same_rows, files_under, final_plan, rows_of, settings
+from tests.support import (
+    assert_same_rows,
+    files_under,
+    final_plan,
+    input_table,
+    random_texts,
+    rows_of,
+    settings,
+    tuples,
+)
 
 
 @pytest.fixture
@@ -39,15 +53,31 @@ def test_groups_come_from_the_capped_hits_and_nothing_is_written(warehouse, odd,
 
 
 @pytest.mark.usefixtures("either_size")
-def test_a_large_mapping_is_joined_only_to_the_leading_branches(warehouse, odd, monkeypatch):
-    monkeypatch.setattr("firmtree.jobs.search.SMALL_MAPPING_BYTES", 0)
-    for keyword, cap in [("金控", 5), ("霧", 4), ("Zed", None), ("", 9)]:
+def test_more_hits_or_firms_than_a_page_holds_are_joined(warehouse, odd, monkeypatch):
+    monkeypatch.setattr("firmtree.plans.search.LONGEST_PAGE", 1)
+    for keyword, cap in [("金控", 1), ("金控", 5), ("霧", 4), ("Zed", None), ("", 9)]:
         assert_answer(search(warehouse, keyword, cap), odd, cap)
 
 
+def test_no_search_leaves_an_intermediate_table(spark, warehouse, odd, tmp_path):
+    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with settings(spark, {"spark.checkpoint.dir": str(tmp_path / "scratch")}):
+            for cap in (0, 3, 10**6, None):
+                assert_answer(search(warehouse, "金控", cap), odd, cap)
+    assert not (tmp_path / "scratch").exists()
+
+
+def test_first_searches_run_at_once_and_leave_the_catalog_alone(spark, warehouse, odd, tmp_path):
+    copy = Warehouse(spark, str(shutil.copytree(tmp_path / "warehouse", tmp_path / "copy")))
+    before = spark.catalog.listDatabases(), spark.table("v_chain").inputFiles()
+    with ThreadPoolExecutor(8) as pool:
+        for result in pool.map(lambda keyword: search(copy, keyword), KEYWORDS[:8]):
+            assert_answer(result, odd, 500)
+    assert (spark.catalog.listDatabases(), spark.table("v_chain").inputFiles()) == before
+
+
 def test_the_index_answers_like_a_scan(warehouse, odd, monkeypatch):
     monkeypatch.setattr(search_index, "ROWS_PER_SHARD", 8)
-    monkeypatch.setattr(search_index, "LONGEST_CUT_NAME", 9)
     index = SearchIndex.refresh(warehouse)
     for number, keyword in enumerate(KEYWORDS):
         cap = (500, 2)[number % 2]
@@ -55,8 +85,21 @@ def test_the_index_answers_like_a_scan(warehouse, odd, monkeypatch):
     groups = [row.group_name for row in index.groups("霧_").collect()]
     assert sorted(groups) == sorted(distinct(odd.matches("霧_"), "group_name"))
     with settings(warehouse.spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        plan = final_plan(index.groups("霧_"))
-    assert "PartitionFilters: [shard" in plan and "StringStartsWith(term,霧)" in plan
+        plan = final_plan(index.candidates("霧_"))
+    assert re.search(r"PartitionFilters: [^\]]*\(shard#\w+ = \d+\)", plan)
+    assert "StringStartsWith(term,霧)" in plan
+
+
+def test_a_lookup_reads_only_the_long_names_that_hold_its_keyword(spark, tmp_path):
+    names = random_texts(Random(5), 40, "abcdefgh", range(300, 400))
+    records = [(f"{number:02}", name, "head", "") for number, name in enumerate(names)]
+    branches = spark.createDataFrame(records, ["code", "name", "head_name", "address"])
+    warehouse = Warehouse(spark, str(tmp_path))
+    publish_chain(warehouse, branches, input_table(spark, "firm_to_group", []))
+    index = SearchIndex.refresh(warehouse)
+    assert tuples(index.candidates(names[7][-20:])) == {(8,): 1}
+    assert index.search(names[7][-20:]).hits.first().branch_name == names[7]
+    assert index.search(names[7][-20:] + "x").hit_count == 0
 
 
 def test_the_index_follows_a_new_mapping_and_is_ignored_when_stale(spark, warehouse):
