@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from firmtree.errors import FirmtreeError, InputError
 from firmtree.jobs.build import build, refresh, remap
 from firmtree.jobs.ingest import ingest
+from firmtree.jobs.register_archive import RegisterArchives
 from firmtree.jobs.search import search
 from firmtree.jobs.search_index import SearchIndex
 from firmtree.plans.search import DEFAULT_CAP
@@ -29,6 +30,7 @@ _OPTIONS = {
     "snapshots": {"required": True, "help": "folder of the dated raw snapshots"},
     "mapping": {"required": True, "help": "firm,group CSV file, or a folder of them"},
     "warehouse": {"required": True, "help": "folder of the published tables"},
+    "archives": {"required": True, "help": "folder of the stored register archives"},
     "strict": {"action": "store_true", "help": "fail if any response is rejected"},
     "cap": {"type": int, "default": DEFAULT_CAP, "help": "most hits per keyword"},
     "show": {"type": int, "default": 20, "help": "most rows to print per table"},
@@ -89,6 +91,15 @@ def _remap(options: Namespace) -> None:
     remap(options.mapping, _warehouse(options))
 
 
+def _import_files(options: Namespace) -> None:
+    """Replace days of the stored register archives by a folder of dated JSON files."""
+    archives = RegisterArchives(_spark(), options.archives)
+    if options.data:
+        archives.seed("heads", read_table(_spark(), options.data, "head_snapshots"))
+        archives.seed("branches", read_table(_spark(), options.data, "branch_snapshots"))
+    archives.import_files(options.files)
+
+
 def _index(options: Namespace) -> None:
     """Build the index for fast searches; later builds keep it up to date."""
     SearchIndex.refresh(_warehouse(options))
@@ -166,6 +177,7 @@ def _parser() -> argparse.ArgumentParser:
     command("refresh", _refresh, *building, "files", "strict")
     command("export-mapping", _export_mapping, "data", "mapping")
     command("remap", _remap, "mapping", "warehouse")
+    command("import-files", _import_files, "archives", "data").add_argument("files")
     command("index", _index, "warehouse")
     command("search", _search, "warehouse", "cap", "show").add_argument("keywords", nargs="+")
     query = command("query", _query, "data", "output", "show", *_QUERY_PARAMETERS)

@@ -1,14 +1,19 @@
 """Queries on the quality and the history of the archived registers."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from firmtree.functions.text import branch_key, text_key
 from firmtree.jobs.archive import backfill, deduplicate, store_versions
 from firmtree.jobs.master import BranchMaster
+from firmtree.jobs.register_archive import RegisterArchives
+from firmtree.operators.ranking import number_within
 from firmtree.plans import history
 from firmtree.plans.quality import check_completeness, profile_register
 from firmtree.queries.dataset import Dataset
+from firmtree.sources.dated_files import write_dated_files
 from firmtree.sources.registers import both_registers, calendar, snapshot_dates
+from firmtree.sources.responses import FEED_KEYS, RECORD_COLUMNS
 
 
 def register_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +64,21 @@ def branch_upsert(spark: SparkSession, data_dir: str, folder: str | None = None)
     return master.read()
 
 
+def archive_import(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Save each landed day as one dated JSON file, and import those into the stored archives."""
+    data = Dataset(spark, data_dir, folder)
+    pages = data.store_snapshots().pages().where(F.col("feed").isin(*FEED_KEYS))
+    write_dated_files(pages, data.output("dated_files"))
+    archives = RegisterArchives(spark, data.output("registers"))
+    archives.seed("heads", data["head_snapshots"])
+    archives.seed("branches", data["branch_snapshots"])
+    archives.import_files(data.output("dated_files"))
+    snapshot = ["register", "snapshot_date"]
+    records = both_registers(archives.read("heads"), archives.read("branches"))
+    numbered = number_within(records, snapshot, ["record_id"])
+    return numbered.select(*snapshot, "row_no", "record_id", *RECORD_COLUMNS)
+
+
 def resolve_as_of(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Resolve every archived branch against the head register that was newest on its day."""
     data = Dataset(spark, data_dir, folder)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from firmtree.jobs.reviews import apply_reviews
 from firmtree.plans import match_audit
 from firmtree.plans.mapping_audit import audit_mapping, compare_mappings, list_mapping_work
 from firmtree.queries.dataset import Dataset
@@ -76,3 +77,10 @@ def mapping_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which firms the mapping's next edit moves, and how many branches go with them."""
     data = Dataset(spark, data_dir)
     return compare_mappings(data.mapping, data.edited_mapping, data.resolved)
+
+
+def apply_group_reviews(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Fold hand-checked parent groups into the mapping, and write its next edition as CSV files."""
+    data = Dataset(spark, data_dir, folder)
+    outputs = data.output("mapping"), data.output("unusable_links")
+    return apply_reviews(data["firm_to_group"], data["group_reviews"], *outputs)

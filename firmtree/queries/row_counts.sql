@@ -8,3 +8,4 @@ UNION ALL SELECT 'mapping_lines', count(*) FROM mapping_lines
 UNION ALL SELECT 'futures_ib', count(*) FROM futures_ib
 UNION ALL SELECT 'search_log', count(*) FROM search_log
 UNION ALL SELECT 'match_reviews', count(*) FROM match_reviews
+UNION ALL SELECT 'group_reviews', count(*) FROM group_reviews

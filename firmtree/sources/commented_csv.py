@@ -4,19 +4,23 @@ Spark's CSV reader knows neither trailing comments nor several missing-value tok
 taken apart by one regular expression instead.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmtree.filesystem import require
 from firmtree.functions.text import strip
 from firmtree.operators.joins import attach
-from firmtree.operators.ranking import number_rows, number_within
+from firmtree.operators.ranking import number_rows
+from firmtree.sources.text_files import current_edition, number_lines, write_edition
 
-# The mapping's header is ``firm,group``; the second column is renamed as SQL reserves the word.
+# The mapping's second column is renamed, as SQL reserves the word.
+MAPPING_HEADER = "firm,group"
 MAPPING_COLUMNS = ("firm", "group_name")
+ROWS_PER_FILE = 100_000
 
 # Field contents that stand for a missing value.
 MISSING_TOKENS = ("", "NA", "N/A", "n/a", "<NA>", "NULL", "null", "NaN", "nan", "None")
@@ -24,6 +28,7 @@ MISSING_TOKENS = ("", "NA", "N/A", "n/a", "<NA>", "NULL", "null", "NaN", "nan",
 # Two groups: what stands in quotes at the very start of the field, and the plain text after it.
 _FIELD = r'(?:"((?:[^"]++|"")*+)"|(?!"))([^,#]*+)'
 _NO_CONTENT = r"\A[ \t]*+(?:#|\z)"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 @dataclass(frozen=True)
@@ -56,31 +61,47 @@ def parse_csv(lines: DataFrame, columns: Sequence[str] = MAPPING_COLUMNS) -> Par
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a file, or all under a folder, as ``file_name``, ``line_id`` (from 1) and ``line_text``.
-
-    A large file is read by many tasks. A folder of Spark's part files counts as one file.
-    """
-    file_path = F.col("_metadata.file_path")
-    lines = spark.read.text(require(spark, path), lineSep="\n", recursiveFileLookup=True).select(
-        F.regexp_replace(file_path, r"/part-\d+-[^/]*\.txt\z", "").alias("file_name"),
-        F.regexp_replace("value", r"\r\z", "").alias("line_text"),
-        F.regexp_extract(file_path, r"/part-(\d+)-[^/]*\z", 1).try_cast("long").alias("part"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("place"),
-    )
-    numbered = number_within(lines, ["file_name"], ["part", "split", "place"])
-    return numbered.select("file_name", F.col("row_no").alias("line_id"), "line_text")
+    """The numbered lines of a file, of all under a folder, or of a folder's newest edition."""
+    return number_lines(spark, [current_edition(spark, path)])
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:
     """Export a table of lines to a new ``folder`` as the files that ``read_lines`` reads.
 
-    Names are reduced to what every file system accepts, and a hash keeps them apart.
+    Names are reduced to what every file system accepts, and a hash keeps them apart. A reader skips
+    one byte order mark at the start of a file, so a line that has its own gets another one there.
     """
+
+    def mark_file_starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
+        for batch in batches:
+            files = batch["file"].to_numpy(zero_copy_only=False)
+            yield batch.append_column("is_first", pa.array(files != np.append(last, files[:-1])))
+            last = files[-1]
+
     plain = F.left(F.regexp_replace("file_name", r"[^\w.-]", "_"), F.lit(100))
     name = F.concat_ws("-", plain, F.hex(F.xxhash64("file_name")))
-    ordered = lines.withColumn("file", name).orderBy("file", "line_id")
-    ordered.select("file", "line_text").write.partitionBy("file").text(folder, lineSep="\r\n")
+    ordered = lines.select(name.alias("file"), "line_id", "line_text").orderBy("file", "line_id")
+    marked = ordered.mapInArrow(mark_file_starts, f"{ordered.schema.toDDL()}, is_first BOOLEAN")
+    is_at_risk = F.col("is_first") & F.col("line_text").startswith(_BYTE_ORDER_MARK)
+    text = F.concat(F.when(is_at_risk, _BYTE_ORDER_MARK).otherwise(""), "line_text")
+    writer = marked.sortWithinPartitions("file", "line_id").select("file", text.alias("text")).write
+    writer.option("maxRecordsPerFile", 0).partitionBy("file").text(folder, lineSep="\r\n")
+
+
+def write_mapping(mapping: DataFrame, folder: str) -> None:
+    """Write stripped one-line values as the next edition of ``folder``, which ``read_lines`` reads.
+
+    Every value comes back exactly. One that would be taken for missing is followed by a space.
+    """
+    numbered = number_rows(mapping.select(*MAPPING_COLUMNS), MAPPING_COLUMNS)
+    file_no = F.floor((F.col("row_no") - 1) / ROWS_PER_FILE)
+    text = F.concat_ws(",", *map(_written, MAPPING_COLUMNS))
+    rows = numbered.select(file_no.alias("id"), "row_no", text.alias("line_text"))
+    files = mapping.sparkSession.range(max(-(-numbered.count() // ROWS_PER_FILE), 1))
+    lines = rows.union(files.select("id", F.lit(0), F.lit(MAPPING_HEADER)))
+    name = F.format_string("firm_to_group_%05d.csv", "id").alias("file_name")
+    write_edition(lines.select(name, "row_no", "line_text"), ["row_no"], folder)
 
 
 def read_aliases(spark: SparkSession, path: str) -> DataFrame:
@@ -91,6 +112,16 @@ def read_aliases(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select(F.col("row_no").alias("alias_id"), *columns)
 
 
+def _written(column: str) -> Column:
+    value = F.col(column)
+    quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+    return (
+        F.when(value.isin(*MISSING_TOKENS), F.concat(value, F.lit(" ")))
+        .when(value.rlike('[",#]'), quoted)
+        .otherwise(value)
+    )
+
+
 def _field(layout: str, position: int) -> Column:
     quoted, plain = (F.regexp_extract("line_text", layout, 2 * position + part) for part in (1, 2))
     value = F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), plain)

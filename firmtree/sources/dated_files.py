@@ -1,30 +1,138 @@
-"""Whole registers saved as dated JSON files, such as ``heads_2025-04-01.json``."""
+"""Whole registers saved as dated JSON files, such as ``heads_2025-04-01.json``.
 
-from pyspark.sql import DataFrame, SparkSession
+A file is one JSON array. Those written here have the brackets on lines of their own and whole
+elements on every line between, so that many tasks can read one file. Any other layout is read too,
+but by one task per file.
+"""
+
+from collections.abc import Sequence
+from datetime import date
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmtree.filesystem import require
-from firmtree.functions.dates import SECONDS_PER_DAY
+from firmtree.errors import InputError
+from firmtree.filesystem import child_names
+from firmtree.functions.dates import SECONDS_PER_DAY, parse_day, snapshot_name
+from firmtree.functions.payloads import count_records
+from firmtree.operators.stack import stack
+from firmtree.scratch import materialize
+from firmtree.sources.responses import flatten_records
+from firmtree.sources.text_files import current_edition, number_lines, write_edition
 
 _FILE_NAME = r"\A(.+)_(\d{4}-\d{2}-\d{2})\.json\z"
 _IDS_PER_MILLISECOND = 1 << 20
 
 
+class DatedFile(NamedTuple):
+    """A file that holds one ``feed`` as it was on one ``day``."""
+
+    feed: str
+    day: date
+    path: str
+
+
+def write_dated_files(pages: DataFrame, folder: str) -> None:
+    """Join the elements of each day's array pages into one file of ``folder``'s next edition."""
+    name = snapshot_name("feed", "snapshot_date").alias("file_name")
+    is_filled = F.col("body").startswith("[") & (F.col("record_count") > 0)
+    last_page = F.max(F.when(is_filled, F.col("page_no"))).alias("last_page")
+    files = materialize(pages.groupBy(name).agg(last_page))
+    elements = F.col("body").substr(F.lit(2), F.length("body") - 2)
+    comma = F.when(F.col("page_no") < F.col("last_page"), ",").otherwise("")
+    # There is one file per feed and calendar day.
+    filled = pages.where(is_filled).select(name, "*").join(F.broadcast(files), "file_name")
+    sections = [
+        files.select("file_name", F.lit("[").alias("line_text")),
+        filled.select("file_name", "page_no", F.concat(elements, comma).alias("line_text")),
+        files.select("file_name", F.lit("]").alias("line_text")),
+    ]
+    lines = stack(rows.withColumn("section", F.lit(n)) for n, rows in enumerate(sections))
+    write_edition(lines, ["section", "page_no"], folder)
+
+
+def list_dated_files(spark: SparkSession, folder: str) -> list[DatedFile]:
+    """The files in ``folder`` or its newest edition. Names without a valid date are ignored."""
+    folder, files = current_edition(spark, folder), []
+    for name in child_names(spark, folder):
+        feed, _, ending = name.rpartition("_")
+        if feed and ending.endswith(".json") and (day := parse_day(ending.removesuffix(".json"))):
+            files.append(DatedFile(feed, day, f"{folder}/{name}"))
+    return files
+
+
+def read_records(spark: SparkSession, files: Sequence[DatedFile]) -> DataFrame:
+    """The files' records, in file order by ``line_id`` and ``row_no``, with ``snapshot_date``.
+
+    Raises ``InputError`` if a file is not one JSON array or object.
+    """
+    paths = {file.path.rpartition("/")[2]: file.path for file in files}
+    name = F.substring_index("file_name", "/", -1).alias("file_name")
+    text = F.col("line_text")
+    has_comma = text.endswith(",")
+    elements = F.left(text, F.length(text) - has_comma.cast("int"))
+    lines = _judged(
+        number_lines(spark, list(paths.values())).select(
+            name,
+            "line_id",
+            has_comma.alias("has_comma"),
+            F.concat(F.lit("["), elements, F.lit("]")).alias("body"),
+        )
+    )
+    by_line = _readable_by_line(lines)
+    pages = [lines.where(F.col("file_name").isin(by_line))]
+    if others := sorted(paths.keys() - set(by_line)):
+        texts = spark.read.text([paths[each] for each in others], wholetext=True)
+        whole = _judged(texts.select("_metadata.file_name", F.col("value").alias("body")))
+        usable = whole.dropna(subset="count").agg(F.collect_set("file_name")).first()[0]
+        if broken := set(others) - set(usable):
+            raise InputError(f"The file {paths[min(broken)]} is not a JSON array or object.")
+        pages.append(whole)
+    feed, day = _feed_and_day(F.col("file_name"))
+    dated = stack(pages).select(feed.alias("feed"), day.alias("snapshot_date"), "line_id", "body")
+    return flatten_records(dated)
+
+
 def read_dated_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read the files in ``folder`` as responses that the ingest job accepts, one page per file.
 
     Names without a valid date are ignored. A file's id grows with the time at which it was saved,
     so saving a day's file again replaces what was ingested before.
     """
-    files = spark.read.text(require(spark, folder), wholetext=True, pathGlobFilter="*.json")
+    files = spark.read.text(current_edition(spark, folder), wholetext=True, pathGlobFilter="*.json")
     name = F.col("_metadata.file_name")
-    day = F.regexp_extract(name, _FILE_NAME, 2).try_cast("date")
+    feed, day = _feed_and_day(name)
     saved = F.unix_millis("_metadata.file_modification_time") * _IDS_PER_MILLISECOND
     return files.select(
         (saved + F.pmod(F.xxhash64(name), F.lit(_IDS_PER_MILLISECOND))).alias("response_id"),
-        F.regexp_extract(name, _FILE_NAME, 1).alias("feed"),
+        feed.alias("feed"),
         F.lit(1).cast("long").alias("page_no"),
         F.timestamp_seconds(F.unix_date(day).cast("long") * SECONDS_PER_DAY).alias("fetched_at"),
         F.lit(200).alias("status"),
         F.col("value").alias("body"),
     ).dropna(subset="fetched_at")
+
+
+def _feed_and_day(file_name: Column) -> tuple[Column, Column]:
+    feed, day = (F.regexp_extract(file_name, _FILE_NAME, part) for part in (1, 2))
+    return feed, day.try_cast("date")
+
+
+def _judged(pages: DataFrame) -> DataFrame:
+    return materialize(pages.withColumn("count", count_records("body")))
+
+
+def _readable_by_line(lines: DataFrame) -> list[str]:
+    """The files of a bracket, lines of whole elements with commas in between, and a bracket."""
+    line_id, size, is_filled = F.col("line_id"), F.count("*"), F.col("count") > 0
+    no_comma = ~F.col("has_comma")
+    opens, closes = (no_comma & (F.col("body") == f"[{bracket}]") for bracket in "[]")
+    fits = (
+        (F.min(F.when(opens, line_id)) == 1)
+        & (F.max(F.when(closes, line_id)) == size)
+        & (F.count_if(is_filled) == size - 2)
+        & ((size == 2) | (F.min(F.when(is_filled & no_comma, line_id)) == size - 1))
+    )
+    judged = lines.groupBy("file_name").agg(fits.alias("fits"))
+    return [row.file_name for row in judged.where("fits").collect()]

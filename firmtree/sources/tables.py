@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firmtree.filesystem import require
 
-_REGISTER = (
+REGISTER_SCHEMA = (
     "record_id BIGINT, snapshot_date DATE, code STRING, name STRING, address STRING, phone STRING"
 )
 
 SCHEMAS = {
-    "branch_snapshots": _REGISTER,
-    "head_snapshots": _REGISTER,
+    "branch_snapshots": REGISTER_SCHEMA,
+    "head_snapshots": REGISTER_SCHEMA,
     "feed_responses": (
         "response_id BIGINT, feed STRING, page_no BIGINT, fetched_at TIMESTAMP, status INT, "
         "body STRING"
@@ -21,6 +21,7 @@ SCHEMAS = {
     "futures_ib": "futures_firm STRING, ib STRING",
     "search_log": "search_id BIGINT, searched_at TIMESTAMP, visitor_id BIGINT, keyword STRING",
     "match_reviews": "review_id BIGINT, branch_name STRING, head_name STRING, is_match BOOLEAN",
+    "group_reviews": "review_id BIGINT, head_name STRING, group_name STRING",
 }
 
 

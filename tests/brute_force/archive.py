@@ -179,3 +179,16 @@ def footprint_trend(tables):
                 "head_count": len(distinct(rows, "head_name")),
                 "branch_change": previous and len(rows) - len(cells.get((group, previous), [])),
             }
+
+
+def archive_import(tables):
+    for register, archive in tables.registers.items():
+        landed = grouped([row for row in tables.pages if row["feed"] == register], "snapshot_date")
+        records = [row for row in archive if row["snapshot_date"] not in landed]
+        imported = [row for day in sorted(landed) for row in records_of(landed[day], register)]
+        first_id = max(distinct(records, "record_id"), default=0) + 1
+        records += [{**row, "record_id": number} for number, row in enumerate(imported, first_id)]
+        for day, rows in grouped(records, "snapshot_date").items():
+            for row_no, row in enumerate(rows, 1):
+                place = {"register": register, "snapshot_date": day, "row_no": row_no}
+                yield place | pick(row, "record_id", "code", *FIELDS)

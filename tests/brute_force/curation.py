@@ -9,6 +9,7 @@ from tests.brute_force.basics import (
     numbered,
     pick,
     starts,
+    strip_row,
 )
 
 
@@ -197,3 +198,23 @@ def mapping_change_impact(tables):
                 "new_groups": new,
                 "branch_count": sizes[firm],
             }
+
+
+def apply_group_reviews(tables):
+    def is_usable(*texts):
+        return all(text and "\n" not in text and "\r" not in text for text in texts)
+
+    rows = [row for row in tables.mapping if is_usable(*row.values())]
+    verdicts = {
+        review["head_name"]: review
+        for review in map(strip_row, tables["group_reviews"])
+        if is_usable(review["head_name"], review["group_name"])
+    }
+    for row in rows:
+        if row["firm"] not in verdicts:
+            yield {**row, "review_id": None, "action": "kept"}
+    for firm, review in verdicts.items():
+        groups = {row["group_name"] for row in rows if row["firm"] == firm}
+        changed = "confirmed" if groups == {review["group_name"]} else "corrected"
+        action = changed if groups else "added"
+        yield {"firm": firm, **pick(review, "group_name", "review_id"), "action": action}

@@ -84,7 +84,7 @@ def chain_sort(tables):
 
 def row_counts(tables):
     names = ["branch_snapshots", "head_snapshots", "feed_responses", "head_aliases", "futures_ib"]
-    names += ["firm_to_group", "mapping_lines", "search_log", "match_reviews"]
+    names += ["firm_to_group", "mapping_lines", "search_log", "match_reviews", "group_reviews"]
     return [{"table_name": name, "row_count": len(tables[name])} for name in names]
 
 

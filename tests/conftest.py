@@ -44,6 +44,8 @@ def empty(tmp_path_factory) -> Tables:
 @pytest.fixture(scope="session")
 def sample() -> Tables:
     """Generated tables that are large enough for caps, estimates and models to matter."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01.", pytrace=False)
     return Tables(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -122,8 +122,21 @@ MAPPING_FILES = {
     "_hidden.csv": ["﻿firm,group", "firm,group", "嵐嶼期貨, 行\x85#", "ABCD,007"],
     "": ['"a broken header', "Idle,None"],
     "comments.csv": ["#", ""],
+    "marked comment.csv": ["\ufeff# note", "firm,group", "\ufeffA,G"],
+    "marked blank.csv": ["\ufeff", "firm,group"],
 }
 
+GROUP_REVIEWS = [
+    ("嵐嶼", "Overruled"),
+    (" 嵐嶼　", "嵐嶼金控 "),
+    *(("嵐嶼", None), ("嵐嶼", " "), ("嵐嶼", "two\nlines"), (None, "Nobody"), ("a\rb", "Split")),
+    ("舊一", "嵐嶼金控"),
+    ("Tail", 'New, "quoted" #1'),
+    ("NA", "None"),
+    ('"', "\ufeff#"),
+    ("firm", "group"),
+]
+
 FUTURES_LINKS = [
     (" 嵐嶼期貨", "嵐嶼證券　"),
     ("嵐嶼期貨", "嵐嶼證券"),
@@ -188,6 +201,7 @@ def odd_tables() -> dict[str, list]:
         "futures_ib": FUTURES_LINKS,
         "search_log": _with_ids(_searches()) + _with_ids(_searches())[::4],
         "match_reviews": _with_ids(_reviews()),
+        "group_reviews": _with_ids(GROUP_REVIEWS),
     }
 
 

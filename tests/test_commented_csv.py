@@ -5,8 +5,9 @@ from collections import Counter
 import pytest
 
 from firmtree.errors import InputError
+from firmtree.sources import commented_csv
 from firmtree.sources.commented_csv import parse_csv, read_aliases, read_lines
-from tests.support import settings, tuples
+from tests.support import input_table, settings, tuples
 
 
 def test_comments_quotes_and_missing_values(spark, tmp_path):
@@ -29,6 +30,25 @@ def test_a_file_that_many_tasks_read_keeps_its_line_numbers(spark, tmp_path):
     assert tuples(lines) == Counter((number, f"line {number}") for number in range(1, 2001))
 
 
+@pytest.mark.usefixtures("either_size")
+def test_exported_lines_keep_their_byte_order_marks_wherever_a_file_is_cut(spark, tmp_path):
+    lines = [(number, "list.csv", "\ufeff" * (number % 2 + 1) + "#") for number in range(1, 31)]
+    commented_csv.write_lines(input_table(spark, "mapping_lines", lines), str(tmp_path / "export"))
+    again = read_lines(spark, str(tmp_path / "export")).drop("file_name")
+    assert tuples(again) == Counter((number, text) for number, _, text in lines)
+
+
+def test_a_written_mapping_replaces_the_last_and_reads_back_exactly(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(commented_csv, "ROWS_PER_FILE", 2)
+    rows = [("NA", "a,b"), ('"', "#"), ("firm", "group"), ("firm", "group"), ("\ufeff", "null")]
+    for edition in ([("Old", "Gone")], [], rows):
+        commented_csv.write_mapping(input_table(spark, "firm_to_group", edition), str(tmp_path))
+        parsed = parse_csv(read_lines(spark, str(tmp_path))).rows
+        assert tuples(parsed.select("firm", "group_name")) == Counter(edition)
+    files = max(tmp_path.iterdir()).glob("*.csv")
+    assert [file.read_text("utf-8").split("\n")[0] for file in files] == ["firm,group"] * 3
+
+
 def test_aliases_are_numbered_as_written(spark, tmp_path):
     (tmp_path / "aliases.csv").write_text("prefix,head_name\nZ,Last\n# note\nno head\nA,First\n")
     aliases = read_aliases(spark, str(tmp_path / "aliases.csv"))
