@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 from firmtree.errors import InputError
 from firmtree.filesystem import is_complete
 from firmtree.llm import rans
-from firmtree.llm.batches import PerWorker, binaries, offsets_of, text_slices
+from firmtree.llm.batches import PerWorker, binaries, offsets_of
 from firmtree.llm.tokens import TextEncoder
 
 _SEGMENT = """
