@@ -4,15 +4,16 @@
 2. A node's sketch is the k least hashes of its set. Inverted lists of those values bring together
    the nodes that overlap. Only a node's rarest values need listing (Xiao, Wang, Lin and Yu,
    "Efficient similarity joins for near duplicate detection", 2008), so common phrases drop out.
-3. A sketch cannot tell a crowd of near copies from a crowd that merely shares a long passage. Nodes
-   in crowded lists are therefore listed by their full sets instead, where the bounds are exact.
-4. Each list's members are compared with its most typical one. Afterwards only members that still
-   lie in different groups are compared, so n near copies take about n comparisons.
-5. A comparison first estimates the similarity from the k least values of the two sketches' union,
-   and only then fetches the full sets for the exact Jaccard similarity.
+3. A list's members are compared with its most typical one, so n near copies take about n
+   comparisons. Each first estimates the similarity from the k least values of the two sketches'
+   union, and only then fetches the full sets for the exact Jaccard similarity.
+4. That leaves lists whose members lie in several groups, mostly texts that merely share a passage.
+   Sketches are too coarse to rule out their pairs, so these nodes are listed again by their full
+   sets, where the bounds are exact. They too meet their lists' most typical members, and then only
+   those members of other groups that the bounds still allow.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import accumulate
 from math import comb
 
@@ -23,8 +24,8 @@ from firmtree.errors import InputError
 from firmtree.llm.corpus import DOCUMENT_KEY, join_findings, keyed, only, without
 from firmtree.llm.shingles import shingle_set, shingle_signature
 from firmtree.operators.graph import label_components
-from firmtree.operators.joins import attach, attach_totals, join_by_digest, join_many_to_many
-from firmtree.scratch import materialize, measure
+from firmtree.operators.joins import attach, join_by_digest, join_many_to_many
+from firmtree.scratch import Measured, materialize, measure
 
 _PAIRS_PER_MISS = 10**9
 
@@ -33,13 +34,12 @@ _PAIRS_PER_MISS = 10**9
 class Similarity:
     """Two texts are linked if their sets of shingles have a Jaccard similarity of ``min_percent``.
 
-    ``sketch_size`` and ``crowded_list`` change the cost of finding the links, not their meaning.
+    ``sketch_size`` changes the cost of finding the links, not their meaning.
     """
 
     shingle_words: int = 5
     min_percent: int = 75
     sketch_size: int = 64
-    crowded_list: int = 32
 
     def __post_init__(self):
         if not 0 < self.min_percent <= 100 or self.shingle_words < 1:
@@ -82,13 +82,9 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
         )
         .withColumn("node", F.monotonically_increasing_id())
     )
-    labelled = attach(nodes, _label_linked(docs, nodes, similarity), ["node"])
-    grouped = labelled.where((F.col("copies") > 1) | F.isnotnull("label")).select(
-        "set_digest", "rank", F.coalesce("label", "node").alias("label")
-    )
-    leaders = attach_totals(materialize(grouped), ["label"], leader=F.min("rank"))
+    leaders = _leaders(nodes, _label_linked(docs, nodes, similarity))
     leader = F.coalesce("leader", "rank")
-    return attach(rows, leaders.select("set_digest", "leader"), ["set_digest"]).select(
+    return attach(rows, leaders.for_join(), ["set_digest"]).select(
         *DOCUMENT_KEY,
         F.col("size").alias("n_shingles"),
         leader["doc_id"].alias("component_id"),
@@ -107,108 +103,148 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return kept.union(only(docs, surplus.frame.where("kept")).dropDuplicates(["doc_id", "text"]))
 
 
-def _label_linked(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each ``node`` that has a link, with a ``label`` that is equal exactly within its group."""
-    sketches = nodes.select("node", "size", F.col("sketch").alias("values"))
-    postings = _rarest_values(sketches, similarity.least_sketch_overlap, similarity.sketch_size)
-    postings = materialize(postings)
-    sets = _full_sets(docs, nodes.join(postings, "node", "left_semi"), similarity)
-
-    is_crowded = F.col("holders") > similarity.crowded_list
-    crowd = sets.join(postings.where(is_crowded), "node", "left_semi")
-    uncrowded = postings.where(~is_crowded).withColumn("reach", F.col("size"))
-    entries = uncrowded.unionByName(_rarest_values(crowd, similarity.min_percent, 100))
-    lists = materialize(_with_pivots(materialize(entries), similarity))
-
-    spokes = lists.select("node", F.col("pivot").alias("other"))
-    labels = materialize(label_components(_confirm(spokes, sets, similarity)))
-    unsettled = measure(_unsettled_pairs(lists, labels, similarity))
-    if not unsettled.rows:
-        return labels
-    links = _confirm(unsettled.frame, sets, similarity)
-    return label_components(links.union(labels.select("node", "label")))
+class _Groups:
+    """The groups found so far among the nodes with ``sets``, each named by one node's ``label``."""
+
+    def __init__(self, sets: Measured, similarity: Similarity):
+        self._sets = sets
+        self._similarity = similarity
+        self.labels = replace(sets, frame=sets.frame.select("node", F.col("node").alias("label")))
+
+    def labelled(self, rows: DataFrame) -> DataFrame:
+        """Add the ``label`` of each row's ``node``."""
+        return attach(rows, self.labels.for_join(), ["node"])
+
+    def compare(self, pairs: DataFrame) -> None:
+        """Merge the groups of those pairs of ``node`` and ``other`` that are linked."""
+        ends = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
+        apart = _with_both(pairs.select(*ends).distinct(), self.labels, "label")
+        links = self._linked(apart.where("node_label != other_label"))
+        edges = measure(links.select("node_label", "other_label").toDF("node", "other"))
+        if edges.rows:
+            merged = measure(label_components(edges.frame).toDF("label", "merged"))
+            relabelled = attach(self.labels.frame, merged.for_join(), ["label"])
+            label = F.coalesce("merged", "label").alias("label")
+            self.labels = replace(self.labels, frame=materialize(relabelled.select("node", label)))
+
+    def _linked(self, pairs: DataFrame) -> DataFrame:
+        """The pairs that pass the estimate of their union sketch, and then the exact test."""
+        k, sketches = self._similarity.sketch_size, ("node_sketch", "other_sketch")
+        union = F.slice(F.sort_array(F.array_union(*sketches)), 1, k)
+        estimate = F.size(F.array_intersect(F.array_intersect(*sketches), union)) / F.size(union)
+        is_likely = estimate >= self._similarity.least_sketch_overlap / k
+        likely = _with_both(pairs, self._sets, "sketch").where(is_likely).drop(*sketches)
+        sets = "node_values", "other_values"
+        sizes = (F.size(values).cast("long") for values in (F.array_intersect(*sets), *sets))
+        return _with_both(likely, self._sets, "values").where(self._similarity.is_reached(*sizes))
+
+
+def _leaders(nodes: DataFrame, labels: Measured) -> Measured:
+    """The least rank in its group, as ``leader``, of each ``set_digest`` that may not be alone."""
+    labelled = attach(nodes, labels.for_join(), ["node"])
+    grouped = materialize(
+        labelled.where((F.col("copies") > 1) | F.isnotnull("label")).select(
+            "set_digest", "rank", F.coalesce("label", "node").alias("label")
+        )
+    )
+    least = measure(grouped.groupBy("label").agg(F.min("rank").alias("leader")))
+    return measure(attach(grouped, least.for_join(), ["label"]).select("set_digest", "leader"))
+
+
+def _label_linked(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> Measured:
+    """Each ``node`` that overlaps another, with a ``label`` that is equal just within its group."""
+    sketches = nodes.select("node", "rank", "size", F.col("sketch").alias("values"))
+    entries = _rarest_values(sketches, similarity.least_sketch_overlap, similarity.sketch_size)
+    sets = _full_sets(docs, entries, similarity)
+    groups = _Groups(sets, similarity)
+    members = _with_pivots(entries).where("node != other")
+    groups.compare(members)
+
+    is_split = (F.min("label") != F.max("label")).alias("is_split")
+    split_lists = measure(groups.labelled(members).groupBy("value").agg(is_split).where("is_split"))
+    if split_lists.rows:
+        unsettled = attach(members, split_lists.for_join(), ["value"], "left_semi")
+        in_doubt = measure(unsettled.select("node").distinct()).for_join()
+        full = attach(sets.frame.drop("sketch"), in_doubt, ["node"], "left_semi")
+        entries = _within_reach(_rarest_values(full, similarity.min_percent, 100), similarity)
+        groups.compare(entries)
+        groups.compare(_pairs_across_groups(groups.labelled(entries.drop("other")), similarity))
+    return groups.labels
 
 
 def _rarest_values(sets: DataFrame, shared: int, out_of: int) -> DataFrame:
     """List entries in which any two sets meet that share ``shared`` in ``out_of`` of their values.
 
-    A set's values are numbered from the one with the most ``holders`` on. If a value is the rarest
-    that two sets share, its number is their ``reach``: they cannot share more values than that.
+    A set's ``n`` values are numbered from the commonest on. If a ``value`` is the rarest that two
+    sets share, its number is their ``reach``: they cannot share more values than that.
     """
-    counted = sets.select("node", "size", F.size("values").cast("long").alias("n"), "values")
-    values = counted.select("node", "size", "n", F.explode("values").alias("digest"))
+    counted = sets.withColumn("n", F.size("values").cast("long"))
+    values = counted.withColumn("digest", F.explode("values")).drop("values")
     holders = values.groupBy("digest").agg(F.count("*").alias("holders")).where("holders > 1")
     entries = join_by_digest(values.withColumn("value", F.col("digest")), measure(holders))
     place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), "value"))
-    placed = entries.withColumn("reach", place.cast("long"))
-    return placed.where(F.col("reach") * out_of >= F.col("n") * shared).drop("n")
+    placed = entries.withColumn("reach", place.cast("long")).drop("holders")
+    return materialize(placed.where(F.col("reach") * out_of >= F.col("n") * shared))
 
 
-def _full_sets(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Shingle the texts of ``nodes`` again, which is cheaper than storing every document's set."""
-    wanted = nodes.select("rank.doc_id", "rank.text_hash", "node")
+def _full_sets(docs: DataFrame, entries: DataFrame, similarity: Similarity) -> Measured:
+    """Shingle the listed nodes' texts again, which is cheaper than storing every document's set."""
+    wanted = entries.select("rank.doc_id", "rank.text_hash", "node").distinct()
     found, name = join_findings(docs.select("doc_id", "text"), wanted, "inner")
     texts = found.select(f"{name}.node", "text").dropDuplicates(["node"])
     sets = texts.select("node", shingle_set("text", similarity.shingle_words).alias("values"))
     size, sketch = F.size("values").cast("long"), F.slice("values", 1, similarity.sketch_size)
-    return materialize(sets.withColumns({"size": size, "sketch": sketch}))
+    return measure(sets.withColumns({"size": size, "sketch": sketch}))
 
 
-def _with_pivots(entries: DataFrame, similarity: Similarity) -> DataFrame:
-    """Name each list's ``pivot``, and drop the entries that no other one of the list could match.
+def _with_pivots(entries: DataFrame, *of_list: Column) -> DataFrame:
+    """Add each list's pivot as the ``other`` node, and the aggregates ``of_list``.
+
+    The pivot has the smallest share of rarer values. Among near copies that is the one closest to
+    the original, and among texts around one passage it is the one with least besides.
+    """
+    typicality = F.struct(F.col("reach") / F.col("n"), -F.col("size"), "node")
+    lists = entries.groupBy("value").agg(F.max(typicality)["node"].alias("other"), *of_list)
+    return attach(entries, measure(lists).for_join(), ["value"], "inner")
+
+
+def _within_reach(entries: DataFrame, similarity: Similarity) -> DataFrame:
+    """The entries of full sets that some other entry of their list could match, with its pivot.
 
     The smaller set of a linked pair would also match a set of its own size; call it an anchor. An
-    entry that cannot match the smallest anchor can match none. The pivot is the entry with the
-    smallest share of rarer values, which among near copies is the closest to the original.
+    entry that cannot match the smallest anchor can match none.
     """
     reach, size = F.col("reach"), F.col("size")
-    lists = attach_totals(
-        entries,
-        ["value"],
-        least_anchor=F.min(F.when(similarity.is_reached(reach, size, size), size)),
-        pivot=F.max(F.struct((reach / size).alias("share"), "node"))["node"],
-    )
-    can_match = similarity.is_reached(reach, size, F.col("least_anchor"))
-    return lists.where(can_match).select("value", "node", "size", "reach", "pivot")
+    least_anchor = F.min(F.when(similarity.is_reached(reach, size, size), size)).alias("anchor")
+    lists = _with_pivots(entries, least_anchor)
+    matchable = lists.where(similarity.is_reached(reach, size, F.col("anchor")))
+    return materialize(matchable.select("value", "node", "size", "reach", "other"))
 
 
-def _unsettled_pairs(lists: DataFrame, labels: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of a list that lie in different groups so far, and whose reach allows a link.
+def _pairs_across_groups(entries: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs of a list that have different labels, and whose reach allows a link.
 
     One of the two is outside the list's largest group, so that group is never joined with itself.
     """
-    labelled = attach(lists.drop("pivot"), labels, ["node"])
-    entries = materialize(labelled.withColumn("label", F.coalesce("label", "node")))
     groups = entries.groupBy("value", "label").count().groupBy("value")
-    largest = groups.agg(F.max(F.struct("count", "label"))["label"].alias("largest"))
-    outside = attach(entries, largest, ["value"]).where("label != largest").drop("largest")
-    names = ("node", "size", "reach", "label")
-    others = entries.withColumnsRenamed({name: f"other_{name}" for name in names})
+    largest = groups.agg(F.max(F.struct("count", "label"))["label"].alias("largest"), F.count("*"))
+    contested = measure(largest.toDF("value", "largest", "groups").where("groups > 1"))
+    entries = materialize(attach(entries, contested.for_join(), ["value"], "inner"))
+    columns = ["node", "size", "reach", "label"]
+    outside = entries.where("label != largest").select("value", *columns)
+    others = entries.select("value", *(F.col(name).alias(f"other_{name}") for name in columns))
     reach = F.least("reach", "other_reach")
     return (
-        join_many_to_many(materialize(outside), others, ["value"])
+        join_many_to_many(outside, others, ["value"])
         .where(F.col("label") != F.col("other_label"))
         .where(similarity.is_reached(reach, F.col("size"), F.col("other_size")))
         .select("node", F.col("other_node").alias("other"))
-        .distinct()
     )
 
 
-def _confirm(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of ``node`` and ``other`` that pass the estimate and are linked exactly."""
-
-    def with_both(rows: DataFrame, column: str) -> DataFrame:
-        for end in ("node", "other"):
-            lookup = sets.select(F.col("node").alias(end), F.col(column).alias(f"of_{end}"))
-            rows = attach(rows, lookup, [end], "inner")
-        return rows
-
-    ends = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
-    candidates = pairs.where("node != other").select(*ends).distinct()
-    shared = F.array_intersect("of_node", "of_other")
-    union = F.slice(F.sort_array(F.array_union("of_node", "of_other")), 1, similarity.sketch_size)
-    estimate = F.size(F.array_intersect(shared, union)) / F.size(union)
-    is_likely = estimate >= similarity.least_sketch_overlap / similarity.sketch_size
-    likely = with_both(candidates, "sketch").where(is_likely).select("node", "other")
-    sizes = (F.size(values).cast("long") for values in (shared, "of_node", "of_other"))
-    return with_both(likely, "values").where(similarity.is_reached(*sizes)).select("node", "other")
+def _with_both(pairs: DataFrame, nodes: Measured, column: str) -> DataFrame:
+    """Add the ``column`` of both ends of each pair, as ``node_<column>`` and ``other_<column>``."""
+    for end in ("node", "other"):
+        lookup = nodes.for_join().select("node", column).toDF(end, f"{end}_{column}")
+        pairs = attach(pairs, lookup, [end], "inner")
+    return pairs

@@ -39,9 +39,8 @@ def test_groups_equal_those_from_all_pairs(spark):
     assert grouped(spark, hard_cases()) == Counter(near_duplicate_groups(hard_cases()))
 
 
-@pytest.mark.parametrize("crowded_list", [1, 1000])
-def test_where_a_list_counts_as_crowded_changes_no_group(spark, crowded_list):
-    found = grouped(spark, hard_cases(), Similarity(crowded_list=crowded_list))
+def test_a_coarser_sketch_changes_no_group(spark):
+    found = grouped(spark, hard_cases(), Similarity(sketch_size=20))
     assert found == Counter(near_duplicate_groups(hard_cases()))
 
 
@@ -51,23 +50,18 @@ def test_crowds_take_a_few_comparisons_per_document(spark, monkeypatch):
     crowds = [
         [original] * size + [edited(original, seed, 1) for seed in range(size)],
         [edited(rival, seed, 1) for seed in range(size)],
+        [prose(3, 200)] + [edited(prose(3, 200), seed, 5) for seed in range(size)],
         *([f"{prose(2, 150)} {prose(seed, 35)}"] for seed in range(10, 10 + size)),
     ]
     rows = list(enumerate(text for crowd in crowds for text in crowd))
-    pairs = []
+    linked, join, pairs = near_duplicates._Groups._linked, near_duplicates.join_many_to_many, []
 
-    def counting(step, count):
-        def counted(*arguments):
-            result = step(*arguments)
-            pairs.append(count(arguments[0], result))
-            return result
+    def counted(rows):
+        pairs.append(rows.count())
+        return rows
 
-        return counted
-
-    confirm = counting(near_duplicates._confirm, lambda given, _: given.distinct().count())
-    join = counting(near_duplicates.join_many_to_many, lambda _, joined: joined.count())
-    monkeypatch.setattr(near_duplicates, "_confirm", confirm)
-    monkeypatch.setattr(near_duplicates, "join_many_to_many", join)
+    monkeypatch.setattr(near_duplicates._Groups, "_linked", lambda own, p: linked(own, counted(p)))
+    monkeypatch.setattr(near_duplicates, "join_many_to_many", lambda *sides: counted(join(*sides)))
     sizes = Counter(component for _, _, component, _ in grouped(spark, rows))
     assert sorted(sizes.values()) == sorted(map(len, crowds))
     assert sum(pairs) < 10 * len(rows)
