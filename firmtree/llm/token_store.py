@@ -27,6 +27,7 @@ from firmtree.errors import InputError
 from firmtree.filesystem import is_complete
 from firmtree.llm import rans
 from firmtree.llm.batches import PerWorker, binaries, offsets_of
+from firmtree.llm.corpus import DOCUMENT_KEY, keyed
 from firmtree.llm.tokens import TextEncoder
 
 _SEGMENT = """
@@ -67,7 +68,7 @@ def write_tokens(
     """Tokenise whole texts and store the ids in the new ``folder``, in ascending ``doc_id`` order.
 
     A block ends with the document that brings it to ``block_tokens``. A null or empty text is its
-    end id alone. Every row is stored: null ids first, and rows of one id in the order of their
+    end id alone. Every row is stored: null ids first, and rows of one id by the hash of their
     texts. Other columns are ignored, and no rows give a store without documents.
     """
     spark, schema = docs.sparkSession, StructType.fromDDL(_SEGMENT)
@@ -79,8 +80,11 @@ def write_tokens(
         while group := list(islice(runs, blocks_per_segment)):
             yield pa.RecordBatch.from_pylist([_segment(group)], arrow_schema)
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    # The input partition breaks ties, which spreads a mass of equal rows over many files.
+    order = [*DOCUMENT_KEY, "origin"]
+    texts = keyed(docs, F.spark_partition_id().alias("origin"), "text")
+    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = ordered.select(F.col("doc_id").cast("long"), "text")
     segments = ordered.mapInArrow(encode, schema).withColumn("part", F.spark_partition_id())
     segments.write.options(**_FILE_OPTIONS).parquet(f"{folder}/segments")
     sizes = dict(sorted(_segments(spark, folder).groupBy("part").sum("n_tokens").collect()))

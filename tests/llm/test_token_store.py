@@ -5,6 +5,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from firmtree.errors import InputError
@@ -64,10 +65,12 @@ def test_a_flipped_bit_or_a_cut_is_noticed():
 @pytest.mark.usefixtures("as_if_large")
 def test_documents_come_back_in_id_order_across_blocks_segments_and_files(spark, tmp_path):
     rows = odd_rows() + [(n * 37 % 211 + 10, prose(n, n)) for n in range(211)]
-    write_tokens(documents(spark, rows), str(tmp_path), storage_encoder(), block_tokens=2000)
+    docs = documents(spark, rows)
+    write_tokens(docs, str(tmp_path), storage_encoder(), block_tokens=2000)
 
     tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
-    rows.sort(key=lambda row: (row[0] is not None, row[0], row[1] or ""))
+    hashes = dict(docs.select("text", F.xxhash64("text")).collect())
+    rows.sort(key=lambda row: (row[0] is not None, row[0], hashes[row[1]]))
     ids = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 0] for _, text in rows]
     expected = [
         (doc_id, start, len(own), np.array(own, TOKEN).tobytes())
@@ -82,6 +85,15 @@ def test_documents_come_back_in_id_order_across_blocks_segments_and_files(spark,
     assert len(last_ids) > len(files) > 1 and last_ids == sorted(last_ids)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_mass_of_equal_rows_is_spread_over_the_files(spark, tmp_path):
+    equal = spark.range(900, numPartitions=9).selectExpr("7 AS doc_id", "'same' AS text")
+    write_tokens(equal, str(tmp_path), storage_encoder())
+    assert len(list((tmp_path / "segments").glob("*.parquet"))) == 3
+    starts = [row.start for row in read_tokens(spark, str(tmp_path)).collect()]
+    assert sorted(starts) == list(range(0, 1800, 2))
+
+
 def test_a_store_may_be_empty_but_not_unfinished(spark, tmp_path):
     with pytest.raises(InputError, match="no complete token store"):
         read_tokens(spark, str(tmp_path))
