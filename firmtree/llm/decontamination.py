@@ -1,12 +1,14 @@
 """Find benchmark items inside documents by MinHash containment search, with Spark's own functions.
 
-A short item and a long document have a tiny Jaccard similarity, so comparing two sketches would
-miss it. Instead an item's least hashes are looked up among all hashes of the document, which
-estimates containment whatever the document's length (Koslicki and Zabeti, "Improving MinHash via
-the containment index", 2019). Items are partitioned by size, and each partition's sketch length is
-tuned to its upper bound (as in Zhu, Nargesian, Pu and Miller, "LSH Ensemble", 2016). It exceeds the
-number of shingles that a contained item may lack, so no match is lost. The candidates are then
-verified on the shingles' own words.
+A short item and a long document have a tiny Jaccard similarity, so two sketches of equal length
+would miss it. Instead an item's least hashes are looked up among all the document's hashes below a
+ceiling, which estimates containment whatever the document's length (Koslicki and Zabeti, "Improving
+MinHash via the containment index", 2019).
+
+Items are partitioned by size, and each partition is tuned to its bounds (as in Zhu, Nargesian, Pu
+and Miller, "LSH Ensemble", 2016). Its sketches are longer than what a contained item may lack, so
+no match is lost. A document's ceiling is the greatest sketch value of the partitions that it is
+large enough to contain. The candidates are then verified on the shingles' own words.
 """
 
 from collections.abc import Sequence
@@ -18,12 +20,13 @@ from pyspark.sql import functions as F
 from firmtree.errors import InputError
 from firmtree.llm.corpus import DOCUMENT_KEY, keyed, only, without
 from firmtree.operators.joins import attach, attach_totals, join_by_digest
-from firmtree.scratch import materialize, measure
+from firmtree.scratch import Measured, materialize, measure
 
 _WORD = r"[\p{L}\p{N}\p{M}]+"
 
 # A candidate must hit this many values of a sketch at least, unless the item has too few.
 _LEAST_HITS = 3
+_LEAST_HASH = -(1 << 63)
 
 
 @dataclass(frozen=True)
@@ -55,20 +58,10 @@ def find_contamination(
     ratio, ``containment``. Null ids are carried along, and a repeated row of either table adds no
     pair. Other columns are ignored. If either table is empty, so is the result.
     """
-    item_key = F.unhex(F.md5(F.array_join("words", " "))).alias("item")
-    width = F.least(F.size("words"), F.lit(containment.shingle_words)).alias("width")
-    worded = items.select("item_id", _words().alias("words")).where(F.size("words") > 0)
-    known = measure(worded.select("*", item_key, width), widths=F.collect_set("width"))
-    widths = sorted(known.metrics["widths"])
-
-    shingles = materialize(_item_shingles(known.frame.dropDuplicates(["item"])))
-    candidates = materialize(_candidates(_document_shingles(docs, widths), shingles, containment))
-    suspects = only(docs.select("doc_id", "text"), candidates)
-    counts = _count_shared(candidates, _document_shingles(suspects, widths), shingles)
-
-    shared, total = F.col("shared_shingles"), F.col("item_shingles")
-    matches = counts.where(total - shared <= containment.may_lack(total))
+    known = _known_items(items, containment)
+    matches = _matches(docs, known, containment)
     named = attach(matches, known.frame.select("item", "item_id").distinct(), ["item"], "inner")
+    shared, total = F.col("shared_shingles"), F.col("item_shingles")
     ratio = (shared / total).alias("containment")
     return named.select(*DOCUMENT_KEY, "item_id", shared, total, ratio)
 
@@ -77,7 +70,26 @@ def drop_contaminated(
     docs: DataFrame, items: DataFrame, containment: Containment = Containment()
 ) -> DataFrame:
     """The rows that contain no item, unchanged and as often as they came."""
-    return without(docs, find_contamination(docs, items, containment))
+    return without(docs, _matches(docs, _known_items(items, containment), containment))
+
+
+def _known_items(items: DataFrame, containment: Containment) -> Measured:
+    """Each item's ``words``, their shingles' ``width``, and an ``item`` key that copies share."""
+    key = F.unhex(F.md5(F.array_join("words", " "))).alias("item")
+    width = F.least(F.size("words"), F.lit(containment.shingle_words)).alias("width")
+    worded = items.select("item_id", _words().alias("words")).where(F.size("words") > 0)
+    return measure(worded.select("*", key, width), widths=F.collect_set("width"))
+
+
+def _matches(docs: DataFrame, known: Measured, containment: Containment) -> DataFrame:
+    """The documents and the distinct items that they contain, with their counts of shingles."""
+    widths = sorted(known.metrics["widths"])
+    shingles = materialize(_item_shingles(known.frame.dropDuplicates(["item"])))
+    candidates = materialize(_candidates(_worded(docs, widths), shingles, containment))
+    suspects = _worded(only(docs.select("doc_id", "text"), candidates), widths)
+    counts = _count_shared(candidates, _shingles(suspects, DOCUMENT_KEY), shingles)
+    total = F.col("item_shingles")
+    return counts.where(total - F.col("shared_shingles") <= containment.may_lack(total))
 
 
 def _words() -> Column:
@@ -89,14 +101,16 @@ def _shingles(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     last_start = F.size("words") - F.col("width") + 1
     starts = F.explode(F.when(last_start >= 1, F.sequence(F.lit(1), last_start))).alias("start")
     run = F.slice("words", F.col("start"), F.col("width"))
-    return rows.select(*keys, "words", "width", starts).select(
-        *keys, F.xxhash64(run).alias("digest"), F.array_join(run, " ").alias("shingle")
-    )
+    # Coming from a generator, the hash is not computed again for each filter on it.
+    digest = F.explode(F.array(F.xxhash64(run))).alias("digest")
+    runs = rows.select(*keys, "words", "width", starts)
+    return runs.select(*keys, digest, F.array_join(run, " ").alias("shingle"))
 
 
-def _document_shingles(docs: DataFrame, widths: list[int]) -> DataFrame:
+def _worded(docs: DataFrame, widths: list[int]) -> DataFrame:
+    """Each document's ``words``, once for every ``width`` of shingle that some item has."""
     width = F.explode(F.lit(widths).cast("array<int>")).alias("width")
-    return _shingles(keyed(docs, _words().alias("words")).select("*", width), DOCUMENT_KEY)
+    return keyed(docs, _words().alias("words")).select("*", width)
 
 
 def _item_shingles(items: DataFrame) -> DataFrame:
@@ -112,16 +126,22 @@ def _item_shingles(items: DataFrame) -> DataFrame:
     return counted.withColumns({"place": place, "item_shingles": F.count("*").over(of_item)})
 
 
-def _candidates(probes: DataFrame, shingles: DataFrame, containment: Containment) -> DataFrame:
+def _candidates(worded: DataFrame, shingles: DataFrame, containment: Containment) -> DataFrame:
     """The documents and items for which enough of the item's sketch occurs in the document."""
     size = F.col("item_shingles")
-    partition_bound = F.pow(F.lit(2), F.ceil(F.log2(size)))
-    sketch_size = F.least(size, containment.may_lack(partition_bound) + _LEAST_HITS)
-    sketches = shingles.where(F.col("place") <= sketch_size).select(
-        "digest", "item", "place", (sketch_size - containment.may_lack(size)).alias("least_hits")
-    )
+    upper_bound = F.pow(F.lit(2), F.ceil(F.log2(size)))
+    sketch_size = F.least(size, containment.may_lack(upper_bound) + _LEAST_HITS)
+    sketches = shingles.where(F.col("place") <= sketch_size)
+    least_size = F.min(size - containment.may_lack(size))
+    partitions = sketches.groupBy(upper_bound).agg(least_size, F.max("digest")).collect()
+
+    ceilings = (F.when(F.size("words") >= least, greatest) for _, least, greatest in partitions)
+    ceiling = F.coalesce(F.array_max(F.array(*ceilings)), F.lit(_LEAST_HASH))
+    scaled = worded.withColumn("ceiling", ceiling)
+    probes = _shingles(scaled, [*DOCUMENT_KEY, "ceiling"]).where("digest <= ceiling")
+    least_hits = (sketch_size - containment.may_lack(size)).alias("least_hits")
     return (
-        join_by_digest(probes.drop("shingle"), measure(sketches))
+        join_by_digest(probes, measure(sketches.select("digest", "item", "place", least_hits)))
         .groupBy(*DOCUMENT_KEY, "item", "least_hits")
         .agg(F.count_distinct("place").alias("hits"))
         .where(F.col("hits") >= F.col("least_hits"))

@@ -1,5 +1,6 @@
 """The sketches must find exactly what comparing every item with every document finds."""
 
+import re
 from collections import Counter
 from random import Random
 
@@ -7,8 +8,9 @@ import pytest
 
 from firmtree.llm import decontamination
 from firmtree.llm.decontamination import Containment, drop_contaminated, find_contamination
+from firmtree.scratch import materialize
 from tests.llm.corpus import benchmark, contamination, documents, edited, odd_rows, prose
-from tests.support import tuples
+from tests.support import final_plan, tuples
 
 
 def matches(spark, rows, items, *containment):
@@ -59,6 +61,21 @@ def test_a_template_shared_by_items_and_documents_makes_no_candidates(spark, mon
     assert candidates == [1]
 
 
+def test_a_text_is_split_and_hashed_once_per_scan_and_never_in_python(spark, monkeypatch):
+    candidates, plans = decontamination._candidates, []
+
+    def recording(*arguments):
+        plans.append(final_plan(candidates(*arguments)))
+        return candidates(*arguments)
+
+    monkeypatch.setattr(decontamination, "_candidates", recording)
+    docs = materialize(documents(spark, [(1, prose(1, 50))]))
+    plans.append(final_plan(find_contamination(docs, benchmark(spark, [(1, prose(1, 20))]))))
+    for plan in plans:
+        assert (plan.count("regexp_extract_all"), plan.count("xxhash64(slice")) == (1, 1)
+        assert not re.search("Python|Arrow|Pandas", plan)
+
+
 def test_either_table_may_be_empty(spark):
     assert not matches(spark, [], [(1, "a b")])
     assert not matches(spark, [(1, "a b")], [])
