@@ -70,6 +70,14 @@ def pack_documents(
     return packed.select(F.monotonically_increasing_id().alias("sequence_id"), "*")
 
 
+def pad_sequences(sequences: DataFrame, pad_id: int, capacity: int = 2048) -> DataFrame:
+    """Fill the ``ids`` up to ``capacity``, unless their number is a power of two already."""
+    padding = F.lit(np.array(pad_id, TOKEN).tobytes())
+    padded = F.rpad("ids", F.lit(capacity * TOKEN.itemsize), padding)
+    is_power_of_two = F.bit_count("n_tokens") == 1
+    return sequences.withColumn("ids", F.when(is_power_of_two, F.col("ids")).otherwise(padded))
+
+
 def unpack_pieces(sequences: DataFrame) -> DataFrame:
     """One row per piece of packed sequences, with its ``sequence_id`` and its own ``ids``."""
     first_byte, size = F.col("offset") * TOKEN.itemsize + 1, F.col("length") * TOKEN.itemsize

@@ -8,7 +8,13 @@ import pytest
 from tokenizers import Tokenizer
 
 from firmtree.errors import InputError
-from firmtree.llm.packing import Piece, SumOfSquaresPacker, pack_documents, unpack_pieces
+from firmtree.llm.packing import (
+    Piece,
+    SumOfSquaresPacker,
+    pack_documents,
+    pad_sequences,
+    unpack_pieces,
+)
 from firmtree.llm.queries import packing_encoder
 from firmtree.llm.tokens import TOKEN, tokenizer_file
 from tests.llm.corpus import documents, odd_rows, prose
@@ -71,6 +77,13 @@ def test_every_token_lies_in_exactly_one_piece_of_a_gapless_sequence(spark):
     assert placed == expected
 
 
+def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
+    rows = [(size, np.full(size, 9, TOKEN).tobytes()) for size in (3, 4)]
+    padded = pad_sequences(spark.createDataFrame(rows, "n_tokens BIGINT, ids BINARY"), 50_000, 6)
+    ids = [np.frombuffer(row.ids, TOKEN).tolist() for row in padded.collect()]
+    assert ids == [[9] * 3 + [50_000] * 3, [9] * 4]
+
+
 def test_no_documents_give_no_sequences_and_no_room_is_refused(spark):
     docs, encoder = documents(spark, []), packing_encoder()
     assert pack_documents(docs, encoder).collect() == []
