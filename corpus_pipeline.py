@@ -1,10 +1,13 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. Its
-result is stored as Parquet in the shared folder, so a lost executor never repeats an earlier stage.
-Stages accept null and repeated values in any column, empty tables and further columns.
+result is stored as Parquet in the shared folder, so a lost executor never repeats an earlier stage,
+and its working tables are then released. Stages accept null and repeated values in any column,
+empty tables and further columns.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,8 @@ from firmtree.llm.near_duplicates import drop_near_duplicates
 from firmtree.llm.packing import pack_documents, unpack_pieces
 from firmtree.llm.queries import packing_encoder
 from firmtree.llm.repetition import drop_repetitive
-from firmtree.scratch import materialize
+from firmtree.scratch import new_folder, scratch_scope
+from firmtree.session import get_session
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,6 +64,22 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents`` table, and return the packed pieces."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = new_folder(spark, name)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline over a data folder, and write the packed pieces to a new folder."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the pieces, as Parquet")
+    options = parser.parse_args()
+    run(get_session(), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
