@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmtree.filesystem import child_names, latest_version, locate, new_version, require
+from firmtree.errors import InputError
+from firmtree.filesystem import child_names, latest_version, locate, new_version, require, versions
 from firmtree.operators.ranking import number_within
 
 
@@ -39,7 +40,11 @@ def write_edition(lines: DataFrame, order: Sequence[str], folder: str) -> None:
 
 def current_edition(spark: SparkSession, path: str) -> str:
     """The newest complete edition in ``path``, or ``path`` itself if its files are kept by hand."""
-    return latest_version(spark, path) or require(spark, path)
+    if not versions(spark, require(spark, path)):
+        return path
+    if edition := latest_version(spark, path):
+        return edition
+    raise InputError(f"No edition in {path} was written to its end.")
 
 
 def number_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

@@ -58,3 +58,10 @@ def test_aliases_are_numbered_as_written(spark, tmp_path):
 def test_a_missing_file_is_named(spark, tmp_path):
     with pytest.raises(InputError, match="absent.csv"):
         read_lines(spark, str(tmp_path / "absent.csv"))
+
+
+def test_an_edition_that_was_cut_short_is_not_read(spark, tmp_path):
+    (tmp_path / "000000000-stopped").mkdir()
+    (tmp_path / "000000000-stopped" / "half.csv").write_text("firm,group\nA,G\n")
+    with pytest.raises(InputError, match="No edition"):
+        read_lines(spark, str(tmp_path))
