@@ -108,7 +108,7 @@ class SearchIndex:
         return with_group(self._matches(keyword)).select("group_name").distinct()
 
     def search(self, keyword: str | None, cap: int = DEFAULT_CAP) -> SearchResult:
-        """Give the same answer as a scan of the chain. No step collects more than ``cap`` rows.
+        """Give the same answer as a scan of the chain. No step collects more than a page.
 
         Usually the first candidates all match. If some do not, all the others are checked too.
         """

@@ -69,13 +69,11 @@ def search_branches(
     mapping row is one link with its number of copies. Groups come from the capped hits, but all
     their branches count.
     """
-    leading = _leading_branches(resolved, links, keyword, cap)
-    counted = (
-        attach(links, leading, ["head_name"], "inner", nulls_equal=True)
-        .withColumnsRenamed({"code": "branch_code", "name": "branch_name"})
-        .select(*CHAIN_COLUMNS, "copies")
-        .where(matches_keyword(keyword))
-    )
+    by_name = matches_keyword(keyword, ["branch_name", "head_name"])
+    by_group = matches_keyword(keyword, ["group_name"])
+    leading = _leading_branches(resolved, by_name, links.where(by_group).select("head_name"), cap)
+    linked = attach(links, leading, ["head_name"], "inner", nulls_equal=True)
+    counted = linked.where(by_name | by_group)
     if cap is not None:
         counted = counted.orderBy(*directory_order()).limit(cap)
         if is_page(cap):
@@ -99,6 +97,8 @@ def answer_from_page(
     hits = page.take(np.repeat(np.arange(page.num_rows), within_cap)).select(CHAIN_COLUMNS)
     in_groups = is_among("group_name", hits["group_name"].unique().drop_null().to_pylist())
     footprint = counts.where(in_groups).select(*FOOTPRINT_COLUMNS).orderBy(*footprint_order())
+    if (short := _as_page(footprint)) is not None:
+        footprint = counts.sparkSession.createDataFrame(short)
     return SearchResult(keyword, counts.sparkSession.createDataFrame(hits), len(hits), footprint)
 
 
@@ -110,29 +110,33 @@ def widen_to_groups(rows: DataFrame, result: SearchResult) -> DataFrame:
 
 
 def _leading_branches(
-    resolved: DataFrame, links: DataFrame, keyword: str | None, cap: int | None
+    resolved: DataFrame, by_name: Column, firms: DataFrame, cap: int | None
 ) -> DataFrame:
     """The first ``cap`` branches with a match, which are all that the first hits can come from.
 
-    The head offices that match through their group are usually few, and then become a filter.
+    The ``firms`` that match through their group are usually few, and then become a filter.
     """
-    branches = resolved.select("code", "name", "head_name", "address")
-    firms = links.where(matches_keyword(keyword, ["group_name"])).select("head_name")
-    listed = firms.orderBy("head_name").limit(LONGEST_PAGE + 1).toArrow()["head_name"]
-    if len(listed) <= LONGEST_PAGE:
-        by_group = is_among("head_name", listed.to_pylist())
+    branches = resolved.selectExpr(
+        "head_name", "code AS branch_code", "name AS branch_name", "address"
+    )
+    if (listed := _as_page(firms.orderBy("head_name"))) is not None:
+        by_group = is_among("head_name", listed["head_name"].to_pylist())
     else:
         marks = firms.distinct().withColumn("by_group", F.lit(True))
         branches, by_group = attach(branches, marks, ["head_name"]), F.col("by_group")
-    is_match = by_group | matches_keyword(keyword, ["name", "head_name"])
-    matching = branches.where(is_match).drop("by_group")
+    matching = branches.where(by_name | by_group).drop("by_group")
     if cap is None:
         return matching
-    order = [F.asc_nulls_last(column) for column in ("head_name", "code", "name", "address")]
-    leading = matching.orderBy(*order).limit(cap)
+    leading = matching.orderBy(*map(F.asc_nulls_last, matching.columns)).limit(cap)
     return F.broadcast(leading) if is_page(cap) else leading
 
 
+def _as_page(ordered: DataFrame) -> pa.Table | None:
+    """All ``ordered`` rows, from one job without a shuffle; None if a page cannot hold them."""
+    page = ordered.limit(LONGEST_PAGE + 1).toArrow()
+    return page if len(page) <= LONGEST_PAGE else None
+
+
 def _clip_copies(counted: DataFrame, cap: int) -> DataFrame:
     """Cut the ``copies`` of at most ``cap`` rows so that, in order, they add up to no more."""
     in_order = Window.orderBy(*directory_order()).rowsBetween(Window.unboundedPreceding, 0)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from firmtree.concurrency import concurrently
 from firmtree.jobs import build
 from firmtree.jobs.incremental import ChainTable
 from firmtree.operators.ranking import number_rows
@@ -24,8 +25,9 @@ def commented_csv_scan(spark: SparkSession, data_dir: str, folder: str | None =
 def build_hierarchy(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Build the hierarchy from raw snapshots and mapping files, and return the published chain."""
     data = Dataset(spark, data_dir, folder)
-    snapshots, mapping = data.store_snapshots().folder, data.export_mapping_files()
-    log_report("Published", build.build(snapshots, mapping, data["head_aliases"], data.warehouse))
+    store, mapping = concurrently(spark, [data.store_snapshots, data.export_mapping_files])
+    report = build.build(store.folder, mapping, data["head_aliases"], data.warehouse)
+    log_report("Published", report)
     return data.warehouse.view()
 
 
