@@ -1,10 +1,11 @@
 """Viterbi decoding of many sequences of different lengths in step."""
 
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 
-from firmtree.llm.batches import offsets_of, owners
+from firmtree.llm.batches import changes, offsets_of, owners
 
 
 def best_paths(scores: np.ndarray, offsets: np.ndarray, transitions: np.ndarray) -> np.ndarray:
@@ -20,9 +21,37 @@ def best_paths(scores: np.ndarray, offsets: np.ndarray, transitions: np.ndarray)
 
 
 def best_paths_with_penalty(scores: np.ndarray, offsets: np.ndarray, penalty: float) -> np.ndarray:
-    """``best_paths`` when every change of label costs ``penalty``, in time linear in the labels."""
+    """``best_paths`` when every change of label costs ``penalty``, in time linear in the labels.
+
+    If one label leads throughout a run of positions, and in sum by more than two changes cost, the
+    best path has it there. Only the stretches between such runs need steps, so even a sequence of
+    millions of positions usually takes few.
+    """
     transitions = penalty * (np.eye(scores.shape[1], dtype=scores.dtype) - 1)
-    return _decode(scores, offsets, transitions, lambda best: np.maximum(best, -penalty))
+    labels, lead = _leaders(scores)
+    is_bound = np.zeros(len(scores) + 1, bool)
+    is_bound[offsets] = True
+    run_no = np.cumsum(changes(labels) | is_bound[:-1]) - 1
+    undecided = np.flatnonzero((np.bincount(run_no, lead) <= 2 * penalty)[run_no])
+
+    is_first = changes(undecided - np.arange(len(undecided))) | is_bound[undecided]
+    stretches, rest = np.append(np.flatnonzero(is_first), len(undecided)), scores[undecided]
+    after_run = stretches[:-1][~is_bound[undecided[stretches[:-1]]]]
+    before_run = stretches[1:][~is_bound[undecided[stretches[1:] - 1] + 1]] - 1
+    rest[after_run] += transitions[labels[undecided[after_run] - 1]]
+    rest[before_run] += transitions[labels[undecided[before_run] + 1]]
+    labels[undecided] = _decode(rest, stretches, transitions, partial(np.maximum, -penalty))
+    return labels
+
+
+def _leaders(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each position's best label, and its lead over the second best."""
+    labels = np.zeros(len(scores), np.int64)
+    best, second = np.full((2, len(scores)), -np.inf, scores.dtype)
+    for label, column in enumerate(scores.T):
+        labels[column > best] = label
+        second, best = np.maximum(second, np.minimum(best, column)), np.maximum(best, column)
+    return labels, best - second
 
 
 def _decode(

@@ -24,3 +24,14 @@ def test_paths_are_the_best_of_all(lengths):
             for path in product(range(3), repeat=stop - start)
         }
         assert tuple(labels[start:stop]) == max(totals, key=totals.get)
+
+
+@pytest.mark.parametrize("labels", [1, 2, 5])
+@pytest.mark.parametrize("penalty", [0.0, 0.5, 2.0, 50.0])
+def test_skipping_decided_runs_changes_no_path(labels, penalty):
+    generator = np.random.default_rng(2)
+    offsets = offsets_of(generator.integers(60, size=200))
+    scores = generator.normal(size=(offsets[-1], labels))
+    scores[:, 0] += 2 * np.sin(np.arange(len(scores)) / 7)
+    in_full = best_paths(scores, offsets, penalty * (np.eye(labels) - 1))
+    assert np.array_equal(best_paths_with_penalty(scores, offsets, penalty), in_full)
