@@ -22,12 +22,13 @@ from pyspark.sql import functions as F
 
 from firmtree.errors import InputError
 from firmtree.llm.corpus import DOCUMENT_KEY, join_findings, keyed, only, without
-from firmtree.llm.shingles import shingle_set, shingle_signature
+from firmtree.llm.shingles import least_difference, shingle_set, shingle_signature
 from firmtree.operators.graph import label_components
 from firmtree.operators.joins import attach, join_by_digest, join_many_to_many
 from firmtree.scratch import Measured, materialize, measure
 
 _PAIRS_PER_MISS = 10**9
+_SIZE_CLASS_RATIO = 1.1
 
 
 @dataclass(frozen=True)
@@ -104,22 +105,21 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 class _Groups:
-    """The groups found so far among the nodes with ``sets``, each named by one node's ``label``."""
+    """The groups found so far among ``nodes``, each named by one node's ``label``."""
 
-    def __init__(self, sets: Measured, similarity: Similarity):
-        self._sets = sets
+    def __init__(self, nodes: DataFrame, similarity: Similarity):
         self._similarity = similarity
-        self.labels = replace(sets, frame=sets.frame.select("node", F.col("node").alias("label")))
+        self.labels = measure(nodes.select("node", F.col("node").alias("label")))
 
     def labelled(self, rows: DataFrame) -> DataFrame:
         """Add the ``label`` of each row's ``node``."""
         return attach(rows, self.labels.for_join(), ["node"])
 
-    def compare(self, pairs: DataFrame) -> None:
-        """Merge the groups of those pairs of ``node`` and ``other`` that are linked."""
+    def compare(self, pairs: DataFrame, sets: Measured) -> None:
+        """Merge the groups of those pairs of ``node`` and ``other`` whose ``sets`` are linked."""
         ends = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
         apart = _with_both(pairs.select(*ends).distinct(), self.labels, "label")
-        links = self._linked(apart.where("node_label != other_label"))
+        links = self._linked(apart.where("node_label != other_label"), sets)
         edges = measure(links.select("node_label", "other_label").toDF("node", "other"))
         if edges.rows:
             merged = measure(label_components(edges.frame).toDF("label", "merged"))
@@ -127,16 +127,16 @@ class _Groups:
             label = F.coalesce("merged", "label").alias("label")
             self.labels = replace(self.labels, frame=materialize(relabelled.select("node", label)))
 
-    def _linked(self, pairs: DataFrame) -> DataFrame:
+    def _linked(self, pairs: DataFrame, sets: Measured) -> DataFrame:
         """The pairs that pass the estimate of their union sketch, and then the exact test."""
         k, sketches = self._similarity.sketch_size, ("node_sketch", "other_sketch")
         union = F.slice(F.sort_array(F.array_union(*sketches)), 1, k)
         estimate = F.size(F.array_intersect(F.array_intersect(*sketches), union)) / F.size(union)
         is_likely = estimate >= self._similarity.least_sketch_overlap / k
-        likely = _with_both(pairs, self._sets, "sketch").where(is_likely).drop(*sketches)
-        sets = "node_values", "other_values"
-        sizes = (F.size(values).cast("long") for values in (F.array_intersect(*sets), *sets))
-        return _with_both(likely, self._sets, "values").where(self._similarity.is_reached(*sizes))
+        likely = _with_both(pairs, sets, "sketch").where(is_likely).drop(*sketches)
+        both = "node_values", "other_values"
+        sizes = (F.size(values).cast("long") for values in (F.array_intersect(*both), *both))
+        return _with_both(likely, sets, "values").where(self._similarity.is_reached(*sizes))
 
 
 def _leaders(nodes: DataFrame, labels: Measured) -> Measured:
@@ -156,34 +156,43 @@ def _label_linked(docs: DataFrame, nodes: DataFrame, similarity: Similarity) ->
     sketches = nodes.select("node", "rank", "size", F.col("sketch").alias("values"))
     entries = _rarest_values(sketches, similarity.least_sketch_overlap, similarity.sketch_size)
     sets = _full_sets(docs, entries, similarity)
-    groups = _Groups(sets, similarity)
+    groups = _Groups(sets.frame, similarity)
     members = _with_pivots(entries).where("node != other")
-    groups.compare(members)
+    groups.compare(members, sets)
 
     is_split = (F.min("label") != F.max("label")).alias("is_split")
     split_lists = measure(groups.labelled(members).groupBy("value").agg(is_split).where("is_split"))
     if split_lists.rows:
         unsettled = attach(members, split_lists.for_join(), ["value"], "left_semi")
         in_doubt = measure(unsettled.select("node").distinct()).for_join()
-        full = attach(sets.frame.drop("sketch"), in_doubt, ["node"], "left_semi")
-        entries = _within_reach(_rarest_values(full, similarity.min_percent, 100), similarity)
-        groups.compare(entries)
-        groups.compare(_pairs_across_groups(groups.labelled(entries.drop("other")), similarity))
+        _settle(groups, measure(attach(sets.frame, in_doubt, ["node"], "left_semi")), similarity)
     return groups.labels
 
 
+def _settle(groups: _Groups, sets: Measured, similarity: Similarity) -> None:
+    """Find every link that is still missing among these full ``sets``."""
+    entries = _rarest_values(sets.frame.drop("sketch", "parity"), similarity.min_percent, 100)
+    entries = _within_reach(entries, similarity)
+    groups.compare(entries, sets)
+    members = attach(groups.labelled(entries), sets.for_join().select("node", "parity"), ["node"])
+    groups.compare(_pairs_across_groups(members.drop("other"), similarity), sets)
+
+
 def _rarest_values(sets: DataFrame, shared: int, out_of: int) -> DataFrame:
     """List entries in which any two sets meet that share ``shared`` in ``out_of`` of their values.
 
     A set's ``n`` values are numbered from the commonest on. If a ``value`` is the rarest that two
-    sets share, its number is their ``reach``: they cannot share more values than that.
+    sets share, its number is their ``reach``: they cannot share more values than that. A set's
+    ``typicality`` is the mean number of other sets that hold one of its values.
     """
     counted = sets.withColumn("n", F.size("values").cast("long"))
     values = counted.withColumn("digest", F.explode("values")).drop("values")
     holders = values.groupBy("digest").agg(F.count("*").alias("holders")).where("holders > 1")
     entries = join_by_digest(values.withColumn("value", F.col("digest")), measure(holders))
-    place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), "value"))
-    placed = entries.withColumn("reach", place.cast("long")).drop("holders")
+    of_set = Window.partitionBy("node")
+    reach = F.row_number().over(of_set.orderBy(F.desc("holders"), "value")).cast("long")
+    typicality = F.sum(F.col("holders") - 1).over(of_set) / F.col("n")
+    placed = entries.withColumns({"reach": reach, "typicality": typicality}).drop("holders")
     return materialize(placed.where(F.col("reach") * out_of >= F.col("n") * shared))
 
 
@@ -192,7 +201,8 @@ def _full_sets(docs: DataFrame, entries: DataFrame, similarity: Similarity) -> M
     wanted = entries.select("rank.doc_id", "rank.text_hash", "node").distinct()
     found, name = join_findings(docs.select("doc_id", "text"), wanted, "inner")
     texts = found.select(f"{name}.node", "text").dropDuplicates(["node"])
-    sets = texts.select("node", shingle_set("text", similarity.shingle_words).alias("values"))
+    shingled = texts.select("node", shingle_set("text", similarity.shingle_words).alias("set"))
+    sets = shingled.select("node", "set.*")
     size, sketch = F.size("values").cast("long"), F.slice("values", 1, similarity.sketch_size)
     return measure(sets.withColumns({"size": size, "sketch": sketch}))
 
@@ -200,29 +210,38 @@ def _full_sets(docs: DataFrame, entries: DataFrame, similarity: Similarity) -> M
 def _with_pivots(entries: DataFrame, *of_list: Column) -> DataFrame:
     """Add each list's pivot as the ``other`` node, and the aggregates ``of_list``.
 
-    The pivot has the smallest share of rarer values. Among near copies that is the one closest to
-    the original, and among texts around one passage it is the one with least besides.
+    The pivot is the most typical member. Among near copies that is the one closest to the original,
+    and among texts around one passage it is the one with least besides. A node is equally typical
+    in all its lists, so they mostly agree on their pivot.
     """
-    typicality = F.struct(F.col("reach") / F.col("n"), -F.col("size"), "node")
-    lists = entries.groupBy("value").agg(F.max(typicality)["node"].alias("other"), *of_list)
+    pivot = F.max(F.struct("typicality", -F.col("size"), "node"))["node"].alias("other")
+    lists = entries.groupBy("value").agg(pivot, *of_list)
     return attach(entries, measure(lists).for_join(), ["value"], "inner")
 
 
 def _within_reach(entries: DataFrame, similarity: Similarity) -> DataFrame:
     """The entries of full sets that some other entry of their list could match, with its pivot.
 
-    The smaller set of a linked pair would also match a set of its own size; call it an anchor. An
-    entry that cannot match the smallest anchor can match none.
+    The smaller set of a linked pair would also match a set of its own size; call it an anchor. A
+    list is split by the size of its anchors, and an entry joins the parts that its reach allows. If
+    it cannot match a part's smallest anchor, it can match none.
     """
-    reach, size = F.col("reach"), F.col("size")
-    least_anchor = F.min(F.when(similarity.is_reached(reach, size, size), size)).alias("anchor")
-    lists = _with_pivots(entries, least_anchor)
+
+    def size_class(size: Column) -> Column:
+        return F.floor(F.log(_SIZE_CLASS_RATIO, size))
+
+    reach, size, percent = F.col("reach"), F.col("size"), similarity.min_percent
+    partner_sizes = size * percent / 100, F.least(size, reach * (100 + percent) / percent - size)
+    parts = entries.withColumn("part", F.explode(F.sequence(*map(size_class, partner_sizes))))
+    is_anchor = (F.col("part") == size_class(size)) & similarity.is_reached(reach, size, size)
+    least_anchor = F.min(F.when(is_anchor, size)).alias("anchor")
+    lists = _with_pivots(parts.withColumn("value", F.xxhash64("value", "part")), least_anchor)
     matchable = lists.where(similarity.is_reached(reach, size, F.col("anchor")))
     return materialize(matchable.select("value", "node", "size", "reach", "other"))
 
 
 def _pairs_across_groups(entries: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of a list that have different labels, and whose reach allows a link.
+    """The pairs of a list that have different labels, and whose reach and parity allow a link.
 
     One of the two is outside the list's largest group, so that group is never joined with itself.
     """
@@ -230,14 +249,16 @@ def _pairs_across_groups(entries: DataFrame, similarity: Similarity) -> DataFram
     largest = groups.agg(F.max(F.struct("count", "label"))["label"].alias("largest"), F.count("*"))
     contested = measure(largest.toDF("value", "largest", "groups").where("groups > 1"))
     entries = materialize(attach(entries, contested.for_join(), ["value"], "inner"))
-    columns = ["node", "size", "reach", "label"]
+    columns = ["node", "size", "reach", "parity", "label"]
     outside = entries.where("label != largest").select("value", *columns)
     others = entries.select("value", *(F.col(name).alias(f"other_{name}") for name in columns))
-    reach = F.least("reach", "other_reach")
+    sizes = F.col("size"), F.col("other_size")
+    most_shared = (sum(sizes) - least_difference(F.col("parity"), F.col("other_parity"))) / 2
     return (
         join_many_to_many(outside, others, ["value"])
         .where(F.col("label") != F.col("other_label"))
-        .where(similarity.is_reached(reach, F.col("size"), F.col("other_size")))
+        .where(similarity.is_reached(F.least("reach", "other_reach"), *sizes))
+        .where(similarity.is_reached(most_shared, *sizes))
         .select("node", F.col("other_node").alias("other"))
     )
 

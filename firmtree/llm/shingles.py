@@ -11,17 +11,38 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from firmtree.functions.columns import ColumnOrName
 from firmtree.llm import batches
 
 # An odd multiplier with well-mixed bits: 2^64 divided by the golden ratio.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
+_PARITY_BITS = 1024
 
 
 def shingle_set(text: ColumnOrName, width: int) -> Column:
-    """The distinct hashes of all runs of ``width`` words, ascending."""
-    return batches.per_text(lambda texts: _lists(list(_sets(texts, width))), "ARRAY<BIGINT>", text)
+    """A struct of the set's ascending ``values``, and its ``parity`` for ``least_difference``."""
+
+    def parity(values: np.ndarray) -> np.ndarray:
+        counts = np.bincount(values % _PARITY_BITS, minlength=_PARITY_BITS)
+        return np.packbits(counts % 2).view(np.int64)
+
+    def shingle(texts: pa.Array) -> pa.Array:
+        sets = list(_sets(texts, width))
+        return batches.structs(values=_lists(sets), parity=_lists(list(map(parity, sets))))
+
+    return batches.per_text(shingle, "STRUCT<values ARRAY<BIGINT>, parity ARRAY<BIGINT>>", text)
+
+
+def least_difference(parity: Column, other_parity: Column) -> Column:
+    """A lower bound on the shingles that just one of two sets has, close if they are few.
+
+    Each shingle flips one bit of its set's parity, so the shared ones cancel out (Sandes, Teodoro
+    and Melo, "Bitmap filter", 2020).
+    """
+    differing = F.zip_with(parity, other_parity, lambda one, other: one.bitwiseXOR(other))
+    return F.aggregate(differing, F.lit(0), lambda count, word: count + F.bit_count(word))
 
 
 def shingle_signature(text: ColumnOrName, width: int, sketch_size: int) -> Column:

@@ -44,7 +44,39 @@ def test_a_coarser_sketch_changes_no_group(spark):
     assert found == Counter(near_duplicate_groups(hard_cases()))
 
 
-def test_crowds_take_a_few_comparisons_per_document(spark, monkeypatch):
+@pytest.fixture
+def pairs(monkeypatch) -> Counter:
+    """The number of pairs that are screened by their bounds, and of those that are compared."""
+    linked, join = near_duplicates._Groups._linked, near_duplicates.join_many_to_many
+    counts = Counter()
+
+    def comparing(groups, rows, sets):
+        counts["compared"] += rows.count()
+        return linked(groups, rows, sets)
+
+    def screening(*sides):
+        rows = join(*sides)
+        counts["screened"] += rows.count()
+        return rows
+
+    monkeypatch.setattr(near_duplicates._Groups, "_linked", comparing)
+    monkeypatch.setattr(near_duplicates, "join_many_to_many", screening)
+    return counts
+
+
+def test_a_loose_crowd_without_its_original_keeps_every_link_at_few_comparisons(spark, pairs):
+    generator, texts = Random(5), []
+    for number in range(500):
+        words = prose(1, 100 if number % 5 else 75).split()
+        for place in generator.sample(range(len(words)), 4):
+            words[place] = generator.choice("ab")
+        texts.append(" ".join(words))
+    rows = list(enumerate(texts))
+    assert grouped(spark, rows) == Counter(near_duplicate_groups(rows))
+    assert pairs["compared"] < 20 * len(rows)
+
+
+def test_crowds_take_a_few_comparisons_per_document(spark, pairs):
     original, size = prose(1, 200), 600
     rival = edited(original, 0, 9)
     crowds = [
@@ -54,17 +86,9 @@ def test_crowds_take_a_few_comparisons_per_document(spark, monkeypatch):
         *([f"{prose(2, 150)} {prose(seed, 35)}"] for seed in range(10, 10 + size)),
     ]
     rows = list(enumerate(text for crowd in crowds for text in crowd))
-    linked, join, pairs = near_duplicates._Groups._linked, near_duplicates.join_many_to_many, []
-
-    def counted(rows):
-        pairs.append(rows.count())
-        return rows
-
-    monkeypatch.setattr(near_duplicates._Groups, "_linked", lambda own, p: linked(own, counted(p)))
-    monkeypatch.setattr(near_duplicates, "join_many_to_many", lambda *sides: counted(join(*sides)))
     sizes = Counter(component for _, _, component, _ in grouped(spark, rows))
     assert sorted(sizes.values()) == sorted(map(len, crowds))
-    assert sum(pairs) < 10 * len(rows)
+    assert pairs.total() < 10 * len(rows)
 
 
 def test_null_and_repeated_ids_and_rows_leave_exactly_one_row_per_group(spark):
