@@ -24,7 +24,7 @@ _SYMBOL_OF = np.array([ord("0" if c.isdigit() else c.lower()) for c in map(chr,
 SYMBOLS = len(_SYMBOL_OF)
 BLANK = ord(" ")
 
-_WINDOWS_AT_ONCE = 320
+_WINDOWS_AT_ONCE = 480
 
 
 def to_symbols(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -103,26 +103,34 @@ class Tagger:
     ) -> tuple[np.ndarray, np.ndarray]:
         """The positions that the best path might tag, ascending, with their scores for all tags.
 
-        Elsewhere plain text leads by more than any two transitions could make up. The best path is
-        plain there, so decoding the stretches in between is the same as decoding the whole text.
+        It is plain everywhere else, so decoding these stretches is decoding the whole text.
         """
-        step = self.transitions
-        through = step.T[:, :, None] + step[:, None, :]
-        least_score = -(through[1:] - through[0]).max(axis=(1, 2))[:, None]
-
-        core = window - 2 * margin
+        core, inner = window - 2 * margin, slice(margin, window - margin)
         window_offsets = batches.offsets_of(-(-np.diff(offsets) // core))
         text_no = batches.owners(window_offsets)
         starts = offsets[text_no] + core * (np.arange(len(text_no)) - window_offsets[text_no])
-        all_places, all_scores = [np.empty(0, np.int64)], [np.empty((0, TAGS - 1), step.dtype)]
+        all_places, all_scores = [np.empty(0, np.int64)], [np.empty((0, TAGS - 1), np.float32)]
         for first in range(0, len(starts), _WINDOWS_AT_ONCE):
             block = slice(first, first + _WINDOWS_AT_ONCE)
             places = starts[block] + np.arange(-margin, core + margin)[:, None]
             is_text = (places >= offsets[text_no[block]]) & (places < offsets[text_no[block] + 1])
             windows = np.where(is_text, symbols.take(places, mode="clip"), BLANK)
-            scores = self.forward(windows).scores
-            is_doubtful = is_text & (scores >= least_score).any(axis=1)
-            column, row = np.nonzero(is_doubtful[margin : margin + core].T)
+            scores = self.forward(windows).scores[inner]
+            column, row = np.divmod(self._may_be_tagged(scores, is_text[inner]), core)
             all_places.append(places[row + margin, column])
-            all_scores.append(scores[row + margin, :, column])
+            all_scores.append(scores[row, :, column])
         return np.concatenate(all_places), np.pad(np.concatenate(all_scores), ((0, 0), (1, 0)))
+
+    def _may_be_tagged(self, scores: np.ndarray, is_text: np.ndarray) -> np.ndarray:
+        """The positions, counted window after window, in a run that could outscore plain text.
+
+        Each position is credited with its best kind and the best transition into that. A run at
+        either end may go on in other windows, so it is also credited with the cost of breaking off.
+        """
+        step = self.transitions - self.transitions[0, 0]
+        positions = np.flatnonzero(is_text.T)
+        gains = (scores + step[:, 1:].max(axis=0)[:, None]).max(axis=1).T.ravel()[positions]
+        gains[[0, -1]] += 3 * np.ptp(step)
+        totals = np.append(0, np.cumsum(gains, dtype=np.float64))
+        best_run = np.maximum.accumulate(totals[:0:-1])[::-1] - np.minimum.accumulate(totals[:-1])
+        return positions[best_run + step[1:, 0].max() >= 0]

@@ -78,14 +78,29 @@ def test_the_gradient_agrees_with_finite_differences():
         assert change == pytest.approx((vars(slopes)[name] * nudge).sum(), rel=1e-3), name
 
 
-def test_decoding_only_the_doubtful_stretches_equals_decoding_everything():
-    generator, text = np.random.default_rng(2), prose(1, 300)
+def erratic_tagger(seed, text):
+    """Random weights, shifted so that they tag a good part of ``text``; and their scores for it."""
+    generator, symbols = np.random.default_rng(seed), to_symbols([text])[0][:, None]
     model = random_tagger(Schedule(), generator)
-    symbols = to_symbols([text])[0][:, None]
     model.output[:, :, :-1] *= 20
     model.output[0, :, -1] -= np.quantile(model.forward(symbols).scores, 0.9, axis=(0, 2))
-    model.transitions[:] = generator.normal(0, 0.3, (TAGS, TAGS))
-    scores = np.pad(model.forward(symbols).scores[:, :, 0], ((0, 0), (1, 0)))
+    model.transitions[:] = generator.normal(0, 0.3, (TAGS, TAGS)) + seed % 2 * np.eye(TAGS)
+    return model, np.pad(model.forward(symbols).scores[:, :, 0], ((0, 0), (1, 0)))
+
+
+@pytest.mark.parametrize("seed", range(6))
+def test_how_many_windows_are_scored_at_once_changes_no_span(monkeypatch, seed):
+    texts = [prose(1, 300), "", prose(2, 3), prose(3, 40)]
+    model, _ = erratic_tagger(seed, texts[0])
+    together = model.spans(texts, window=24, margin=8)
+    monkeypatch.setattr("firmtree.llm.pii.tagger._WINDOWS_AT_ONCE", 2)
+    assert model.spans(texts, window=24, margin=8) == together
+
+
+@pytest.mark.parametrize("seed", range(6))
+def test_decoding_only_the_doubtful_stretches_equals_decoding_everything(seed):
+    text = prose(1, 300)
+    model, scores = erratic_tagger(seed, text)
     scores[0] += model.transitions[0]
     scores[-1] += model.transitions[:, 0]
     tags = np.zeros(len(text), int)
