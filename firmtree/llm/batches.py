@@ -16,6 +16,8 @@ from firmtree.functions.columns import ColumnOrName, in_batches
 
 SLICE_BYTES = 2 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 class PerWorker:
     """An object that is broadcast once, and that each Python worker keeps from task to task."""
@@ -31,6 +33,16 @@ class PerWorker:
         return slot["value"]
 
 
+def keep_batches_small(spark: SparkSession) -> None:
+    """Have Spark send Python a few megabytes at a time, unless the session sets a size itself.
+
+    Both sides keep the buffers of their largest batch, outside the heap. The setting stays, because
+    Spark reads it only when a plan runs.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(2 * SLICE_BYTES))
+
+
 def per_text(
     function: Callable[[pa.Array], pa.Array],
     result: str,
@@ -42,6 +54,7 @@ def per_text(
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(part) for _, part in text_slices(texts, slice_bytes)])
 
+    keep_batches_small(SparkSession.active())
     return in_batches(apply, result, text)
 
 

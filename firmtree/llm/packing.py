@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from firmtree.errors import InputError
-from firmtree.llm.batches import PerWorker
+from firmtree.llm.batches import PerWorker, keep_batches_small
 from firmtree.llm.tokens import TOKEN, TextEncoder
 
 _SEQUENCE = (
@@ -66,6 +66,7 @@ def pack_documents(
         while rows := [window.as_row() for window in islice(windows, _SEQUENCES_PER_BATCH)]:
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
+    keep_batches_small(docs.sparkSession)
     packed = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pack, schema)
     return packed.select(F.monotonically_increasing_id().alias("sequence_id"), "*")
 

@@ -17,14 +17,14 @@ from firmtree.llm.pii.patterns import KINDS
 from firmtree.llm.pii.scan import bootstrap_tagger, find_personal_data
 from firmtree.llm.repetition import measure_repetition
 from firmtree.llm.token_store import read_tokens, write_tokens
-from firmtree.llm.tokens import TextEncoder, tokenizer_file
+from firmtree.llm.tokens import CACHE_BYTES, TextEncoder, tokenizer_file
 from firmtree.llm.warc import page_chunks, read_archives, summarize_pages, write_archives
 from firmtree.scratch import new_folder
 
 
-def packing_encoder() -> TextEncoder:
+def packing_encoder(cache_bytes: int = CACHE_BYTES) -> TextEncoder:
     """The vocabulary and end id of packed sequences."""
-    return TextEncoder(tokenizer_file("word_bpe_49k.json"), end_id=1)
+    return TextEncoder(tokenizer_file("word_bpe_49k.json"), end_id=1, cache_bytes=cache_bytes)
 
 
 def storage_encoder() -> TextEncoder:
