@@ -21,6 +21,9 @@ from firmtree.llm.repetition import drop_repetitive
 from firmtree.scratch import new_folder, scratch_scope
 from firmtree.session import get_session
 
+# The earlier stages leave the executors' heaps fully grown, so there is less room beside them.
+WORD_CACHE_BYTES = 32 << 20
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are null, too short or too repetitive."""
@@ -45,7 +48,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack every row into sequences of 2,048 tokens; one row per piece, with its ``ids``."""
-    pieces = unpack_pieces(pack_documents(docs, packing_encoder()))
+    pieces = unpack_pieces(pack_documents(docs, packing_encoder(WORD_CACHE_BYTES)))
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"
