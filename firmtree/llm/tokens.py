@@ -3,6 +3,7 @@
 import os
 from array import array
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 from itertools import chain, repeat
 from pathlib import Path
 from string import ascii_letters
@@ -47,15 +48,10 @@ class TextEncoder:
     """
 
     def __init__(self, path: str, end_id: int, cache_bytes: int = CACHE_BYTES):
-        self._tokenizer = Tokenizer.from_str(Path(path).read_text(encoding="utf-8"))
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        self._vocabulary = Path(path).read_bytes()
         self._end_id = end_id
         self._cache_bytes = cache_bytes
         self._forget()
-        self._by_word = True
-        cut, _ = self.encode(pa.array([_PROBE]))
-        self._by_word = [cut[:-1].tolist()] == self._ask([_PROBE])
 
     def documents(
         self, batches: Iterable[pa.RecordBatch]
@@ -68,9 +64,25 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts without nulls as one flat array, and its offsets."""
+        return self._encode(texts, by_word=self._survives_cuts)
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        """Built on first use, so that only the processes that encode pay for its memory."""
+        tokenizer = Tokenizer.from_buffer(self._vocabulary)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def _survives_cuts(self) -> bool:
+        ids, _ = self._encode(pa.array([_PROBE]), by_word=True)
+        return [ids[:-1].tolist()] == self._ask([_PROBE])
+
+    def _encode(self, texts: pa.Array, by_word: bool) -> tuple[np.ndarray, np.ndarray]:
         data, text_offsets = flat_values(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        if self._by_word:
+        if by_word:
             spaces = np.flatnonzero(data[:-1] == ord(" "))
             is_cut[spaces[~_MAY_BE_SPACE[data[spaces + 1]]]] = True
             lasts = spaces[spaces > 1] - 1
