@@ -24,6 +24,7 @@ from firmtree.filesystem import folder_bytes, locate
 
 BROADCAST_LIMIT_SETTING = "spark.firmtree.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+_HEAP_PER_BROADCAST = 48
 
 # What a row and each of its fields take in a join's hash table, beyond the text of their values.
 _ROW_OVERHEAD_BYTES = 48
@@ -86,8 +87,14 @@ def measure(frame: DataFrame, **metrics: Column) -> Measured:
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """The most bytes that a table may take in every executor."""
-    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, None) or DEFAULT_BROADCAST_BYTES)
+    """The most bytes that a table may take in every executor.
+
+    A plan may build several broadcasts at once, so the default is lower if the heap is small.
+    """
+    if chosen := spark.conf.get(BROADCAST_LIMIT_SETTING, None):
+        return int(chosen)
+    heap = spark._jvm.Runtime.getRuntime().maxMemory()
+    return min(DEFAULT_BROADCAST_BYTES, heap // _HEAP_PER_BROADCAST)
 
 
 def _total_bytes(schema: StructType) -> str:
