@@ -14,8 +14,10 @@ from pyspark.sql import Column, SparkSession
 
 from firmtree.functions.columns import ColumnOrName, in_batches
 
-SLICE_BYTES = 2 << 20
+# The working arrays of a slice take some thirty times its size.
+SLICE_BYTES = 512 << 10
 
+_BATCH_BYTES = 4 << 20
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -40,7 +42,7 @@ def keep_batches_small(spark: SparkSession) -> None:
     Spark reads it only when a plan runs.
     """
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, str(2 * SLICE_BYTES))
+        spark.conf.set(_BATCH_BYTES_SETTING, str(_BATCH_BYTES))
 
 
 def per_text(
@@ -61,13 +63,18 @@ def per_text(
 def text_slices(
     texts: pa.Array, slice_bytes: int = SLICE_BYTES
 ) -> Iterator[tuple[slice, pa.Array]]:
-    """Runs of whole texts of about ``slice_bytes``, with their rows. Null becomes empty."""
+    """Runs of whole texts of about ``slice_bytes``, with their rows. Null becomes empty.
+
+    After the last one, Arrow hands back the memory that it has freed. A worker serves many jobs,
+    and would otherwise carry the peak of each into the next.
+    """
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
     cuts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // slice_bytes)) + 1
     for start, stop in zip([0, *cuts], [*cuts, len(texts)]):
         # Only a copy starts at byte 0, which Arrow's ascii_lower takes for granted after a cast.
         part = pa.concat_arrays([texts[start:stop]])
         yield slice(start, stop), part.fill_null("").cast(pa.large_string())
+    pa.default_memory_pool().release_unused()
 
 
 def flat_values(values: pa.Array, dtype=np.uint8) -> tuple[np.ndarray, np.ndarray]:

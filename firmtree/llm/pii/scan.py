@@ -11,6 +11,8 @@ from firmtree.llm.pii.patterns import KINDS, Span, is_plausible, pattern_spans
 from firmtree.llm.pii.tagger import Tagger
 from firmtree.llm.pii.training import Schedule, train_tagger
 
+# The network reads the windows of a slice side by side, so it gets larger slices than usual.
+_SLICE_BYTES = 2 << 20
 _SPANS = "ARRAY<STRUCT<kind STRING, start BIGINT, end BIGINT, by_model BOOLEAN>>"
 _ARROW_SPANS = pa.list_(
     pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_model": pa.bool_()})
@@ -51,7 +53,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     def scan(texts: pa.Array) -> pa.Array:
         return pa.array(_find(texts.to_pylist(), tagger), _ARROW_SPANS)
 
-    return docs.select("doc_id", per_text(scan, _SPANS, "text").alias("spans"))
+    return docs.select("doc_id", per_text(scan, _SPANS, "text", _SLICE_BYTES).alias("spans"))
 
 
 def redact_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
@@ -64,7 +66,8 @@ def redact_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
         plain = texts.to_pylist()
         return pa.array(map(_redacted, plain, _find(plain, tagger)), pa.string())
 
-    return docs.withColumn("text", F.when(F.isnotnull("text"), per_text(redact, "STRING", "text")))
+    redacted = per_text(redact, "STRING", "text", _SLICE_BYTES)
+    return docs.withColumn("text", F.when(F.isnotnull("text"), redacted))
 
 
 def _find(texts: list[str], tagger: Tagger) -> list[list[tuple]]:

@@ -57,7 +57,7 @@ def repetition_report(text: ColumnOrName, rules: RepetitionRules = RepetitionRul
 
     A null text is measured as an empty one: every number is 0.
     """
-    return batches.per_text(partial(_measure, rules=rules), _REPORT, text, slice_bytes=1 << 19)
+    return batches.per_text(partial(_measure, rules=rules), _REPORT, text)
 
 
 def measure_repetition(docs: DataFrame, rules: RepetitionRules = RepetitionRules()) -> DataFrame:
