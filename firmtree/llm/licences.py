@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from firmtree.functions.columns import ColumnOrName
 from firmtree.llm.corpus import DOCUMENT_KEY, join_findings, keyed
 from firmtree.operators.joins import attach
-from firmtree.scratch import measure
+from firmtree.operators.stack import stack
+from firmtree.scratch import materialize, measure
 
 # Spellings and word stems that mean the same in a licence, each with the form that stands for both.
 EQUIVALENTS = {
@@ -64,32 +65,68 @@ def licence_digests(known: DataFrame) -> DataFrame:
 def scan_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
     """Look up each entire text among the ``known`` ones (``licence``, ``text``).
 
-    A notice is seldom a document of its own, so each entire paragraph and line is looked up too.
+    A licence is seldom a document of its own, so each entire paragraph and line is looked up too,
+    and each passage of as many paragraphs as a known text that opens the same way.
+
     Returns one row per input row: ``doc_id``, the sorted ``licences``, and ``matched_as``, the
-    largest of ``text``, ``paragraph`` and ``line`` that matched. A text without a match, also a
-    null or empty one, has no licences and a null ``matched_as``. If licences share a text, all are
-    listed. Null and repeated ids are allowed, other columns are ignored, and no rows give no rows.
+    largest of ``text``, ``passage``, ``paragraph`` and ``line`` that matched. A text without a
+    match, also a null or empty one, has no licences and a null ``matched_as``. If licences share a
+    text, all are listed. Null and repeated ids are allowed, other columns are ignored, and no rows
+    give no rows.
     """
+    entire = measure(licence_digests(known))
+    sought = measure(stack([entire.frame, _openings(known)]))
+    hits = materialize(attach(_unit_digests(docs), sought.for_join(), ["digest"], "inner"))
+    passages = _passage_digests(docs, hits.where(F.isnull("licence")))
+    confirmed = attach(passages, entire.for_join(), ["digest"], "inner")
+    matches = stack([hits.where(F.isnotnull("licence")), confirmed])
+    # The units' names sort in the order of their size.
+    findings = matches.groupBy(*DOCUMENT_KEY).agg(
+        F.sort_array(F.collect_set("licence")).alias("licences"), F.max("unit").alias("matched_as")
+    )
+    scanned, name = join_findings(docs.select("doc_id", "text"), findings, "left")
+    licences = F.coalesce(F.col(name)["licences"], F.array()).alias("licences")
+    return scanned.select("doc_id", licences, f"{name}.matched_as")
+
+
+def _openings(known: DataFrame) -> DataFrame:
+    """The first paragraph's ``digest``, and ``n_paragraphs``, of the known texts with several."""
+    texts = known.select(_paragraphs(canonical_lines("text")).alias("parts"))
+    first, count = _digest(F.col("parts")[0]).alias("digest"), F.size("parts").alias("n_paragraphs")
+    return texts.select(first, count).where("n_paragraphs > 1").distinct()
+
+
+def _unit_digests(docs: DataFrame) -> DataFrame:
+    """The ``digest`` of each text, paragraph and line, with that ``unit`` and its ``position``."""
     lines = F.col("lines")
     units = F.create_map(
         *(F.lit("text"), F.array(lines)),
-        *(F.lit("paragraph"), F.split(lines, "\n\n")),
+        *(F.lit("paragraph"), _paragraphs(lines)),
         *(F.lit("line"), F.split(lines, "\n")),
     )
-    digests = (
+    return (
         keyed(docs, canonical_lines("text").alias("lines"))
         .select(*DOCUMENT_KEY, F.explode(units).alias("unit", "parts"))
-        .select(*DOCUMENT_KEY, "unit", F.explode("parts").alias("part"))
-        .select(*DOCUMENT_KEY, "unit", _digest(F.col("part")).alias("digest"))
+        .select(*DOCUMENT_KEY, "unit", F.posexplode("parts").alias("position", "part"))
+        .select(*DOCUMENT_KEY, "unit", "position", _digest(F.col("part")).alias("digest"))
     )
-    matches = attach(digests, measure(licence_digests(known)).for_join(), ["digest"], "inner")
-    # The units' names sort in the order of their size.
-    findings = matches.groupBy(*DOCUMENT_KEY).agg(
-        F.sort_array(F.collect_set("licence")).alias("licences"), F.max("unit").alias("matched_as")
+
+
+def _passage_digests(docs: DataFrame, openings: DataFrame) -> DataFrame:
+    """The ``digest`` of the ``n_paragraphs`` from each opening's ``position`` in its document."""
+    spans = F.collect_set(F.struct("position", "n_paragraphs")).alias("spans")
+    opened = openings.groupBy(*DOCUMENT_KEY).agg(spans)
+    found, name = join_findings(docs.select("doc_id", "text"), opened, "inner")
+    passage = F.array_join(F.slice("parts", F.col("position") + 1, F.col("n_paragraphs")), "")
+    return (
+        keyed(found, _paragraphs(canonical_lines("text")).alias("parts"), f"{name}.spans")
+        .select(*DOCUMENT_KEY, "parts", F.inline("spans"))
+        .select(*DOCUMENT_KEY, F.lit("passage").alias("unit"), _digest(passage).alias("digest"))
     )
-    scanned, name = join_findings(docs.select("doc_id", "text"), findings, "left")
-    licences = F.coalesce(F.col(name)["licences"], F.array()).alias("licences")
-    return scanned.select("doc_id", licences, f"{name}.matched_as")
+
+
+def _paragraphs(lines: Column) -> Column:
+    return F.split(F.btrim(lines, F.lit("\n")), "\n\n+")
 
 
 def _digest(lines: Column) -> Column:

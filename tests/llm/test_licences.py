@@ -25,6 +25,11 @@ CASES = {
     RETYPED: (["MIT"], "text"),
     IN_A_COMMENT: (["BSD-3-Clause"], "text"),
     RESPELT.replace(" and ", " & "): (["BSD-3-Clause"], "text"),
+    f"/*\n{IN_A_COMMENT} */\nint main();": (["BSD-3-Clause"], "passage"),
+    f"Bundled:\n\n\n{RETYPED}\n\nand\n\n{BSD}\n{BSD}": (["BSD-3-Clause", "MIT"], "passage"),
+    "Read me\n\n" + MIT.replace("\n\n", "\r\n" * 4) + "\nThe end": (["MIT"], "passage"),
+    "Read me\n\n" + MIT.replace("shall be included", "may be left out"): ([], None),
+    "Read me\n\n" + MIT.rpartition("\n\n")[0]: ([], None),
     f"import os\n#\n{textwrap.indent(GPL_NOTICE, '# ')}#\nprint()": (["GPL-3.0"], "paragraph"),
     "a\nLicensed under CC BY-NC 4.0.\nb\nreleased under the MIT licence\n" * 2: (
         ["CC-BY-NC-4.0", "MIT"],
