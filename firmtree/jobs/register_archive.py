@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from firmtree.concurrency import concurrently
 from firmtree.operators.ranking import number_rows
 from firmtree.scratch import scratch_scope
-from firmtree.sources.dated_files import DatedFile, list_dated_files, read_records
-from firmtree.sources.responses import FEED_KEYS
+from firmtree.sources.dated_files import SPLIT_KEY, DatedFile, list_dated_files, read_records
+from firmtree.sources.responses import FEED_KEYS, RECORD_COLUMNS
 from firmtree.sources.tables import REGISTER_SCHEMA
 from firmtree.sources.versioned_table import VersionedTable
 
@@ -22,7 +22,9 @@ class RegisterArchives:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._tables = {
-            feed: VersionedTable(spark, f"{folder}/{feed}", REGISTER_SCHEMA, ["snapshot_date"])
+            feed: VersionedTable(
+                spark, f"{folder}/{feed}", REGISTER_SCHEMA, ["snapshot_date"], few_keys=True
+            )
             for feed in FEED_KEYS
         }
 
@@ -52,8 +54,8 @@ class RegisterArchives:
 
     def _import(self, table: VersionedTable, files: list[DatedFile]) -> None:
         days = [file.day for file in files]
-        records = read_records(self._spark, files).withColumnRenamed("row_no", "place")
-        numbered = number_rows(records, ["snapshot_date", "line_id", "place"])
+        records = read_records(self._spark, files).select(*SPLIT_KEY, *RECORD_COLUMNS)
+        numbered = number_rows(records, SPLIT_KEY, in_runs=True)
         staying = table.read().where(~F.col("snapshot_date").isin(days))
         record_id = F.col("row_no") - 1 + _first_free_id(staying, numbered.count())
         replaced = self._spark.range(1).select(F.explode(F.lit(days)).alias("snapshot_date"))

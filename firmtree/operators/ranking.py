@@ -4,13 +4,14 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from firmtree.functions.columns import ColumnOrName
+from firmtree.functions.columns import ColumnOrName, as_column
 from firmtree.operators.joins import attach, spread
-from firmtree.scratch import materialize
+from firmtree.scratch import materialize, measure
 
 COPIES_PER_TASK = 50_000
 
@@ -20,12 +21,23 @@ _PLACE_BITS = 33
 _LARGEST_UNSALTED_K = 100
 _SALTS = 256
 
+# Ranges reach their partitions by hash, which is even only if each partition gets several.
+_RANGES_PER_PARTITION = 8
 
-def number_rows(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+
+def number_rows(
+    rows: DataFrame, order: Sequence[ColumnOrName], *, in_runs: bool = False
+) -> DataFrame:
     """Add ``row_no``, from 1 and without gaps, in ``order``.
 
     The rows are sorted into range partitions, and only one count per partition is collected.
+
+    ``in_runs`` says that ``order`` names columns whose equal rows follow each other in one
+    partition, like those of a file's split. They then keep that sequence and are not sorted.
     """
+    if in_runs:
+        placed = materialize(rows.withColumn("_place", F.monotonically_increasing_id()))
+        return _shifted(placed, _shifts(placed, [], order, F.max("_place")), rows.columns)
     placed = _place(rows, order)
     return placed.select(*rows.columns, _row_no(placed, F.count("*")))
 
@@ -62,18 +74,22 @@ def repeat_copies(rows: DataFrame) -> DataFrame:
 
 
 def number_within(
-    rows: DataFrame, groups: Sequence[str], order: Sequence[ColumnOrName]
+    rows: DataFrame, groups: Sequence[str], order: Sequence[ColumnOrName], *, stored: bool = False
 ) -> DataFrame:
-    """Add ``row_no``, from 1 within each group. A large group spans many range partitions."""
-    placed = _place(rows, [*groups, *order])
-    earlier = Window.partitionBy(*groups).orderBy("_block")
-    shifts = (
-        placed.groupBy(*groups, "_block")
-        .agg(F.count("*").alias("_size"), F.max("_place").alias("_last"))
-        .select(*groups, "_block", (F.sum("_size").over(earlier) - F.col("_last")).alias("_shift"))
-    )
-    shifted = attach(placed, shifts, [*groups, "_block"], nulls_equal=True)
-    return shifted.select(*rows.columns, (F.col("_place") + F.col("_shift")).alias("row_no"))
+    """Add ``row_no``, from 1 within each group. A large group spans many range partitions.
+
+    ``stored`` says that every read gives the same rows, and that ``order`` starts with an ascending
+    number that seldom repeats, such as an id. No sorted copy of the rows is then written.
+    """
+    if stored:
+        ranged = _in_ranges(rows, order[0])
+        place = F.row_number().over(Window.partitionBy(*groups, "_block").orderBy(*order))
+        placed = ranged.withColumn("_place", place)
+        shifts = _shifts(ranged, groups, ["_block"], F.count("*"))
+    else:
+        placed = _place(rows, [*groups, *order])
+        shifts = _shifts(placed, groups, ["_block"], F.max("_place"))
+    return _shifted(placed, shifts, rows.columns)
 
 
 def top_k(
@@ -114,6 +130,40 @@ def _place(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     )
 
 
+def _in_ranges(rows: DataFrame, number: ColumnOrName) -> DataFrame:
+    """Add a ``_block`` that ascends with ``number`` and is the same on every read of the rows."""
+    ranges = _RANGES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    valued = rows.withColumn("_value", as_column(number).cast("double"))
+    quantiles = F.percentile_approx("_value", F.lit(np.arange(1, ranges) / ranges), 4 * ranges)
+    cuts = valued.agg(quantiles).first()[0] or [0.0]
+    splits = sorted({-np.inf, *cuts, np.inf})
+    ranged = Bucketizer(splits=splits, inputCol="_value", outputCol="_block").transform(valued)
+    return ranged.select(*rows.columns, F.col("_block").cast("int"))
+
+
+def _shifts(
+    rows: DataFrame, groups: Sequence[str], blocks: Sequence[str], last_place: Column
+) -> DataFrame:
+    """For each of a group's ``blocks``, the ``_shift`` that turns a place in it into a number."""
+    earlier = Window.partitionBy(*groups).orderBy(*blocks)
+    return (
+        rows.groupBy(*groups, *blocks)
+        .agg(F.count("*").alias("_size"), last_place.alias("_last"))
+        .select(*groups, *blocks, (F.sum("_size").over(earlier) - F.col("_last")).alias("_shift"))
+    )
+
+
+def _shifted(placed: DataFrame, shifts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows' ``columns`` and ``row_no``.
+
+    The shifts are measured first. Spark would guess their size from that of the rows, and shuffle
+    all rows of a large table for a join with a handful.
+    """
+    keys = shifts.drop("_shift").columns
+    shifted = attach(placed, measure(shifts).for_join(), keys, nulls_equal=True)
+    return shifted.select(*columns, (F.col("_place") + F.col("_shift")).alias("row_no"))
+
+
 def _row_no(placed: DataFrame, block_size: Column) -> Column:
     """A row's ``_place`` in its block, shifted by the ``block_size`` of all blocks before it."""
     sizes = dict(placed.groupBy("_block").agg(block_size).collect())

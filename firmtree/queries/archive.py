@@ -75,7 +75,7 @@ def archive_import(spark: SparkSession, data_dir: str, folder: str | None = None
     archives.import_files(data.output("dated_files"))
     snapshot = ["register", "snapshot_date"]
     records = both_registers(archives.read("heads"), archives.read("branches"))
-    numbered = number_within(records, snapshot, ["record_id"])
+    numbered = number_within(records, snapshot, ["record_id"], stored=True)
     return numbered.select(*snapshot, "row_no", "record_id", *RECORD_COLUMNS)
 
 

@@ -19,11 +19,13 @@ from firmtree.functions.payloads import count_records
 from firmtree.operators.stack import stack
 from firmtree.scratch import materialize
 from firmtree.sources.responses import flatten_records
-from firmtree.sources.text_files import current_edition, number_lines, write_edition
+from firmtree.sources.text_files import current_edition, scan_lines, write_edition
 
 _FILE_NAME = r"\A(.+)_(\d{4}-\d{2}-\d{2})\.json\z"
 _IDS_PER_MILLISECOND = 1 << 20
 
+SPLIT_KEY = ("snapshot_date", "part", "split")
+
 
 class DatedFile(NamedTuple):
     """A file that holds one ``feed`` as it was on one ``day``."""
@@ -63,8 +65,9 @@ def list_dated_files(spark: SparkSession, folder: str) -> list[DatedFile]:
 
 
 def read_records(spark: SparkSession, files: Sequence[DatedFile]) -> DataFrame:
-    """The files' records, in file order by ``line_id`` and ``row_no``, with ``snapshot_date``.
+    """The files' records, each with the ``SPLIT_KEY`` that orders the pieces of a feed's files.
 
+    The records of one piece follow each other in one partition, in file order.
     Raises ``InputError`` if a file is not one JSON array or object.
     """
     paths = {file.path.rpartition("/")[2]: file.path for file in files}
@@ -72,13 +75,11 @@ def read_records(spark: SparkSession, files: Sequence[DatedFile]) -> DataFrame:
     text = F.col("line_text")
     has_comma = text.endswith(",")
     elements = F.left(text, F.length(text) - has_comma.cast("int"))
-    lines = _judged(
-        number_lines(spark, list(paths.values())).select(
-            name,
-            "line_id",
-            has_comma.alias("has_comma"),
-            F.concat(F.lit("["), elements, F.lit("]")).alias("body"),
-        )
+    lines = scan_lines(spark, list(paths.values())).select(
+        name,
+        *("part", "split", "place"),
+        has_comma.alias("has_comma"),
+        F.concat(F.lit("["), elements, F.lit("]")).alias("body"),
     )
     by_line = _readable_by_line(lines)
     pages = [lines.where(F.col("file_name").isin(by_line))]
@@ -90,8 +91,8 @@ def read_records(spark: SparkSession, files: Sequence[DatedFile]) -> DataFrame:
             raise InputError(f"The file {paths[min(broken)]} is not a JSON array or object.")
         pages.append(whole)
     feed, day = _feed_and_day(F.col("file_name"))
-    dated = stack(pages).select(feed.alias("feed"), day.alias("snapshot_date"), "line_id", "body")
-    return flatten_records(dated)
+    dated = stack(pages).withColumns({"feed": feed, "snapshot_date": day})
+    return flatten_records(dated.select("feed", *SPLIT_KEY, "body"))
 
 
 def read_dated_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,14 +126,21 @@ def _judged(pages: DataFrame) -> DataFrame:
 
 def _readable_by_line(lines: DataFrame) -> list[str]:
     """The files of a bracket, lines of whole elements with commas in between, and a bracket."""
-    line_id, size, is_filled = F.col("line_id"), F.count("*"), F.col("count") > 0
+    shapes = lines.select(
+        "file_name",
+        "has_comma",
+        F.struct("part", "split", "place").alias("at"),
+        (F.col("body") == "[[]").alias("opens"),
+        (F.col("body") == "[]]").alias("closes"),
+        count_records("body").alias("count"),
+    )
+    at, size, is_filled = F.col("at"), F.count("*"), F.col("count") > 0
     no_comma = ~F.col("has_comma")
-    opens, closes = (no_comma & (F.col("body") == f"[{bracket}]") for bracket in "[]")
     fits = (
-        (F.min(F.when(opens, line_id)) == 1)
-        & (F.max(F.when(closes, line_id)) == size)
+        (F.min(F.when(no_comma & F.col("opens"), at)) == F.min(at))
+        & (F.max(F.when(no_comma & F.col("closes"), at)) == F.max(at))
         & (F.count_if(is_filled) == size - 2)
-        & ((size == 2) | (F.min(F.when(is_filled & no_comma, line_id)) == size - 1))
+        & ((size == 2) | (F.min(F.when(is_filled & no_comma, at)) == F.max(F.when(is_filled, at))))
     )
-    judged = lines.groupBy("file_name").agg(fits.alias("fits"))
+    judged = shapes.groupBy("file_name").agg(fits.alias("fits"))
     return [row.file_name for row in judged.where("fits").collect()]

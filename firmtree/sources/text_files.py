@@ -52,13 +52,17 @@ def number_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
     A large file is read by many tasks. A folder of Spark's part files counts as one file.
     """
+    numbered = number_within(scan_lines(spark, paths), ["file_name"], ["part", "split", "place"])
+    return numbered.select("file_name", F.col("row_no").alias("line_id"), "line_text")
+
+
+def scan_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Each ``file_name`` and ``line_text``, in file order by ``part``, ``split`` and ``place``."""
     file_path = F.col("_metadata.file_path")
-    lines = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True).select(
+    return spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True).select(
         F.regexp_replace(file_path, r"/part-\d+-[^/]*\.txt\z", "").alias("file_name"),
         F.regexp_replace("value", r"\r\z", "").alias("line_text"),
         F.regexp_extract(file_path, r"/part-(\d+)-[^/]*\z", 1).try_cast("long").alias("part"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("place"),
     )
-    numbered = number_within(lines, ["file_name"], ["part", "split", "place"])
-    return numbered.select("file_name", F.col("row_no").alias("line_id"), "line_text")

@@ -23,14 +23,27 @@ MAX_DELTAS = 16
 
 
 class VersionedTable:
-    """A table with the DDL ``schema`` whose rows are replaced by ``keys``; nulls are equal."""
-
-    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str]):
+    """A table with the DDL ``schema`` whose rows are replaced by ``keys``; nulls are equal.
+
+    ``few_keys`` says that the keys do not multiply with the rows, as with calendar days. The
+    changed ones are then broadcast, so that reading never shuffles the table.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        keys: Sequence[str],
+        *,
+        few_keys: bool = False,
+    ):
         self._spark = spark
         self._folder = folder
         self._schema = schema
         self._columns = StructType.fromDDL(schema).names
         self._keys = list(keys)
+        self._few_keys = few_keys
 
     def next_version(self) -> int:
         """The number after that of the newest complete version; 0 for a new table."""
@@ -81,6 +94,7 @@ class VersionedTable:
 
     def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         last = changes.groupBy(*self._keys).agg(F.max("_version").alias("_version"))
+        last = F.broadcast(last) if self._few_keys else last
         untouched = attach(rows, last, self._keys, "left_anti", nulls_equal=True)
         current = attach(changes, last, [*self._keys, "_version"], "left_semi", nulls_equal=True)
         return untouched.unionByName(current.where(~F.col("_deleted")).select(*self._columns))

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from firmtree.operators import ranking
 from firmtree.operators.ranking import number_copies, number_rows, number_within, top_k
-from tests.support import settings, tuples
+from firmtree.scratch import BROADCAST_LIMIT_SETTING
+from tests.support import final_plan, settings, tuples
 
 pytestmark = pytest.mark.usefixtures("either_size")
 
@@ -50,6 +51,29 @@ def test_each_group_is_numbered_from_one(frame):
     assert tuples(number_within(frame, ["kind"], [F.desc("size")])) == Counter(numbered_by_kind())
 
 
+def test_stored_rows_are_numbered_whatever_their_ids(spark):
+    rows = [*ROWS, *(("a", size) for size in (None, None, -(2**63), 2**63 - 2, 2**63 - 1))]
+    ordered = sorted(rows, key=lambda row: (row[0] or "", row[1] is not None, row[1]))
+    runs = groupby(ordered, key=lambda row: row[0])
+    expected = Counter((*row, place) for _, run in runs for place, row in enumerate(run, 1))
+    stored = spark.createDataFrame(rows, "kind STRING, size BIGINT")
+    assert tuples(number_within(stored, ["kind"], ["size"], stored=True)) == expected
+    assert not tuples(number_within(stored.limit(0), ["kind"], ["size"], stored=True))
+
+
+def test_runs_are_put_in_order_and_keep_their_own_sequence(spark):
+    rows = spark.range(60, numPartitions=2).withColumn("run", F.expr("-(id div 10)"))
+    ordered = sorted(range(60), key=lambda n: -(n // 10))
+    numbered = number_rows(rows, ["run"], in_runs=True)
+    assert tuples(numbered.select("row_no", "id")) == Counter(enumerate(ordered, 1))
+
+
+def test_sorted_rows_are_not_shuffled_again_to_get_their_numbers(spark, frame):
+    chosen = {BROADCAST_LIMIT_SETTING: "1000000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, chosen):
+        assert "hashpartitioning" not in final_plan(number_within(frame, ["kind"], ["size"]))
+
+
 @pytest.mark.parametrize("k", [1, 200])
 def test_each_group_keeps_its_first_rows(frame, k):
     expected = Counter(row for row in numbered_by_kind() if row[2] <= k)

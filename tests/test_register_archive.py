@@ -5,13 +5,14 @@ from datetime import date
 
 import pytest
 
+from firmtree import scratch
 from firmtree.errors import InputError
 from firmtree.jobs.register_archive import RegisterArchives
 from firmtree.queries.archive import archive_import
 from tests.brute_force import archive as expected
 from tests.brute_force.basics import grouped
 from tests.odd_tables import page
-from tests.support import assert_same_rows, files_under, input_table, rows_of
+from tests.support import assert_same_rows, files_under, final_plan, input_table, rows_of, settings
 
 
 @pytest.fixture
@@ -68,6 +69,25 @@ def test_any_layout_gives_the_records_in_file_order(imported):
     assert imported(files) == [(day, code) for day in (1, 2, 3, 4) for code in "cba"]
 
 
+def test_a_file_that_many_tasks_read_keeps_its_order(spark, imported):
+    codes = [str(n * 37 % 101) for n in range(60)]
+    lines = ",\n".join(f'{{"Code":"{code}"}},7,{{"Code":"{code}b"}}' for code in codes)
+    splits = {"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "0"}
+    with settings(spark, splits):
+        stored = imported({f"heads_2025-04-0{day}.json": f"[\n{lines}\n]" for day in (1, 2, 3)})
+    assert stored == [(day, code + end) for day in (1, 2, 3) for code in codes for end in ("", "b")]
+
+
+def test_archives_are_shuffled_once_and_only_new_records_are_copied(spark, odd, monkeypatch):
+    copied, store = [], scratch._store
+    monkeypatch.setattr(scratch, "_store", lambda rows: copied.extend(rows.columns) or store(rows))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = final_plan(archive_import(spark, odd.folder))
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+    assert not {"line_text", "body"} & set(copied)
+    assert copied.count("address") == len(odd.registers)
+
+
 def test_a_broken_file_is_named_and_replaces_nothing(imported, tmp_path):
     with pytest.raises(InputError, match="heads_2025-04-01.json"):
         imported({"heads_2025-04-01.json": '[\n{"Code":"a"},\n]'})
