@@ -8,15 +8,21 @@ A usable payload is exactly one JSON array or object, of any depth.
 import json
 import re
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+import pyarrow.compute as pc
+from pyspark.sql import Column, SparkSession
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, BooleanType, LongType, MapType, StringType, StructType
 
 from firmtree.functions import deep_json
-from firmtree.functions.columns import ColumnOrName, in_batches
+from firmtree.functions.columns import ColumnOrName, in_batches, keep_batches_small
+
+# Parsed into Python objects, JSON takes many times the size of its text.
+_SLICE_BYTES = 256 << 10
 
 _REWRITTEN = StructType().add("record_count", LongType()).add("json_text", StringType())
 _OBJECT = (
@@ -49,7 +55,7 @@ def array_objects(body: ColumnOrName) -> Column:
     Each has its ``row_no`` among all elements and its ``fields`` as a map. ``is_text`` is false for
     each field whose value was neither a string nor null and stands in the map as compact JSON.
     """
-    return in_batches(_objects, ArrayType(_OBJECT), body)
+    return _in_slices(_objects, ArrayType(_OBJECT), body)
 
 
 @dataclass
@@ -66,6 +72,24 @@ def _per_payload(function, result, body: ColumnOrName) -> Column:
         payloads = map(_parse, bodies.to_pylist())
         return pa.array([None if each is None else function(each) for each in payloads], arrow_type)
 
+    return _in_slices(apply, result, body)
+
+
+def _in_slices(function: Callable[[pa.Array], pa.Array], result, body: ColumnOrName) -> Column:
+    """Apply ``function`` to a few whole bodies at a time, however many a task has to read.
+
+    A worker serves many jobs, so Arrow hands back what it has freed after each batch.
+    """
+
+    def apply(bodies: pa.Array) -> pa.Array:
+        sizes = pc.binary_length(bodies).fill_null(0).to_numpy()
+        cuts = np.flatnonzero(np.diff((sizes.cumsum() - sizes) // _SLICE_BYTES)) + 1
+        bounds = zip([0, *cuts], [*cuts, len(bodies)])
+        results = pa.concat_arrays([function(bodies[start:stop]) for start, stop in bounds])
+        pa.default_memory_pool().release_unused()
+        return results
+
+    keep_batches_small(SparkSession.active())
     return in_batches(apply, result, body)
 
 

@@ -12,14 +12,11 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, SparkSession
 
-from firmtree.functions.columns import ColumnOrName, in_batches
+from firmtree.functions.columns import ColumnOrName, in_batches, keep_batches_small
 
 # The working arrays of a slice take some thirty times its size.
 SLICE_BYTES = 512 << 10
 
-_BATCH_BYTES = 4 << 20
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-
 
 class PerWorker:
     """An object that is broadcast once, and that each Python worker keeps from task to task."""
@@ -35,16 +32,6 @@ class PerWorker:
         return slot["value"]
 
 
-def keep_batches_small(spark: SparkSession) -> None:
-    """Have Spark send Python a few megabytes at a time, unless the session sets a size itself.
-
-    Both sides keep the buffers of their largest batch, outside the heap. The setting stays, because
-    Spark reads it only when a plan runs.
-    """
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, str(_BATCH_BYTES))
-
-
 def per_text(
     function: Callable[[pa.Array], pa.Array],
     result: str,

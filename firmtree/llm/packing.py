@@ -20,7 +20,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from firmtree.errors import InputError
-from firmtree.llm.batches import PerWorker, keep_batches_small
+from firmtree.functions.columns import keep_batches_small
+from firmtree.llm.batches import PerWorker
 from firmtree.llm.tokens import TOKEN, TextEncoder
 
 _SEQUENCE = (

@@ -1,13 +1,16 @@
 """Helpers shared by the tests."""
 
+import tracemalloc
 from collections import Counter
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from itertools import count
 
+import pyarrow as pa
 import pytest
 
+from firmtree.functions import payloads
 from firmtree.queries.catalog import all_queries
 from firmtree.sources.tables import SCHEMAS
 from tests.odd_tables import to_arrow
@@ -93,6 +96,20 @@ def stop_after(owner, method: str, calls: int = 1):
             yield
 
 
+def peak_python_bytes(payload_function, bodies: list[str]) -> int:
+    """The most that Python objects take while a payload function works on one batch."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(payloads, "in_batches", lambda function, *_: function)
+        apply, batch = payload_function("body"), pa.array(bodies)
+    apply(batch[:1])
+    tracemalloc.start()
+    try:
+        assert len(apply(batch)) == len(bodies)
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def files_under(folder) -> dict:
     """The path and time of last change of every file under ``folder``."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from firmtree.functions import deep_json
 from firmtree.functions.payloads import array_objects, count_records, rewrite_payload
+from tests.support import peak_python_bytes
 
 
 def bodies(spark, texts):
@@ -52,6 +53,12 @@ def test_nesting_of_any_depth_is_judged_rewritten_and_flattened(spark):
     assert judged[0][1] == [(1, {"deep": inner}, [False])]
 
 
+def test_flattening_more_pages_takes_no_more_python_memory(spark):
+    body = json.dumps([{"Code": f"code {n}", "Name": "name " * 20} for n in range(20)])
+    few, many = (peak_python_bytes(array_objects, [body] * pages) for pages in (200, 1600))
+    assert many < 1.5 * few
+
+
 def outcome(parse, text):
     try:
         return parse(text)
